@@ -1,0 +1,53 @@
+"""Listing folders and handling small files on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, which need not exist yet. All paths given and returned are relative to it."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        root = self._path_class(location)
+        self._file_system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.location = self._file_system.makeQualified(root).toString()
+
+    def find(self, pattern: str) -> list[str]:
+        """The files and folders that match a glob pattern, sorted."""
+        matches = self._file_system.globStatus(self._path(pattern)) or ()
+        paths = (match.getPath().toString() for match in matches)
+        return sorted(path.removeprefix(f"{self.location}/") for path in paths)
+
+    def size_bytes(self, path: str) -> int:
+        return self._file_system.getContentSummary(self._path(path)).getLength()
+
+    def read_text(self, path: str) -> str:
+        stream = self._file_system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a file that no reader can see half written."""
+        draft = self._path(f"_draft-{uuid.uuid4().hex}")
+        stream = self._file_system.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        target = self._path(path)
+        self._file_system.mkdirs(target.getParent())
+        if not self._file_system.rename(draft, target):
+            raise OSError(f"Could not create {self.location}/{path}.")
+
+    def touch(self, path: str) -> None:
+        """Create an empty file, which is a single step on object stores too."""
+        self._file_system.create(self._path(path), False).close()
+
+    def _path(self, path: str):
+        return self._path_class(f"{self.location}/{path}")
