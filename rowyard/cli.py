@@ -1,0 +1,227 @@
+"""The command line: ``python -m rowyard [JOB] --output LOCATION ...``."""
+
+from __future__ import annotations
+
+import argparse
+import sys
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from rowyard.maintenance import compaction, repair, replay, resharding, retention
+from rowyard.plans import (
+    backfill,
+    configured,
+    decoded,
+    event_days,
+    event_log,
+    key_history,
+    messages,
+    probe,
+    tenants,
+)
+from rowyard.routes import NARROW, STANDARD_ROUTES, Route
+from rowyard.session import build_session
+from rowyard.sinks.table import MAX_ROWS_PER_FILE
+from rowyard.sinks.warehouse import Warehouse
+from rowyard.sources.messages import read_subscription
+from rowyard.sources.tables import read_at
+from rowyard.sources.ticks import TICK_DURATION, TICK_INTERVAL
+from rowyard.streaming import quota
+from rowyard.streaming.flushes import FLUSH_INTERVAL
+
+Options = argparse.Namespace
+
+DEFAULT_JOB = "probe"
+NAMED_ROUTES = {r.name: r for r in (*STANDARD_ROUTES, tenants.TENANT_ROUTE, quota.OVERFLOW)}
+
+
+def seconds(text: str) -> timedelta:
+    if float(text) <= 0:
+        raise ValueError(text)
+    return timedelta(seconds=float(text))
+
+
+def positive_integer(text: str) -> int:
+    if int(text) <= 0:
+        raise ValueError(text)
+    return int(text)
+
+
+def _probe(spark: SparkSession, options: Options) -> None:
+    probe.run_probe(
+        spark,
+        options.output,
+        options.tick_interval,
+        options.duration,
+        options.flush_interval,
+        options.name,
+    )
+
+
+def _stream(
+    start: Callable[..., StreamingQuery],
+    routes: Sequence[Route],
+    spark: SparkSession,
+    options: Options,
+) -> None:
+    bound = {"maxBytesPerTrigger": options.max_flush_bytes} if options.max_flush_bytes else {}
+    start(
+        read_subscription(spark, options.source, options.format, bound),
+        warehouse=Warehouse(spark, options.output, routes),
+        job=options.name,
+        flush_interval=None if options.drain else options.flush_interval,
+    ).awaitTermination()
+
+
+def _decode(spark: SparkSession, options: Options) -> None:
+    start = partial(decoded.start_decoding_job, remember_for=options.remember_for)
+    _stream(start, STANDARD_ROUTES, spark, options)
+
+
+def _key_history(spark: SparkSession, options: Options) -> None:
+    read = partial(read_at, spark, options.assignments, "key_assignments")
+    start = partial(key_history.start_key_history_job, read_assignments=read)
+    _stream(start, [NARROW], spark, options)
+
+
+def _quota(spark: SparkSession, options: Options) -> None:
+    _stream(partial(quota.start_quota_job, quota=options.quota), quota.QUOTA_ROUTES, spark, options)
+
+
+def _events(spark: SparkSession, options: Options) -> None:
+    warehouse = Warehouse(spark, options.output)
+    event_log.route_events(read_at(spark, options.source, "events"), warehouse)
+    event_log.describe_destinations(warehouse).orderBy("dataset").show(truncate=False)
+
+
+def _configured(spark: SparkSession, options: Options) -> None:
+    routes = configured.load_routes(read_at(spark, options.routes, "route_defs"))
+    keyed = read_at(spark, options.source, "keyed_rows")
+    configured.write_configured(keyed, Warehouse(spark, options.output, routes))
+
+
+def _backfill(spark: SparkSession, options: Options) -> None:
+    lines = read_at(spark, options.source, "archive_lines")
+    backfill.load_archive(lines, Warehouse(spark, options.output))
+
+
+def _replay(spark: SparkSession, options: Options) -> None:
+    replay.replay(read_at(spark, options.source, "dead_letters"), Warehouse(spark, options.output))
+
+
+def _with_chosen_routes(spark: SparkSession, options: Options) -> Warehouse:
+    return Warehouse(spark, options.output, [NAMED_ROUTES[name] for name in options.routes])
+
+
+def _compact(spark: SparkSession, options: Options) -> None:
+    folders = compaction.compact(_with_chosen_routes(spark, options), options.max_rows_per_file)
+    print(f"Merged {folders} folders.")
+
+
+def _expire(spark: SparkSession, options: Options) -> None:
+    rows = retention.expire(_with_chosen_routes(spark, options), options.retention)
+    print(f"Removed {rows} rows.")
+
+
+def _repair(spark: SparkSession, options: Options) -> None:
+    print(f"Restored {repair.repair(Warehouse(spark, options.output))} rows.")
+
+
+def _reshard(spark: SparkSession, options: Options) -> None:
+    print(f"Moved {resharding.reshard(Warehouse(spark, options.output))} rows.")
+
+
+def _list_unused(spark: SparkSession, options: Options) -> None:
+    warehouse = _with_chosen_routes(spark, options)
+    for table in (*map(warehouse.storage, warehouse.routes), warehouse.rejects):
+        for folder in table.unused_folders():
+            print(folder)
+
+
+def _add_duration(
+    parser: argparse.ArgumentParser, flag: str, default: timedelta | None, meaning: str
+) -> None:
+    shown = f"{default.total_seconds():g}" if default else "no limit"
+    help_text = f"{meaning} (default: {shown})"
+    parser.add_argument(flag, type=seconds, default=default, metavar="SECONDS", help=help_text)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rowyard", description="Route rows to many tables.")
+    jobs = parser.add_subparsers(title=f"jobs (default: {DEFAULT_JOB})", metavar="JOB")
+
+    def job(name: str, run: Callable, purpose: str, source: str = "") -> argparse.ArgumentParser:
+        command = jobs.add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(run=run)
+        if source:
+            command.add_argument("--source", required=True, help=source)
+        command.add_argument("--output", required=True, help="location of the warehouse")
+        return command
+
+    def flushing_job(name: str, *arguments) -> argparse.ArgumentParser:
+        command = job(name, *arguments)
+        command.add_argument("--name", default=name, help="resume the run with this name")
+        _add_duration(command, "--flush-interval", FLUSH_INTERVAL, "time between flushes")
+        return command
+
+    def message_job(name: str, run: Callable, purpose: str) -> argparse.ArgumentParser:
+        command = flushing_job(name, run, purpose, "folder in which messages arrive")
+        command.add_argument("--format", default="parquet", help="format of the message files")
+        command.add_argument("--max-flush-bytes", help="most input per flush, such as 50g")
+        command.add_argument("--drain", action="store_true", help="stop after what is there now")
+        return command
+
+    def tending_job(name: str, run: Callable, purpose: str) -> argparse.ArgumentParser:
+        command = job(name, run, purpose)
+        command.add_argument("--routes", nargs="+", choices=NAMED_ROUTES, default=[*NAMED_ROUTES])
+        return command
+
+    command = flushing_job("probe", _probe, "write a constant row to both routes on every tick")
+    _add_duration(command, "--tick-interval", TICK_INTERVAL, "time between ticks")
+    _add_duration(command, "--duration", TICK_DURATION, "length of the run")
+
+    for name, start, routes, purpose in (
+        ("shared-key", messages.start_shared_key_job, STANDARD_ROUTES, "one drawn key per message"),
+        ("independent-keys", messages.start_independent_keys_job, STANDARD_ROUTES, "two drawn keys"),
+        ("tenants", tenants.start_tenant_job, [tenants.TENANT_ROUTE], "their tenant"),
+        ("event-days", event_days.start_event_day_job, [NARROW], "their key and event day"),
+        ("cutover", backfill.start_cutover_job, STANDARD_ROUTES, "their key, after a backfill"),
+    ):
+        message_job(name, partial(_stream, start, routes), f"route messages by {purpose}")
+    command = message_job("decode", _decode, "store the rows in message payloads, once each")
+    _add_duration(command, "--remember-for", None, "how long to recognise redeliveries")
+    command = message_job("key-history", _key_history, "route messages by their publisher's key")
+    command.add_argument("--assignments", required=True, help="table of key assignments")
+    command = message_job("quota", _quota, "divert a flooding publisher's messages")
+    command.add_argument(
+        "--quota", type=positive_integer, default=quota.QUOTA, help="messages per five minutes"
+    )
+
+    job("events", _events, "route a table of events", "table of events")
+    command = job("configured", _configured, "route rows by a table of routes", "table of keyed rows")
+    command.add_argument("--routes", required=True, help="table of route definitions")
+    job("backfill", _backfill, "load archived messages", "table of archive lines")
+    job("replay", _replay, "mend dead letters and route them again", "table of dead letters")
+
+    command = tending_job("compact", _compact, "merge small files")
+    command.add_argument("--max-rows-per-file", type=positive_integer, default=MAX_ROWS_PER_FILE)
+    command = tending_job("expire", _expire, "remove old flushes")
+    _add_duration(command, "--retention", retention.RETENTION, "how far back to keep rows")
+    tending_job("list-unused", _list_unused, "list the folders that can be reclaimed")
+    job("repair", _repair, "restore narrow rows from the shared table")
+    job("reshard", _reshard, "even out the per-key tables")
+    return parser
+
+
+def parse_arguments(arguments: Sequence[str]) -> Options:
+    names_job = arguments and (not arguments[0].startswith("-") or arguments[0] in ("-h", "--help"))
+    return build_parser().parse_args(arguments if names_job else [DEFAULT_JOB, *arguments])
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = parse_arguments(sys.argv[1:] if arguments is None else arguments)
+    options.run(SparkSession.getActiveSession() or build_session(), options)

@@ -72,7 +72,7 @@ class Table:
 
     def schema(self) -> StructType:
         """The columns of the existing table, or the declared ones while there is none."""
-        return StructType(self._recorded_columns() or self._declared.fields)
+        return StructType(self._recorded_columns() or list(self._declared))
 
     def add_columns(self, columns: Iterable[StructField]) -> None:
         """Widen the table. Stored rows stay as they are and read as null in the new columns."""
@@ -136,11 +136,12 @@ class Table:
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The rows of some folders, or of the whole table as it is now."""
         folders = self.snapshot().folders if folders is None else folders
-        schema = self.schema().add(WRITE, StringType())
-        reader = self.spark.read.schema(schema)
+        reader = self.spark.read.schema(self.schema().add(WRITE, StringType()))
         if folders:
             reader = reader.option("basePath", self.files.location)
-        return reader.parquet(*(f"{self.files.location}/{folder}" for folder in folders))
+        rows = reader.parquet(*(f"{self.files.location}/{folder}" for folder in folders))
+        # Spark reads an empty partition value back as null.
+        return rows.fillna("", self._partition_by) if self._partition_by else rows
 
     def data_files(self, folders: Collection[str] | None = None) -> DataFrame:
         """One row per file with rows: partition columns, ``_file``, ``folder`` and ``row_count``."""

@@ -55,8 +55,13 @@ SCHEMAS = {
 }
 
 
+def read_at(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read Parquet at any location with the declared schema of the named table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(location)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_at(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def stream_location(data_dir: str, name: str) -> str:
