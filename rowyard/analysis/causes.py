@@ -2,58 +2,62 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowyard.functions.error_text import error_shape, words
-from rowyard.operators.skew import use_all_cores
-from rowyard.session import cached
+from rowyard.operators.skew import store
 from rowyard.sources.tables import read_table
 
 TRAIN_BEFORE = datetime(2025, 3, 8, tzinfo=timezone.utc)
-FEATURE_COUNT = 1 << 14
 SMOOTHING = 0.01
+# The model has a weight for each feature and cause, so these two bound its size at 32 MB.
+FEATURE_COUNT = 1 << 14
+MAX_CAUSES = 256
+
+
+@dataclass(frozen=True)
+class CauseModel:
+    causes: list[str]
+    classifier: NaiveBayesModel
+
+    def predict(self, letters: DataFrame) -> DataFrame:
+        """Add ``predicted_cause``, going by ``error_text`` alone."""
+        features = _with_features(letters.withColumn("shape", error_shape(F.col("error_text"))))
+        cause = F.get(F.lit(self.causes), F.col("prediction").cast("int"))
+        predicted = self.classifier.transform(features)
+        return predicted.select(*letters.columns, cause.alias("predicted_cause"))
 
 
-def _with_terms(shapes: DataFrame) -> DataFrame:
-    """The words of each ``shape`` and its pairs of neighbouring words."""
+def _with_features(shapes: DataFrame) -> DataFrame:
+    """Hash the words of each ``shape`` and its pairs of neighbouring words."""
     single = words("shape")
-    pairs = F.zip_with(single, F.array_prepend(single, ""), lambda b, a: F.concat_ws(" ", a, b))
-    return shapes.withColumn("terms", F.concat(single, pairs))
+    pairs = F.zip_with(F.array_prepend(single, ""), single, lambda a, b: F.concat_ws(" ", a, b))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT)
+    return hashing.setBinary(True).transform(shapes.withColumn("terms", F.concat(single, pairs)))
 
 
-def train(labelled: DataFrame) -> PipelineModel | None:
+def train(labelled: DataFrame) -> CauseModel | None:
     """Fit naive Bayes to ``error_text`` and ``cause``; None if there is nothing to learn from.
 
-    Letters that differ only in their values become one weighted example, and terms are hashed,
-    so neither the training set nor the model grows much with the number of letters.
+    Letters that differ only in their values become one weighted example. Should operators have
+    used more than ``MAX_CAUSES`` labels, the model names the most common ones only.
     """
-    shapes = labelled.groupBy(error_shape(F.col("error_text")).alias("shape"), "cause").count()
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="cause", outputCol="label", stringOrderType="alphabetAsc"),
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT, binary=True),
-            NaiveBayes(weightCol="count", smoothing=SMOOTHING),
-        ]
-    )
-    with cached(shapes) as examples:
-        return None if examples.isEmpty() else pipeline.fit(_with_terms(examples))
-
-
-def predict(model: PipelineModel | None, letters: DataFrame) -> DataFrame:
-    """Add ``predicted_cause``, going by ``error_text`` alone."""
-    if model is None:
-        return letters.withColumn("predicted_cause", F.lit(None).cast("string"))
-    causes, hashing, classifier = model.stages
-    terms = _with_terms(letters.withColumn("shape", error_shape(F.col("error_text"))))
-    cause = F.get(F.lit(list(causes.labelsArray[0])), F.col("prediction").cast("int"))
-    predicted = classifier.transform(hashing.transform(terms))
-    return predicted.select(*letters.columns, cause.alias("predicted_cause"))
+    shape = error_shape(F.col("error_text")).alias("shape")
+    examples = store(labelled.groupBy(shape, "cause").count()).rows
+    by_use = examples.groupBy("cause").agg(F.sum("count").alias("letters"))
+    causes = [row["cause"] for row in by_use.orderBy(F.desc("letters"), "cause").take(MAX_CAUSES)]
+    if not causes:
+        return None
+    label = F.array_position(F.lit(causes), F.col("cause")) - 1
+    numbered = examples.withColumn("label", label).where("label >= 0")
+    bayes = NaiveBayes(weightCol="count", smoothing=SMOOTHING, probabilityCol="")
+    return CauseModel(causes, bayes.fit(_with_features(numbered)))
 
 
 def classify(letters: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
@@ -63,12 +67,13 @@ def classify(letters: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataF
         .when(F.col("failed_ts") < train_before, "train")
         .otherwise("test")
     )
-    needed = letters.select("letter_id", "error_text", "cause", subset.alias("subset"))
-    split = use_all_cores(needed, "letter_id")
+    split = letters.select("letter_id", "error_text", "cause", subset.alias("subset"))
     model = train(split.where(F.col("subset") == "train"))
-    return predict(model, split).select("letter_id", "subset", "predicted_cause")
+    if model is None:
+        return split.selectExpr("letter_id", "subset", "CAST(NULL AS string) AS predicted_cause")
+    return model.predict(split).select("letter_id", "subset", "predicted_cause")
 
 
 def classify_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely cause for each dead letter, so that the unlabelled ones can be triaged."""
-    return classify(read_table(spark, data_dir, "dead_letters"))
+    return classify(read_table(spark, data_dir, "dead_letters", spread_by="letter_id"))

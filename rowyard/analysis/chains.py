@@ -1,59 +1,68 @@
-"""Tracing dead letters back through their resubmissions to the first failure."""
+"""Tracing dead letters back through their resubmissions to the first failure.
+
+Each letter has a *walk*, which has gone ``depth`` steps to ``last_id``, whose parent is
+``next_id``. The walk ends, with a null ``next_id``, where that parent is none or is gone.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowyard.operators.skew import Stored, lookup_join, store
-from rowyard.sinks.warehouse import union_by_name
+from rowyard.operators.skew import MAX_BROADCAST_BYTES, Stored, lookup_join, store
+from rowyard.operators.unions import union_by_name
 from rowyard.sources.tables import read_table
 
+# Jumps over a broadcast table need no shuffle, so one pass can as well make several.
+_JUMPS_WITHOUT_SHUFFLE = 7
 
-def _jump(pending: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend each walk by all that is known of the walk from the letter it has reached.
 
-    A walk has gone ``depth`` steps to ``last_id``, whose parent is ``next_id``. It ends there,
-    with a null ``next_id``, if that parent is none or is not in the table.
-    """
-    onward = known.selectExpr(
-        "letter_id AS next_id", "last_id AS then_last", "next_id AS then_next", "depth AS then_depth"
-    )
-    return lookup_join(pending, Stored(onward), "next_id", "left").selectExpr(
-        "letter_id",
-        "coalesce(then_last, last_id) AS last_id",
-        "then_next AS next_id",
-        "depth + coalesce(then_depth + 1, 0) AS depth",
+def _jump(pending: DataFrame, known: Stored, times: int, max_broadcast_bytes: int) -> DataFrame:
+    """Extend each walk by the known walk of the letter that it has reached."""
+    onward = known.narrowed(
+        "letter_id AS next_id", "last_id AS then_last", "next_id AS then_next", "depth AS steps"
     )
+    for _ in range(times):
+        pending = lookup_join(pending, onward, "next_id", "left", max_broadcast_bytes).selectExpr(
+            "letter_id",
+            "coalesce(then_last, last_id) AS last_id",
+            "then_next AS next_id",
+            "depth + coalesce(steps + 1, 0) AS depth",
+        )
+    return pending
 
 
-def trace_chains(letters: DataFrame) -> DataFrame:
+def trace_chains(letters: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Each letter's root, its distance from it and the size of its family, or that it loops.
 
-    Every pass doubles the length of all unfinished walks, so a chain of n letters takes about
-    log2(n) passes. As long as any walk can end, some walk ends in every pass; the first pass in
-    which none does leaves exactly those that lead into a loop.
+    Every pass at least doubles the length of all unfinished walks, so a chain of n letters takes
+    about log2(n) passes at most. As long as any walk can end, some walk ends in every pass; the
+    first pass in which none does leaves exactly those that lead into a loop.
     """
     finished = F.isnull("next_id")
-    walks = store(
-        letters.selectExpr(
-            "letter_id", "letter_id AS last_id", "parent_id AS next_id", "0L AS depth"
-        )
-    ).rows
-    ended: list[DataFrame] = []
-    pending_before, pending_now = None, walks.where(~finished).count()
+    start = "letter_id", "letter_id AS last_id", "parent_id AS next_id", "0L AS depth"
+    known = store(letters.selectExpr(*start))
+    ended, pending = [known.rows.where(finished)], known.rows.where(~finished)
+    pending_before, pending_now = None, pending.count()
     while pending_now not in (0, pending_before):
-        known = union_by_name([*ended, walks])
+        if known.size_bytes > max_broadcast_bytes:
+            # A letter that no walk has reached by now is never reached, so it can be let go.
+            reached = pending.selectExpr("next_id AS letter_id").distinct()
+            known = store(known.rows.join(reached, "letter_id", "left_semi"))
+        times = _JUMPS_WITHOUT_SHUFFLE if known.size_bytes <= max_broadcast_bytes else 1
+        walks = store(_jump(pending, known, times, max_broadcast_bytes)).rows
+        known = Stored(known.rows.where(finished).unionByName(walks))
         ended.append(walks.where(finished))
-        walks = store(_jump(walks.where(~finished), known)).rows
-        pending_before, pending_now = pending_now, walks.where(~finished).count()
+        pending = walks.where(~finished)
+        pending_before, pending_now = pending_now, pending.count()
 
-    rooted = union_by_name([*ended, walks.where(finished)]).selectExpr(
+    rooted = union_by_name(ended).selectExpr(
         "letter_id", "last_id AS root_id", "depth", "false AS looping"
     )
     families = store(rooted.groupBy("root_id").agg(F.count("*").alias("family_size")))
-    looping = walks.where(~finished).selectExpr("letter_id", "true AS looping")
-    return union_by_name([lookup_join(rooted, families, "root_id"), looping]).select(
+    with_family = lookup_join(rooted, families, "root_id", "inner", max_broadcast_bytes)
+    looping = pending.selectExpr("letter_id", "true AS looping")
+    return union_by_name([with_family, looping]).select(
         "letter_id", "root_id", "depth", "family_size", "looping"
     )
 

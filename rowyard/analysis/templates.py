@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowyard.functions.error_text import WILDCARD, error_shape, words
-from rowyard.operators.skew import lookup_join, store, use_all_cores
+from rowyard.operators.skew import lookup_join, store
 from rowyard.sources.tables import read_table
 
 # So many different words in the same place of otherwise equal errors are taken for a value.
@@ -67,8 +67,7 @@ def error_templates(letters: DataFrame, min_variants: int = MIN_VARIANTS) -> Dat
     errors have a wildcard in its place, or many different words. Letters without a text have the
     empty template.
     """
-    needed = use_all_cores(letters.select("letter_id", "failed_ts", "error_text"), "letter_id")
-    singles = needed.select(
+    singles = letters.select(
         error_shape(F.col("error_text")).alias("shape"),
         F.lit(1).alias("letters"),
         F.col("failed_ts").alias("first_seen"),
@@ -86,4 +85,4 @@ def error_templates(letters: DataFrame, min_variants: int = MIN_VARIANTS) -> Dat
 
 def group_error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of error among the dead letters. A recent ``first_seen`` marks a new kind."""
-    return error_templates(read_table(spark, data_dir, "dead_letters"))
+    return error_templates(read_table(spark, data_dir, "dead_letters", spread_by="letter_id"))

@@ -19,7 +19,6 @@ ANOMALY_SPREADS = 5
 ANOMALY_SLACK = 5
 FORECAST_DAY = date(2025, 3, 9)
 TRAINING_DAYS = 6
-POOLED_WEIGHT = 0.5
 
 _HOUR = timedelta(hours=1)
 _DAY = timedelta(days=1)
@@ -43,7 +42,10 @@ def _hourly_counts(messages: DataFrame) -> DataFrame:
 
 
 def _with_silent_hours(counts: DataFrame) -> DataFrame:
-    """All keys and hours of each day that occurs, with 0 where nothing came."""
+    """All keys and hours of each day that occurs, with 0 where nothing came.
+
+    The list of a day's counts cannot be longer than its 240 keys and hours.
+    """
     cell = F.struct("route_key", F.col("hour").cast("int").alias("hour"))
     days = counts.groupBy("day").agg(
         F.map_from_entries(F.collect_list(F.struct(cell, "messages"))).alias("cells")
@@ -80,16 +82,13 @@ def volume_anomalies(messages: DataFrame) -> DataFrame:
 
 
 def forecast_volume(
-    messages: DataFrame,
-    day: date,
-    training_days: int = TRAINING_DAYS,
-    pooled_weight: float = POOLED_WEIGHT,
+    messages: DataFrame, day: date, training_days: int = TRAINING_DAYS
 ) -> DataFrame:
     """Each key's expected messages in each hour of a UTC day, beside those that came.
 
-    The forecast mixes two estimates from the days before. One is the key's own mean for the
-    hour, which is unbiased but noisy. The other is the key's share of all traffic times the median
-    of all keys' traffic in that hour, which a single burst or outage does not move.
+    A key's own mean for an hour of the days before is unbiased but noisy. It is pulled towards
+    the daily pattern of all keys together, scaled to the key's share, by as much as noise explains
+    the distance between the two (James-Stein shrinkage). A key with a pattern of its own keeps it.
     """
     target = (day - date(1970, 1, 1)).days
     first = target - training_days
@@ -102,22 +101,27 @@ def forecast_volume(
     counts = _hourly_counts(recent).unionByName(every_day, allowMissingColumns=True)
 
     past = F.when(F.col("day") < target, F.col("messages"))
+    own, pooled = F.col("own"), F.col("pooled")
+
+    def ratio_within_key(part: Column, whole: Column) -> Column:
+        key = Window.partitionBy("route_key")
+        return F.zeroifnull(F.try_divide(F.sum(part).over(key), F.sum(whole).over(key)))
+
     cells = (
         _with_silent_hours(counts)
-        .withColumn("all_keys", F.sum(past).over(Window.partitionBy("day", "hour")))
         .groupBy("route_key", "hour")
         .agg(
             F.max("day").alias("day"),
             F.max_by("messages", "day").alias("actual"),
-            F.sum(past).alias("own"),
-            F.sum("all_keys").alias("all_keys"),
-            F.median("all_keys").alias("usual"),
+            F.avg(past).alias("own"),
+            (F.variance(past) / training_days).alias("noise"),
         )
+        .withColumn("all_keys", F.sum(own).over(Window.partitionBy("hour")))
+        .withColumn("pooled", F.col("all_keys") * ratio_within_key(own, F.col("all_keys")))
     )
-    key = Window.partitionBy("route_key")
-    share = F.zeroifnull(F.try_divide(F.sum("own").over(key), F.sum("all_keys").over(key)))
-    own_mean, pooled = F.col("own") / training_days, share * F.col("usual")
-    forecast = (1 - pooled_weight) * own_mean + pooled_weight * pooled
+    pull = F.least(F.lit(1.0), ratio_within_key(F.col("noise"), (own - pooled) ** 2))
+    # Six decimals, because the last digits depend on the order in which Spark adds.
+    forecast = (own + pull * (pooled - own)).cast("decimal(38,6)").cast("double")
     return cells.select("route_key", _hour_start(), "actual", forecast.alias("forecast"))
 
 

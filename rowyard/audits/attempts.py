@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowyard.functions.clock import floor_div, micros, micros_between, slot_number
+from rowyard.functions.text import matches
 from rowyard.operators.skew import BlockedOrder, as_of_join, lookup_join, store
 from rowyard.sinks.retry import RetryPolicy
 from rowyard.sources.tables import read_table
@@ -23,7 +24,8 @@ MAX_SILENCE = 2 * FLUSH_INTERVAL
 
 _ATTEMPT = ["request_id", "attempt_no"]
 _RUN_TABLE = ["run_id", "dataset"]
-_BLOCK = timedelta(minutes=5)
+# No task sorts more than this much of one run's attempts on one table.
+_BLOCK = timedelta(minutes=1)
 
 
 def _ok() -> Column:
@@ -60,8 +62,8 @@ def retry_outcomes(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFram
         .when(spent, "exhausted")
         .otherwise("unfinished")
     )
-    policy_broken = (F.col("attempts") > max_attempts) | F.col("went_on")
-    return requests.withColumns({"outcome": outcome, "policy_broken": policy_broken}).drop("went_on")
+    broken = (F.col("attempts") > max_attempts) | F.col("went_on")
+    return requests.withColumns({"outcome": outcome, "policy_broken": broken}).drop("went_on")
 
 
 def failure_episodes(log: DataFrame, min_attempts: int = MIN_EPISODE_ATTEMPTS) -> DataFrame:
@@ -71,7 +73,8 @@ def failure_episodes(log: DataFrame, min_attempts: int = MIN_EPISODE_ATTEMPTS) -
     before them, so that number names the stretch.
     """
     attempts = _attempts(log, *_RUN_TABLE, "started_ts", _ok().alias("ok"))
-    as_started = BlockedOrder(_RUN_TABLE, slot_number("started_ts", _BLOCK), ["started_ts", *_ATTEMPT])
+    block = slot_number("started_ts", _BLOCK)
+    as_started = BlockedOrder(_RUN_TABLE, block, ["started_ts", *_ATTEMPT])
     numbered = as_started.sum_before(attempts, F.col("ok").cast("int"), "stretch")
 
     def if_failed(column: str) -> Column:
@@ -102,13 +105,13 @@ def failure_episodes(log: DataFrame, min_attempts: int = MIN_EPISODE_ATTEMPTS) -
 
 def first_failures(log: DataFrame) -> DataFrame:
     """Each run's first permanent error, if any, and how long and how much it wrote before."""
-    failure = F.struct("started_ts", *_ATTEMPT, "dataset", "status")
-    failures = log.where(_permanent(F.col("status"))).groupBy("run_id").agg(F.min(failure).alias("f"))
+    first = F.min(F.struct(F.col("started_ts").alias("failed_ts"), *_ATTEMPT, "dataset", "status"))
+    failures = log.where(_permanent(F.col("status"))).groupBy("run_id").agg(first.alias("first"))
     runs = store(
         log.groupBy("run_id")
         .agg(F.min("started_ts").alias("run_start_ts"))
         .join(failures, "run_id", "left")
-        .selectExpr("run_id", "run_start_ts", "f.started_ts AS failed_ts", "f.dataset", "f.status")
+        .select("run_id", "run_start_ts", "first.failed_ts", "first.dataset", "first.status")
     )
     successes = _attempts(log.where(_ok()), "run_id", "started_ts", "rows_sent")
     written = (
@@ -153,6 +156,33 @@ def destination_id_clashes(log: DataFrame) -> DataFrame:
     )
 
 
+def id_schemes(log: DataFrame) -> DataFrame:
+    """How often writes are refused as invalid in runs with bare, prefixed or mixed ids.
+
+    Bare keys are shared by both routes. If only those runs suffer, the sink is probably looking
+    schemas up by id, and prefixes are the cure.
+    """
+    bare = matches(F.col("destination"), "[0-9]+").alias("bare")
+    scheme = F.when(F.bool_and("bare"), "bare").when(F.bool_or("bare"), "mixed")
+    return (
+        _attempts(log, "run_id", bare, (F.col("status") == "invalid").alias("invalid"))
+        .groupBy("run_id")
+        .agg(
+            scheme.otherwise("prefixed").alias("id_scheme"),
+            F.count("*").alias("attempts"),
+            F.count_if("invalid").alias("invalid"),
+        )
+        .groupBy("id_scheme")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(F.col("invalid") > 0).alias("runs_with_invalid"),
+            F.sum("attempts").alias("attempts"),
+            F.sum("invalid").alias("invalid_attempts"),
+            (F.sum("invalid") / F.sum("attempts")).alias("invalid_rate"),
+        )
+    )
+
+
 def flush_gaps(log: DataFrame, max_silence: timedelta = MAX_SILENCE) -> DataFrame:
     """The long periods in which a running job wrote nothing to a table, and its tries in them.
 
@@ -160,7 +190,8 @@ def flush_gaps(log: DataFrame, max_silence: timedelta = MAX_SILENCE) -> DataFram
     slot are put in order.
     """
     started = F.col("started_ts")
-    tables = log.groupBy(*_RUN_TABLE).agg(F.min(started).alias("first"), F.max(started).alias("last"))
+    first_and_last = F.min(started).alias("first"), F.max(started).alias("last")
+    tables = log.groupBy(*_RUN_TABLE).agg(*first_and_last)
     run = Window.partitionBy("run_id")
     run_bounds = F.array(F.min("first").over(run), F.max("last").over(run))
     instants = (
@@ -171,7 +202,7 @@ def flush_gaps(log: DataFrame, max_silence: timedelta = MAX_SILENCE) -> DataFram
     previous = F.lag("last").over(Window.partitionBy(*_RUN_TABLE).orderBy("first"))
     gaps = store(
         instants.groupBy(*_RUN_TABLE, slot_number(started, max_silence))
-        .agg(F.min(started).alias("first"), F.max(started).alias("last"))
+        .agg(*first_and_last)
         .select(*_RUN_TABLE, previous.alias("gap_start"), F.col("first").alias("gap_end"))
         .where(micros_between("gap_start", "gap_end") > micros(max_silence))
     ).rows
@@ -207,6 +238,11 @@ def audit_destination_id_clashes(spark: SparkSession, data_dir: str) -> DataFram
     return destination_id_clashes(read_table(spark, data_dir, "write_attempts"))
 
 
+def compare_id_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the logged runs with prefixed destination ids see fewer invalid writes."""
+    return id_schemes(read_table(spark, data_dir, "write_attempts"))
+
+
 def audit_flush_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged periods of more than two flush intervals without a successful write."""
     return flush_gaps(read_table(spark, data_dir, "write_attempts"))

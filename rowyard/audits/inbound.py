@@ -10,42 +10,44 @@ from pyspark.sql import functions as F
 from rowyard.functions import strict_json
 from rowyard.functions.clock import floor_div, micros, micros_between, slot_number
 from rowyard.operators.payloads import with_members
-from rowyard.operators.skew import BlockedOrder, Stored, lookup_join, store, use_all_cores
+from rowyard.operators.skew import BlockedOrder, Stored, lookup_join, store
 from rowyard.sources.messages import attribute
 from rowyard.sources.tables import read_table
 
 ALLOWED_LAG = timedelta(minutes=5)
 
-_BLOCK = timedelta(minutes=5)
+# No task sorts more than this much of one publisher's messages.
+_BLOCK = timedelta(minutes=1)
 
 
 def payload_members(messages: DataFrame) -> DataFrame:
     """Which top-level members occur with which JSON type, per version of the sender.
 
-    Payloads are reduced to their names and types first, so no payload has to be shuffled to
-    remove the redeliveries.
+    Payloads are reduced to their shape, the names and types, before redeliveries are removed, so
+    no payload is shuffled. Members are then listed once per shape and not once per message.
     """
-    version = F.coalesce(attribute("version"), F.lit("unknown")).alias("sender_version")
-    needed = messages.select("message_id", "publish_ts", version, "payload")
     members = F.col("members")
-    shape = F.transform(
-        F.array_distinct(F.map_keys(members)),
-        lambda name: F.struct(
-            name.alias("member_name"), strict_json.type_name(members[name]).alias("json_type")
-        ),
-    )
     shapes = (
-        with_members(use_all_cores(needed, "message_id"))
+        with_members(messages)
         .where(members.isNotNull())
-        .select("message_id", "publish_ts", "sender_version", shape.alias("shape"))
+        .select(
+            "message_id",
+            "publish_ts",
+            F.coalesce(attribute("version"), F.lit("unknown")).alias("sender_version"),
+            F.map_keys(members).alias("names"),
+            F.transform(F.map_values(members), strict_json.type_name).alias("types"),
+        )
         .distinct()
+        .groupBy("sender_version", "names", "types")
+        .agg(F.count("*").alias("messages"), F.min("publish_ts").alias("first_seen"))
     )
-    # A null entry in every shape counts the version's messages in the same pass.
-    entries = F.inline(F.array_append("shape", F.lit(None).cast(shapes.schema["shape"].dataType.elementType)))
+    # A null name in every shape counts the version's messages in the same pass.
+    names = F.array_append(F.array_distinct("names"), F.lit(None).cast("string"))
+    position = F.array_position("names", F.col("member_name")).cast("int")
     counts = store(
-        shapes.select("sender_version", "publish_ts", entries)
-        .groupBy("sender_version", "member_name", "json_type")
-        .agg(F.count("*").alias("messages"), F.min("publish_ts").alias("first_seen"))
+        shapes.withColumn("member_name", F.explode(names))
+        .groupBy("sender_version", "member_name", F.get("types", position - 1).alias("json_type"))
+        .agg(F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"))
     ).rows
     is_total = F.isnull("member_name")
     totals = Stored(counts.where(is_total).selectExpr("sender_version", "messages AS total"))
@@ -78,7 +80,7 @@ def late_messages(messages: DataFrame, allowed_lag: timedelta = ALLOWED_LAG) ->
 
 def infer_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types in the inbound payloads, to declare or change a schema by."""
-    return payload_members(read_table(spark, data_dir, "inbound_messages"))
+    return payload_members(read_table(spark, data_dir, "inbound_messages", spread_by="message_id"))
 
 
 def find_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:

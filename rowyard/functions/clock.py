@@ -12,6 +12,11 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def interval_text(length: timedelta) -> str:
+    """A length of time as Spark's triggers, windows and watermarks take it."""
+    return f"{micros(length)} microseconds"
+
+
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Divide by a positive integer and drop the fraction downwards, exactly for all 64 bits."""
     divisor = F.lit(divisor)

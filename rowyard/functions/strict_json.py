@@ -5,14 +5,16 @@ object and cannot tell ``"7"`` from ``7``. The variant type also ignores trailin
 refuses repeated names. So the text is prepared in two ways before ``from_json`` reads it:
 
 * Each string value gets a mark as its first character, which no other value can start with.
-* The text is put in an array, followed by a seal. The seal is read as the second element only
-  if the text was exactly one value.
+* The text is put in an array, followed by a seal that no sender can guess. The seal is read as
+  the second element only if the text was exactly one value.
 
 A *value* below is a member or element in that marked form. JSON null is SQL null.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,8 @@ _UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+")'
 def with_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add a map of the text's top-level members, null unless it is one strict JSON object."""
     marked = F.regexp_replace(text, f"{_UP_TO_STRING_VALUE}({_REST_OF_STRING})", f"$1{_MARK}$2")
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), marked, F.lit(',{"seal":'), seal, F.lit("}]"))
+    seal = secrets.token_hex(8)
+    sealed = F.concat(F.lit("["), marked, F.lit(f',{{"seal":"{seal}"}}]'))
     parsed = rows.withColumn(name, F.from_json(sealed, "array<map<string,string>>", _STRICT))
     members = F.when(F.get(name, 1)["seal"] == seal, F.get(name, 0))
     # Filters do not pass a generator. Without it, each would get its own copy of the parse.

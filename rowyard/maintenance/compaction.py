@@ -20,7 +20,8 @@ from rowyard.operators.skew import store
 from rowyard.routes import WIDE
 from rowyard.session import run_concurrently, task_count
 from rowyard.sinks.table import MAX_ROWS_PER_FILE, Table
-from rowyard.sinks.warehouse import Warehouse, union_by_name
+from rowyard.sinks.warehouse import Warehouse
+from rowyard.operators.unions import union_by_name
 from rowyard.sources.history import read_history
 
 FRAGMENT_LENGTH = timedelta(hours=6)

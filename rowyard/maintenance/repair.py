@@ -9,8 +9,9 @@ from rowyard.functions.clock import utc_day
 from rowyard.functions.keys import stable_key
 from rowyard.maintenance.migrate import restore_warehouse
 from rowyard.operators.skew import count_up, store
+from rowyard.operators.unions import union_by_name
 from rowyard.routes import NARROW, STANDARD_ROUTES, WIDE
-from rowyard.sinks.warehouse import Warehouse, union_by_name
+from rowyard.sinks.warehouse import Warehouse, rebalanced
 
 REPAIR = "repair"
 
@@ -44,7 +45,7 @@ def repair(warehouse: Warehouse) -> int:
             NARROW.dataset_of(stable_key(*_ROW, "copy")).alias("_dataset"),
         )
         # As a rewrite that replaces nothing, so that of two repairs at once only one counts.
-        table.rewrite(snapshot, [], restored.hint("rebalance", "_day", "_dataset"))
+        table.rewrite(snapshot, [], rebalanced(restored))
     return missing
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowyard.operators.skew import store
+from rowyard.operators.unions import union_by_name
 from rowyard.routes import WIDE
 from rowyard.sinks.router import FlushWriter
-from rowyard.sinks.warehouse import Warehouse, union_by_name
+from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.tables import read_table
 
 DEAD_LETTER = "dead_letter"

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from rowyard.functions.clock import micros
 from rowyard.maintenance.migrate import export_history, restore_warehouse
 from rowyard.operators.skew import Stored, lookup_join, store
+from rowyard.operators.unions import union_by_name
 from rowyard.routes import STANDARD_ROUTES
 from rowyard.session import run_concurrently
 from rowyard.sinks.table import Snapshot, Table, file_path, folder_of
-from rowyard.sinks.warehouse import Warehouse, union_by_name
+from rowyard.sinks.warehouse import Warehouse, rebalanced
 
 RETENTION = timedelta(hours=72)
 
@@ -70,7 +71,7 @@ def _remove(table: Table, snapshot: Snapshot, shares: DataFrame, expired: Stored
         mixed = [each["folder"] for each in affected if each["expired_rows"] < each["rows"]]
         survivors = lookup_join(table.read(mixed), expired, "_flush_id", "left_anti")
         folders = [each["folder"] for each in affected]
-        table.rewrite(snapshot, folders, survivors.hint("rebalance", "_day", "_dataset"))
+        table.rewrite(snapshot, folders, rebalanced(survivors))
     return sum(each["expired_rows"] for each in affected)
 
 

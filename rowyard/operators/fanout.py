@@ -8,35 +8,30 @@ with the row and are stored beside it, but no destination table shows them.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowyard.functions.keys import random_key, stable_key
-from rowyard.routes import NARROW, STANDARD_TAGS, WIDE
+from rowyard.routes import NARROW, STANDARD_ROUTES, STANDARD_TAGS, WIDE, Route
 from rowyard.sources.messages import attribute
 from rowyard.sources.tables import read_table
 
 
-def build_row(**fields: Column) -> Column:
-    """One typed row from named expressions; literals give the same row for every element."""
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
-def standard_rows(row_id: Column, name: Column, extra_field: Column) -> dict[str, Column]:
-    """The wide row and the narrow row of one element, by tag."""
-    row_id = row_id.cast("bigint")
-    return {
-        WIDE.tag: build_row(id=row_id, name=name, extra_field=extra_field),
-        NARROW.tag: build_row(id=row_id, name=name),
+def message_fields(route: Route = WIDE) -> list[Column]:
+    """What a message fills a route's standard columns with when its payload is not looked at."""
+    sources = {
+        "id": F.col("message_id"),
+        "name": attribute("kind"),
+        "extra_field": attribute("tenant"),
     }
+    return [sources[name].alias(name) for name in route.schema.names]
 
 
-def message_rows(*tags: str) -> dict[str, Column]:
-    """Some or all of the standard rows of a message whose payload is not looked at."""
-    rows = standard_rows(F.col("message_id"), attribute("kind"), attribute("tenant"))
-    return {tag: rows[tag] for tag in tags or rows}
+def rows_for(routes: Iterable[Route] = STANDARD_ROUTES) -> dict[str, Column]:
+    """Each route's row by its tag, made of the element's columns with the declared names."""
+    return {route.tag: F.struct(*route.schema.names) for route in routes}
 
 
 def lineage_columns(rows: DataFrame) -> list[str]:
@@ -56,8 +51,9 @@ def fan_out(
 ) -> DataFrame:
     """Copy each element to every output in one pass, all copies under one key.
 
-    The key is evaluated once per element, so even a random one is shared. Of the element's own
-    columns, the lineage and those in ``keep`` are passed on.
+    ``rows`` gives a struct of any expressions for each tag. The key is evaluated once per element,
+    so even a random one is shared. Of the element's own columns, the lineage and those in ``keep``
+    are passed on.
     """
     return _copy_per_output(elements.withColumn("route_key", key), rows, F.col("route_key"), keep)
 
@@ -98,8 +94,7 @@ def _keys_by_output(keyed: DataFrame) -> DataFrame:
 
 def project_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide row of every delivered message."""
-    messages = read_table(spark, data_dir, "inbound_messages")
-    return messages.select(message_rows()[WIDE.tag].alias("value")).select("value.*")
+    return read_table(spark, data_dir, "inbound_messages").select(message_fields())
 
 
 def assign_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,14 +105,12 @@ def assign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fanout_shared_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag, key and id of both copies of every message, where the copies share their key."""
-    messages = read_table(spark, data_dir, "inbound_messages")
-    return _keys_by_output(fan_out(messages, message_rows(), stable_key("message_id")))
+    return _keys_by_output(fan_out(project_rows(spark, data_dir), rows_for(), stable_key("id")))
 
 
 def fanout_independent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag, key and id of both copies of every message, where each copy draws its own key."""
-    messages = read_table(spark, data_dir, "inbound_messages")
-    return _keys_by_output(fan_out_independently(messages, message_rows(), "message_id"))
+    return _keys_by_output(fan_out_independently(project_rows(spark, data_dir), rows_for(), "id"))
 
 
 def select_output(spark: SparkSession, data_dir: str) -> DataFrame:

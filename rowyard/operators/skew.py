@@ -21,11 +21,17 @@ _NUMBERS_PER_BLOCK = 1 << 12
 _NUMBERS_PER_STRETCH = 1 << 28
 
 
-@dataclass(frozen=True)
 class Stored:
     """An intermediate result that lies in the shared folder, so it outlives any executor."""
 
-    rows: DataFrame
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = rows
+
+    def narrowed(self, *columns: str) -> Stored:
+        """Some of the columns, perhaps renamed. The size of the whole stands in for theirs."""
+        part = Stored(self.rows.selectExpr(*columns))
+        part.size_bytes = self.size_bytes
+        return part
 
     @cached_property
     def size_bytes(self) -> int:
@@ -155,11 +161,3 @@ def count_up(rows: DataFrame, count: Column, name: str) -> DataFrame:
     blocks = subdivide(stretches, _NUMBERS_PER_STRETCH, _NUMBERS_PER_BLOCK)
     dealt = blocks.repartition(task_count(rows.sparkSession), *rows.columns, name)
     return subdivide(dealt, _NUMBERS_PER_BLOCK, 1).drop("_count")
-
-
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a scan of a few small files before costly per-row work; leave large ones alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores:
-        return rows.repartition(cores, key)
-    return rows

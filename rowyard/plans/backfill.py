@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowyard.operators.fanout import fan_out, standard_rows
+from rowyard.operators.fanout import fan_out, message_fields, rows_for
 from rowyard.operators.skew import store
 from rowyard.routes import NARROW, WIDE
 from rowyard.session import cached, run_concurrently
@@ -24,18 +24,19 @@ from rowyard.streaming.redeliveries import first_deliveries
 ARCHIVE, LIVE = "archive", "live"
 ARCHIVE_LINEAGE = "_line_id bigint, _publish_ts timestamp, _payload_bytes bigint"
 
-_ATTRIBUTES = ("kind", "tenant", "route_key")
-
 
 def quarantine(warehouse: Warehouse) -> Table:
     """The archive lines that could not be loaded."""
     return warehouse.side_table("quarantine", "line_id bigint, file_name string, line_text string")
 
 
-def _keyed(messages: DataFrame, origin: str) -> DataFrame:
-    elements = messages.withColumns({"_origin": F.lit(origin), "_source_id": F.col("message_id")})
-    rows = standard_rows(F.col("message_id"), F.col("kind"), F.col("tenant"))
-    return fan_out(elements, rows, F.col("route_key"))
+def _element() -> list[Column]:
+    return [*message_fields(), attribute("route_key").alias("route_key")]
+
+
+def _keyed(elements: DataFrame, origin: str) -> DataFrame:
+    traced = elements.withColumns({"_origin": F.lit(origin), "_source_id": F.col("id")})
+    return fan_out(traced, rows_for(), F.col("route_key"))
 
 
 def load_archive(lines: DataFrame, warehouse: Warehouse) -> None:
@@ -46,21 +47,20 @@ def load_archive(lines: DataFrame, warehouse: Warehouse) -> None:
     """
     parsed = parse_archive(lines).select(
         "sound",
-        "message_id",
         "file_name",
         F.when(~F.col("sound"), F.col("line_text")).alias("line_text"),
         F.struct(
             F.col("line_id").alias("_line_id"),
             F.col("publish_ts").alias("_publish_ts"),
             F.octet_length("payload").cast("bigint").alias("_payload_bytes"),
-            *(attribute(name).alias(name) for name in _ATTRIBUTES),
+            *_element(),
         ).alias("line"),
     )
     parsed = store(parsed).rows
 
     def load_messages() -> None:
-        first_lines = parsed.where("sound").groupBy("message_id").agg(F.min("line").alias("line"))
-        keyed = _keyed(store(first_lines.select("message_id", "line.*")).rows, ARCHIVE)
+        first_lines = parsed.where("sound").groupBy("line.id").agg(F.min("line").alias("line"))
+        keyed = _keyed(store(first_lines.select("line.*")).rows, ARCHIVE)
         FlushWriter(warehouse, keyed, skip_known=[ARCHIVE, LIVE]).write()
 
     def quarantine_the_rest() -> None:
@@ -79,28 +79,28 @@ def start_cutover_job(
     warehouse: Warehouse,
     job: str = "cutover",
     flush_interval: timedelta | None = FLUSH_INTERVAL,
+    remember_for: timedelta | None = None,
 ) -> StreamingQuery:
     """Append each live message once, unless a finished backfill has stored it already.
 
     A flush looks only at the backfilled ids within its own range of ids, and at none once the
     stream has moved past the archive.
     """
-    source_id = F.col("_source_id")
-    backfilled = warehouse.read(WIDE).where(F.col("_origin") == ARCHIVE).select(source_id)
-    last_backfilled = backfilled.agg(F.max(source_id)).first()[0]
+    backfilled = warehouse.read(WIDE).where(F.col("_origin") == ARCHIVE).select("id")
+    last_backfilled = backfilled.agg(F.max("id")).first()[0]
 
-    def write(keyed: DataFrame, flush: Flush) -> None:
-        lowest, highest = keyed.agg(F.min(source_id), F.max(source_id)).first()
+    def write(elements: DataFrame, flush: Flush) -> None:
+        lowest, highest = elements.agg(F.min("id"), F.max("id")).first()
         if last_backfilled is None or lowest > last_backfilled:
-            write_flush(warehouse, keyed, flush)
+            write_flush(warehouse, _keyed(elements, LIVE), flush)
             return
-        overlap = backfilled.where(source_id.between(lowest, highest))
-        with cached(keyed.join(overlap, "_source_id", "left_anti")) as new:
-            write_flush(warehouse, new, flush)
+        overlap = backfilled.where(F.col("id").between(lowest, highest))
+        with cached(elements.join(overlap, "id", "left_anti")) as new:
+            write_flush(warehouse, _keyed(new, LIVE), flush)
 
-    needed = messages.select("message_id", *(attribute(name).alias(name) for name in _ATTRIBUTES))
-    keyed = _keyed(first_deliveries(needed), LIVE)
-    return start_flushes(keyed, write, warehouse.progress(job), flush_interval)
+    needed = messages.select("message_id", *_element())
+    once = first_deliveries(needed, remember_for).drop("message_id")
+    return start_flushes(once, write, warehouse.progress(job), flush_interval)
 
 
 def backfill_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:

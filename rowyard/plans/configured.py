@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowyard.operators.conform import SOURCE_FIELD
+from rowyard.operators.unions import union_by_name
 from rowyard.plans.keyed_rows import with_row_lineage
 from rowyard.routes import Route
 from rowyard.sinks.catalog import column_type
 from rowyard.sinks.router import write_flush
-from rowyard.sinks.warehouse import Warehouse, union_by_name
+from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.tables import read_table
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowyard.operators.fanout import fan_out, standard_rows
+from rowyard.operators.fanout import fan_out, rows_for
 from rowyard.operators.payloads import decode_payloads
+from rowyard.operators.unions import union_by_name
 from rowyard.routes import NARROW, WIDE
-from rowyard.sinks.warehouse import REJECTS_DATASET, Warehouse, union_by_name
+from rowyard.sinks.warehouse import REJECTS_DATASET, Warehouse
 from rowyard.sources.messages import attribute
 from rowyard.sources.tables import stream_table
 from rowyard.streaming.flushes import FLUSH_INTERVAL, start_routing
@@ -35,12 +36,13 @@ def start_decoding_job(
 
     usable, key = F.col("reason").isNull(), F.col("route_key")
     evidence = F.when(~usable | ~NARROW.accepts_key(key), F.col("payload"))
-    elements = decoded.withColumns({"payload": evidence, "_source_id": F.col("message_id")})
-    rows = standard_rows(*map(F.col, WIDE.schema.names))
-    keyed = fan_out(elements, rows, key, keep=["reason", "payload"])
-    return start_routing(
-        keyed.where(usable | (F.col("tag") == WIDE.tag)), warehouse, job, flush_interval
-    )
+    stream = decoded.withColumn("payload", evidence).withColumnRenamed("message_id", "_source_id")
+
+    def keyed(elements: DataFrame) -> DataFrame:
+        copies = fan_out(elements, rows_for(), key, keep=["reason", "payload"])
+        return copies.where(usable | (F.col("tag") == WIDE.tag))
+
+    return start_routing(stream, warehouse, job, flush_interval, keyed)
 
 
 def ingest_decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowyard.functions.clock import micros, micros_between, utc_day
-from rowyard.operators.fanout import fan_out, message_rows
+from rowyard.operators.fanout import fan_out, message_fields, rows_for
 from rowyard.routes import NARROW
 from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.messages import attribute
@@ -34,11 +35,15 @@ def start_event_day_job(
     age = micros_between("event_ts", "publish_ts")
     trusted = age.isNotNull() & age.between(0, micros(max_event_age))
     day = utc_day(F.when(trusted, F.col("event_ts")).otherwise(F.col("publish_ts")))
-    dated = messages.withColumns(
-        {"_day": day, "_late": day < utc_day("publish_ts"), "_trusted": trusted}
+    stream = messages.select(
+        *message_fields(NARROW),
+        attribute("route_key").alias("route_key"),
+        day.alias("_day"),
+        (day < utc_day("publish_ts")).alias("_late"),
+        trusted.alias("_trusted"),
     )
-    keyed = fan_out(dated, message_rows(NARROW.tag), attribute("route_key"))
-    return start_routing(keyed, warehouse, job, flush_interval)
+    keyed = partial(fan_out, rows=rows_for([NARROW]), key=F.col("route_key"))
+    return start_routing(stream, warehouse, job, flush_interval, keyed)
 
 
 def route_by_event_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowyard.functions.keys import stable_key
-from rowyard.operators.fanout import fan_out, standard_rows
+from rowyard.operators.fanout import fan_out, rows_for
 from rowyard.sinks.router import write_flush
 from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.tables import read_table
@@ -14,8 +14,8 @@ from rowyard.sources.tables import read_table
 
 def route_events(events: DataFrame, warehouse: Warehouse) -> None:
     """Append every event to the shared table and to the per-key table that its id draws."""
-    rows = standard_rows(F.col("event_id"), F.col("event_type"), F.col("props"))
-    write_flush(warehouse, fan_out(events, rows, stable_key("event_id")))
+    elements = events.selectExpr("event_id AS id", "event_type AS name", "props AS extra_field")
+    write_flush(warehouse, fan_out(elements, rows_for(), stable_key("id")))
 
 
 def count_destinations(warehouse: Warehouse, *by: str) -> DataFrame:
@@ -39,7 +39,7 @@ def describe_destinations(warehouse: Warehouse) -> DataFrame:
     """Each filled destination with its columns and its number of rows."""
     column_names = F.coalesce(
         *(
-            F.when(F.col("route") == route.name, ",".join(route.schema.names))
+            F.when(F.col("route") == route.name, ",".join(warehouse.columns(route).names))
             for route in warehouse.routes
         )
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowyard.operators.fanout import build_row, fan_out
+from rowyard.operators.fanout import fan_out, rows_for
 from rowyard.operators.skew import as_of_join
 from rowyard.routes import NARROW
 from rowyard.session import cached
@@ -37,6 +37,7 @@ def start_key_history_job(
     warehouse: Warehouse,
     job: str = "key-history",
     flush_interval: timedelta | None = FLUSH_INTERVAL,
+    remember_for: timedelta | None = None,
 ) -> StreamingQuery:
     """Append each message once to the table of its publisher's key, or to the rejects.
 
@@ -44,16 +45,17 @@ def start_key_history_job(
     """
 
     def write(rows: DataFrame, flush: Flush) -> None:
-        assigned = with_assignment(rows, read_assignments())
-        elements = assigned.withColumnRenamed("assignment_id", "_assignment_id")
-        row = build_row(id=F.col("message_id"), name=F.col("kind"))
-        with cached(fan_out(elements, {NARROW.tag: row}, F.col("route_key"))) as keyed:
-            write_flush(warehouse, keyed, flush)
+        assigned = with_assignment(rows, read_assignments()).selectExpr(
+            "message_id AS id", "kind AS name", "route_key", "assignment_id AS _assignment_id"
+        )
+        with cached(assigned):
+            write_flush(warehouse, fan_out(assigned, rows_for([NARROW]), F.col("route_key")), flush)
 
     needed = messages.select(
         "message_id", "publisher_id", "publish_ts", attribute("kind").alias("kind")
     )
-    return start_flushes(first_deliveries(needed), write, warehouse.progress(job), flush_interval)
+    once = first_deliveries(needed, remember_for)
+    return start_flushes(once, write, warehouse.progress(job), flush_interval)
 
 
 def route_by_key_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from rowyard.maintenance.migrate import restore_warehouse
 from rowyard.operators.routing import SCHEMA_MISMATCH, Routing
+from rowyard.operators.unions import union_by_name
 from rowyard.routes import STANDARD_ROUTES, TABLE_NAME, WIDE
 from rowyard.sinks.router import FlushWriter, write_flush
 from rowyard.sinks.table import MAX_ROWS_PER_FILE
-from rowyard.sinks.warehouse import Warehouse, union_by_name
+from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.tables import read_table
 
 MIN_FILES_PER_LOAD = 40

@@ -12,14 +12,20 @@ from pyspark.sql.streaming import StreamingQuery
 from rowyard.functions.keys import stable_key
 from rowyard.functions.text import utf8_text
 from rowyard.operators.conform import entry_count
-from rowyard.operators.fanout import fan_out, fan_out_independently, message_rows
+from rowyard.operators.fanout import fan_out, fan_out_independently, message_fields, rows_for
 from rowyard.session import scratch_folder
-from rowyard.sinks.table import Table
+from rowyard.sinks.router import Flush
+from rowyard.sinks.table import WRITE, Table
 from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.messages import attribute, read_subscription
 from rowyard.sources.tables import stream_location
 from rowyard.streaming.flushes import FLUSH_INTERVAL, start_flushes, start_routing
 
+_DELIVERY_SCHEMA = (
+    "message_id bigint, publish_ts timestamp, payload_bytes bigint, payload_text string, "
+    "attribute_count int, kind string, tenant string"
+)
+
 
 def start_shared_key_job(
     messages: DataFrame,
@@ -28,8 +34,11 @@ def start_shared_key_job(
     flush_interval: timedelta | None = FLUSH_INTERVAL,
 ) -> StreamingQuery:
     """Append each message to the shared table and one per-key table, both rows under one key."""
-    keyed = fan_out(messages, message_rows(), stable_key("message_id"))
-    return start_routing(_note_key(keyed), warehouse, job, flush_interval)
+
+    def keyed(elements: DataFrame) -> DataFrame:
+        return _note_key(fan_out(elements, rows_for(), stable_key("id")))
+
+    return start_routing(messages.select(message_fields()), warehouse, job, flush_interval, keyed)
 
 
 def start_independent_keys_job(
@@ -39,8 +48,11 @@ def start_independent_keys_job(
     flush_interval: timedelta | None = FLUSH_INTERVAL,
 ) -> StreamingQuery:
     """Append each message to the shared table and one per-key table, each row with its own key."""
-    keyed = fan_out_independently(messages, message_rows(), "message_id")
-    return start_routing(_note_key(keyed), warehouse, job, flush_interval)
+
+    def keyed(elements: DataFrame) -> DataFrame:
+        return _note_key(fan_out_independently(elements, rows_for(), "id"))
+
+    return start_routing(messages.select(message_fields()), warehouse, job, flush_interval, keyed)
 
 
 def _note_key(keyed: DataFrame) -> DataFrame:
@@ -48,9 +60,15 @@ def _note_key(keyed: DataFrame) -> DataFrame:
     return keyed.withColumn("_key", F.col("route_key"))
 
 
-def describe_messages(messages: DataFrame) -> DataFrame:
-    """A readable line per delivery, for checking what a subscription carries."""
-    return messages.select(
+def delivery_log(spark: SparkSession, location: str) -> Table:
+    return Table(spark, location, _DELIVERY_SCHEMA)
+
+
+def start_delivery_log(
+    messages: DataFrame, log: Table, flush_interval: timedelta | None = FLUSH_INTERVAL
+) -> StreamingQuery:
+    """Keep a readable line per delivery, for checking what a subscription carries."""
+    lines = messages.select(
         "message_id",
         "publish_ts",
         F.octet_length("payload").cast("bigint").alias("payload_bytes"),
@@ -60,6 +78,11 @@ def describe_messages(messages: DataFrame) -> DataFrame:
         attribute("tenant").alias("tenant"),
     )
 
+    def write(rows: DataFrame, flush: Flush) -> None:
+        log.append(rows, flush.commit)
+
+    return start_flushes(lines, write, log.progress, flush_interval, cache=False)
+
 
 def _inbound(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_subscription(spark, stream_location(data_dir, "inbound_messages"))
@@ -91,13 +114,6 @@ def ingest_messages_independent_keys(spark: SparkSession, data_dir: str) -> Data
 
 def source_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of the subscription, as a stream logged it."""
-    deliveries = describe_messages(_inbound(spark, data_dir))
-    folder = scratch_folder(spark, "deliveries")
-    log = Table(spark, folder, deliveries.schema)
-    start_flushes(
-        deliveries,
-        lambda rows, flush: log.append(rows, flush.commit),
-        f"{folder}/_progress",
-        flush_interval=None,
-    ).awaitTermination()
-    return log.read().select(deliveries.columns)
+    log = delivery_log(spark, scratch_folder(spark, "deliveries"))
+    start_delivery_log(_inbound(spark, data_dir), log, flush_interval=None).awaitTermination()
+    return log.read().drop(WRITE)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowyard.operators.fanout import fan_out_independently, standard_rows
+from rowyard.operators.fanout import fan_out_independently, rows_for
 from rowyard.plans.event_log import count_destinations
 from rowyard.routes import PREFIXED_ROUTES, WIDE
 from rowyard.sinks.warehouse import Warehouse
@@ -22,8 +22,8 @@ from rowyard.sources.ticks import (
 )
 from rowyard.streaming.flushes import FLUSH_INTERVAL, start_routing
 
-# The probe row: id, name and extra_field.
-PROBE_ROW = (1, "probe", "test")
+# The values that every tick writes.
+PROBE_ROW = {"id": 1, "name": "probe", "extra_field": "test"}
 
 
 def start_probe_job(
@@ -33,9 +33,13 @@ def start_probe_job(
     flush_interval: timedelta | None = FLUSH_INTERVAL,
 ) -> StreamingQuery:
     """Append the probe row to the shared table and to one per-key table for every tick."""
-    rows = standard_rows(*map(F.lit, PROBE_ROW))
-    keyed = fan_out_independently(ticks, rows, "schedule_id", "seq")
-    return start_routing(keyed, warehouse, job, flush_interval)
+    tick = ["schedule_id", "seq"]
+    fields = {f.name: F.lit(PROBE_ROW[f.name]).cast(f.dataType) for f in WIDE.schema}
+
+    def keyed(elements: DataFrame) -> DataFrame:
+        return fan_out_independently(elements.withColumns(fields), rows_for(), *tick)
+
+    return start_routing(ticks.select(tick), warehouse, job, flush_interval, keyed)
 
 
 def run_probe(

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowyard.functions.text import is_legal_name
-from rowyard.operators.fanout import fan_out, message_rows
+from rowyard.operators.fanout import fan_out, message_fields, rows_for
 from rowyard.routes import NARROW
 from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.messages import attribute
@@ -32,8 +33,9 @@ def start_tenant_job(
     """
     tenant = attribute("tenant")
     key = F.when(is_legal_name(tenant), F.lower(tenant)).otherwise(tenant)
-    keyed = fan_out(messages, message_rows(TENANT_ROUTE.tag), key)
-    return start_routing(keyed, warehouse, job, flush_interval)
+    stream = messages.select(*message_fields(TENANT_ROUTE), key.alias("route_key"))
+    keyed = partial(fan_out, rows=rows_for([TENANT_ROUTE]), key=F.col("route_key"))
+    return start_routing(stream, warehouse, job, flush_interval, keyed)
 
 
 def route_by_tenant(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ class Route:
             return False
         if self.per_key and self.keys is None:
             return dataset.startswith(self.dataset) and _legal(dataset.removeprefix(self.dataset))
-        return dataset in self.known_datasets()
+        return dataset in self.known_datasets() and _legal(dataset)
 
     def _has_illegal_name(self, key: Column) -> Column:
         if not _legal(self.table_name):

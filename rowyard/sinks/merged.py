@@ -29,21 +29,21 @@ class MergedTable:
         merge: Callable[[DataFrame], DataFrame],
     ) -> None:
         self.parts = Table(spark, location, schema)
-        self.progress = f"{location}/_progress"
-        self.merge = merge
+        self.progress = self.parts.progress
+        self._merge = merge
 
-    def add(self, summaries: DataFrame, commit: str) -> None:
-        """Add summaries that are merged among themselves. A repeated commit changes nothing."""
-        self.parts.append(summaries, commit)
+    def add(self, summaries: DataFrame, commit: str) -> bool:
+        """Add summaries that are merged among themselves, unless the commit name is taken."""
+        if not self.parts.append(summaries, commit):
+            return False
         snapshot = self.parts.snapshot()
-        if len(snapshot.folders) == 1:
-            return
         *additions, base = sorted(map(self.parts.files.size_bytes, snapshot.folders))
         if 2 * sum(additions) >= base or len(snapshot.folders) > MAX_PARTS:
-            merged = self.merge(self.parts.read(snapshot.folders).drop(WRITE))
+            merged = self._merge(self.parts.read(snapshot.folders).drop(WRITE))
             self.parts.rewrite(snapshot, snapshot.folders, merged)
+        return True
 
     def read(self) -> DataFrame:
         folders = self.parts.snapshot().folders
         summaries = self.parts.read(folders).drop(WRITE)
-        return self.merge(summaries) if len(folders) > 1 else summaries
+        return self._merge(summaries) if len(folders) > 1 else summaries

@@ -26,7 +26,7 @@ _PERMANENT = {
     "UnsupportedFileSystemException",
 }
 # Spark reports lost executors and lost shuffle files in its message, without a cause.
-_TRANSIENT_MESSAGES = ("ExecutorLostFailure", "FetchFailedException")
+_TRANSIENT_MESSAGES = ("ExecutorLostFailure", "FetchFailedException", "indeterminate output")
 
 
 def _causes(error: Py4JJavaError) -> Iterator:
@@ -73,6 +73,6 @@ class RetryPolicy:
                 if not is_transient(error):
                     raise
                 wait = min(self.first_wait_seconds * 2**retry, self.max_wait_seconds)
-                _LOG.warning("Retry %d of %d in %.0f s: %s", retry + 1, self.max_retries, wait, error)
+                _LOG.warning("Retry %d follows in %.0f s: %s", retry + 1, wait, error)
                 time.sleep(wait)
         return action()

@@ -17,9 +17,11 @@ from rowyard.operators.skew import lookup_join, store
 from rowyard.routes import Route
 from rowyard.session import run_concurrently
 from rowyard.sinks.table import Table
-from rowyard.sinks.warehouse import Warehouse
+from rowyard.sinks.warehouse import Warehouse, rebalanced
 
 _FLUSH_NUMBER_BITS = 32
+# A handful of keys would keep only a handful of cores busy until their tables get large.
+_LANES_PER_KEY = 8
 
 
 @dataclass(frozen=True)
@@ -88,9 +90,10 @@ class FlushWriter:
         rows = self._stamp(accepted)
         if self._max_rows_per_file:
             rows = _one_task_per_file(rows, self._max_rows_per_file)
-        elif route.per_key or "_day" in accepted.columns:
-            # Gathers each quiet destination in one task and splits each busy one over many.
-            rows = rows.hint("rebalance", "_day", "_dataset")
+        elif "_day" in accepted.columns or not route.known_datasets():
+            rows = rebalanced(rows)
+        elif route.per_key:
+            rows = rebalanced(rows, _LANES_PER_KEY)
         table.append(rows, self._flush.commit, self._max_rows_per_file)
 
     def write_rejects(self) -> None:

@@ -4,7 +4,7 @@ Each write goes to a new folder, and an empty marker file then publishes it::
 
     _write=<commit>~<attempt>/<partition>=<value>/part-*.parquet
     _commits/<commit>~<attempt>
-    _replaced/<commit>~<attempt>      the folders that a rewrite stands in for
+    _replaced/<commit>~<attempt>      the folders replaced by a rewrite and those before it
     _columns/<attempt>                the columns that the table was given at that time
 
 Readers see published folders only. Nothing is overwritten or deleted, so a failed or repeated
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rowyard.sinks.files import Folder
+from rowyard.files import Folder
 from rowyard.sinks.retry import RetryPolicy
 
 MAX_ROWS_PER_FILE = 1_000_000
@@ -66,6 +66,8 @@ class Table:
     ) -> None:
         self.spark = spark
         self.files = Folder(spark, location)
+        # Where a stream that fills this table alone saves how far it has read.
+        self.progress = f"{self.files.location}/_progress"
         self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
         self._retry = retry
@@ -112,7 +114,8 @@ class Table:
             verify(self.read([f"{WRITE}={write}"]))
         gone = snapshot.replaced.union(folders)
         emptied = {top for top in _tops(folders) if gone.issuperset(self._innermost(top))}
-        self.files.write_text(f"_replaced/{write}", json.dumps(sorted({*folders, *emptied})))
+        replaced = emptied.union(folder for folder in gone if _top(folder) not in emptied)
+        self.files.write_text(f"_replaced/{write}", json.dumps(sorted(replaced)))
         if not self._publish(write):
             raise ConcurrentRewriteError(self.files.location)
 
@@ -125,14 +128,20 @@ class Table:
             write = marker.removeprefix("_commits/")
             writes.setdefault(_commit_of(write), write)
         rewrites = [write for write in writes.values() if write.startswith(f"{_REWRITE}-")]
-        replaced = frozenset().union(
-            *(json.loads(self.files.read_text(f"_replaced/{write}")) for write in rewrites)
+        replaced = frozenset(
+            json.loads(self.files.read_text(f"_replaced/{rewrites[-1]}")) if rewrites else ()
         )
         tops = {f"{WRITE}={write}" for write in writes.values()} - replaced
         partly_replaced = tops & _tops(replaced)
         remains = {folder for top in partly_replaced for folder in self._innermost(top)} - replaced
         return Snapshot(tuple(sorted(tops - partly_replaced | remains)), replaced, len(rewrites))
 
+    def partition_folders(self, **values: object) -> list[str]:
+        """The current folders with these partition values, which must need no escaping."""
+        current = set(self.snapshot().folders)
+        found = self._innermost(f"{WRITE}=*", **values)
+        return [folder for folder in found if folder in current or _top(folder) in current]
+
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The rows of some folders, or of the whole table as it is now."""
         folders = self.snapshot().folders if folders is None else folders
@@ -144,7 +153,7 @@ class Table:
         return rows.fillna("", self._partition_by) if self._partition_by else rows
 
     def data_files(self, folders: Collection[str] | None = None) -> DataFrame:
-        """One row per file with rows: partition columns, ``_file``, ``folder`` and ``row_count``."""
+        """Each file that has rows: its partition, ``_file``, ``folder`` and ``row_count``."""
         counts = self.read(folders).groupBy(*self._partition_by, file_path()).count()
         folder = folder_of(F.col("_file"))
         return counts.withColumnRenamed("count", "row_count").withColumn("folder", folder)
@@ -169,8 +178,9 @@ class Table:
                 columns.setdefault(field.name.lower(), field)
         return list(columns.values())
 
-    def _innermost(self, top: str) -> list[str]:
-        return self.files.find("/".join([top, *(f"{name}=*" for name in self._partition_by)]))
+    def _innermost(self, top: str, **values: object) -> list[str]:
+        levels = (f"{name}={values.get(name) or '*'}" for name in self._partition_by)
+        return self.files.find("/".join([top, *levels]))
 
     def _stage(self, rows: DataFrame, commit: str, max_rows_per_file: int | None) -> str:
         rows = rows.drop(WRITE)
@@ -214,9 +224,13 @@ def _commit_of(write: str) -> str:
     return write.rpartition("~")[0]
 
 
+def _top(folder: str) -> str:
+    """The folder of the write that this folder is, or is part of."""
+    return folder.partition("/")[0]
+
+
 def _tops(folders: Iterable[str]) -> set[str]:
-    """The folders of the writes that these folders are, or are part of."""
-    return {folder.partition("/")[0] for folder in folders}
+    return set(map(_top, folders))
 
 
 def _missing_columns(

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rowyard.operators.routing import REJECT_SCHEMA
+from rowyard.operators.unions import union_by_name
 from rowyard.routes import STANDARD_ROUTES, Route, find_clashes
 from rowyard.session import scratch_folder
 from rowyard.sinks.catalog import CATALOG_SCHEMA, can_hold, column_type, field_list
@@ -38,8 +39,14 @@ LINEAGE_SCHEMA = (
 )
 
 
-def union_by_name(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+def rebalanced(rows: DataFrame, lanes: int = 1) -> DataFrame:
+    """Prepare rows for a route's storage, so that the number of files follows the volume.
+
+    A quiet destination is gathered in ``lanes`` tasks at most, and a busy one is split over as
+    many as ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` calls for.
+    """
+    in_lanes = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    return in_lanes.hint("rebalance", "_day", "_dataset", "_lane").drop("_lane")
 
 
 class Warehouse:
@@ -97,15 +104,19 @@ class Warehouse:
     def _catalog(self) -> Table:
         return self.side_table("catalog", CATALOG_SCHEMA)
 
+    def columns(self, route: Route) -> StructType:
+        """The columns that a route's tables were created with, and have been given since."""
+        stored = self.storage(route).schema()
+        return StructType([field for field in stored if not field.name.startswith("_")])
+
     def table(self, dataset: str, table_name: str, day: date | None = None) -> DataFrame:
         """One destination, or one day of it, with its own columns. No other file is opened."""
         routes = [route for route in self.routes if route.can_reach(dataset, table_name)]
         if len(routes) != 1:
             raise LookupError(f"{len(routes)} routes lead to {dataset}.{table_name}.")
-        rows = self.storage(routes[0]).read().where(F.col("_dataset") == dataset)
-        if day:
-            rows = rows.where(F.col("_day") == day)
-        visible = {name.lower(): rows[name] for name in rows.columns if not name.startswith("_")}
+        storage = self.storage(routes[0])
+        rows = storage.read(storage.partition_folders(_dataset=dataset, _day=day))
+        visible = {name.lower(): rows[name] for name in self.columns(routes[0]).names}
         defined = self._catalog.read().where(
             (F.col("dataset") == dataset) & (F.col("table_name") == table_name)
         )
@@ -150,12 +161,8 @@ class Warehouse:
         defined = self._catalog.read().select("dataset", "table_name", "table_fields")
         parts = [defined]
         for route in self.routes:
-            rows = self.storage(route).read()
-            visible = StructType([field for field in rows.schema if not field.name.startswith("_")])
-            filled = rows.select(F.col("_dataset").alias("dataset")).distinct()
-            created = filled.withColumns(
-                {"table_name": F.lit(route.table_name), "table_fields": field_list(visible)}
-            )
+            filled = self.read(route).selectExpr("_dataset AS dataset", "_table_name AS table_name")
+            created = filled.distinct().withColumn("table_fields", field_list(self.columns(route)))
             parts.append(created.join(defined, ["dataset", "table_name"], "left_anti"))
         return union_by_name(parts)
 

@@ -7,25 +7,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowyard.sources.tables import SCHEMAS
-
-MESSAGE_SCHEMA = SCHEMAS["inbound_messages"]
+from rowyard.sources.tables import stream_at
 
 
 def read_subscription(
     spark: SparkSession,
     location: str,
     source_format: str = "parquet",
-    options: Mapping[str, str] | None = None,
+    options: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Stream the messages that arrive at a location, redeliveries included.
-
-    ``options`` go to Spark's reader; ``maxBytesPerTrigger``, for one, bounds a flush.
-    """
-    if not location:
-        raise ValueError("A subscription needs a location.")
-    reader = spark.readStream.format(source_format).schema(MESSAGE_SCHEMA)
-    return reader.options(**(options or {})).load(location)
+    """Stream the messages that arrive at a location, redeliveries included."""
+    return stream_at(spark, location, "inbound_messages", source_format, options)
 
 
 def attribute(name: str) -> Column:

@@ -6,11 +6,14 @@ A data folder holds each table as ``<name>.parquet``, which may be one file or a
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowyard.files import Folder
 from rowyard.session import scratch_folder
 
+_ROW_GROUP_BYTES = 128 << 20
 _FIELD_LIST = "array<struct<field_name string, field_type string>>"
 
 SCHEMAS = {
@@ -60,8 +63,39 @@ def read_at(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(location)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_at(spark, f"{data_dir}/{name}.parquet", name)
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None
+) -> DataFrame:
+    """Read a table of a data folder.
+
+    Before costly work on each row, name a column to ``spread_by``: a table that is too small to
+    give every core a task is then shuffled by it. A larger one is left as it is.
+    """
+    table = read_at(spark, f"{data_dir}/{name}.parquet", name)
+    cores = spark.sparkContext.defaultParallelism
+    if spread_by and len(table.inputFiles()) < cores and _row_groups(spark, data_dir, name) < cores:
+        return table.repartition(cores, spread_by)
+    return table
+
+
+def _row_groups(spark: SparkSession, data_dir: str, name: str) -> int:
+    """Into how many pieces a table can probably be split, going by its size."""
+    return math.ceil(Folder(spark, data_dir).size_bytes(f"{name}.parquet") / _ROW_GROUP_BYTES)
+
+
+def stream_at(
+    spark: SparkSession,
+    location: str,
+    name: str,
+    source_format: str = "parquet",
+    options: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Stream what arrives at a location, with the declared schema of the named table.
+
+    ``options`` go to Spark's reader; ``maxBytesPerTrigger``, for one, bounds a flush.
+    """
+    reader = spark.readStream.format(source_format).schema(SCHEMAS[name])
+    return reader.options(**(options or {})).load(location)
 
 
 def stream_location(data_dir: str, name: str) -> str:
@@ -74,16 +108,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, portions: int =
 
     A portion is a group of whole files, so a table with too few files is first copied into more.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
     location = stream_location(data_dir, name)
     if portions == 1:
-        return reader.parquet(location)
+        return stream_at(spark, location, name)
 
     table = read_table(spark, data_dir, name)
     files = len(table.inputFiles())
     if files < portions:
-        files = portions * max(1, table.rdd.getNumPartitions())
+        files = portions * max(1, _row_groups(spark, data_dir, name))
         location = scratch_folder(spark, name)
         table.repartition(files).write.parquet(location)
     files_per_portion = min(math.ceil(files / portions), (files - 1) // (portions - 1))
-    return reader.option("maxFilesPerTrigger", files_per_portion).parquet(location)
+    return stream_at(spark, location, name, options={"maxFilesPerTrigger": files_per_portion})

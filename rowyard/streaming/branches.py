@@ -16,6 +16,7 @@ from rowyard.sinks.merged import MergedTable
 from rowyard.sinks.warehouse import union_by_name
 from rowyard.sources.tables import stream_table
 from rowyard.streaming.flushes import FLUSH_INTERVAL, start_merging
+from rowyard.streaming.redeliveries import with_arrival
 
 _SCHEMA = "element_id bigint, wide_row_id bigint, narrow_row_id bigint, same_key boolean"
 
@@ -46,41 +47,63 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
     )
 
 
+def _pairs(
+    wide: DataFrame, narrow: DataFrame, reach: int, remember_for: timedelta | None
+) -> DataFrame:
+    """Rows meet by element and time slot, so one that repeats all week meets only those near it."""
+    close = F.abs(F.col("wide_time") - F.col("narrow_time")) <= reach
+    if remember_for is not None:
+        wide = with_arrival(wide, "wide_arrived", timedelta(0))
+        narrow = with_arrival(narrow, "narrow_arrived", timedelta(0))
+        arrived = F.col("narrow_arrived")
+        close &= F.col("wide_arrived").between(arrived - remember_for, arrived + remember_for)
+    first_slot = floor_div(F.col("narrow_time") - reach, 2 * reach)
+    in_both_slots = narrow.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+    same_key = F.equal_null("wide_key", "narrow_key")
+    return (
+        wide.withColumn("slot", floor_div(F.col("wide_time"), 2 * reach))
+        .join(in_both_slots, ["element_id", "slot"])
+        .where(close)
+        .select("element_id", "wide_row_id", "narrow_row_id", same_key.alias("same_key"))
+    )
+
+
 def start_matching(
     wide: DataFrame,
     narrow: DataFrame,
     table: MergedTable,
     flush_interval: timedelta | None = FLUSH_INTERVAL,
+    remember_for: timedelta | None = None,
     tolerance: timedelta = FLUSH_INTERVAL,
 ) -> StreamingQuery:
     """Pair the rows of two streams that share an element and were emitted close together.
 
     An outer join of streams would need a watermark, and so lose late rows and hold back the last
-    unmatched ones. This is an inner join, with unmatched rows worked out in the table. Rows meet
-    by element and time slot, so an element that repeats all week is not compared all with all.
+    unmatched ones. This is an inner join, with unmatched rows worked out in the table. A row waits
+    for partners forever, or for ``remember_for`` after it arrived.
     """
     wide, narrow = _side(wide, "wide"), _side(narrow, "narrow")
-    reach = micros(tolerance)
-    first_slot = floor_div(F.col("narrow_time") - reach, 2 * reach)
-    pairs = (
-        wide.withColumn("slot", floor_div(F.col("wide_time"), 2 * reach))
-        .join(
-            narrow.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1))),
-            ["element_id", "slot"],
-        )
-        .where(F.abs(F.col("wide_time") - F.col("narrow_time")) <= reach)
-        .selectExpr(
-            "element_id", "wide_row_id", "narrow_row_id", "wide_key <=> narrow_key AS same_key"
-        )
+    pairs = _pairs(wide, narrow, micros(tolerance), remember_for)
+    arrivals = union_by_name(
+        [pairs, wide["element_id", "wide_row_id"], narrow["element_id", "narrow_row_id"]]
     )
-    singles = [wide.select("element_id", "wide_row_id"), narrow.select("element_id", "narrow_row_id")]
-    return start_merging(union_by_name([pairs, *singles]), table, table.merge, flush_interval)
+    return start_merging(arrivals, table, flush_interval, _drop_paired_singles, cache=True)
+
+
+def start_matching_outputs(
+    keyed: DataFrame,
+    table: MergedTable,
+    flush_interval: timedelta | None = FLUSH_INTERVAL,
+    remember_for: timedelta | None = None,
+) -> StreamingQuery:
+    """Pair the wide and the narrow output of one keyed stream."""
+    wide, narrow = (take_output(keyed, tag) for tag in STANDARD_TAGS)
+    return start_matching(wide, narrow, table, flush_interval, remember_for)
 
 
 def stream_match_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of wide and narrow rows within five minutes, and the rows that have no pair."""
     table = match_table(spark, scratch_folder(spark, "matches"))
     keyed = stream_table(spark, data_dir, "keyed_rows")
-    wide, narrow = (take_output(keyed, tag) for tag in STANDARD_TAGS)
-    start_matching(wide, narrow, table, flush_interval=None).awaitTermination()
+    start_matching_outputs(keyed, table, flush_interval=None).awaitTermination()
     return table.read()

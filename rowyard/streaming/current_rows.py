@@ -53,7 +53,7 @@ def start_current_rows(
         F.lit(True).alias("streamed"),
         F.col("row_id").alias("position"),
     )
-    return start_merging(versions, table, _newest, flush_interval)
+    return start_merging(versions, table, flush_interval, _newest)
 
 
 def current_rows(table: MergedTable) -> DataFrame:

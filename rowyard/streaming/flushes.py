@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rowyard.session import temporary_settings
-from rowyard.sinks.files import Folder
+from rowyard.files import Folder
+from rowyard.functions.clock import interval_text
+from rowyard.session import is_local, temporary_settings
 from rowyard.sinks.merged import MergedTable
 from rowyard.sinks.router import Flush, write_flush
 from rowyard.sinks.warehouse import Warehouse
@@ -31,18 +31,35 @@ _STATE_DEFAULTS = {
 _INSIDE_FLUSH = {"spark.sql.adaptive.enabled": "true"}
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Each partition is a database of its own, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
+
+
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def start_flushes(
     stream: DataFrame,
     write: Callable[[DataFrame, Flush], object],
     progress: str,
     flush_interval: timedelta | None = FLUSH_INTERVAL,
+    *,
     output_mode: str = "append",
+    cache: bool = True,
 ) -> StreamingQuery:
     """Hand the rows that have arrived to ``write`` at a fixed interval.
 
     With ``flush_interval=None`` the query flushes what is there now and then ends. A query that
     is started on the same ``progress`` folder goes on where the last one stopped, and repeats an
-    unfinished flush under the same name. An empty flush is not handed on.
+    unfinished flush under the same name.
+
+    A flush is cached, and is not handed on if it is empty. A ``write`` that always reads all rows
+    exactly once can do without both.
     """
     spark = stream.sparkSession
     progress_files = Folder(spark, progress)
@@ -51,9 +68,8 @@ def start_flushes(
         # Flush numbers start again with fresh progress, but the query's id changes with them.
         writer = json.loads(progress_files.read_text("metadata"))["id"]
         with temporary_settings(rows.sparkSession, _INSIDE_FLUSH):
-            rows.persist()
             try:
-                if rows.count():
+                if not cache or rows.persist().count():
                     write(rows, Flush(writer, number))
             finally:
                 rows.unpersist()
@@ -62,34 +78,49 @@ def start_flushes(
     if flush_interval is None:
         query = query.trigger(availableNow=True)
     else:
-        milliseconds = flush_interval // timedelta(milliseconds=1)
-        query = query.trigger(processingTime=f"{milliseconds} milliseconds")
-    state = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
-    with temporary_settings(spark, state):
+        query = query.trigger(processingTime=interval_text(flush_interval))
+    with temporary_settings(spark, _state_settings(spark)):
         return query.option("checkpointLocation", progress).start()
 
 
 def start_routing(
-    keyed: DataFrame,
+    stream: DataFrame,
     warehouse: Warehouse,
     job: str,
     flush_interval: timedelta | None = FLUSH_INTERVAL,
+    make_keyed: Callable[[DataFrame], DataFrame] = _as_they_are,
 ) -> StreamingQuery:
-    """Land each row of a keyed stream exactly once. Jobs with different names append side by side."""
-    write = partial(write_flush, warehouse)
-    return start_flushes(keyed, write, warehouse.progress(job), flush_interval)
+    """Land each row of a stream exactly once. Jobs with different names append side by side.
+
+    The stream has keyed rows, or elements that ``make_keyed`` fans out. The latter is cheaper,
+    because a flush then caches each element once and not each of its copies.
+    """
+
+    def write(rows: DataFrame, flush: Flush) -> None:
+        write_flush(warehouse, make_keyed(rows), flush)
+
+    return start_flushes(stream, write, warehouse.progress(job), flush_interval)
 
 
 def start_merging(
     stream: DataFrame,
     table: MergedTable,
-    summarise: Callable[[DataFrame], DataFrame],
     flush_interval: timedelta | None = FLUSH_INTERVAL,
+    summarise: Callable[[DataFrame], DataFrame] = _as_they_are,
+    *,
     output_mode: str = "append",
+    cache: bool = False,
 ) -> StreamingQuery:
-    """Merge a summary of each flush into a table, exactly once."""
+    """Merge a summary of each flush into a table, exactly once.
+
+    Ask for ``cache`` if ``summarise`` uses its rows more than once.
+    """
 
     def write(rows: DataFrame, flush: Flush) -> None:
-        table.add(summarise(rows), flush.commit)
+        if not table.add(summarise(rows), flush.commit):
+            # The table has this flush already, but the stream's state still has to see its rows.
+            rows.count()
 
-    return start_flushes(stream, write, table.progress, flush_interval, output_mode)
+    return start_flushes(
+        stream, write, table.progress, flush_interval, output_mode=output_mode, cache=cache
+    )

@@ -49,7 +49,7 @@ def start_sender_counts(
         attribute("tenant").alias("tenant"),
         F.lit("").alias(_EVERYONE),
     )
-    return start_merging(deliveries, table, _notable_senders, flush_interval)
+    return start_merging(deliveries, table, flush_interval, _notable_senders, cache=True)
 
 
 def heavy_senders(table: MergedTable, share: float = HEAVY_SHARE) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowyard.functions.clock import slot_number, slot_start, utc_day
-from rowyard.operators.fanout import message_rows
+from rowyard.operators.fanout import message_fields, rows_for
 from rowyard.routes import WIDE
 from rowyard.session import cached
 from rowyard.sinks.router import Flush, write_flush
@@ -34,20 +34,20 @@ def _admit(messages: DataFrame, usage: DataFrame, quota: int) -> DataFrame:
     Spark applies a limit on a rank before the shuffle too, so of a flood only ``quota`` rows per
     task travel to the account's task.
     """
-    rank = F.row_number().over(Window.partitionBy(*_ACCOUNT).orderBy("_source_id"))
+    rank = F.row_number().over(Window.partitionBy(*_ACCOUNT).orderBy("id"))
     candidates = (
         messages.where(F.col("_publisher_id").isNotNull())
-        .select(*_ACCOUNT, "_source_id", rank.alias("rank"))
+        .select(*_ACCOUNT, "id", rank.alias("rank"))
         .where(F.col("rank") <= quota)
     )
     used = usage.groupBy(*_ACCOUNT).agg(F.sum("admitted").alias("used"))
     admitted = (
         candidates.join(used, _ACCOUNT, "left")
         .where(F.col("rank") + F.zeroifnull("used") <= quota)
-        .select("_source_id", "rank")
+        .select("id", "rank")
     )
     passes = F.col("rank").isNotNull() | F.col("_publisher_id").isNull()
-    return messages.join(admitted, "_source_id", "left").select(
+    return messages.join(admitted, "id", "left").select(
         *messages.columns, F.when(passes, WIDE.tag).otherwise(OVERFLOW.tag).alias("tag")
     )
 
@@ -57,6 +57,7 @@ def start_quota_job(
     warehouse: Warehouse,
     job: str = "quota",
     flush_interval: timedelta | None = FLUSH_INTERVAL,
+    remember_for: timedelta | None = None,
     quota: int = QUOTA,
 ) -> StreamingQuery:
     """Admit up to ``quota`` messages per publisher and window to a warehouse with ``QUOTA_ROUTES``.
@@ -71,8 +72,8 @@ def start_quota_job(
     def write(rows: DataFrame, flush: Flush) -> None:
         days = [row["_day"] for row in rows.select(day).distinct().collect()]
         with cached(_admit(rows, usage.read().where(F.col("_day").isin(days)), quota)) as tagged:
-            outputs = {route.tag: F.col("row") for route in QUOTA_ROUTES}
-            keyed = tagged.withColumns({"route_key": F.lit(None).cast("string"), **outputs})
+            no_key = F.lit(None).cast("string")
+            keyed = tagged.withColumns({"route_key": no_key, **rows_for(QUOTA_ROUTES)})
             write_flush(warehouse, keyed, flush)
             admitted = tagged.where(F.col("tag") == WIDE.tag).groupBy(*_ACCOUNT, day)
             counts = admitted.agg(F.count("*").alias("admitted"))
@@ -83,9 +84,9 @@ def start_quota_job(
         "message_id",
         F.col("publisher_id").alias("_publisher_id"),
         window_start.alias("_window_start"),
-        message_rows()[WIDE.tag].alias("row"),
+        *message_fields(),
     )
-    once = first_deliveries(needed).withColumnRenamed("message_id", "_source_id")
+    once = first_deliveries(needed, remember_for).drop("message_id")
     return start_flushes(once, write, warehouse.progress(job), flush_interval)
 
 

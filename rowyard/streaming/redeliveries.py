@@ -2,46 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-COPY_SPREAD = 64
+from rowyard.functions.clock import interval_text
 
 
-def first_deliveries(
-    messages: DataFrame, remember_for: timedelta | None = None, spread: int = COPY_SPREAD
-) -> DataFrame:
-    """Keep one row per ``message_id`` of a stream. Select the needed columns beforehand.
+def thin_out_copies(messages: DataFrame) -> DataFrame:
+    """Drop the copies of a message that lie close together, without a shuffle and without state.
 
-    Args:
-        remember_for: How long after its arrival an id is remembered. By default it is forever,
-            and the state grows by an id per message. No row is ever dropped for being late.
-        spread: Copies are first thinned out in up to so many tasks, so that a storm of
-            redeliveries of one message does not land on one task. 1 saves that step, with its
-            shuffle and its state, where such storms cannot happen.
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so a storm of redeliveries
+    of one message would all land on one task. This leaves one in each Arrow batch.
     """
 
-    def distinct_by(rows: DataFrame, *columns: str) -> DataFrame:
-        if remember_for is None:
-            return rows.dropDuplicates(list(columns))
-        return rows.dropDuplicatesWithinWatermark(list(columns))
+    def one_per_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return messages.mapInArrow(one_per_id, messages.schema)
+
+
+def with_arrival(stream: DataFrame, name: str, delay: timedelta) -> DataFrame:
+    """Add the time of each row's flush as a watermark, which can expire state but no row."""
+    arrived = stream.withColumn(name, F.current_timestamp())
+    return arrived.withWatermark(name, interval_text(delay))
 
-    rows = messages
-    if remember_for is not None:
-        rows = rows.withColumn("arrived_ts", F.current_timestamp()).withWatermark(
-            "arrived_ts", f"{remember_for // timedelta(milliseconds=1)} milliseconds"
-        )
-    if spread > 1:
-        salted = rows.withColumn("salt", F.spark_partition_id() % spread)
-        rows = distinct_by(salted, "message_id", "salt")
-    return distinct_by(rows, "message_id").select(messages.columns)
+
+def first_deliveries(messages: DataFrame, remember_for: timedelta | None = None) -> DataFrame:
+    """Keep one row per ``message_id`` of a stream. Select the needed columns beforehand.
+
+    By default an id is remembered forever, and the state grows by one id per message. With
+    ``remember_for`` it is forgotten that long after it arrived. Since that goes by the time of
+    arrival, no row is dropped for being late either way.
+    """
+    thinned = thin_out_copies(messages)
+    if remember_for is None:
+        return thinned.dropDuplicates(["message_id"])
+    timed = with_arrival(thinned, "arrived_ts", remember_for)
+    return timed.dropDuplicatesWithinWatermark(["message_id"]).drop("arrived_ts")
 
 
-def count_deliveries(messages: DataFrame) -> DataFrame:
+def count_deliveries(messages: DataFrame, remember_for: timedelta | None = None) -> DataFrame:
     """A stream in which ``deliveries`` sums to the rows and ``messages`` to the distinct ids."""
     one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
     every = messages.withColumns({"deliveries": one, "messages": zero})
-    first = first_deliveries(messages).withColumns({"deliveries": zero, "messages": one})
-    return every.unionByName(first)
+    first = first_deliveries(messages, remember_for)
+    return every.unionByName(first.withColumns({"deliveries": zero, "messages": one}))

@@ -41,12 +41,15 @@ def sent_records_table(spark: SparkSession, location: str) -> MergedTable:
 
 
 def start_sent_records(
-    messages: DataFrame, table: MergedTable, flush_interval: timedelta | None = FLUSH_INTERVAL
+    messages: DataFrame,
+    table: MergedTable,
+    flush_interval: timedelta | None = FLUSH_INTERVAL,
+    remember_for: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep each record's earliest message, and count its sends and its deliveries."""
-    counted = count_deliveries(messages.select("message_id", "publish_ts", "connection_id", "seq_no"))
-    sends = counted.withColumnRenamed("messages", "sends")
-    return start_merging(sends, table, _merge_records, flush_interval)
+    needed = messages.select("message_id", "publish_ts", "connection_id", "seq_no")
+    sends = count_deliveries(needed, remember_for).withColumnRenamed("messages", "sends")
+    return start_merging(sends, table, flush_interval, _merge_records)
 
 
 def stream_dedup_publisher_retries(spark: SparkSession, data_dir: str) -> DataFrame:

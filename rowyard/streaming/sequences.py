@@ -42,7 +42,7 @@ def start_sequences(
     messages: DataFrame, table: MergedTable, flush_interval: timedelta | None = FLUSH_INTERVAL
 ) -> StreamingQuery:
     numbers = messages.select("connection_id", "seq_no").dropna()
-    return start_merging(numbers, table, _runs_of_flush, flush_interval)
+    return start_merging(numbers, table, flush_interval, _runs_of_flush)
 
 
 def gaps(table: MergedTable) -> DataFrame:

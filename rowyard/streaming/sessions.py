@@ -52,7 +52,7 @@ def start_sessions(
     deliveries = messages.where(F.col("publisher_id").isNotNull()).select(
         "publisher_id", "publish_ts", byte_count(F.col("payload")).alias("payload_bytes")
     )
-    return start_merging(deliveries, table, _sessions_of_flush, flush_interval)
+    return start_merging(deliveries, table, flush_interval, _sessions_of_flush)
 
 
 def sessions(table: MergedTable) -> DataFrame:

@@ -6,13 +6,15 @@ windows' state grows with the clock and the keys only. Each flush hands on the w
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowyard.functions.clock import interval_text
 from rowyard.functions.keys import key_or_invalid
 from rowyard.functions.text import byte_count
 from rowyard.operators.routing import UNKNOWN_TAG, Routing
@@ -21,9 +23,11 @@ from rowyard.sinks.merged import MergedTable
 from rowyard.sinks.router import Flush
 from rowyard.sources.messages import attribute
 from rowyard.sources.tables import stream_table
-from rowyard.streaming.flushes import FLUSH_INTERVAL, start_flushes
+from rowyard.streaming.flushes import FLUSH_INTERVAL, start_flushes, start_merging
 from rowyard.streaming.redeliveries import count_deliveries
 
+_LOG = logging.getLogger(__name__)
+
 THROUGHPUT_WINDOW = timedelta(minutes=5)
 ALERT_WINDOW = timedelta(minutes=15)
 ALERT_SLIDE = timedelta(minutes=5)
@@ -34,10 +38,6 @@ _THROUGHPUT_COUNTERS = ("deliveries", "messages", "payload_bytes")
 _FAULTS = (UNKNOWN_TAG, "bad_key", "bad_id")
 
 
-def _window(time: str, length: timedelta, slide: timedelta) -> Column:
-    return F.window(time, *(f"{part.total_seconds()} seconds" for part in (length, slide)))
-
-
 def _counter_table(
     spark: SparkSession, location: str, keys: Sequence[str], counters: Sequence[str]
 ) -> MergedTable:
@@ -55,7 +55,10 @@ def throughput_table(spark: SparkSession, location: str) -> MergedTable:
 
 
 def start_throughput(
-    messages: DataFrame, table: MergedTable, flush_interval: timedelta | None = FLUSH_INTERVAL
+    messages: DataFrame,
+    table: MergedTable,
+    flush_interval: timedelta | None = FLUSH_INTERVAL,
+    remember_for: timedelta | None = None,
 ) -> StreamingQuery:
     """Count deliveries, distinct messages and payload bytes per key and window."""
     needed = messages.select(
@@ -65,17 +68,13 @@ def start_throughput(
         byte_count(F.col("payload")).alias("payload_bytes"),
     )
     totals = (
-        count_deliveries(needed)
+        count_deliveries(needed, remember_for)
         .withColumn("payload_bytes", F.col("payload_bytes") * F.col("deliveries"))
-        .groupBy(_window("publish_ts", THROUGHPUT_WINDOW, THROUGHPUT_WINDOW), "route_key")
+        .groupBy(F.window("publish_ts", interval_text(THROUGHPUT_WINDOW)), "route_key")
         .agg(*(F.sum(name).alias(name) for name in _THROUGHPUT_COUNTERS))
         .selectExpr("window.start AS window_start", "route_key", *_THROUGHPUT_COUNTERS)
     )
-
-    def write(changed: DataFrame, flush: Flush) -> None:
-        table.add(changed, flush.commit)
-
-    return start_flushes(totals, write, table.progress, flush_interval, output_mode="update")
+    return start_merging(totals, table, flush_interval, output_mode="update")
 
 
 def throughput(table: MergedTable) -> DataFrame:
@@ -87,11 +86,17 @@ def fault_table(spark: SparkSession, location: str) -> MergedTable:
     return _counter_table(spark, location, [], ["row_count", *_FAULTS])
 
 
-def start_fault_counts(
+def log_alerts(raised: DataFrame) -> None:
+    count, worst = raised.agg(F.count("*"), F.max("reject_rate")).first()
+    if count:
+        _LOG.warning("Too many faulty rows in %d windows, at worst %.0f%%.", count, 100 * worst)
+
+
+def start_fault_alerts(
     keyed: DataFrame,
     table: MergedTable,
     flush_interval: timedelta | None = FLUSH_INTERVAL,
-    on_alerts: Callable[[DataFrame], None] | None = None,
+    on_alerts: Callable[[DataFrame], None] = log_alerts,
 ) -> StreamingQuery:
     """Count the rows that the standard routes would reject, by reason, in sliding windows.
 
@@ -100,7 +105,7 @@ def start_fault_counts(
     """
     totals = (
         keyed.select("emitted_ts", Routing(keyed).reason().alias("fault"))
-        .groupBy(_window("emitted_ts", ALERT_WINDOW, ALERT_SLIDE))
+        .groupBy(F.window("emitted_ts", interval_text(ALERT_WINDOW), interval_text(ALERT_SLIDE)))
         .agg(
             F.count("*").alias("row_count"),
             *(F.count_if(F.col("fault") == fault).alias(fault) for fault in _FAULTS),
@@ -110,8 +115,7 @@ def start_fault_counts(
 
     def write(changed: DataFrame, flush: Flush) -> None:
         table.add(changed, flush.commit)
-        if on_alerts:
-            on_alerts(alerts(changed))
+        on_alerts(alerts(changed))
 
     return start_flushes(totals, write, table.progress, flush_interval, output_mode="update")
 
@@ -136,5 +140,5 @@ def stream_reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarters of an hour in which more than a fifth of the keyed rows would be rejected."""
     table = fault_table(spark, scratch_folder(spark, "faults"))
     keyed = stream_table(spark, data_dir, "keyed_rows")
-    start_fault_counts(keyed, table, flush_interval=None).awaitTermination()
+    start_fault_alerts(keyed, table, flush_interval=None).awaitTermination()
     return alerts(table.read())

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import random
 from datetime import datetime, timedelta, timezone
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -130,7 +131,7 @@ def _archive_lines(rng: random.Random) -> list[tuple]:
 
 
 def _tick_schedules(rng: random.Random) -> list[tuple]:
-    timings = [(i, d) for i in (None, -500, 0, 1, 500, LONG_MAX) for d in (None, -1, 0, 1, 500, 501)]
+    timings = list(product((None, -500, 0, 1, 500, LONG_MAX), (None, -1, 0, 1, 500, 501)))
     timings += [(1, 4096), (1, 4097), (7, 70_000), (LONG_MAX, LONG_MAX), (1, LONG_MIN)]
     rows = [(n, _near_a_boundary(rng, 9), *timing) for n, timing in enumerate(timings)]
     return [*rows, (-1, None, 500, 1000)]
@@ -182,7 +183,7 @@ def _key_assignments(rng: random.Random) -> list[tuple]:
 def _dead_letters(rng: random.Random) -> list[tuple]:
     parents = {n: n - 1 for n in range(1, 70)} | {n: 35 for n in range(100, 140)}
     parents |= {70: 70, 71: 72, 72: 73, 73: 71, 74: 73, 75: 74, 76: 77, 77: 76, 78: 999, 79: 78}
-    errors = [None, "", " ", "Gave up after 10 retries", "no destination for key 'a/b'", "é\n  at x"]
+    errors = [None, "", " ", "Gave up after 10 retries", "no table for key 'a/b'", "é\n  at x"]
     return [
         (
             *(n, parents.get(n), at(days=rng.choice([4, 5])), _tag(rng), _key(rng), _fields(rng)),

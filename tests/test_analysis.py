@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowyard.analysis import balancing, causes, sketches, templates, volume
+from rowyard.analysis.chains import trace_chains
 from rowyard.audits.keyed import sample_destinations, sample_rows_per_destination
 from rowyard.functions.keys import KEYS
 from rowyard.plans.keyed_rows import write_with_rejects
@@ -106,7 +107,8 @@ def test_publishers_are_balanced_over_the_keys(spark, run_sql, data_dir):
 
 
 @pytest.mark.parametrize(
-    "publisher", ["id % 1000", "id % 1001", "if(id % 3 = 0, -1, id % 5000)", "bigint(pow(id, 0.75))"]
+    "publisher",
+    ["id % 1000", "id % 1001", "if(id % 3 = 0, -1, id % 5000)", "bigint(pow(id, 0.75))"],
 )
 def test_many_publishers_are_balanced_the_same_way_however_they_are_split(spark, publisher):
     def assignment(partitions):
@@ -142,12 +144,23 @@ def test_the_forecast_is_about_as_good_as_the_hourly_mean_or_better(spark, run_s
 
 def test_the_forecast_does_not_see_its_own_day(spark, sample_dir):
     messages = read_table(spark, sample_dir, "inbound_messages")
-    blind = volume.forecast_volume(messages.where(F.col("publish_ts") < at(days=6)), at(days=6).date())
-    assert bag(blind.drop("actual")) == bag(volume.forecast_key_volume(spark, sample_dir).drop("actual"))
+    sunday = at(days=6)
+    blind = volume.forecast_volume(messages.where(F.col("publish_ts") < sunday), sunday.date())
+    informed = volume.forecast_volume(messages, sunday.date())
+    assert bag(blind.drop("actual")) == bag(informed.drop("actual"))
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 3_000])
+def test_chains_come_out_the_same_when_they_are_too_large_to_broadcast(
+    spark, awkward_dir, max_broadcast_bytes
+):
+    letters = read_table(spark, awkward_dir, "dead_letters")
+    assert bag(trace_chains(letters, max_broadcast_bytes)) == bag(trace_chains(letters))
 
 
 def test_every_letter_gets_a_cause_that_was_trained_on(spark, data_dir):
-    letters = {row["letter_id"]: row for row in records(read_table(spark, data_dir, "dead_letters"))}
+    table = read_table(spark, data_dir, "dead_letters")
+    letters = {row["letter_id"]: row for row in records(table)}
     predictions = records(causes.classify_dead_letters(spark, data_dir))
     assert sorted(row["letter_id"] for row in predictions) == sorted(letters)
     known = {letters[row["letter_id"]]["cause"] for row in predictions if row["subset"] == "train"}
@@ -161,7 +174,8 @@ def test_every_letter_gets_a_cause_that_was_trained_on(spark, data_dir):
 def test_causes_are_right_on_held_out_letters_whatever_their_case_and_labels(spark, sample_dir):
     letters = read_table(spark, sample_dir, "dead_letters")
     predictions = causes.classify(letters)
-    tested = predictions.join(letters, "letter_id").where("subset = 'test' AND error_text IS NOT NULL")
+    with_text = letters.dropna(subset="error_text")
+    tested = predictions.where("subset = 'test'").join(with_text, "letter_id")
     assert tested.agg(F.avg(F.expr("int(cause = predicted_cause)"))).first()[0] >= 0.8
 
     mislabelled = F.when(F.col("failed_ts") >= at(days=5), F.concat("cause", F.lit("?")))
@@ -179,7 +193,8 @@ def test_without_labels_no_cause_is_named(spark):
 def test_templates_account_for_every_letter(spark, data_dir):
     found = records(templates.group_error_templates(spark, data_dir))
     assert len({row["template_id"] for row in found}) == len(found) <= 30
-    assert sum(row["letters"] for row in found) == read_table(spark, data_dir, "dead_letters").count()
+    letters = read_table(spark, data_dir, "dead_letters")
+    assert sum(row["letters"] for row in found) == letters.count()
 
 
 def test_templates_are_recovered_from_the_errors_that_they_made(spark):

@@ -4,14 +4,16 @@ from datetime import timedelta
 
 import pytest
 
-from rowyard.cli import NAMED_ROUTES, main, parse_arguments
+from rowyard.cli import main, parse_arguments
+from rowyard.cli.observe import MONITORS, REPORTS
+from rowyard.cli.upkeep import BUILT_IN_ROUTES
 from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.tables import read_table
-from tests.support import frame, message, parquet_files
+from tests.support import bag, frame, message, parquet_files
 
 
 def stored_rows(spark, output):
-    return Warehouse(spark, str(output), list(NAMED_ROUTES.values())).read().count()
+    return Warehouse(spark, str(output), BUILT_IN_ROUTES).read().count()
 
 
 def test_the_default_job_ticks_twice_a_second_for_a_day_and_flushes_every_five_minutes():
@@ -59,11 +61,12 @@ def test_message_jobs_drain_a_subscription_of_json_files(spark, tmp_path, job, r
     "job",
     [
         "backfill --source {data}/archive_lines.parquet",
+        "keyed-rows --drain --source {data}/keyed_rows.*",
         "replay --source {data}/dead_letters.parquet",
         "configured --source {data}/keyed_rows.parquet --routes {data}/route_defs.parquet",
     ],
 )
-def test_batch_jobs_write_destinations(spark, tmp_path, awkward_dir, job):
+def test_jobs_on_other_tables_write_destinations(spark, tmp_path, awkward_dir, job):
     main([*job.format(data=awkward_dir).split(), "--output", str(tmp_path)])
     assert any("_dataset=ALL_TEST" in str(path) for path in parquet_files(tmp_path))
 
@@ -75,3 +78,17 @@ def test_routed_events_can_be_looked_after(spark, tmp_path, awkward_dir, capsys)
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("Restored 0 rows", "Removed 0 rows", "_write=flush-"))
     assert stored_rows(spark, tmp_path) == 4 * read_table(spark, awkward_dir, "events").count()
+
+
+@pytest.mark.parametrize("name", MONITORS)
+def test_monitors_fill_their_table(spark, tmp_path, awkward_dir, name):
+    monitor = MONITORS[name]
+    command = f"{name} --drain --source {awkward_dir}/{monitor.source}.* --output {tmp_path}"
+    main(command.split() + (["--remember-for", "3600"] if monitor.remembers else []))
+    assert not monitor.open_table(spark, str(tmp_path)).read().isEmpty()
+
+
+def test_a_report_is_written_as_parquet(spark, tmp_path, awkward_dir):
+    main(f"report reconcile_routes --source {awkward_dir} --output {tmp_path}/report".split())
+    expected = REPORTS["reconcile_routes"](spark, awkward_dir)
+    assert bag(spark.read.parquet(f"{tmp_path}/report")) == bag(expected)

@@ -17,8 +17,6 @@ from rowyard.routes import NARROW, STANDARD_ROUTES, WIDE, find_clashes
 from rowyard.sources.tables import read_table
 from tests.support import assert_fair, bag, frame, keyed_row, physical_plan, records
 
-CONSTANT_ROW = (1, "same", "same")
-
 
 def keys_by_id(rows):
     keys = defaultdict(lambda: defaultdict(set))
@@ -44,7 +42,7 @@ def test_independent_keys_agree_one_time_in_ten(spark, data_dir):
 
 
 def test_random_keys_are_shared_or_independent_as_asked(spark):
-    elements, rows = spark.range(3_000), fanout.standard_rows(F.col("id"), F.lit("n"), F.lit("e"))
+    elements, rows = spark.range(3_000), {"wide": F.struct("id"), "narrow": F.struct("id")}
     columns = "tag", "route_key", "coalesce(wide.id, narrow.id)"
     wide, narrow = keys_by_id(fanout.fan_out(elements, rows, random_key()).selectExpr(*columns))
     assert wide == narrow
@@ -63,10 +61,10 @@ def test_assigned_keys_spread_identical_rows_and_change_nothing_else(spark, data
 
 
 def test_a_typed_output_unwraps_to_its_own_fields_only(spark):
-    rows = fanout.standard_rows(*map(F.lit, CONSTANT_ROW))
-    narrow = fanout.take_output(fanout.fan_out(spark.range(100), rows, random_key()), "narrow")
+    elements = spark.range(100).selectExpr("1L AS id", "'n' AS name", "'e' AS extra_field")
+    narrow = fanout.take_output(fanout.fan_out(elements, fanout.rows_for(), random_key()), "narrow")
     assert narrow.columns == ["route_key", "value"]
-    assert bag(fanout.unwrap(narrow, NARROW.schema.names)) == {CONSTANT_ROW[:2]: 100}
+    assert bag(fanout.unwrap(narrow, NARROW.schema.names)) == {(1, "n"): 100}
 
 
 def test_an_undeclared_output_is_an_error(spark):
@@ -75,9 +73,8 @@ def test_an_undeclared_output_is_an_error(spark):
 
 
 def test_typed_rows_are_conformed_without_losing_fractions_silently(spark):
-    rows = frame(spark, "id decimal(3,1), size int, junk string", []).sparkSession.sql(
-        "SELECT struct('x' AS junk, size, id) AS row FROM VALUES (1.5, 1), (NULL, 300) AS t(id, size)"
-    )
+    flat = frame(spark, "junk string, size int, id double", [("x", 1, 1.5), ("x", 300, None)])
+    rows = flat.select(F.struct("*").alias("row"))
     conformed = conform(rows, "row", StructType.fromDDL("id bigint, size tinyint, name string"))
     result = rows.select(*conformed.columns, conformed.invalid)
     assert result.dtypes[:3] == [("id", "bigint"), ("size", "tinyint"), ("name", "string")]
@@ -93,7 +90,8 @@ def test_dropping_unknown_fields_twice_changes_nothing(spark, awkward_dir):
 
 def test_a_rejection_by_one_route_leaves_another_alone(spark):
     per_key = replace(NARROW, name="per key", tag="wide")
-    routing = Routing(frame(spark, "keyed_rows", [keyed_row(1, key="a/b", id="5")]), [WIDE, per_key])
+    keyed = frame(spark, "keyed_rows", [keyed_row(1, key="a/b", id="5")])
+    routing = Routing(keyed, [WIDE, per_key])
     assert bag(routing.accepted(WIDE)) == bag([(5, None, None, "ALL_TEST")])
     assert routing.accepted(per_key).isEmpty()
     assert bag(routing.rejected().select("route", "dataset", "reason", "route_key")) == bag(

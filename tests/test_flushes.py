@@ -4,14 +4,13 @@ import time
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowyard.plans.keyed_rows import with_row_lineage, write_routed
 from rowyard.routes import NARROW, WIDE
 from rowyard.session import temporary_settings
 from rowyard.streaming.drills import stop_between_routes, stream_triggered_flush
 from rowyard.streaming.flushes import start_flushes, start_routing
-from rowyard.streaming.redeliveries import first_deliveries
+from rowyard.streaming.redeliveries import first_deliveries, thin_out_copies
 from tests.support import Inbox, at, bag, keyed_row, message, parquet_files
 
 
@@ -80,6 +79,13 @@ def test_a_hot_destination_of_a_stateful_stream_is_written_by_several_tasks(
     assert max(sizes) < 10_000
 
 
+def test_a_storm_of_copies_is_thinned_out_before_the_shuffle(spark):
+    deliveries = spark.range(0, 90_000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS message_id")
+    left = bag(thin_out_copies(deliveries))
+    assert len(left) == 60_001
+    assert left[(-1,)] < 10
+
+
 def _first_ids(inbox, tmp_path, **options):
     seen = []
     start_flushes(
@@ -91,7 +97,7 @@ def _first_ids(inbox, tmp_path, **options):
     return sorted(seen)
 
 
-@pytest.mark.parametrize("options", [{}, {"spread": 1}, {"remember_for": timedelta(days=1)}])
+@pytest.mark.parametrize("options", [{}, {"remember_for": timedelta(days=1)}])
 def test_redeliveries_are_known_after_a_restart_and_late_messages_pass(spark, tmp_path, options):
     inbox = Inbox(spark, tmp_path, "inbound_messages")
     inbox.deliver([message(1)] * 3)
@@ -112,5 +118,5 @@ def test_starting_a_stream_leaves_the_session_settings_alone(spark, warehouse, t
     before = spark.conf.getAll
     inbox = Inbox(spark, tmp_path, "keyed_rows")
     inbox.deliver(pair(0))
-    start_routing(inbox.stream.where(F.lit(True)), warehouse, "job", None).awaitTermination()
+    start_routing(inbox.stream, warehouse, "job", None).awaitTermination()
     assert spark.conf.getAll == before

@@ -47,7 +47,9 @@ def test_days_and_slots_follow_the_utc_clock(spark):
     instants = [midnight - timedelta(microseconds=1), midnight]
     hour = timedelta(hours=1)
     days = evaluate(spark, utc_day, instants, "timestamp")
-    starts = evaluate(spark, lambda t: slot_start(slot_number(t, hour), hour), instants, "timestamp")
+    starts = evaluate(
+        spark, lambda instant: slot_start(slot_number(instant, hour), hour), instants, "timestamp"
+    )
     assert days == [date(1969, 12, 31), date(1970, 1, 1)]
     assert starts == [midnight - hour, midnight]
 
@@ -74,8 +76,8 @@ def _random_json(rng, depth=0):
 
 
 def _damaged(rng, text):
-    position = rng.randrange(len(text) + 1)
-    return text[:position] + rng.choice(["", *"\"'\\,:{}[]0 x"]) + text[position + rng.randrange(2) :]
+    position, stray = rng.randrange(len(text) + 1), rng.choice(["", *"\"'\\,:{}[]0 x"])
+    return text[:position] + stray + text[position + rng.randrange(2) :]
 
 
 def test_strict_json_agrees_with_the_standard_library(spark):
@@ -87,12 +89,13 @@ def test_strict_json_agrees_with_the_standard_library(spark):
         texts += [text, _damaged(rng, text), _damaged(rng, _damaged(rng, text))]
     names = {str: "string", dict: "object", list: "array", bool: "boolean", type(None): "null"}
 
-    def describe(value):
-        return F.struct(strict_json.type_name(value).alias("type"), strict_json.as_text(value).alias("text"))
+    def describe(_, value):
+        kind, text = strict_json.type_name(value), strict_json.as_text(value)
+        return F.struct(kind.alias("type"), text.alias("text"))
 
-    parsed = strict_json.with_object(frame(spark, "text string", zip(texts)), "members", F.col("text"))
-    described = parsed.withColumn("members", F.transform_values("members", lambda _, v: describe(v)))
-    for row in records(described):
+    documents = frame(spark, "text string", zip(texts))
+    parsed = strict_json.with_object(documents, "members", F.col("text"))
+    for row in records(parsed.withColumn("members", F.transform_values("members", describe))):
         try:
             expected = json.loads(row["text"])
         except ValueError:

@@ -5,7 +5,6 @@ import math
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowyard.plans import backfill, decoded, event_days, event_log, key_history, messages, probe
 from rowyard.plans.tenants import TENANT_ROUTE, start_tenant_job
@@ -25,11 +24,12 @@ OFTEN = timedelta(milliseconds=100)
     ("query", "agreement"),
     [(messages.ingest_messages_shared_key, 1), (messages.ingest_messages_independent_keys, 0.1)],
 )
-def test_each_delivery_lands_in_both_routes_under_fair_keys(spark, run_sql, data_dir, query, agreement):
+def test_each_delivery_lands_twice_under_fair_keys(spark, run_sql, data_dir, query, agreement):
     rows = records(query(spark, data_dir))
     wide, narrow = ([row for row in rows if row["route"] == name] for name in ("wide", "narrow"))
     delivered = run_sql(
-        "SELECT message_id, attributes['kind'], attributes['tenant'] FROM inbound_messages", data_dir
+        "SELECT message_id, attributes['kind'], attributes['tenant'] FROM inbound_messages",
+        data_dir,
     )
     assert bag(tuple(row.values())[-3:] for row in wide) == bag(delivered)
     assert bag(tuple(row.values())[-3:] for row in narrow) == bag(
@@ -156,7 +156,9 @@ def test_a_new_assignment_takes_effect_in_the_next_flush(spark, tmp_path):
     def read_assignments():
         return frame(spark, "key_assignments", assignments)
 
-    query = key_history.start_key_history_job(inbox.stream, read_assignments, warehouse, "job", OFTEN)
+    query = key_history.start_key_history_job(
+        inbox.stream, read_assignments, warehouse, flush_interval=OFTEN
+    )
     try:
         for number, key in enumerate(["4", "5"]):
             assignments.append((number, 9, key, at()))
@@ -183,7 +185,8 @@ def test_a_backfill_can_be_repeated_and_can_overlap(spark, warehouse):
     for lines in (first, first, archive(spark, 10, 2, 3)):
         backfill.load_archive(lines, warehouse)
     assert bag(warehouse.read().select("id")) == {(1,): 2, (2,): 2, (3,): 2}
-    assert bag(backfill.quarantine(warehouse).read().drop("_write")) == bag(first.where("line_id = 3"))
+    quarantined = backfill.quarantine(warehouse).read().select(first.columns)
+    assert bag(quarantined) == bag(first.where("line_id = 3"))
 
 
 def test_the_cutover_skips_backfilled_messages_and_resumes(spark, warehouse, tmp_path):
@@ -210,4 +213,4 @@ def test_a_quota_holds_across_restarts_and_no_decision_is_taken_back(spark, tmp_
         inbox.deliver(portion)
         start_quota_job(inbox.stream, warehouse, flush_interval=None, quota=3).awaitTermination()
     assert bag(warehouse.read(WIDE).select("id")) == bag(zip([8, 9, 20, 1, *range(30, 35)]))
-    assert bag(warehouse.read(OVERFLOW).select(F.col("id"))) == bag(zip([2, 3]))
+    assert bag(warehouse.read(OVERFLOW).select("id")) == bag(zip([2, 3]))

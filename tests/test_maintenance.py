@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowyard.audits.stored import reconcile
+from rowyard.files import Folder
 from rowyard.maintenance.compaction import compact, compact_destinations, import_in_fragments
 from rowyard.maintenance.migrate import export_history, import_history
 from rowyard.maintenance.repair import repair
@@ -14,9 +15,8 @@ from rowyard.maintenance.replay import replay
 from rowyard.maintenance.resharding import reshard
 from rowyard.maintenance.retention import expire
 from rowyard.maintenance.rewriting import RowsChangedError, require_same_rows
-from rowyard.operators.fanout import fan_out, standard_rows
+from rowyard.operators.fanout import fan_out, rows_for
 from rowyard.routes import NARROW, WIDE
-from rowyard.sinks.files import Folder
 from rowyard.sinks.router import FlushWriter, write_flush
 from rowyard.sources.history import read_history
 from rowyard.sources.tables import read_table
@@ -24,8 +24,9 @@ from tests.support import assert_fair, at, bag, frame, parquet_files, records
 
 
 def identical_rows(spark, count, key="7", **lineage):
-    elements = spark.range(0, count, 1, 3).withColumns({k: F.lit(v) for k, v in lineage.items()})
-    return fan_out(elements, standard_rows(F.lit(1), F.lit("same"), F.lit("same")), F.lit(key))
+    same = spark.range(0, count, 1, 3).selectExpr("1L AS id", "'n' AS name", "'e' AS extra_field")
+    elements = same.withColumns({name: F.lit(value) for name, value in lineage.items()})
+    return fan_out(elements, rows_for(), F.lit(key))
 
 
 def test_compaction_leaves_one_file_per_destination_and_day(spark, run_sql, data_dir):

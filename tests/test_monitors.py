@@ -1,10 +1,13 @@
 """Monitors end with the same result however rows are cut into flushes, ordered and restarted."""
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from rowyard.operators.fanout import take_output
+from rowyard.cli.observe import MONITORS
+from rowyard.sinks.merged import MergedTable
 from rowyard.sources.tables import read_table
 from rowyard.streaming import (
     branches,
@@ -18,48 +21,14 @@ from rowyard.streaming import (
 from tests.awkward_tables import awkward_rows
 from tests.support import Inbox, bag, keyed_row, message
 
-
-def start_matching(keyed, table, flush_interval):
-    wide, narrow = take_output(keyed, "wide"), take_output(keyed, "narrow")
-    return branches.start_matching(wide, narrow, table, flush_interval)
-
-
-def read(table):
-    return table.read()
-
-
-MONITORS = {
-    sent_records.stream_dedup_publisher_retries: (
-        "inbound_messages",
-        sent_records.sent_records_table,
-        sent_records.start_sent_records,
-        read,
-    ),
-    windows.stream_throughput_windows: (
-        "inbound_messages",
-        windows.throughput_table,
-        windows.start_throughput,
-        windows.throughput,
-    ),
-    windows.stream_reject_rate_alerts: (
-        "keyed_rows",
-        windows.fault_table,
-        windows.start_fault_counts,
-        lambda table: windows.alerts(table.read()),
-    ),
-    sessions.stream_publisher_sessions: (
-        "inbound_messages",
-        sessions.session_table,
-        sessions.start_sessions,
-        sessions.sessions,
-    ),
-    sequences.stream_sequence_gaps: (
-        "inbound_messages",
-        sequences.sequence_table,
-        sequences.start_sequences,
-        sequences.gaps,
-    ),
-    branches.stream_match_branches: ("keyed_rows", branches.match_table, start_matching, read),
+# For each monitor, how its table is read, and the query that runs it in a single flush.
+RESULTS = {
+    "watch-records": (MergedTable.read, sent_records.stream_dedup_publisher_retries),
+    "watch-throughput": (windows.throughput, windows.stream_throughput_windows),
+    "watch-faults": (lambda table: windows.alerts(table.read()), windows.stream_reject_rate_alerts),
+    "watch-sessions": (sessions.sessions, sessions.stream_publisher_sessions),
+    "watch-sequences": (sequences.gaps, sequences.stream_sequence_gaps),
+    "watch-branches": (MergedTable.read, branches.stream_match_branches),
 }
 
 
@@ -72,33 +41,65 @@ def feed_in_disorder(spark, tmp_path, name, start, table):
         start(inbox.stream, table, None).awaitTermination()
 
 
-@pytest.mark.parametrize("query", MONITORS, ids=lambda query: query.__name__)
-def test_many_flushes_give_what_one_does(spark, tmp_path, awkward_dir, query):
-    name, open_table, start, report = MONITORS[query]
+@pytest.mark.parametrize("name", RESULTS)
+def test_many_flushes_give_what_one_does(spark, tmp_path, awkward_dir, name):
+    monitor, (report, query) = MONITORS[name], RESULTS[name]
     location = str(tmp_path / "table")
-    feed_in_disorder(spark, tmp_path, name, start, open_table(spark, location))
+    table = monitor.open_table(spark, location)
+    feed_in_disorder(spark, tmp_path, monitor.source, monitor.start, table)
     expected = bag(query(spark, awkward_dir))
     assert expected
-    assert bag(report(open_table(spark, location))) == expected
+    assert bag(report(monitor.open_table(spark, location))) == expected
+
+
+def test_a_flush_that_was_merged_just_before_a_crash_counts_once(spark, tmp_path, monkeypatch):
+    table = sent_records.sent_records_table(spark, str(tmp_path / "table"))
+    inbox = Inbox(spark, tmp_path, "inbound_messages")
+
+    def add_and_crash(*arguments):
+        MergedTable.add(table, *arguments)
+        raise RuntimeError("stopped")
+
+    inbox.deliver([message(1)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(table, "add", add_and_crash)
+        sent_records.start_sent_records(inbox.stream, table, None).awaitTermination()
+    inbox.deliver([message(1)])
+    sent_records.start_sent_records(inbox.stream, table, None).awaitTermination()
+    assert bag(table.read().select("sends", "deliveries")) == {(1, 2): 1}
 
 
 def test_current_rows_ignore_arrival_order_and_replays(spark, tmp_path, awkward_dir):
     table = current_rows.current_rows_table(spark, str(tmp_path / "table"))
     current_rows.seed_current_rows(read_table(spark, awkward_dir, "stored_wide"), table)
-    for run in ("first", "replayed"):
-        (tmp_path / run).mkdir()
-        table.progress = str(tmp_path / run / "progress")
-        feed_in_disorder(spark, tmp_path / run, "keyed_rows", current_rows.start_current_rows, table)
+    for run in (tmp_path / "first", tmp_path / "replayed"):
+        run.mkdir()
+        table.progress = str(run / "progress")
+        feed_in_disorder(spark, run, "keyed_rows", current_rows.start_current_rows, table)
     expected = current_rows.stream_upsert_current_rows(spark, awkward_dir)
     assert bag(current_rows.current_rows(table)) == bag(expected)
 
 
+@pytest.mark.parametrize(("seconds", "pairs"), [(3_600, 1), (0.001, 0)])
+def test_a_row_waits_for_its_partner_as_long_as_it_is_remembered(spark, tmp_path, seconds, pairs):
+    inbox = Inbox(spark, tmp_path, "keyed_rows")
+    table = branches.match_table(spark, str(tmp_path / "table"))
+    strangers = [keyed_row(2, "wide"), keyed_row(3, "narrow")]
+    partner = {**keyed_row(4, "narrow"), "element_id": 1}
+    for portion in ([keyed_row(1, "wide")], strangers, [partner]):
+        inbox.deliver(portion)
+        remember_for = timedelta(seconds=seconds)
+        branches.start_matching_outputs(inbox.stream, table, None, remember_for).awaitTermination()
+    assert table.read().where("same_key").count() == pairs
+    assert table.read().count() == 4 - pairs
+
+
 def test_an_alert_is_raised_in_its_flush_and_lifted_by_late_rows(spark, tmp_path):
     inbox, raised = Inbox(spark, tmp_path, "keyed_rows"), []
     table = windows.fault_table(spark, str(tmp_path / "table"))
     for row_id, count in (("bad", 10), ("1", 40)):
         inbox.deliver(keyed_row(number, id=row_id) for number in range(count))
-        windows.start_fault_counts(
+        windows.start_fault_alerts(
             inbox.stream, table, None, on_alerts=lambda alerts: raised.append(alerts.count())
         ).awaitTermination()
     assert raised == [3, 0]

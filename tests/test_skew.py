@@ -54,7 +54,8 @@ def test_running_values_cross_block_boundaries(spark):
     rows = [(rng.choice("aaab"), n, rng.choice([None, *range(-5, 50)])) for n in range(300)]
     order = BlockedOrder(["owner"], F.expr("position div 16"), ["position"])
     values = frame(spark, "owner string, position int, value int", rows)
-    result = order.sum_before(order.max_before(values, F.col("value"), "high"), F.col("value"), "sum")
+    with_high = order.max_before(values, F.col("value"), "high")
+    result = order.sum_before(with_high, F.col("value"), "sum")
 
     def earlier(owner, position):
         return [v for o, p, v in rows if o == owner and p < position and v is not None]
@@ -94,6 +95,6 @@ def test_count_up_numbers_every_copy_and_spreads_a_large_count(spark):
 
 def test_spans_join_when_they_touch_overlap_or_nest(spark):
     spans = [(1, 1), (1, 1), (2, 9), (3, 4), (10, 10), (12, 13), (15, 15)]
-    rows = frame(spark, "low bigint, high bigint", spans).withColumns({"g": F.lit(0), "n": F.lit(1)})
+    rows = frame(spark, "low bigint, high bigint", spans).selectExpr("*", "0 AS g", "1 AS n")
     joined = join_spans(rows, ["g"], reach=1, totals=["n"]).drop("g")
     assert bag(joined) == bag([(1, 10, 5), (12, 13, 1), (15, 15, 1)])

@@ -40,7 +40,7 @@ def test_each_destination_shows_its_declared_columns_only(spark, warehouse):
 
 def test_one_day_of_one_destination_is_read_without_the_other_files(spark, warehouse):
     rows = keyed(spark, *(keyed_row(n, "narrow", key, id=str(n)) for n, key in enumerate("112")))
-    write_flush(warehouse, rows.withColumn("_day", F.expr("date_from_unix_date(int(_source_id % 2))")))
+    write_flush(warehouse, rows.selectExpr("*", "date_from_unix_date(int(_source_id % 2)) AS _day"))
     for path in parquet_files(warehouse.location):
         if "_day=1970-01-01/_dataset=INDIVIDUAL_TEST_1" not in str(path):
             path.write_text("deliberately corrupted for the test")
