@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowyard.functions.clock import floor_div, micros, slot_number
+from rowyard.functions.clock import MINUTE, floor_div, micros, slot_number
 from rowyard.operators.routing import Routing
 from rowyard.sources.tables import read_table
 
 CANDIDATE_MINUTES = (1, 5, 15, 60)
 
-_MINUTE = timedelta(minutes=1)
-
 
 def interval_costs(keyed: DataFrame, minutes: Sequence[int] = CANDIDATE_MINUTES) -> DataFrame:
     """Per destination and interval of the UTC clock: its writes, their sizes and the mean wait.
@@ -23,15 +20,15 @@ def interval_costs(keyed: DataFrame, minutes: Sequence[int] = CANDIDATE_MINUTES)
     The rows are read once and reduced to minutes, from which every interval is added up.
     """
     routing = Routing(keyed)
-    into_minute = F.pmod(F.unix_micros("emitted_ts"), micros(_MINUTE))
+    into_minute = F.pmod(F.unix_micros("emitted_ts"), micros(MINUTE))
     by_minute = (
         keyed.where(routing.reason().isNull())
-        .withColumns({"dataset": routing.dataset(), "minute": slot_number("emitted_ts", _MINUTE)})
+        .withColumns({"dataset": routing.dataset(), "minute": slot_number("emitted_ts", MINUTE)})
         .groupBy("dataset", "minute")
         .agg(F.count("*").alias("rows"), F.sum(into_minute).alias("micros_in"))
     )
     interval = F.col("interval_minutes")
-    until_flush = (interval - F.pmod("minute", interval)) * micros(_MINUTE)
+    until_flush = (interval - F.pmod("minute", interval)) * micros(MINUTE)
     waited = F.col("rows").cast("decimal(16,0)") * until_flush - F.col("micros_in")
     return (
         by_minute.withColumn("interval_minutes", F.explode(F.lit(list(minutes))))

@@ -5,12 +5,12 @@ Messages are reduced to hourly counts first. All later steps grow only with the
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowyard.functions.clock import floor_div, slot_number, slot_start
+from rowyard.functions.clock import DAY, HOUR, floor_div, slot_number, slot_start
 from rowyard.functions.keys import KEYS
 from rowyard.sources.messages import attribute
 from rowyard.sources.tables import read_table
@@ -20,8 +20,6 @@ ANOMALY_SLACK = 5
 FORECAST_DAY = date(2025, 3, 9)
 TRAINING_DAYS = 6
 
-_HOUR = timedelta(hours=1)
-_DAY = timedelta(days=1)
 _HOURS = list(range(24))
 
 
@@ -32,7 +30,7 @@ def _hourly_counts(messages: DataFrame) -> DataFrame:
         messages.select(
             "message_id",
             attribute("route_key").alias("route_key"),
-            slot_number("publish_ts", _HOUR).alias("hour"),
+            slot_number("publish_ts", HOUR).alias("hour"),
         )
         .where(F.col("route_key").isin(*KEYS))
         .groupBy("route_key", "hour")
@@ -58,7 +56,7 @@ def _with_silent_hours(counts: DataFrame) -> DataFrame:
 
 
 def _hour_start() -> Column:
-    return slot_start(F.col("day") * len(_HOURS) + F.col("hour"), _HOUR).alias("hour_start")
+    return slot_start(F.col("day") * len(_HOURS) + F.col("hour"), HOUR).alias("hour_start")
 
 
 def volume_anomalies(messages: DataFrame) -> DataFrame:
@@ -94,8 +92,8 @@ def forecast_volume(
     first = target - training_days
     published = F.col("publish_ts")
     recent = messages.where(
-        (published >= slot_start(F.lit(first), _DAY))
-        & (published < slot_start(F.lit(target + 1), _DAY))
+        (published >= slot_start(F.lit(first), DAY))
+        & (published < slot_start(F.lit(target + 1), DAY))
     )
     every_day = messages.sparkSession.range(first, target + 1, numPartitions=1).toDF("day")
     counts = _hourly_counts(recent).unionByName(every_day, allowMissingColumns=True)

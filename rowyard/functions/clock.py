@@ -7,6 +7,10 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MINUTE = timedelta(minutes=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
+
 
 def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
@@ -37,4 +41,4 @@ def slot_start(number: Column, width: timedelta) -> Column:
 
 
 def utc_day(instant: Column | str) -> Column:
-    return F.date_from_unix_date(slot_number(instant, timedelta(days=1)).cast("int"))
+    return F.date_from_unix_date(slot_number(instant, DAY).cast("int"))

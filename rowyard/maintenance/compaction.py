@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowyard.functions.clock import floor_div, slot_number
+from rowyard.functions.clock import floor_div
 from rowyard.maintenance.migrate import import_history
 from rowyard.maintenance.rewriting import (
     folders_of,
@@ -24,8 +23,6 @@ from rowyard.sinks.warehouse import Warehouse
 from rowyard.operators.unions import union_by_name
 from rowyard.sources.history import read_history
 
-FRAGMENT_LENGTH = timedelta(hours=6)
-
 _UNIT = ["_dataset", "_day"]
 
 
@@ -61,21 +58,10 @@ def _compact_table(table: Table, max_rows: int) -> int:
     return len(folders)
 
 
-def import_in_fragments(history: DataFrame, warehouse: Warehouse) -> None:
-    """Import history with files of its own for each quarter of a day."""
-    per_day = timedelta(days=1) // FRAGMENT_LENGTH
-    quarter = F.pmod(slot_number("committed_ts", FRAGMENT_LENGTH), F.lit(per_day))
-    imports = [
-        partial(import_history, history.where(quarter == number), warehouse, f"quarter-{number}")
-        for number in range(per_day)
-    ]
-    run_concurrently(warehouse.spark, imports)
-
-
 def compact_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and files of each destination and day, before and after compacting its fragments."""
+    """Rows and files per destination and day, before and after compacting six-hour fragments."""
     warehouse = Warehouse.scratch(spark)
-    import_in_fragments(read_history(spark, data_dir), warehouse)
+    import_history(read_history(spark, data_dir), warehouse, parts_per_day=4)
     before = warehouse.data_files().selectExpr(*_UNIT, "1 AS files_before")
     compact(warehouse)
     after = warehouse.data_files().selectExpr(*_UNIT, "1 AS files_after", "row_count")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from rowyard.operators.routing import Routing
 from rowyard.operators.skew import lookup_join, store
 from rowyard.routes import Route
-from rowyard.session import run_concurrently
+from rowyard.session import run_concurrently, temporary_settings
 from rowyard.sinks.table import Table
-from rowyard.sinks.warehouse import Warehouse, rebalanced
+from rowyard.sinks.warehouse import MANY_FOLDER_SETTINGS, Warehouse, rebalanced
 
 _FLUSH_NUMBER_BITS = 32
 # A handful of keys would keep only a handful of cores busy until their tables get large.
@@ -72,6 +72,7 @@ class FlushWriter:
     ) -> None:
         unfit = {route.name: warehouse.unfit_datasets(route) for route in warehouse.routes}
         self._warehouse = warehouse
+        self._keyed = keyed
         self._routing = Routing(keyed, warehouse.routes, unfit)
         self._flush = flush or Flush()
         self._max_rows_per_file = max_rows_per_file
@@ -79,18 +80,18 @@ class FlushWriter:
 
     def write(self) -> None:
         """Write all routes and the rejects side by side. Each is committed on its own."""
-        writes: list[Callable[[], None]] = [
-            partial(self.write_route, route) for route in self._warehouse.routes
-        ]
-        run_concurrently(self._warehouse.spark, [*writes, self.write_rejects])
+        routes, spark = self._warehouse.routes, self._keyed.sparkSession
+        writes = [*(partial(self.write_route, route) for route in routes), self.write_rejects]
+        settings = MANY_FOLDER_SETTINGS if any(map(self._has_many_folders, routes)) else {}
+        with temporary_settings(spark, settings):
+            run_concurrently(spark, writes)
 
     def write_route(self, route: Route) -> None:
         table = self._warehouse.storage(route)
-        accepted = self._new_to(table, self._routing.accepted(route))
-        rows = self._stamp(accepted)
+        rows = self._stamp(self._new_to(table, self._routing.accepted(route)))
         if self._max_rows_per_file:
             rows = _one_task_per_file(rows, self._max_rows_per_file)
-        elif "_day" in accepted.columns or not route.known_datasets():
+        elif self._has_many_folders(route):
             rows = rebalanced(rows)
         elif route.per_key:
             rows = rebalanced(rows, _LANES_PER_KEY)
@@ -102,6 +103,10 @@ class FlushWriter:
             table = self._warehouse.rejects
             table.append(self._stamp(self._new_to(table, rejected)), self._flush.commit)
 
+    def _has_many_folders(self, route: Route) -> bool:
+        """Whether it is up to the data how many datasets or days the route writes to."""
+        return not route.known_datasets() or "_day" in self._keyed.columns
+
     def _new_to(self, table: Table, rows: DataFrame) -> DataFrame:
         if not self._skip_known:
             return rows

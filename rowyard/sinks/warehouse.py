@@ -33,6 +33,9 @@ _LOG = logging.getLogger(__name__)
 REJECTS_DATASET = "REJECTS"
 MAX_UNFIT_TABLES = 10_000
 
+# A write to many small folders takes time by the folder, so its tasks may be small in bytes.
+MANY_FOLDER_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 # The lineage that every stored row has. A job fills in origin and source id if it knows them.
 LINEAGE_SCHEMA = (
     "_origin string, _source_id bigint, _flush_id bigint, _committed_ts timestamp, _day date"

@@ -73,14 +73,10 @@ def read_table(
     """
     table = read_at(spark, f"{data_dir}/{name}.parquet", name)
     cores = spark.sparkContext.defaultParallelism
-    if spread_by and len(table.inputFiles()) < cores and _row_groups(spark, data_dir, name) < cores:
-        return table.repartition(cores, spread_by)
-    return table
-
-
-def _row_groups(spark: SparkSession, data_dir: str, name: str) -> int:
-    """Into how many pieces a table can probably be split, going by its size."""
-    return math.ceil(Folder(spark, data_dir).size_bytes(f"{name}.parquet") / _ROW_GROUP_BYTES)
+    if not spread_by or len(table.inputFiles()) >= cores:
+        return table
+    is_small = Folder(spark, data_dir).size_bytes(f"{name}.parquet") < cores * _ROW_GROUP_BYTES
+    return table.repartition(cores, spread_by) if is_small else table
 
 
 def stream_at(
@@ -113,10 +109,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, portions: int =
         return stream_at(spark, location, name)
 
     table = read_table(spark, data_dir, name)
-    files = len(table.inputFiles())
-    if files < portions:
-        files = portions * max(1, _row_groups(spark, data_dir, name))
+    if len(table.inputFiles()) < portions:
         location = scratch_folder(spark, name)
-        table.repartition(files).write.parquet(location)
-    files_per_portion = min(math.ceil(files / portions), (files - 1) // (portions - 1))
+        rows_per_file = _portion_size(table.count(), portions)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
+        table = read_at(spark, location, name)
+    files_per_portion = _portion_size(len(table.inputFiles()), portions)
     return stream_at(spark, location, name, options={"maxFilesPerTrigger": files_per_portion})
+
+
+def _portion_size(total: int, portions: int) -> int:
+    """An even share of the total, lowered if that would leave nothing for the last portion."""
+    return max(1, min(math.ceil(total / portions), (total - 1) // (portions - 1)))

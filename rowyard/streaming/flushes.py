@@ -26,9 +26,12 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Spark turns adaptive execution off for a stateful stream. The work inside a flush has no state,
-# and needs it to split hot destinations.
-_INSIDE_FLUSH = {"spark.sql.adaptive.enabled": "true"}
+_INSIDE_FLUSH = {
+    # Spark turns this off for a stateful stream, but a flush needs it to split hot destinations.
+    "spark.sql.adaptive.enabled": "true",
+    # A flush is cached too briefly for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:

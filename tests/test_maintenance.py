@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowyard.audits.stored import reconcile
 from rowyard.files import Folder
-from rowyard.maintenance.compaction import compact, compact_destinations, import_in_fragments
+from rowyard.maintenance.compaction import compact, compact_destinations
 from rowyard.maintenance.migrate import export_history, import_history
 from rowyard.maintenance.repair import repair
 from rowyard.maintenance.replay import replay
@@ -67,7 +67,7 @@ def test_a_compaction_that_stops_before_it_publishes_changes_no_row(
         raise RuntimeError("stopped")
 
     history = read_history(spark, awkward_dir)
-    import_in_fragments(history, warehouse)
+    import_history(history, warehouse, parts_per_day=4)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(Folder, "touch", stop)
         compact(warehouse)
