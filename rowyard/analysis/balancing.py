@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowyard.functions.keys import KEYS
 from rowyard.operators.skew import store
@@ -33,9 +35,14 @@ def _room(loads: dict[str, int], amount: int) -> dict[str, float]:
     return {key: level - load for key, load in loads.items() if load < level}
 
 
-def balance_publishers(
-    messages: DataFrame, placed_one_by_one: int = PLACED_ONE_BY_ONE
-) -> DataFrame:
+def _look_up(rows: DataFrame, entries: dict, schema: str) -> DataFrame:
+    """Add the value of a dictionary with about a thousand entries at most."""
+    key, value = StructType.fromDDL(schema).names
+    pairs = pa.table({key: list(entries), value: list(entries.values())})
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(pairs, schema)), key, "left")
+
+
+def balance_publishers(messages: DataFrame) -> DataFrame:
     """Each publisher's messages, its key, and that key's load.
 
     The largest publishers are placed greedily. All others stand in one line, from which each key
@@ -47,14 +54,11 @@ def balance_publishers(
         .groupBy("publisher_id")
         .agg(F.count_distinct("message_id").alias("messages"))
     ).rows
-    largest = sizes.orderBy(F.desc("messages"), "publisher_id").take(placed_one_by_one)
+    largest = sizes.orderBy(F.desc("messages"), "publisher_id").take(PLACED_ONE_BY_ONE)
     keys, loads = _place_largest_first(largest)
-    placed = messages.sparkSession.createDataFrame(
-        list(keys.items()), "publisher_id bigint, route_key string"
-    )
-    publishers = sizes.join(F.broadcast(placed), "publisher_id", "left")
+    publishers = _look_up(sizes, keys, "publisher_id bigint, route_key string")
     assigned = publishers.where(F.col("route_key").isNotNull())
-    if len(largest) == placed_one_by_one:
+    if len(largest) == PLACED_ONE_BY_ONE:
         rest = _fill(publishers.where(F.isnull("route_key")), loads)
         assigned = assigned.unionByName(rest)
     one_row_per_key = assigned.groupBy("route_key").agg(F.sum("messages").alias("key_load"))
@@ -66,12 +70,13 @@ def balance_publishers(
 def _fill(publishers: DataFrame, loads: dict[str, int]) -> DataFrame:
     """Line small publishers up, block by block, and cut the line to fit each key's room."""
     blocked = publishers.withColumn("block", F.pmod(F.hash("publisher_id"), _BLOCKS))
-    lengths = dict(blocked.groupBy("block").sum("messages").collect())
+    lengths = dict(sorted(blocked.groupBy("block").sum("messages").collect()))
     if not lengths:
         return publishers
-    *starts, total = accumulate((lengths.get(block, 0) for block in range(_BLOCKS)), initial=0)
+    *starts, total = accumulate(lengths.values(), initial=0)
+    blocked = _look_up(blocked, dict(zip(lengths, starts)), "block int, block_start bigint")
     within = F.sum("messages").over(Window.partitionBy("block").orderBy("publisher_id"))
-    start = F.get(F.lit(starts), F.col("block")) + within - F.col("messages")
+    start = F.col("block_start") + within - F.col("messages")
     room = _room(loads, total)
     cuts = (F.when(F.col("start") < end, key) for key, end in zip(room, accumulate(room.values())))
     lined_up = blocked.withColumn("start", start).withColumn("route_key", F.coalesce(*cuts))

@@ -74,6 +74,8 @@ def classify(letters: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataF
     return model.predict(split).select("letter_id", "subset", "predicted_cause")
 
 
-def classify_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A likely cause for each dead letter, so that the unlabelled ones can be triaged."""
-    return classify(read_table(spark, data_dir, "dead_letters", spread_by="letter_id"))
+def classify_dead_letters(
+    spark: SparkSession, data_dir: str, *, at: datetime = TRAIN_BEFORE
+) -> DataFrame:
+    """A likely cause for each dead letter, learnt from those that had failed at an instant."""
+    return classify(read_table(spark, data_dir, "dead_letters", spread_by="letter_id"), at)

@@ -5,7 +5,7 @@ Messages are reduced to hourly counts first. All later steps grow only with the
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from rowyard.sources.tables import read_table
 
 ANOMALY_SPREADS = 5
 ANOMALY_SLACK = 5
-FORECAST_DAY = date(2025, 3, 9)
+FORECAST_DAY = datetime(2025, 3, 9, tzinfo=timezone.utc)
 TRAINING_DAYS = 6
 
 _HOURS = list(range(24))
@@ -128,6 +128,9 @@ def detect_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_anomalies(read_table(spark, data_dir, "inbound_messages"))
 
 
-def forecast_key_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly inbound volume of ``FORECAST_DAY``, as forecast the evening before."""
-    return forecast_volume(read_table(spark, data_dir, "inbound_messages"), FORECAST_DAY)
+def forecast_key_volume(
+    spark: SparkSession, data_dir: str, *, at: datetime = FORECAST_DAY
+) -> DataFrame:
+    """The hourly inbound volume on the UTC day of an instant, as forecast the evening before."""
+    day = at.astimezone(timezone.utc).date()
+    return forecast_volume(read_table(spark, data_dir, "inbound_messages"), day)

@@ -105,9 +105,11 @@ def profile_columns(history: DataFrame) -> DataFrame:
     )
 
 
-def read_complete_flushes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A consistent view of all stored destinations as of the reporting instant."""
-    return complete_flushes(read_history(spark, data_dir), REPORTING_INSTANT)
+def read_complete_flushes(
+    spark: SparkSession, data_dir: str, *, at: datetime = REPORTING_INSTANT
+) -> DataFrame:
+    """A consistent view of all stored destinations as they were at an instant."""
+    return complete_flushes(read_history(spark, data_dir), at)
 
 
 def reconcile_routes(spark: SparkSession, data_dir: str) -> DataFrame:

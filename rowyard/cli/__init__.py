@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
@@ -27,4 +28,6 @@ def parse_arguments(arguments: Sequence[str]) -> Namespace:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = parse_arguments(sys.argv[1:] if arguments is None else arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("rowyard").setLevel(logging.INFO)
     options.run(SparkSession.getActiveSession() or build_session(), options)

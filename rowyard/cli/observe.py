@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 from argparse import Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -115,7 +117,12 @@ REPORTS = {
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
-    REPORTS[options.report](spark, options.source).write.parquet(options.output)
+    report = REPORTS[options.report]
+    if options.at:
+        if "at" not in inspect.signature(report).parameters:
+            raise SystemExit(f"{options.report} does not depend on an instant.")
+        report = partial(report, at=options.at)
+    report(spark, options.source).write.parquet(options.output)
 
 
 def register(jobs: shared.Jobs) -> None:
@@ -125,5 +132,6 @@ def register(jobs: shared.Jobs) -> None:
 
     job = jobs.add("report", _report, "write a report as Parquet", "a data folder", "the report")
     job.add_argument("report", choices=REPORTS, metavar="REPORT")
+    job.add_argument("--at", type=shared.instant, help="for the reports that speak of an instant")
     job.formatter_class = RawDescriptionHelpFormatter
     job.epilog = "\n".join(f"{name}\n    {report.__doc__}" for name, report in REPORTS.items())

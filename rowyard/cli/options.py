@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,12 @@ def positive_integer(text: str) -> int:
     return int(text)
 
 
+def instant(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it names an offset."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
+
+
 class Jobs:
     """The subcommands of a parser."""
 

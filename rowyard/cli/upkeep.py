@@ -54,6 +54,10 @@ def _replay(spark: SparkSession, options: Namespace) -> None:
     replay.replay(read_at(spark, options.source, "dead_letters"), Warehouse(spark, options.output))
 
 
+def _create_tables(spark: SparkSession, options: Namespace) -> None:
+    Warehouse(spark, options.output).create_tables(read_at(spark, options.source, "catalog_tables"))
+
+
 def register(jobs: shared.Jobs) -> None:
     def for_any_routes(name: str, run: shared.Run, purpose: str) -> ArgumentParser:
         job = jobs.add(name, run, purpose)
@@ -65,6 +69,7 @@ def register(jobs: shared.Jobs) -> None:
     job = for_any_routes("expire", _expire, "remove old flushes")
     shared.add_duration(job, "--retention", retention.RETENTION, "how far back to keep rows")
     for_any_routes("list-unused", _list_unused, "list the folders that can be reclaimed")
+    jobs.add("create-tables", _create_tables, "create tables ahead", source="their definitions")
     jobs.add("repair", _repair, "restore lost narrow rows from the shared table")
     jobs.add("reshard", _reshard, "even out the per-key tables")
     jobs.add("replay", _replay, "mend dead letters and route them again", source="the dead letters")

@@ -95,7 +95,8 @@ def start_cutover_job(
             write_flush(warehouse, _keyed(elements, LIVE), flush)
             return
         overlap = backfilled.where(F.col("id").between(lowest, highest))
-        with cached(elements.join(overlap, "id", "left_anti")) as new:
+        new = elements.join(overlap, "id", "left_anti")
+        with cached(new):
             write_flush(warehouse, _keyed(new, LIVE), flush)
 
     needed = messages.select("message_id", *_element())

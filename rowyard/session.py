@@ -78,12 +78,14 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for a block. Their lineage stays, so a lost executor costs only time."""
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Compute rows once for a block, and give their number.
+
+    Their lineage stays, so a lost executor costs only time.
+    """
     rows.persist()
     try:
-        rows.count()
-        yield rows
+        yield rows.count()
     finally:
         rows.unpersist()
 

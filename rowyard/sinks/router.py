@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from rowyard.operators.routing import Routing
 from rowyard.operators.skew import lookup_join, store
 from rowyard.routes import Route
-from rowyard.session import run_concurrently, temporary_settings
+from rowyard.session import run_concurrently, task_count, temporary_settings
 from rowyard.sinks.table import Table
 from rowyard.sinks.warehouse import MANY_FOLDER_SETTINGS, Warehouse, rebalanced
 
 _FLUSH_NUMBER_BITS = 32
 # A handful of keys would keep only a handful of cores busy until their tables get large.
 _LANES_PER_KEY = 8
+_MIN_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,7 @@ class Flush:
 
     writer: str = field(default_factory=lambda: uuid.uuid4().hex)
     number: int = 0
+    input_rows: int | None = None
 
     @property
     def commit(self) -> str:
@@ -93,7 +95,7 @@ class FlushWriter:
             rows = _one_task_per_file(rows, self._max_rows_per_file)
         elif self._has_many_folders(route):
             rows = rebalanced(rows)
-        elif route.per_key:
+        elif route.per_key or self._is_quiet():
             rows = rebalanced(rows, _LANES_PER_KEY)
         table.append(rows, self._flush.commit, self._max_rows_per_file)
 
@@ -101,12 +103,18 @@ class FlushWriter:
         rejected = self._routing.rejected()
         if not rejected.isEmpty():
             table = self._warehouse.rejects
-            table.append(self._stamp(self._new_to(table, rejected)), self._flush.commit)
+            rows = self._stamp(self._new_to(table, rejected))
+            table.append(rows.hint("rebalance", "_day"), self._flush.commit)
 
     def _has_many_folders(self, route: Route) -> bool:
         """Whether it is up to the data how many datasets or days the route writes to."""
         return not route.known_datasets() or "_day" in self._keyed.columns
 
+    def _is_quiet(self) -> bool:
+        """Whether the flush is known to be so small that a file per task would be too many."""
+        rows = self._flush.input_rows
+        return rows is not None and rows < _MIN_ROWS_PER_TASK * task_count(self._keyed.sparkSession)
+
     def _new_to(self, table: Table, rows: DataFrame) -> DataFrame:
         if not self._skip_known:
             return rows

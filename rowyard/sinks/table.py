@@ -14,6 +14,7 @@ write cannot harm stored rows and a running query keeps the files that it starte
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
@@ -87,6 +88,8 @@ class Table:
 
     def append(self, rows: DataFrame, commit: str, max_rows_per_file: int | None = None) -> bool:
         """Add rows under a commit name. Does nothing, and says so, if that name is taken."""
+        if not re.fullmatch(f"(?!{_REWRITE}-)[A-Za-z0-9_-]+", commit):
+            raise ValueError(f"{commit!r} cannot name a commit.")
 
         def attempt() -> bool:
             if self.has_commit(commit):

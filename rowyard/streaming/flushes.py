@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -11,11 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowyard.files import Folder
 from rowyard.functions.clock import interval_text
-from rowyard.session import is_local, temporary_settings
+from rowyard.session import cached, is_local, temporary_settings
 from rowyard.sinks.merged import MergedTable
 from rowyard.sinks.router import Flush, write_flush
 from rowyard.sinks.warehouse import Warehouse
 
+_LOG = logging.getLogger(__name__)
+
 FLUSH_INTERVAL = timedelta(minutes=5)
 
 # State grows with the stream, so it goes on disk unless the session has chosen otherwise.
@@ -71,11 +74,13 @@ def start_flushes(
         # Flush numbers start again with fresh progress, but the query's id changes with them.
         writer = json.loads(progress_files.read_text("metadata"))["id"]
         with temporary_settings(rows.sparkSession, _INSIDE_FLUSH):
-            try:
-                if not cache or rows.persist().count():
-                    write(rows, Flush(writer, number))
-            finally:
-                rows.unpersist()
+            if not cache:
+                write(rows, Flush(writer, number))
+                return
+            with cached(rows) as count:
+                if count:
+                    write(rows, Flush(writer, number, count))
+                _LOG.info("Flush %d of %s had %d rows.", number, progress, count)
 
     query = stream.writeStream.foreachBatch(flush).outputMode(output_mode)
     if flush_interval is None:

@@ -71,7 +71,8 @@ def start_quota_job(
 
     def write(rows: DataFrame, flush: Flush) -> None:
         days = [row["_day"] for row in rows.select(day).distinct().collect()]
-        with cached(_admit(rows, usage.read().where(F.col("_day").isin(days)), quota)) as tagged:
+        tagged = _admit(rows, usage.read().where(F.col("_day").isin(days)), quota)
+        with cached(tagged):
             no_key = F.lit(None).cast("string")
             keyed = tagged.withColumns({"route_key": no_key, **rows_for(QUOTA_ROUTES)})
             write_flush(warehouse, keyed, flush)

@@ -9,7 +9,8 @@ from rowyard.cli.observe import MONITORS, REPORTS
 from rowyard.cli.upkeep import BUILT_IN_ROUTES
 from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.tables import read_table
-from tests.support import bag, frame, message, parquet_files
+from tests.awkward_tables import CATALOG_TABLES
+from tests.support import MONDAY, bag, frame, message, parquet_files
 
 
 def stored_rows(spark, output):
@@ -88,7 +89,16 @@ def test_monitors_fill_their_table(spark, tmp_path, awkward_dir, name):
     assert not monitor.open_table(spark, str(tmp_path)).read().isEmpty()
 
 
-def test_a_report_is_written_as_parquet(spark, tmp_path, awkward_dir):
-    main(f"report reconcile_routes --source {awkward_dir} --output {tmp_path}/report".split())
-    expected = REPORTS["reconcile_routes"](spark, awkward_dir)
-    assert bag(spark.read.parquet(f"{tmp_path}/report")) == bag(expected)
+def test_tables_can_be_created_ahead(spark, tmp_path, awkward_dir):
+    main(f"create-tables --source {awkward_dir}/catalog_tables.parquet --output {tmp_path}".split())
+    assert Warehouse(spark, str(tmp_path)).tables().count() == len(CATALOG_TABLES)
+
+
+def test_a_report_is_written_for_the_given_instant(spark, tmp_path, awkward_dir):
+    locations = f"--source {awkward_dir} --output {tmp_path}/report --at 2025-03-03"
+    main(f"report read_complete_flushes {locations}".split())
+    report = REPORTS["read_complete_flushes"]
+    written = bag(spark.read.parquet(f"{tmp_path}/report"))
+    assert written == bag(report(spark, awkward_dir, at=MONDAY)) != bag(report(spark, awkward_dir))
+    with pytest.raises(SystemExit, match="does not depend"):
+        main(f"report reconcile_routes {locations}".split())

@@ -79,6 +79,18 @@ def test_a_hot_destination_of_a_stateful_stream_is_written_by_several_tasks(
     assert max(sizes) < 10_000
 
 
+def test_a_quiet_flush_of_a_stateful_stream_makes_one_file_per_table(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path, "inbound_messages")
+    inbox.deliver(message(number) for number in range(300))
+    keyed = first_deliveries(inbox.stream.select("message_id")).selectExpr(
+        "array('wide', 'narrow', 'other')[int(message_id % 3)] AS tag",
+        "'7' AS route_key",
+        "map('id', '1') AS row_fields",
+    )
+    start_routing(keyed, warehouse, "job", None).awaitTermination()
+    assert len(parquet_files(warehouse.location)) == 3
+
+
 def test_a_storm_of_copies_is_thinned_out_before_the_shuffle(spark):
     deliveries = spark.range(0, 90_000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS message_id")
     left = bag(thin_out_copies(deliveries))

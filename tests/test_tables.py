@@ -55,6 +55,12 @@ def test_a_commit_counts_once_and_identical_rows_all_stay(table):
     assert contents(table) == {(1, "a"): 4}
 
 
+@pytest.mark.parametrize("name", ["", "a*", "../a", "a~b", "rewrite-1"])
+def test_a_commit_name_that_could_be_mistaken_for_another_is_refused(table, name):
+    with pytest.raises(ValueError):
+        table.append(rows_of(table), name)
+
+
 def test_files_of_an_unpublished_write_stay_hidden_and_are_listed_once_it_is_redone(table):
     table.files.touch = failing(table.files.touch, [RuntimeError("stopped")])
     with pytest.raises(RuntimeError):
