@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from rowyard.functions.clock import floor_div, micros, micros_between, slot_number
 from rowyard.functions.text import matches
-from rowyard.operators.skew import BlockedOrder, as_of_join, lookup_join, store
+from rowyard.operators.ordered import GroupOrder, as_of_join
+from rowyard.operators.skew import lookup_join, store
 from rowyard.sinks.retry import RetryPolicy
 from rowyard.sources.tables import read_table
 from rowyard.streaming.flushes import FLUSH_INTERVAL
@@ -24,8 +25,6 @@ MAX_SILENCE = 2 * FLUSH_INTERVAL
 
 _ATTEMPT = ["request_id", "attempt_no"]
 _RUN_TABLE = ["run_id", "dataset"]
-# No task sorts more than this much of one run's attempts on one table.
-_BLOCK = timedelta(minutes=1)
 
 
 def _ok() -> Column:
@@ -73,8 +72,7 @@ def failure_episodes(log: DataFrame, min_attempts: int = MIN_EPISODE_ATTEMPTS) -
     before them, so that number names the stretch.
     """
     attempts = _attempts(log, *_RUN_TABLE, "started_ts", _ok().alias("ok"))
-    block = slot_number("started_ts", _BLOCK)
-    as_started = BlockedOrder(_RUN_TABLE, block, ["started_ts", *_ATTEMPT])
+    as_started = GroupOrder(log, _RUN_TABLE, ["started_ts", *_ATTEMPT])
     numbered = as_started.sum_before(attempts, F.col("ok").cast("int"), "stretch")
 
     def if_failed(column: str) -> Column:
@@ -91,7 +89,7 @@ def failure_episodes(log: DataFrame, min_attempts: int = MIN_EPISODE_ATTEMPTS) -
         )
         .where(F.col("attempts") >= min_attempts)
     ).rows
-    in_order = BlockedOrder(_RUN_TABLE, slot_number("first_ts", _BLOCK), ["stretch"])
+    in_order = GroupOrder(episodes, _RUN_TABLE, ["stretch"])
     return in_order.sum_before(episodes, F.lit(1), "earlier").select(
         *_RUN_TABLE,
         (F.col("earlier") + 1).cast("int").alias("episode_no"),
@@ -208,7 +206,7 @@ def flush_gaps(log: DataFrame, max_silence: timedelta = MAX_SILENCE) -> DataFram
     ).rows
 
     failed = _attempts(log.where(~_ok()), *_RUN_TABLE, started)
-    inside = as_of_join(failed, gaps, _RUN_TABLE, "started_ts", "gap_start", _BLOCK).where(
+    inside = as_of_join(failed, gaps, _RUN_TABLE, "started_ts", "gap_start").where(
         (F.col("gap_start") < started) & (started < F.col("gap_end"))
     )
     return (

@@ -8,17 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowyard.functions import strict_json
-from rowyard.functions.clock import floor_div, micros, micros_between, slot_number
+from rowyard.functions.clock import floor_div, micros, micros_between
+from rowyard.operators.ordered import GroupOrder
 from rowyard.operators.payloads import with_members
-from rowyard.operators.skew import BlockedOrder, Stored, lookup_join, store
+from rowyard.operators.skew import Stored, lookup_join, store
 from rowyard.sources.messages import attribute
 from rowyard.sources.tables import read_table
 
 ALLOWED_LAG = timedelta(minutes=5)
 
-# No task sorts more than this much of one publisher's messages.
-_BLOCK = timedelta(minutes=1)
-
 
 def payload_members(messages: DataFrame) -> DataFrame:
     """Which top-level members occur with which JSON type, per version of the sender.
@@ -64,9 +62,7 @@ def payload_members(messages: DataFrame) -> DataFrame:
 def late_messages(messages: DataFrame, allowed_lag: timedelta = ALLOWED_LAG) -> DataFrame:
     """The messages whose event time is well behind the latest that their publisher had sent."""
     timed = messages.select("message_id", "publisher_id", "publish_ts", "event_ts").dropna()
-    as_published = BlockedOrder(
-        ["publisher_id"], slot_number("publish_ts", _BLOCK), ["publish_ts", "message_id"]
-    )
+    as_published = GroupOrder(messages, ["publisher_id"], ["publish_ts", "message_id"])
     marked = as_published.max_before(timed.distinct(), F.col("event_ts"), "high_mark_ts")
     behind = micros_between("event_ts", "high_mark_ts")
     return marked.where(behind > micros(allowed_lag)).select(

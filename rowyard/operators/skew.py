@@ -1,16 +1,12 @@
-"""Joins, running totals and expansions that stay parallel when one key holds most rows."""
+"""Joins and expansions that stay parallel when one key holds most rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowyard.functions.clock import slot_number
 from rowyard.functions.text import byte_count
 from rowyard.session import scratch_folder, task_count
 
@@ -76,74 +72,6 @@ def lookup_join(
     return salted.join(repeated, [on, "_salt"], how).drop("_salt")
 
 
-@dataclass(frozen=True)
-class BlockedOrder:
-    """An order within each group, cut into blocks so that no task sorts a whole group.
-
-    Rows are ordered by ``block`` and then by ``order``. A running value is computed inside each
-    block, and what earlier blocks contribute is worked out from one summary row per block.
-    Group columns must not be null.
-    """
-
-    group: Sequence[str]
-    block: Column
-    order: Sequence[Column | str]
-
-    def max_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add the greatest value among the group's earlier rows; null if there is none."""
-        return self._before(rows, F.max, value, F.greatest, name)
-
-    def sum_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add the sum of a value over the group's earlier rows; 0 if there is none."""
-        return self._before(
-            rows, F.sum, value, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), name
-        )
-
-    def _before(
-        self,
-        rows: DataFrame,
-        aggregate: Callable[[Column | str], Column],
-        value: Column,
-        combine: Callable[[Column, Column], Column],
-        name: str,
-    ) -> DataFrame:
-        block_key = [*self.group, "_block"]
-        earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-        earlier_rows = earlier.partitionBy(*block_key).orderBy(*self.order)
-        earlier_blocks = earlier.partitionBy(*self.group).orderBy("_block")
-
-        blocked = rows.withColumn("_block", self.block)
-        carried = (
-            blocked.groupBy(*block_key)
-            .agg(aggregate(value).alias("_summary"))
-            .select(*block_key, aggregate("_summary").over(earlier_blocks).alias("_carried"))
-        )
-        return (
-            blocked.withColumn(name, aggregate(value).over(earlier_rows))
-            .join(carried, block_key, "left")
-            .withColumn(name, combine(F.col(name), F.col("_carried")))
-            .drop("_block", "_carried")
-        )
-
-
-def as_of_join(
-    rows: DataFrame, history: DataFrame, on: Sequence[str], at: str, since: str, block: timedelta
-) -> DataFrame:
-    """Give each row the columns of its key's latest history entry with ``since <= at``.
-
-    Entries with equal ``since`` are ranked by their other columns, in order. Rows without an
-    entry get nulls. Both sides are merged into one timeline, so the cost is their sum and not
-    their product, however long one key's history is. History keys must not be null.
-    """
-    entry = F.struct(since, *(name for name in history.columns if name not in (*on, since)))
-    entries = history.select(*on, F.col(since).alias(at), entry.alias("_entry"))
-    timeline = rows.unionByName(entries, allowMissingColumns=True)
-    is_row = F.col("_entry").isNull()
-    order = BlockedOrder(on, slot_number(at, block), [at, is_row])
-    joined = order.max_before(timeline, F.col("_entry"), "_current")
-    return joined.where(is_row).select(*rows.columns, "_current.*")
-
-
 def count_up(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """Repeat each row ``count`` times, numbered from 0. Works on batches and streams.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowyard.operators.fanout import fan_out, rows_for
-from rowyard.operators.skew import as_of_join
+from rowyard.operators.ordered import as_of_join
 from rowyard.routes import NARROW
 from rowyard.session import cached
 from rowyard.sinks.router import Flush, write_flush
@@ -21,14 +21,11 @@ from rowyard.sources.tables import read_table, stream_table
 from rowyard.streaming.flushes import FLUSH_INTERVAL, start_flushes
 from rowyard.streaming.redeliveries import first_deliveries
 
-# Short enough to spread a flooding publisher's share of a single flush over many tasks.
-_BLOCK = timedelta(seconds=1)
-
 
 def with_assignment(messages: DataFrame, assignments: DataFrame) -> DataFrame:
     """Add the assignment in force at each message's publish time. The last one entered wins."""
     history = assignments.select("publisher_id", "valid_from", "assignment_id", "route_key")
-    return as_of_join(messages, history, ["publisher_id"], "publish_ts", "valid_from", _BLOCK)
+    return as_of_join(messages, history, ["publisher_id"], "publish_ts", "valid_from")
 
 
 def start_key_history_job(

@@ -20,8 +20,8 @@ from rowyard.sinks.table import Table
 from rowyard.sinks.warehouse import MANY_FOLDER_SETTINGS, Warehouse, rebalanced
 
 _FLUSH_NUMBER_BITS = 32
-# A handful of keys would keep only a handful of cores busy until their tables get large.
-_LANES_PER_KEY = 8
+# A handful of folders would keep only a handful of cores busy until they get large.
+_LANES = 8
 _MIN_ROWS_PER_TASK = 10_000
 
 
@@ -96,7 +96,7 @@ class FlushWriter:
         elif self._has_many_folders(route):
             rows = rebalanced(rows)
         elif route.per_key or self._is_quiet():
-            rows = rebalanced(rows, _LANES_PER_KEY)
+            rows = rebalanced(rows, _LANES)
         table.append(rows, self._flush.commit, self._max_rows_per_file)
 
     def write_rejects(self) -> None:
@@ -104,7 +104,7 @@ class FlushWriter:
         if not rejected.isEmpty():
             table = self._warehouse.rejects
             rows = self._stamp(self._new_to(table, rejected))
-            table.append(rows.hint("rebalance", "_day"), self._flush.commit)
+            table.append(rebalanced(rows, _LANES), self._flush.commit)
 
     def _has_many_folders(self, route: Route) -> bool:
         """Whether it is up to the data how many datasets or days the route writes to."""

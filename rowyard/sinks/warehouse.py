@@ -43,13 +43,14 @@ LINEAGE_SCHEMA = (
 
 
 def rebalanced(rows: DataFrame, lanes: int = 1) -> DataFrame:
-    """Prepare rows for a route's storage, so that the number of files follows the volume.
+    """Prepare rows for being stored, so that the number of files follows the volume.
 
     A quiet destination is gathered in ``lanes`` tasks at most, and a busy one is split over as
     many as ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` calls for.
     """
     in_lanes = rows.withColumn("_lane", F.spark_partition_id() % lanes)
-    return in_lanes.hint("rebalance", "_day", "_dataset", "_lane").drop("_lane")
+    folder = [name for name in ("_day", "_dataset") if name in rows.columns]
+    return in_lanes.hint("rebalance", *folder, "_lane").drop("_lane")
 
 
 class Warehouse:

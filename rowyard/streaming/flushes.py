@@ -21,6 +21,7 @@ _LOG = logging.getLogger(__name__)
 
 FLUSH_INTERVAL = timedelta(minutes=5)
 
+_MORE_THAN_ANY_PARTITION_COUNT = 10_000_000
 # State grows with the stream, so it goes on disk unless the session has chosen otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -82,6 +83,10 @@ def start_flushes(
                     write(rows, Flush(writer, number, count))
                 _LOG.info("Flush %d of %s had %d rows.", number, progress, count)
 
+    if cache:
+        # This merges nothing, but makes Spark forget by which columns the stream is partitioned.
+        # With those in its plan, a flush that is joined with itself would miss the cache.
+        stream = stream.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
     query = stream.writeStream.foreachBatch(flush).outputMode(output_mode)
     if flush_interval is None:
         query = query.trigger(availableNow=True)

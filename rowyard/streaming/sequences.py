@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowyard.operators.skew import BlockedOrder
+from rowyard.operators.ordered import GroupOrder
 from rowyard.operators.spans import join_spans
 from rowyard.session import scratch_folder
 from rowyard.sinks.merged import MergedTable
@@ -47,7 +47,7 @@ def start_sequences(
 
 def gaps(table: MergedTable) -> DataFrame:
     """The numbers that are still missing between each connection's lowest and highest."""
-    in_order = BlockedOrder(["connection_id"], F.col("block"), ["low"])
+    in_order = GroupOrder(table.parts.read(), ["connection_id"], ["low"])
     runs = in_order.max_before(table.read(), F.col("high"), "covered")
     first_missing, low = F.col("covered") + 1, F.col("low")
     return runs.where(first_missing < low).select(

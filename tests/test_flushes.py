@@ -91,6 +91,19 @@ def test_a_quiet_flush_of_a_stateful_stream_makes_one_file_per_table(spark, ware
     assert len(parquet_files(warehouse.location)) == 3
 
 
+def test_a_flush_that_is_joined_with_itself_passes_through_the_state_once(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "inbound_messages")
+    inbox.deliver(message(number) for number in range(10))
+    query = start_flushes(
+        first_deliveries(inbox.stream.select("message_id")),
+        lambda rows, flush: rows.union(rows).count(),
+        str(tmp_path / "progress"),
+        None,
+    )
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 10
+
+
 def test_a_storm_of_copies_is_thinned_out_before_the_shuffle(spark):
     deliveries = spark.range(0, 90_000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS message_id")
     left = bag(thin_out_copies(deliveries))

@@ -1,12 +1,12 @@
 """The skew-proof operators give plain results, and do spread a hot key."""
 
 import random
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from rowyard.operators.skew import BlockedOrder, as_of_join, count_up, lookup_join, store
+from rowyard.operators.ordered import MIN_BLOCK_ROWS, GroupOrder, as_of_join
+from rowyard.operators.skew import count_up, lookup_join, store
 from rowyard.operators.spans import join_spans
 from rowyard.session import temporary_settings
 from tests.support import at, bag, frame, physical_plan
@@ -49,11 +49,13 @@ def test_the_size_of_a_lookup_counts_its_text(spark):
     assert store(spark.range(10).selectExpr("repeat('x', 100000) AS text")).size_bytes > 1_000_000
 
 
-def test_running_values_cross_block_boundaries(spark):
+@pytest.mark.parametrize("min_block_rows", [1, 40, MIN_BLOCK_ROWS])
+def test_running_values_cross_block_boundaries(spark, min_block_rows):
     rng = random.Random(2)
-    rows = [(rng.choice("aaab"), n, rng.choice([None, *range(-5, 50)])) for n in range(300)]
-    order = BlockedOrder(["owner"], F.expr("position div 16"), ["position"])
+    rows = [(rng.choice(["a", "a", None]), n, rng.choice([None, n % 50 - 5])) for n in range(300)]
+    rows += [("rare", 1, 5), ("rare", 2, None), ("rare", 3, 1)]
     values = frame(spark, "owner string, position int, value int", rows)
+    order = GroupOrder(values, ["owner"], ["position"], min_block_rows)
     with_high = order.max_before(values, F.col("value"), "high")
     result = order.sum_before(with_high, F.col("value"), "sum")
 
@@ -64,17 +66,28 @@ def test_running_values_cross_block_boundaries(spark):
     assert bag(result.select("position", "high", "sum")) == bag(expected)
 
 
-def test_as_of_join_takes_the_latest_entry_and_breaks_ties_by_the_next_column(spark):
+def test_a_hot_key_is_spread_even_if_all_its_rows_have_one_time(spark, skewed):
+    rows = skewed.withColumn("time", F.lit(at()))
+    history = frame(spark, "key bigint, since timestamp, version int", [(7, at(), 1)])
+    with temporary_settings(spark, AS_ON_LARGE_DATA):
+        joined = as_of_join(rows, history, ["key"], "time", "since", min_block_rows=1)
+        assert largest_task_share(joined.where("version = 1")) < 0.4
+        assert bag(joined.select("version")) == {(1,): 16_000, (None,): 4_000}
+
+
+@pytest.mark.parametrize("min_block_rows", [1, MIN_BLOCK_ROWS])
+def test_as_of_join_takes_the_latest_entry_and_then_the_highest(spark, min_block_rows):
     rng = random.Random(3)
     rows = [(n, rng.choice([None, 1, 1, 2, 3]), at(seconds=rng.randrange(40))) for n in range(200)]
     history = [(rng.choice([1, 1, 2]), at(seconds=rng.randrange(5, 40)), n) for n in range(40)]
+    ownerless = (None, at(), -1)
     joined = as_of_join(
         frame(spark, "id int, owner int, time timestamp", rows),
-        frame(spark, "owner int, since timestamp, version int", history),
+        frame(spark, "owner int, since timestamp, version int", [*history, ownerless]),
         ["owner"],
         "time",
         "since",
-        timedelta(seconds=7),
+        min_block_rows,
     )
 
     def latest(owner, time):
