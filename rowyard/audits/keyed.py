@@ -125,11 +125,12 @@ def sample_destinations(keyed: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0
         routing.dataset().alias("dataset"), "row_id", F.xxhash64(F.lit(seed), "row_id").alias("lot")
     )
 
-    def lowest(rows: DataFrame, *group: Column | str) -> DataFrame:
+    def lowest(rows: DataFrame, *group: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*group).orderBy("lot", "row_id"))
         return rows.withColumn("sample_no", place).where(F.col("sample_no") <= size)
 
-    finalists = lowest(accepted, "dataset", F.pmod("lot", F.lit(_SAMPLE_HEATS)))
+    in_heats = accepted.withColumn("heat", F.spark_partition_id() % _SAMPLE_HEATS)
+    finalists = lowest(in_heats, "dataset", "heat")
     one_row_per_destination = accepted.groupBy("dataset").agg(F.count("*").alias("population"))
     return (
         lowest(finalists, "dataset")

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowyard.analysis import balancing, causes, chains, intervals, sketches, templates, volume
@@ -31,6 +31,7 @@ class Monitor:
     purpose: str
     open_table: Callable[[SparkSession, str], MergedTable]
     start: Callable[..., StreamingQuery]
+    result: Callable[[MergedTable], DataFrame]
     source: str = "inbound_messages"
     remembers: bool = False
 
@@ -41,44 +42,58 @@ class Monitor:
 
 
 MONITORS = {
-    "watch-throughput": Monitor(
+    "throughput": Monitor(
         "count messages per key and five minutes",
         windows.throughput_table,
         windows.start_throughput,
+        windows.throughput,
         remembers=True,
     ),
-    "watch-records": Monitor(
+    "records": Monitor(
         "keep each sent record once",
         sent_records.sent_records_table,
         sent_records.start_sent_records,
+        MergedTable.read,
         remembers=True,
     ),
-    "watch-sessions": Monitor(
-        "track each publisher's bursts", sessions.session_table, sessions.start_sessions
+    "sessions": Monitor(
+        "track each publisher's bursts",
+        sessions.session_table,
+        sessions.start_sessions,
+        sessions.sessions,
     ),
-    "watch-sequences": Monitor(
-        "track holes in sequence numbers", sequences.sequence_table, sequences.start_sequences
+    "sequences": Monitor(
+        "track holes in sequence numbers",
+        sequences.sequence_table,
+        sequences.start_sequences,
+        sequences.gaps,
     ),
-    "watch-senders": Monitor(
-        "count the heaviest senders", heavy_senders.sender_table, heavy_senders.start_sender_counts
+    "senders": Monitor(
+        "count the heaviest senders",
+        heavy_senders.sender_table,
+        heavy_senders.start_sender_counts,
+        heavy_senders.heavy_senders,
     ),
-    "watch-faults": Monitor(
+    "faults": Monitor(
         "count the rows that would be rejected, and log alerts",
         windows.fault_table,
         windows.start_fault_alerts,
+        windows.standing_alerts,
         source="keyed_rows",
     ),
-    "watch-branches": Monitor(
+    "branches": Monitor(
         "pair wide and narrow rows",
         branches.match_table,
         branches.start_matching_outputs,
+        MergedTable.read,
         source="keyed_rows",
         remembers=True,
     ),
-    "watch-current-rows": Monitor(
+    "current-rows": Monitor(
         "keep each id's newest row",
         current_rows.current_rows_table,
         current_rows.start_current_rows,
+        current_rows.current_rows,
         source="keyed_rows",
     ),
 }
@@ -116,6 +131,11 @@ REPORTS = {
 }
 
 
+def _findings(spark: SparkSession, options: Namespace) -> None:
+    monitor = MONITORS[options.monitor]
+    monitor.result(monitor.open_table(spark, options.source)).write.parquet(options.output)
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     report = REPORTS[options.report]
     if options.at:
@@ -127,8 +147,10 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def register(jobs: shared.Jobs) -> None:
     for name, monitor in MONITORS.items():
-        job = jobs.add(name, monitor.run, monitor.purpose, "the arriving files", "its table")
+        job = jobs.add(f"watch-{name}", monitor.run, monitor.purpose, "arriving files", "its table")
         shared.add_stream_options(job, monitor.remembers)
+    job = jobs.add("findings", _findings, "write what a monitor has found", "its table", "a copy")
+    job.add_argument("monitor", choices=MONITORS)
 
     job = jobs.add("report", _report, "write a report as Parquet", "a data folder", "the report")
     job.add_argument("report", choices=REPORTS, metavar="REPORT")

@@ -7,12 +7,13 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import SparkSession
 
 from rowyard.cli import options as shared
-from rowyard.maintenance import compaction, repair, replay, resharding, retention
+from rowyard.maintenance import compaction, migrate, repair, replay, resharding, retention
 from rowyard.plans.configured import load_routes
 from rowyard.plans.tenants import TENANT_ROUTE
 from rowyard.routes import STANDARD_ROUTES
 from rowyard.sinks.table import MAX_ROWS_PER_FILE
 from rowyard.sinks.warehouse import Warehouse
+from rowyard.sources.history import read_history, write_history
 from rowyard.sources.tables import read_at
 from rowyard.streaming.quota import OVERFLOW
 
@@ -58,6 +59,15 @@ def _create_tables(spark: SparkSession, options: Namespace) -> None:
     Warehouse(spark, options.output).create_tables(read_at(spark, options.source, "catalog_tables"))
 
 
+def _export(spark: SparkSession, options: Namespace) -> None:
+    write_history(migrate.export_history(Warehouse(spark, options.source)), options.output)
+
+
+def _import(spark: SparkSession, options: Namespace) -> None:
+    history = read_history(spark, options.source)
+    migrate.import_history(history, Warehouse(spark, options.output), options.name)
+
+
 def register(jobs: shared.Jobs) -> None:
     def for_any_routes(name: str, run: shared.Run, purpose: str) -> ArgumentParser:
         job = jobs.add(name, run, purpose)
@@ -73,3 +83,6 @@ def register(jobs: shared.Jobs) -> None:
     jobs.add("repair", _repair, "restore lost narrow rows from the shared table")
     jobs.add("reshard", _reshard, "even out the per-key tables")
     jobs.add("replay", _replay, "mend dead letters and route them again", source="the dead letters")
+    jobs.add("export", _export, "export the standard tables", "the warehouse", "a data folder")
+    job = jobs.add("import", _import, "take over exported tables", source="a data folder")
+    job.add_argument("--name", required=True, help="an import of this name is done only once")

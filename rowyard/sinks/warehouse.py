@@ -26,7 +26,7 @@ from rowyard.routes import STANDARD_ROUTES, Route, find_clashes
 from rowyard.session import scratch_folder
 from rowyard.sinks.catalog import CATALOG_SCHEMA, can_hold, column_type, field_list
 from rowyard.sinks.retry import RetryPolicy
-from rowyard.sinks.table import SchemaMismatchError, Table
+from rowyard.sinks.table import WRITE, SchemaMismatchError, Table
 
 _LOG = logging.getLogger(__name__)
 
@@ -41,6 +41,8 @@ LINEAGE_SCHEMA = (
     "_origin string, _source_id bigint, _flush_id bigint, _committed_ts timestamp, _day date"
 )
 
+_ADDRESS = ["dataset", "table_name"]
+
 
 def rebalanced(rows: DataFrame, lanes: int = 1) -> DataFrame:
     """Prepare rows for being stored, so that the number of files follows the volume.
@@ -161,20 +163,24 @@ class Warehouse:
         return union_by_name([self.storage(route).data_files() for route in self.routes])
 
     def tables(self) -> DataFrame:
-        """The definition of every destination that exists."""
-        defined = self._catalog.read().select("dataset", "table_name", "table_fields")
-        parts = [defined]
-        for route in self.routes:
-            filled = self.read(route).selectExpr("_dataset AS dataset", "_table_name AS table_name")
-            created = filled.distinct().withColumn("table_fields", field_list(self.columns(route)))
-            parts.append(created.join(defined, ["dataset", "table_name"], "left_anti"))
-        return union_by_name(parts)
+        """The definition of every destination that exists, in ``CATALOG_SCHEMA``."""
+        defined = self._catalog.read().drop(WRITE)
+        filled = [
+            self.read(route)
+            .selectExpr("_dataset AS dataset", "_table_name AS table_name")
+            .distinct()
+            .withColumn("table_fields", field_list(self.columns(route)))
+            for route in self.routes
+            if self.storage(route).snapshot().folders
+        ]
+        if not filled:
+            return defined
+        return defined.unionByName(union_by_name(filled).join(defined, _ADDRESS, "left_anti"))
 
     def create_tables(self, definitions: DataFrame) -> None:
         """Create empty tables from rows of ``CATALOG_SCHEMA``. Existing ones are left alone."""
-        address = ["dataset", "table_name"]
-        wanted = definitions.select(*address, "table_fields").dropDuplicates(address)
-        self._catalog.append(wanted.join(self.tables(), address, "left_anti"), uuid.uuid4().hex)
+        wanted = definitions.select(*_ADDRESS, "table_fields").dropDuplicates(_ADDRESS)
+        self._catalog.append(wanted.join(self.tables(), _ADDRESS, "left_anti"), uuid.uuid4().hex)
 
     def unfit_datasets(self, route: Route) -> list[str]:
         """The datasets whose table was defined in a way that cannot hold the route's rows."""

@@ -19,6 +19,8 @@ from rowyard.streaming.flushes import FLUSH_INTERVAL, start_merging
 from rowyard.streaming.redeliveries import with_arrival
 
 _SCHEMA = "element_id bigint, wide_row_id bigint, narrow_row_id bigint, same_key boolean"
+# Wide enough that only one narrow row in six lies near an edge and is kept in two slots.
+_SLOT_WIDTH_IN_REACHES = 12
 
 
 def _drop_paired_singles(matches: DataFrame) -> DataFrame:
@@ -57,12 +59,13 @@ def _pairs(
         narrow = with_arrival(narrow, "narrow_arrived", timedelta(0))
         arrived = F.col("narrow_arrived")
         close &= F.col("wide_arrived").between(arrived - remember_for, arrived + remember_for)
-    first_slot = floor_div(F.col("narrow_time") - reach, 2 * reach)
-    in_both_slots = narrow.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+    width = _SLOT_WIDTH_IN_REACHES * reach
+    first_slot, last_slot = (floor_div(F.col("narrow_time") + by, width) for by in (-reach, reach))
+    in_near_slots = narrow.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
     same_key = F.equal_null("wide_key", "narrow_key")
     return (
-        wide.withColumn("slot", floor_div(F.col("wide_time"), 2 * reach))
-        .join(in_both_slots, ["element_id", "slot"])
+        wide.withColumn("slot", floor_div(F.col("wide_time"), width))
+        .join(in_near_slots, ["element_id", "slot"])
         .where(close)
         .select("element_id", "wide_row_id", "narrow_row_id", same_key.alias("same_key"))
     )

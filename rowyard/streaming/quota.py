@@ -40,7 +40,11 @@ def _admit(messages: DataFrame, usage: DataFrame, quota: int) -> DataFrame:
         .select(*_ACCOUNT, "id", rank.alias("rank"))
         .where(F.col("rank") <= quota)
     )
-    used = usage.groupBy(*_ACCOUNT).agg(F.sum("admitted").alias("used"))
+    used = (
+        usage.join(messages.select("_window_start").distinct(), "_window_start", "left_semi")
+        .groupBy(*_ACCOUNT)
+        .agg(F.sum("admitted").alias("used"))
+    )
     admitted = (
         candidates.join(used, _ACCOUNT, "left")
         .where(F.col("rank") + F.zeroifnull("used") <= quota)

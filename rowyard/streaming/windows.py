@@ -101,7 +101,7 @@ def start_fault_alerts(
     """Count the rows that the standard routes would reject, by reason, in sliding windows.
 
     After each flush ``on_alerts`` is given the alerts among the windows that it changed. Late
-    rows can still lift such an alert; ``alerts(table.read())`` has the last word.
+    rows can still lift such an alert; ``standing_alerts`` has the last word.
     """
     totals = (
         keyed.select("emitted_ts", Routing(keyed).reason().alias("fault"))
@@ -128,6 +128,10 @@ def alerts(
     return rated.where((F.col("row_count") >= min_rows) & (F.col("reject_rate") > max_rate))
 
 
+def standing_alerts(table: MergedTable) -> DataFrame:
+    return alerts(table.read())
+
+
 def stream_throughput_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate, volume and redeliveries of the inbound messages, per key and five minutes."""
     table = throughput_table(spark, scratch_folder(spark, "throughput"))
@@ -141,4 +145,4 @@ def stream_reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = fault_table(spark, scratch_folder(spark, "faults"))
     keyed = stream_table(spark, data_dir, "keyed_rows")
     start_fault_alerts(keyed, table, flush_interval=None).awaitTermination()
-    return alerts(table.read())
+    return standing_alerts(table)

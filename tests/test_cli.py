@@ -1,5 +1,6 @@
 """The command line, from its arguments to the written tables."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -8,6 +9,7 @@ from rowyard.cli import main, parse_arguments
 from rowyard.cli.observe import MONITORS, REPORTS
 from rowyard.cli.upkeep import BUILT_IN_ROUTES
 from rowyard.sinks.warehouse import Warehouse
+from rowyard.sources.history import read_history
 from rowyard.sources.tables import read_table
 from tests.awkward_tables import CATALOG_TABLES
 from tests.support import MONDAY, bag, frame, message, parquet_files
@@ -82,11 +84,29 @@ def test_routed_events_can_be_looked_after(spark, tmp_path, awkward_dir, capsys)
 
 
 @pytest.mark.parametrize("name", MONITORS)
-def test_monitors_fill_their_table(spark, tmp_path, awkward_dir, name):
+def test_monitors_have_findings(spark, tmp_path, awkward_dir, name):
     monitor = MONITORS[name]
-    command = f"{name} --drain --source {awkward_dir}/{monitor.source}.* --output {tmp_path}"
+    table, findings = f"{tmp_path}/table", f"{tmp_path}/findings"
+    command = f"watch-{name} --drain --source {awkward_dir}/{monitor.source}.* --output {table}"
     main(command.split() + (["--remember-for", "3600"] if monitor.remembers else []))
-    assert not monitor.open_table(spark, str(tmp_path)).read().isEmpty()
+    main(f"findings {name} --source {table} --output {findings}".split())
+    assert not spark.read.parquet(findings).isEmpty()
+
+
+def test_history_survives_an_import_compaction_housekeeping_and_an_export(
+    spark, tmp_path, awkward_dir, capsys
+):
+    warehouse, load = tmp_path / "warehouse", f"import --name old --source {awkward_dir}"
+    for job in (load, load, "compact --max-rows-per-file 9"):
+        main([*job.split(), "--output", str(warehouse)])
+    capsys.readouterr()
+    main(["list-unused", "--output", str(warehouse)])
+    unused = capsys.readouterr().out.splitlines()
+    assert unused
+    for folder in unused:
+        shutil.rmtree(warehouse / folder.removeprefix(f"file:{warehouse}/"))
+    main(f"export --source {warehouse} --output {tmp_path}/export".split())
+    assert bag(read_history(spark, f"{tmp_path}/export")) == bag(read_history(spark, awkward_dir))
 
 
 def test_tables_can_be_created_ahead(spark, tmp_path, awkward_dir):

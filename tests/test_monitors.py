@@ -21,14 +21,13 @@ from rowyard.streaming import (
 from tests.awkward_tables import awkward_rows
 from tests.support import Inbox, bag, keyed_row, message
 
-# For each monitor, how its table is read, and the query that runs it in a single flush.
-RESULTS = {
-    "watch-records": (MergedTable.read, sent_records.stream_dedup_publisher_retries),
-    "watch-throughput": (windows.throughput, windows.stream_throughput_windows),
-    "watch-faults": (lambda table: windows.alerts(table.read()), windows.stream_reject_rate_alerts),
-    "watch-sessions": (sessions.sessions, sessions.stream_publisher_sessions),
-    "watch-sequences": (sequences.gaps, sequences.stream_sequence_gaps),
-    "watch-branches": (MergedTable.read, branches.stream_match_branches),
+IN_ONE_FLUSH = {
+    "records": sent_records.stream_dedup_publisher_retries,
+    "throughput": windows.stream_throughput_windows,
+    "faults": windows.stream_reject_rate_alerts,
+    "sessions": sessions.stream_publisher_sessions,
+    "sequences": sequences.stream_sequence_gaps,
+    "branches": branches.stream_match_branches,
 }
 
 
@@ -41,15 +40,15 @@ def feed_in_disorder(spark, tmp_path, name, start, table):
         start(inbox.stream, table, None).awaitTermination()
 
 
-@pytest.mark.parametrize("name", RESULTS)
+@pytest.mark.parametrize("name", IN_ONE_FLUSH)
 def test_many_flushes_give_what_one_does(spark, tmp_path, awkward_dir, name):
-    monitor, (report, query) = MONITORS[name], RESULTS[name]
+    monitor, query = MONITORS[name], IN_ONE_FLUSH[name]
     location = str(tmp_path / "table")
     table = monitor.open_table(spark, location)
     feed_in_disorder(spark, tmp_path, monitor.source, monitor.start, table)
     expected = bag(query(spark, awkward_dir))
     assert expected
-    assert bag(report(monitor.open_table(spark, location))) == expected
+    assert bag(monitor.result(monitor.open_table(spark, location))) == expected
 
 
 def test_a_flush_that_was_merged_just_before_a_crash_counts_once(spark, tmp_path, monkeypatch):
