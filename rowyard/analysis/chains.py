@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowyard.operators.skew import MAX_BROADCAST_BYTES, Stored, lookup_join, store
+from rowyard.operators.skew import Stored, lookup_join, store
 from rowyard.operators.unions import union_by_name
 from rowyard.sources.tables import read_table
 
@@ -17,13 +17,13 @@ from rowyard.sources.tables import read_table
 _JUMPS_WITHOUT_SHUFFLE = 7
 
 
-def _jump(pending: DataFrame, known: Stored, times: int, max_broadcast_bytes: int) -> DataFrame:
+def _jump(pending: DataFrame, known: Stored) -> DataFrame:
     """Extend each walk by the known walk of the letter that it has reached."""
     onward = known.narrowed(
         "letter_id AS next_id", "last_id AS then_last", "next_id AS then_next", "depth AS steps"
     )
-    for _ in range(times):
-        pending = lookup_join(pending, onward, "next_id", "left", max_broadcast_bytes).selectExpr(
+    for _ in range(_JUMPS_WITHOUT_SHUFFLE if known.can_be_broadcast() else 1):
+        pending = lookup_join(pending, onward, "next_id", "left").selectExpr(
             "letter_id",
             "coalesce(then_last, last_id) AS last_id",
             "then_next AS next_id",
@@ -32,7 +32,7 @@ def _jump(pending: DataFrame, known: Stored, times: int, max_broadcast_bytes: in
     return pending
 
 
-def trace_chains(letters: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def trace_chains(letters: DataFrame) -> DataFrame:
     """Each letter's root, its distance from it and the size of its family, or that it loops.
 
     Every pass at least doubles the length of all unfinished walks, so a chain of n letters takes
@@ -45,12 +45,11 @@ def trace_chains(letters: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BY
     ended, pending = [known.rows.where(finished)], known.rows.where(~finished)
     pending_before, pending_now = None, pending.count()
     while pending_now not in (0, pending_before):
-        if known.size_bytes > max_broadcast_bytes:
+        if not known.can_be_broadcast():
             # A letter that no walk has reached by now is never reached, so it can be let go.
             reached = pending.selectExpr("next_id AS letter_id").distinct()
             known = store(known.rows.join(reached, "letter_id", "left_semi"))
-        times = _JUMPS_WITHOUT_SHUFFLE if known.size_bytes <= max_broadcast_bytes else 1
-        walks = store(_jump(pending, known, times, max_broadcast_bytes)).rows
+        walks = store(_jump(pending, known)).rows
         known = Stored(known.rows.where(finished).unionByName(walks))
         ended.append(walks.where(finished))
         pending = walks.where(~finished)
@@ -60,7 +59,7 @@ def trace_chains(letters: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BY
         "letter_id", "last_id AS root_id", "depth", "false AS looping"
     )
     families = store(rooted.groupBy("root_id").agg(F.count("*").alias("family_size")))
-    with_family = lookup_join(rooted, families, "root_id", "inner", max_broadcast_bytes)
+    with_family = lookup_join(rooted, families, "root_id")
     looping = pending.selectExpr("letter_id", "true AS looping")
     return union_by_name([with_family, looping]).select(
         "letter_id", "root_id", "depth", "family_size", "looping"

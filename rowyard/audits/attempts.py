@@ -72,7 +72,7 @@ def failure_episodes(log: DataFrame, min_attempts: int = MIN_EPISODE_ATTEMPTS) -
     before them, so that number names the stretch.
     """
     attempts = _attempts(log, *_RUN_TABLE, "started_ts", _ok().alias("ok"))
-    as_started = GroupOrder(log, _RUN_TABLE, ["started_ts", *_ATTEMPT])
+    as_started = GroupOrder.sampled(log, _RUN_TABLE, ["started_ts", *_ATTEMPT])
     numbered = as_started.sum_before(attempts, F.col("ok").cast("int"), "stretch")
 
     def if_failed(column: str) -> Column:
@@ -89,7 +89,7 @@ def failure_episodes(log: DataFrame, min_attempts: int = MIN_EPISODE_ATTEMPTS) -
         )
         .where(F.col("attempts") >= min_attempts)
     ).rows
-    in_order = GroupOrder(episodes, _RUN_TABLE, ["stretch"])
+    in_order = GroupOrder.sampled(episodes, _RUN_TABLE, ["stretch"])
     return in_order.sum_before(episodes, F.lit(1), "earlier").select(
         *_RUN_TABLE,
         (F.col("earlier") + 1).cast("int").alias("episode_no"),

@@ -62,7 +62,7 @@ def payload_members(messages: DataFrame) -> DataFrame:
 def late_messages(messages: DataFrame, allowed_lag: timedelta = ALLOWED_LAG) -> DataFrame:
     """The messages whose event time is well behind the latest that their publisher had sent."""
     timed = messages.select("message_id", "publisher_id", "publish_ts", "event_ts").dropna()
-    as_published = GroupOrder(messages, ["publisher_id"], ["publish_ts", "message_id"])
+    as_published = GroupOrder.sampled(messages, ["publisher_id"], ["publish_ts", "message_id"])
     marked = as_published.max_before(timed.distinct(), F.col("event_ts"), "high_mark_ts")
     behind = micros_between("event_ts", "high_mark_ts")
     return marked.where(behind > micros(allowed_lag)).select(

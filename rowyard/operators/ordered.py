@@ -3,48 +3,61 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowyard.session import task_count
 
-MIN_BLOCK_ROWS = 20_000
-
+# The session setting for how small a block may be, and its default.
+MIN_BLOCK_ROWS = "spark.rowyard.minBlockRows"
+_DEFAULT_MIN_BLOCK_ROWS = 20_000
 _BLOCKS_PER_TASK = 4
 _SAMPLES_PER_BLOCK = 16
 
 
+def _name_of(group: Sequence[str]) -> Column:
+    """A group's columns as one struct, which in a join equals itself even if it holds a null."""
+    return F.struct(*group).alias("_group")
+
+
+@dataclass(frozen=True)
 class GroupOrder:
-    """An order within each group, in which a large group is cut into blocks of similar size.
+    """An ascending order within each group, in which large groups are cut into blocks.
 
     A running value is computed inside each block, and what earlier blocks contribute is worked
-    out from one summary per block. The cuts come from a sample, so they hold up however the rows
-    cluster. There are only a few per task, which is why cuts and summaries can be broadcast.
-
-    Args:
-        sample_from: Rows that are distributed like those to be ordered, and cheap to read.
-        group: Columns that name a group. Nulls equal each other.
-        order: Columns that order a group, ascending, and leave few ties.
+    out from one summary per block. Where the cuts lie changes the speed but never the result.
     """
 
-    def __init__(
-        self,
-        sample_from: DataFrame,
-        group: Sequence[str],
-        order: Sequence[str],
-        min_block_rows: int = MIN_BLOCK_ROWS,
-    ) -> None:
-        self._group, self._order = list(group), list(order)
-        # Joined as a struct, so that a group with a null in its name finds its cuts too.
-        self._name = F.struct(*group).alias("_group")
-        self._cuts, self._most_cuts = None, 0
-        spark, total = sample_from.sparkSession, sample_from.count()
-        block_rows = max(min_block_rows, total // (_BLOCKS_PER_TASK * task_count(spark)))
-        if total > 2 * block_rows:
-            cuts = self._sample_cuts(sample_from, block_rows).toArrow()
-            self._most_cuts = max(map(len, cuts["_cuts"]), default=0)
-            self._cuts = F.broadcast(spark.createDataFrame(cuts))
+    group: Sequence[str]
+    order: Sequence[str]
+    cuts: DataFrame | None = None
+    most_cuts: int = 0
+
+    @classmethod
+    def sampled(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> GroupOrder:
+        """Cut at sampled points, which gives blocks of similar size however the rows cluster.
+
+        The rows need only be distributed like those to be ordered, so pass ones that are cheap
+        to read. Sample and cuts grow with the number of tasks and not with the rows, which is
+        why cuts and summaries can be broadcast.
+        """
+        spark, total = rows.sparkSession, rows.count()
+        smallest = int(spark.conf.get(MIN_BLOCK_ROWS, str(_DEFAULT_MIN_BLOCK_ROWS)))
+        block_rows = max(smallest, total // (_BLOCKS_PER_TASK * task_count(spark)))
+        if total <= 2 * block_rows:
+            return cls(group, order)
+        cuts = (
+            rows.sample(min(1.0, _SAMPLES_PER_BLOCK / block_rows), seed=0)
+            .withColumn("_place", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+            .where(F.col("_place") % _SAMPLES_PER_BLOCK == 0)
+            .groupBy(_name_of(group))
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+            .toArrow()
+        )
+        most_cuts = max(map(len, cuts["_cuts"]), default=0)
+        return cls(group, order, F.broadcast(spark.createDataFrame(cuts)), most_cuts)
 
     def max_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the greatest value among the group's earlier rows; null if there is none."""
@@ -55,24 +68,14 @@ class GroupOrder:
         sums = self._before(rows, F.sum, value, lambda a, b: F.coalesce(a + b, a, b), name)
         return sums.withColumn(name, F.zeroifnull(name))
 
-    def _sample_cuts(self, rows: DataFrame, block_rows: int) -> DataFrame:
-        sample = rows.sample(min(1.0, _SAMPLES_PER_BLOCK / block_rows), seed=0)
-        place = F.row_number().over(Window.partitionBy(*self._group).orderBy(*self._order))
-        return (
-            sample.withColumn("_place", place)
-            .where(F.col("_place") % _SAMPLES_PER_BLOCK == 0)
-            .groupBy(self._name)
-            .agg(F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts"))
-        )
-
     def _with_block(self, rows: DataFrame, how: str) -> DataFrame:
         """Find each row's block by binary search. An inner join leaves out uncut groups."""
         cuts, block = F.col("_cuts"), F.col("_block")
-        rows = rows.select("*", self._name).join(self._cuts, "_group", how)
+        rows = rows.select("*", _name_of(self.group)).join(self.cuts, "_group", how)
         rows = rows.withColumn("_block", F.lit(0))
-        for bit in reversed(range(self._most_cuts.bit_length())):
+        for bit in reversed(range(self.most_cuts.bit_length())):
             further = block + (1 << bit)
-            reached = F.get(cuts, further - 1) <= F.struct(*self._order)
+            reached = F.get(cuts, further - 1) <= F.struct(*self.order)
             rows = rows.withColumn("_block", F.when(reached, further).otherwise(block))
         return rows.drop("_group", "_cuts")
 
@@ -84,35 +87,30 @@ class GroupOrder:
         combine: Callable[[Column, Column], Column],
         name: str,
     ) -> DataFrame:
-        earlier = Window.partitionBy(*self._group).rowsBetween(Window.unboundedPreceding, -1)
-        if not self._most_cuts:
-            return rows.withColumn(name, aggregate(value).over(earlier.orderBy(*self._order)))
+        earlier = Window.partitionBy(*self.group).rowsBetween(Window.unboundedPreceding, -1)
+        if not self.most_cuts:
+            return rows.withColumn(name, aggregate(value).over(earlier.orderBy(*self.order)))
 
-        block = [*self._group, "_block"]
+        block = [*self.group, "_block"]
         carried = (
             self._with_block(rows, "inner")
             .groupBy(*block)
             .agg(aggregate(value).alias("_summary"))
             .withColumn("_carried", aggregate("_summary").over(earlier.orderBy("_block")))
-            .select(self._name, "_block", "_carried")
+            .select(_name_of(self.group), "_block", "_carried")
         )
-        within_block = aggregate(value).over(earlier.partitionBy(*block).orderBy(*self._order))
+        within_block = aggregate(value).over(earlier.partitionBy(*block).orderBy(*self.order))
         return (
             self._with_block(rows, "left")
             .withColumn(name, within_block)
-            .select("*", self._name)
+            .select("*", _name_of(self.group))
             .join(F.broadcast(carried), ["_group", "_block"], "left")
             .select(*rows.columns, combine(F.col(name), F.col("_carried")).alias(name))
         )
 
 
 def as_of_join(
-    rows: DataFrame,
-    history: DataFrame,
-    on: Sequence[str],
-    at: str,
-    since: str,
-    min_block_rows: int = MIN_BLOCK_ROWS,
+    rows: DataFrame, history: DataFrame, on: Sequence[str], at: str, since: str
 ) -> DataFrame:
     """Give each row the columns of its key's latest history entry with ``since <= at``.
 
@@ -126,6 +124,6 @@ def as_of_join(
     timeline = rows.withColumn("_tiebreak", F.xxhash64(*rows.columns)).unionByName(
         entries, allowMissingColumns=True
     )
-    order = GroupOrder(timeline, on, [at, "_tiebreak"], min_block_rows)
+    order = GroupOrder.sampled(timeline, on, [at, "_tiebreak"])
     joined = order.max_before(timeline, F.col("_entry"), "_current")
     return joined.where(F.isnull("_entry")).select(*rows.columns, "_current.*")

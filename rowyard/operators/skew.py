@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from rowyard.functions.text import byte_count
 from rowyard.session import scratch_folder, task_count
 
-MAX_BROADCAST_BYTES = 32 << 20
-HOT_KEY_SHARE = 0.002
+# The session setting for how large a broadcast lookup may be, and its default.
+MAX_BROADCAST_BYTES = "spark.rowyard.maxBroadcastBytes"
+_DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
+_HOT_KEY_SHARE = 0.002
 _ROW_OVERHEAD_BYTES = 32
 _NUMBERS_PER_BLOCK = 1 << 12
 _NUMBERS_PER_STRETCH = 1 << 28
@@ -29,6 +31,10 @@ class Stored:
         part.size_bytes = self.size_bytes
         return part
 
+    def can_be_broadcast(self) -> bool:
+        limit = self.rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, None)
+        return self.size_bytes <= int(limit or _DEFAULT_MAX_BROADCAST_BYTES)
+
     @cached_property
     def size_bytes(self) -> int:
         """The size of the rows in memory. They must have no nested columns."""
@@ -49,21 +55,15 @@ def store(rows: DataFrame) -> Stored:
     return Stored(spark.read.schema(rows.schema).parquet(folder))
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: Stored,
-    on: str,
-    how: str = "inner",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: Stored, on: str, how: str = "inner") -> DataFrame:
     """Join skewed rows to a table with one row per key (inner, left, semi or anti).
 
     A lookup that is measured to be small is broadcast. Otherwise one pass finds the few keys
     that can be hot, and only those are salted and have their lookup row repeated.
     """
-    if lookup.size_bytes <= max_broadcast_bytes:
+    if lookup.can_be_broadcast():
         return rows.join(F.broadcast(lookup.rows), on, how)
-    hot = F.col(on).isin(rows.freqItems([on], HOT_KEY_SHARE).first()[0]) | F.col(on).isNull()
+    hot = F.col(on).isin(rows.freqItems([on], _HOT_KEY_SHARE).first()[0]) | F.col(on).isNull()
     salts = task_count(rows.sparkSession)
     # A task that runs again has the same partition id, so its rows go where they went before.
     salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))

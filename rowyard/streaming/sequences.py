@@ -47,7 +47,7 @@ def start_sequences(
 
 def gaps(table: MergedTable) -> DataFrame:
     """The numbers that are still missing between each connection's lowest and highest."""
-    in_order = GroupOrder(table.parts.read(), ["connection_id"], ["low"])
+    in_order = GroupOrder.sampled(table.parts.read(), ["connection_id"], ["low"])
     runs = in_order.max_before(table.read(), F.col("high"), "covered")
     first_missing, low = F.col("covered") + 1, F.col("low")
     return runs.where(first_missing < low).select(

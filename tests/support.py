@@ -15,10 +15,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowyard.functions.keys import KEYS
+from rowyard.operators.ordered import MIN_BLOCK_ROWS
+from rowyard.operators.skew import MAX_BROADCAST_BYTES
 from rowyard.sources.tables import SCHEMAS
 
 MONDAY = datetime(2025, 3, 3, tzinfo=timezone.utc)
 
+# Makes small data take the paths of large data: no broadcasts, cut groups, no merged tasks.
+AS_ON_LARGE_DATA = {
+    MAX_BROADCAST_BYTES: "0",
+    MIN_BLOCK_ROWS: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def at(**offset: float) -> datetime:
     return MONDAY + timedelta(**offset)

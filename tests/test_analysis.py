@@ -12,7 +12,9 @@ from rowyard.analysis import balancing, causes, sketches, templates, volume
 from rowyard.analysis.chains import trace_chains
 from rowyard.audits.keyed import sample_destinations, sample_rows_per_destination
 from rowyard.functions.keys import KEYS
+from rowyard.operators.skew import MAX_BROADCAST_BYTES
 from rowyard.plans.keyed_rows import write_with_rejects
+from rowyard.session import temporary_settings
 from rowyard.sources.tables import read_table
 from tests.support import at, bag, frame, records
 
@@ -150,12 +152,11 @@ def test_the_forecast_does_not_see_its_own_day(spark, sample_dir):
     assert bag(blind.drop("actual")) == bag(informed.drop("actual"))
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 3_000])
-def test_chains_come_out_the_same_when_they_are_too_large_to_broadcast(
-    spark, awkward_dir, max_broadcast_bytes
-):
+def test_chains_come_out_the_same_when_only_later_passes_can_broadcast(spark, awkward_dir):
     letters = read_table(spark, awkward_dir, "dead_letters")
-    assert bag(trace_chains(letters, max_broadcast_bytes)) == bag(trace_chains(letters))
+    expected = bag(trace_chains(letters))
+    with temporary_settings(spark, {MAX_BROADCAST_BYTES: "4000"}):
+        assert bag(trace_chains(letters)) == expected
 
 
 def test_every_letter_gets_a_cause_that_was_trained_on(spark, data_dir):

@@ -6,15 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowyard.operators.ordered import MIN_BLOCK_ROWS, GroupOrder, as_of_join
-from rowyard.operators.skew import count_up, lookup_join, store
+from rowyard.operators.skew import MAX_BROADCAST_BYTES, count_up, lookup_join, store
 from rowyard.operators.spans import join_spans
 from rowyard.session import temporary_settings
-from tests.support import at, bag, frame, physical_plan
-
-AS_ON_LARGE_DATA = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import AS_ON_LARGE_DATA, at, bag, frame, physical_plan
 
 
 def largest_task_share(rows):
@@ -29,12 +24,12 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 30])
+@pytest.mark.parametrize("max_broadcast_bytes", ["0", "1000000000"])
 def test_lookup_join_equals_a_plain_join(spark, skewed, how, max_broadcast_bytes):
     lookup = store(spark.range(10_000).selectExpr("id AS key", "-id AS value"))
-    with temporary_settings(spark, AS_ON_LARGE_DATA):
-        joined = lookup_join(skewed, lookup, "key", how, max_broadcast_bytes)
-        assert ("Broadcast" in physical_plan(joined)) == (max_broadcast_bytes > 0)
+    with temporary_settings(spark, {**AS_ON_LARGE_DATA, MAX_BROADCAST_BYTES: max_broadcast_bytes}):
+        joined = lookup_join(skewed, lookup, "key", how)
+        assert ("Broadcast" in physical_plan(joined)) == (max_broadcast_bytes != "0")
         assert bag(joined) == bag(skewed.join(lookup.rows, "key", how))
 
 
@@ -42,20 +37,25 @@ def test_lookup_join_spreads_a_hot_key_when_it_cannot_broadcast(spark, skewed):
     lookup = store(spark.range(20_000).selectExpr("id AS key"))
     with temporary_settings(spark, AS_ON_LARGE_DATA):
         assert largest_task_share(skewed.join(lookup.rows, "key")) > 0.8
-        assert largest_task_share(lookup_join(skewed, lookup, "key", max_broadcast_bytes=0)) < 0.4
+        assert largest_task_share(lookup_join(skewed, lookup, "key")) < 0.4
 
 
 def test_the_size_of_a_lookup_counts_its_text(spark):
     assert store(spark.range(10).selectExpr("repeat('x', 100000) AS text")).size_bytes > 1_000_000
 
 
-@pytest.mark.parametrize("min_block_rows", [1, 40, MIN_BLOCK_ROWS])
+@pytest.fixture(params=["1", "40", "1000000"])
+def min_block_rows(spark, request):
+    with temporary_settings(spark, {MIN_BLOCK_ROWS: request.param}):
+        yield
+
+
 def test_running_values_cross_block_boundaries(spark, min_block_rows):
     rng = random.Random(2)
     rows = [(rng.choice(["a", "a", None]), n, rng.choice([None, n % 50 - 5])) for n in range(300)]
     rows += [("rare", 1, 5), ("rare", 2, None), ("rare", 3, 1)]
     values = frame(spark, "owner string, position int, value int", rows)
-    order = GroupOrder(values, ["owner"], ["position"], min_block_rows)
+    order = GroupOrder.sampled(values, ["owner"], ["position"])
     with_high = order.max_before(values, F.col("value"), "high")
     result = order.sum_before(with_high, F.col("value"), "sum")
 
@@ -70,12 +70,11 @@ def test_a_hot_key_is_spread_even_if_all_its_rows_have_one_time(spark, skewed):
     rows = skewed.withColumn("time", F.lit(at()))
     history = frame(spark, "key bigint, since timestamp, version int", [(7, at(), 1)])
     with temporary_settings(spark, AS_ON_LARGE_DATA):
-        joined = as_of_join(rows, history, ["key"], "time", "since", min_block_rows=1)
+        joined = as_of_join(rows, history, ["key"], "time", "since")
         assert largest_task_share(joined.where("version = 1")) < 0.4
         assert bag(joined.select("version")) == {(1,): 16_000, (None,): 4_000}
 
 
-@pytest.mark.parametrize("min_block_rows", [1, MIN_BLOCK_ROWS])
 def test_as_of_join_takes_the_latest_entry_and_then_the_highest(spark, min_block_rows):
     rng = random.Random(3)
     rows = [(n, rng.choice([None, 1, 1, 2, 3]), at(seconds=rng.randrange(40))) for n in range(200)]
@@ -87,7 +86,6 @@ def test_as_of_join_takes_the_latest_entry_and_then_the_highest(spark, min_block
         ["owner"],
         "time",
         "since",
-        min_block_rows,
     )
 
     def latest(owner, time):
