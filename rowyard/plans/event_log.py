@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowyard.functions.keys import stable_key
 from rowyard.operators.fanout import fan_out, rows_for
+from rowyard.operators.unions import union_by_name
 from rowyard.sinks.router import write_flush
 from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.tables import read_table
@@ -19,11 +20,12 @@ def route_events(events: DataFrame, warehouse: Warehouse) -> None:
 
 
 def count_destinations(warehouse: Warehouse, *by: str) -> DataFrame:
-    """The rows of each filled destination, optionally by further columns, and of its route."""
-    counts = (
-        warehouse.read()
-        .groupBy("_route", "_dataset", "_table_name", *by)
+    """The rows of each filled destination, optionally by declared columns, and of its route."""
+    counts = union_by_name(
+        warehouse.read(route)
+        .groupBy("_route", "_dataset", "_table_name", *(c for c in by if c in route.schema.names))
         .agg(F.count("*").alias("row_count"))
+        for route in warehouse.routes
     )
     return counts.select(
         F.col("_route").alias("route"),

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowyard.functions.clock import utc_day
 from rowyard.operators.routing import Routing
 from rowyard.operators.skew import lookup_join, store
 from rowyard.routes import Route
@@ -22,7 +23,7 @@ from rowyard.sinks.warehouse import MANY_FOLDER_SETTINGS, Warehouse, rebalanced
 _FLUSH_NUMBER_BITS = 32
 # A handful of folders would keep only a handful of cores busy until they get large.
 _LANES = 8
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_ROWS_PER_FILE = 50_000
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,7 @@ class FlushWriter:
         self._keyed = keyed
         self._routing = Routing(keyed, warehouse.routes, unfit)
         self._flush = flush or Flush()
+        self._now = F.lit(datetime.now(timezone.utc))
         self._max_rows_per_file = max_rows_per_file
         self._skip_known = list(skip_known)
 
@@ -90,30 +92,32 @@ class FlushWriter:
 
     def write_route(self, route: Route) -> None:
         table = self._warehouse.storage(route)
-        rows = self._stamp(self._new_to(table, self._routing.accepted(route)))
+        rows = self._with_day(self._new_to(table, self._routing.accepted(route)))
         if self._max_rows_per_file:
             rows = _one_task_per_file(rows, self._max_rows_per_file)
         elif self._has_many_folders(route):
             rows = rebalanced(rows)
-        elif route.per_key or self._is_quiet():
+        elif self._would_make_small_files(route):
             rows = rebalanced(rows, _LANES)
-        table.append(rows, self._flush.commit, self._max_rows_per_file)
+        table.append(self._stamp(rows), self._flush.commit, self._max_rows_per_file)
 
     def write_rejects(self) -> None:
         rejected = self._routing.rejected()
         if not rejected.isEmpty():
             table = self._warehouse.rejects
-            rows = self._stamp(self._new_to(table, rejected))
-            table.append(rebalanced(rows, _LANES), self._flush.commit)
+            rows = rebalanced(self._with_day(self._new_to(table, rejected)), _LANES)
+            table.append(self._stamp(rows), self._flush.commit)
 
     def _has_many_folders(self, route: Route) -> bool:
         """Whether it is up to the data how many datasets or days the route writes to."""
         return not route.known_datasets() or "_day" in self._keyed.columns
 
-    def _is_quiet(self) -> bool:
-        """Whether the flush is known to be so small that a file per task would be too many."""
-        rows = self._flush.input_rows
-        return rows is not None and rows < _MIN_ROWS_PER_TASK * task_count(self._keyed.sparkSession)
+    def _would_make_small_files(self, route: Route) -> bool:
+        """Whether a task has too few rows for each destination to write them without a shuffle."""
+        if self._flush.input_rows is None:
+            return route.per_key
+        files = task_count(self._keyed.sparkSession) * len(route.known_datasets())
+        return self._flush.input_rows < _MIN_ROWS_PER_FILE * files
 
     def _new_to(self, table: Table, rows: DataFrame) -> DataFrame:
         if not self._skip_known:
@@ -121,14 +125,17 @@ class FlushWriter:
         known = table.read().where(F.col("_origin").isin(self._skip_known)).select("_source_id")
         return rows.join(known, "_source_id", "left_anti")
 
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return _with_defaults(rows, _day=utc_day(self._now))
+
     def _stamp(self, rows: DataFrame) -> DataFrame:
-        now = datetime.now(timezone.utc)
-        stamps = {
-            "_flush_id": F.lit(self._flush.flush_id).cast("bigint"),
-            "_committed_ts": F.lit(now.isoformat()).cast("timestamp"),
-            "_day": F.lit(now.date().isoformat()).cast("date"),
-        }
-        return rows.withColumns({name: stamps[name] for name in stamps if name not in rows.columns})
+        flush_id = F.lit(self._flush.flush_id).cast("bigint")
+        return _with_defaults(rows, _flush_id=flush_id, _committed_ts=self._now)
+
+
+def _with_defaults(rows: DataFrame, **defaults: Column) -> DataFrame:
+    present = rows.columns
+    return rows.withColumns({name: defaults[name] for name in defaults if name not in present})
 
 
 def _one_task_per_file(rows: DataFrame, max_rows_per_file: int) -> DataFrame:
