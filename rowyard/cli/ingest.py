@@ -17,6 +17,7 @@ from rowyard.plans import (
     event_days,
     event_log,
     key_history,
+    keyed_rows,
     messages,
     probe,
     tenants,
@@ -26,7 +27,6 @@ from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.tables import read_at
 from rowyard.sources.ticks import TICK_DURATION, TICK_INTERVAL
 from rowyard.streaming import quota
-from rowyard.streaming.flushes import start_routing
 
 
 def _probe(spark: SparkSession, options: Namespace) -> None:
@@ -129,7 +129,7 @@ def register(jobs: shared.Jobs) -> None:
     )
     stream(
         "keyed-rows",
-        _streaming(start_routing, table="keyed_rows"),
+        _streaming(keyed_rows.start_keyed_rows_job, table="keyed_rows"),
         "store the keyed rows of another job's fan-out",
     )
     job = stream("key-history", _key_history, "route by each publisher's key", remembers=True)

@@ -22,8 +22,10 @@ def repair(warehouse: Warehouse) -> int:
     """Append the narrow rows that each flush lacks, and return how many those were.
 
     The lost keys were never stored, so each row draws a new one. It takes its twin's flush id
-    and commit time, and so expires with it. Run this while no flush is half written, or that
-    flush's narrow rows would be taken for lost.
+    and commit time, and so expires with it.
+
+    This is for jobs that draw their keys, where every wide row has a twin and any table may hold
+    it. Run it while no flush is half written, or that flush's narrow rows would be taken for lost.
     """
     table = warehouse.storage(NARROW)
     snapshot = table.snapshot()

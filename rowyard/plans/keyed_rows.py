@@ -1,11 +1,13 @@
-"""Batch jobs that store the untyped rows which another job's fan-out has made."""
+"""Jobs that store the untyped rows which another job's fan-out has made."""
 
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rowyard.maintenance.migrate import restore_warehouse
 from rowyard.operators.routing import SCHEMA_MISMATCH, Routing
@@ -15,6 +17,7 @@ from rowyard.sinks.router import FlushWriter, write_flush
 from rowyard.sinks.table import MAX_ROWS_PER_FILE
 from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.tables import read_table
+from rowyard.streaming.flushes import FLUSH_INTERVAL, start_routing
 
 MIN_FILES_PER_LOAD = 40
 
@@ -26,6 +29,16 @@ def with_row_lineage(keyed: DataFrame) -> DataFrame:
     return keyed.select("tag", "route_key", "row_fields", F.col("row_id").alias("_source_id"))
 
 
+def start_keyed_rows_job(
+    keyed: DataFrame,
+    warehouse: Warehouse,
+    job: str = "keyed-rows",
+    flush_interval: timedelta | None = FLUSH_INTERVAL,
+) -> StreamingQuery:
+    """Store a stream of keyed rows, each with its position in the stream."""
+    return start_routing(with_row_lineage(keyed), warehouse, job, flush_interval)
+
+
 def _keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_row_lineage(read_table(spark, data_dir, "keyed_rows"))
 

@@ -67,7 +67,8 @@ def stop_after_last_tick(query: StreamingQuery, duration: timedelta = TICK_DURAT
     seconds = math.ceil(duration / _SECOND)
     while not query.awaitTermination(1):
         progress = query.lastProgress
-        if progress and int(progress.sources[0].endOffset) >= seconds:
+        flushed = str(progress.sources[0].endOffset) if progress else ""
+        if flushed.isdigit() and int(flushed) >= seconds:
             query.stop()
 
 

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from rowyard.plans.keyed_rows import with_row_lineage
+from rowyard.plans.keyed_rows import start_keyed_rows_job, with_row_lineage
 from rowyard.routes import WIDE
 from rowyard.session import scratch_folder
 from rowyard.sinks.router import Flush, FlushWriter, flush_number
 from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.tables import read_table, stream_table
-from rowyard.streaming.flushes import start_flushes, start_routing
+from rowyard.streaming.flushes import start_flushes
 
 DRILL_FLUSH_INTERVAL = timedelta(milliseconds=100)
 WIDENING_TIME = datetime(2025, 3, 7, tzinfo=timezone.utc)
@@ -30,19 +30,15 @@ class StoppedOnPurpose(Exception):
     """The failure that a drill causes."""
 
 
-def _keyed_stream(spark: SparkSession, data_dir: str, portions: int) -> DataFrame:
-    return with_row_lineage(stream_table(spark, data_dir, "keyed_rows", portions))
-
-
 def _run_to_end(keyed: DataFrame, warehouse: Warehouse, job: str) -> None:
-    start_routing(keyed, warehouse, job, flush_interval=None).awaitTermination()
+    start_keyed_rows_job(keyed, warehouse, job, flush_interval=None).awaitTermination()
 
 
 def stop_between_routes(keyed: DataFrame, warehouse: Warehouse, job: str) -> None:
     """Run a routing job that fails in its second flush, with only its first route written."""
 
     def write(rows: DataFrame, flush: Flush) -> None:
-        writer = FlushWriter(warehouse, rows, flush)
+        writer = FlushWriter(warehouse, with_row_lineage(rows), flush)
         if flush.number > 0:
             writer.write_route(warehouse.routes[0])
             raise StoppedOnPurpose
@@ -58,8 +54,8 @@ def stop_between_routes(keyed: DataFrame, warehouse: Warehouse, job: str) -> Non
 def stream_triggered_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that a job on a timer stores from three portions, with the flush that did it."""
     warehouse = Warehouse.scratch(spark)
-    keyed = _keyed_stream(spark, data_dir, portions=3)
-    query = start_routing(keyed, warehouse, "timed", DRILL_FLUSH_INTERVAL)
+    keyed = stream_table(spark, data_dir, "keyed_rows", portions=3)
+    query = start_keyed_rows_job(keyed, warehouse, "timed", DRILL_FLUSH_INTERVAL)
     try:
         query.processAllAvailable()
     finally:
@@ -75,7 +71,7 @@ def stream_triggered_flush(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row after a crash between the two routes, a restart, and a needless one."""
     warehouse = Warehouse.scratch(spark)
-    keyed = _keyed_stream(spark, data_dir, portions=3)
+    keyed = stream_table(spark, data_dir, "keyed_rows", portions=3)
     stop_between_routes(keyed, warehouse, "crashing")
     _run_to_end(keyed, warehouse, "crashing")
     _run_to_end(keyed, warehouse, "crashing")
@@ -85,8 +81,8 @@ def stream_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_second_writer_appends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each row is stored after two jobs ran side by side and the first ran again."""
     warehouse = Warehouse.scratch(spark)
-    keyed = _keyed_stream(spark, data_dir, portions=2)
-    queries = [start_routing(keyed, warehouse, job, None) for job in ("first", "second")]
+    keyed = stream_table(spark, data_dir, "keyed_rows", portions=2)
+    queries = [start_keyed_rows_job(keyed, warehouse, job, None) for job in ("first", "second")]
     for query in queries:
         query.awaitTermination()
     _run_to_end(keyed, warehouse, "first")
@@ -108,7 +104,7 @@ def stream_widen_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         _run_to_end(spark.readStream.schema(rows.schema).parquet(inbox), warehouse, "widening")
 
     early = F.col("emitted_ts") < WIDENING_TIME
-    deliver_and_run(with_row_lineage(wide.where(early)))
+    deliver_and_run(wide.where(early))
     wider = warehouse.add_column(WIDE, ADDED_COLUMN)
-    deliver_and_run(with_row_lineage(wide.where(~early)))
+    deliver_and_run(wide.where(~early))
     return warehouse.read().selectExpr("_source_id AS row_id", *wider.schema.names)

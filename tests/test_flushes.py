@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from rowyard.plans.keyed_rows import with_row_lineage, write_routed
+from rowyard.plans.keyed_rows import start_keyed_rows_job, write_routed
 from rowyard.routes import NARROW, WIDE
 from rowyard.session import temporary_settings
 from rowyard.streaming.drills import stop_between_routes, stream_triggered_flush
@@ -49,18 +49,17 @@ def test_a_flush_broken_between_the_routes_is_completed_on_restart(spark, wareho
     inbox = Inbox(spark, tmp_path, "keyed_rows")
     for number in range(3):
         inbox.deliver(pair(number))
-    keyed = with_row_lineage(inbox.stream)
 
-    stop_between_routes(keyed, warehouse, "job")
+    stop_between_routes(inbox.stream, warehouse, "job")
     assert (warehouse.read(WIDE).count(), warehouse.read(NARROW).count()) == (2, 1)
     before_restart = parquet_files(warehouse.location)
 
-    start_routing(keyed, warehouse, "job", None).awaitTermination()
+    start_keyed_rows_job(inbox.stream, warehouse, "job", None).awaitTermination()
     finished = parquet_files(warehouse.location)
     assert before_restart.items() <= finished.items()
     assert bag(warehouse.read().select("_source_id")) == bag(zip(range(6)))
 
-    start_routing(keyed, warehouse, "job", None).awaitTermination()
+    start_keyed_rows_job(inbox.stream, warehouse, "job", None).awaitTermination()
     assert parquet_files(warehouse.location) == finished
 
 
