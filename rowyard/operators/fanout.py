@@ -8,6 +8,7 @@ with the row and are stored beside it, but no destination table shows them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ from rowyard.routes import NARROW, STANDARD_ROUTES, STANDARD_TAGS, WIDE, Route
 from rowyard.sources.messages import attribute
 from rowyard.sources.tables import read_table
 
+_OWN_COLUMNS = ("tag", "route_key", "row_fields", "reason", "payload")
+
 
 def message_fields(route: Route = WIDE) -> list[Column]:
     """What a message fills a route's standard columns with when its payload is not looked at."""
@@ -41,6 +44,9 @@ def lineage_columns(rows: DataFrame) -> list[str]:
 def _copy_per_output(
     elements: DataFrame, rows: Mapping[str, Column], key: Column, keep: Collection[str] = ()
 ) -> DataFrame:
+    for tag in rows:
+        if not re.fullmatch("[A-Za-z][A-Za-z0-9_]*", tag) or tag.lower() in _OWN_COLUMNS:
+            raise ValueError(f"The tag {tag!r} cannot name the column of its rows.")
     copies = elements.withColumn("tag", F.explode(F.lit(list(rows))))
     own_row = [F.when(F.col("tag") == tag, row).alias(tag) for tag, row in rows.items()]
     return copies.select("tag", key.alias("route_key"), *own_row, *keep, *lineage_columns(elements))

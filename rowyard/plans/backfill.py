@@ -107,8 +107,7 @@ def start_cutover_job(
 def backfill_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each archive line, going by the destinations and the quarantine."""
     warehouse = Warehouse.scratch(spark, lineage=ARCHIVE_LINEAGE)
-    lines = read_table(spark, data_dir, "archive_lines")
-    load_archive(lines, warehouse)
+    load_archive(read_table(spark, data_dir, "archive_lines", spread_by="line_id"), warehouse)
 
     loaded = warehouse.read(WIDE).selectExpr(
         "_line_id AS line_id",
@@ -121,7 +120,8 @@ def backfill_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantined = quarantine(warehouse).read().selectExpr("line_id", "'quarantined' AS outcome")
     narrow = warehouse.read(NARROW).selectExpr("_line_id AS line_id", "_dataset AS narrow_dataset")
     return (
-        lines.select("line_id")
+        read_table(spark, data_dir, "archive_lines")
+        .select("line_id")
         .join(loaded.unionByName(quarantined, allowMissingColumns=True), "line_id", "left")
         .join(narrow, "line_id", "left")
         .fillna({"outcome": "repeat"})
@@ -131,7 +131,7 @@ def backfill_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that is stored after a backfill and the cutover, with where it came from."""
     warehouse = Warehouse.scratch(spark)
-    load_archive(read_table(spark, data_dir, "archive_lines"), warehouse)
+    load_archive(read_table(spark, data_dir, "archive_lines", spread_by="line_id"), warehouse)
     messages = stream_table(spark, data_dir, "inbound_messages")
     start_cutover_job(messages, warehouse, flush_interval=None).awaitTermination()
     return warehouse.read().selectExpr(

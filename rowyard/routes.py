@@ -39,6 +39,12 @@ class Route:
     id_prefix: str = ""
     invalid_value_reason: str = "bad_value"
 
+    def __post_init__(self) -> None:
+        if any(name.startswith("_") for name in self.schema.names):
+            raise ValueError("Column names that start with an underscore are kept for lineage.")
+        if self.keys is not None and not self.keys:
+            raise ValueError("A route needs at least one key, or None to allow any.")
+
     def accepts_key(self, key: Column) -> Column:
         legal = is_legal_name(key) if self.keys is None else key.isin(*self.keys)
         return key.isNotNull() & legal

@@ -55,7 +55,9 @@ def flush_number(flush_id: Column) -> Column:
 class FlushWriter:
     """Appends keyed rows to their destinations, and the rows that none takes to the rejects.
 
-    Rows are filed under the day of the flush unless they bring a ``_day`` of their own.
+    Rows are filed under the day of the flush unless they bring a ``_day`` of their own. Each route
+    reads ``keyed`` for itself, which for a pruned and filtered scan is cheaper than keeping a
+    copy. Cache or store rows that are costly to compute.
 
     Args:
         max_rows_per_file: A strict bound on files, kept with at most twice as many files as it

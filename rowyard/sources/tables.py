@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowyard.files import Folder
 from rowyard.session import scratch_folder
 
+_WORTH_SPREADING_BYTES = 1 << 20
 _ROW_GROUP_BYTES = 128 << 20
 _FIELD_LIST = "array<struct<field_name string, field_type string>>"
 
@@ -69,14 +70,15 @@ def read_table(
     """Read a table of a data folder.
 
     Before costly work on each row, name a column to ``spread_by``: a table that is too small to
-    give every core a task is then shuffled by it. A larger one is left as it is.
+    give every core a task is then shuffled by it. A larger or a tiny one is left as it is.
     """
     table = read_at(spark, f"{data_dir}/{name}.parquet", name)
     cores = spark.sparkContext.defaultParallelism
     if not spread_by or len(table.inputFiles()) >= cores:
         return table
-    is_small = Folder(spark, data_dir).size_bytes(f"{name}.parquet") < cores * _ROW_GROUP_BYTES
-    return table.repartition(cores, spread_by) if is_small else table
+    size = Folder(spark, data_dir).size_bytes(f"{name}.parquet")
+    gains = _WORTH_SPREADING_BYTES < size < cores * _ROW_GROUP_BYTES
+    return table.repartition(cores, spread_by) if gains else table
 
 
 def stream_at(

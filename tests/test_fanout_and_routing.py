@@ -114,3 +114,15 @@ def test_routes_that_share_a_table_are_found():
         ("INDIVIDUAL_TEST_10", "gps_test"): ["narrow", "one key"],
         ("TENANT_acme", "gps_test"): ["one tenant", "tenant"],
     }
+
+
+@pytest.mark.parametrize("tag", ["", "a.b", "_hidden", "Reason"])
+def test_a_tag_that_cannot_name_a_column_is_refused(spark, tag):
+    with pytest.raises(ValueError, match="cannot name"):
+        fanout.fan_out(spark.range(1), {tag: F.struct("id")}, random_key())
+
+
+@pytest.mark.parametrize("change", [{"keys": ()}, {"schema": StructType().add("_day", "date")}])
+def test_a_senseless_route_is_refused(change):
+    with pytest.raises(ValueError):
+        replace(NARROW, **change)

@@ -1,14 +1,18 @@
 """When a stream's rows appear, and that each appears once."""
 
 import time
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from rowyard.plans.keyed_rows import start_keyed_rows_job, write_routed
 from rowyard.routes import NARROW, WIDE
 from rowyard.session import temporary_settings
-from rowyard.streaming.drills import stop_between_routes, stream_triggered_flush
+from rowyard.sinks.warehouse import Warehouse
+from rowyard.streaming.drills import ADDED_COLUMN, stop_between_routes, stream_triggered_flush
 from rowyard.streaming.flushes import start_flushes, start_routing
 from rowyard.streaming.redeliveries import first_deliveries, thin_out_copies
 from tests.support import Inbox, at, bag, keyed_row, message, parquet_files
@@ -63,6 +67,26 @@ def test_a_flush_broken_between_the_routes_is_completed_on_restart(spark, wareho
     assert parquet_files(warehouse.location) == finished
 
 
+def test_a_route_is_widened_only_on_purpose_and_without_touching_old_rows(spark, tmp_path):
+    location, inbox = str(tmp_path / "warehouse"), Inbox(spark, tmp_path, "keyed_rows")
+    wider = replace(WIDE, schema=StructType([*WIDE.schema, ADDED_COLUMN]))
+
+    def run(route):
+        warehouse = Warehouse(spark, location, [route])
+        start_keyed_rows_job(inbox.stream, warehouse, "job", None).awaitTermination()
+        return warehouse
+
+    inbox.deliver([keyed_row(1, id="1", speed="dropped")])
+    warehouse, old_files = run(WIDE), parquet_files(location)
+    inbox.deliver([keyed_row(2, id="2", speed="kept")])
+    with pytest.raises(StreamingQueryException, match="has no column speed"):
+        run(wider)
+    assert warehouse.add_column(WIDE, ADDED_COLUMN) == wider
+    shared = run(wider).table(WIDE.dataset, WIDE.table_name)
+    assert bag(shared.select("id", "speed")) == bag([(1, None), (2, "kept")])
+    assert old_files.items() < parquet_files(location).items()
+
+
 def test_a_hot_destination_of_a_stateful_stream_is_written_by_several_tasks(
     spark, warehouse, tmp_path
 ):
