@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowyard.functions.clock import floor_div, micros, micros_between
 from rowyard.functions.fingerprints import multiset_fingerprint
 from rowyard.operators.skew import lookup_join, store
 from rowyard.routes import NARROW, WIDE, Route
 from rowyard.sources.history import read_history
+from rowyard.streaming.flushes import FLUSH_INTERVAL
 
 REPORTING_INSTANT = datetime(2025, 3, 1, 12, tzinfo=timezone.utc)
 
@@ -54,6 +56,28 @@ def reconcile(history: DataFrame) -> DataFrame:
     )
 
 
+def route_lag(history: DataFrame, tolerance: timedelta = FLUSH_INTERVAL) -> DataFrame:
+    """How long after the shared table each per-key table finished the flushes that both have.
+
+    The lag is negative where the per-key table was first. A flush is late beyond the tolerance.
+    """
+    last_commit = F.max("committed_ts").alias("ts")
+    finished = history.groupBy("route", "dataset", "flush_id").agg(last_commit)
+    shared = finished.where(F.col("route") == WIDE.name).selectExpr("flush_id", "ts AS shared_ts")
+    lag = micros_between("shared_ts", "ts")
+    return (
+        finished.where(F.col("route") == NARROW.name)
+        .join(shared, "flush_id")
+        .groupBy("dataset")
+        .agg(
+            F.count("*").alias("flushes"),
+            F.count_if(lag > micros(tolerance)).alias("late_flushes"),
+            floor_div(F.min(lag), 1000).alias("least_lag_ms"),
+            floor_div(F.max(lag), 1000).alias("greatest_lag_ms"),
+        )
+    )
+
+
 def replayed_flushes(history: DataFrame) -> DataFrame:
     """The flushes with the same rows as an earlier one of their route, whatever their keys."""
     flushes = history.groupBy("route", "flush_id").agg(
@@ -117,6 +141,11 @@ def reconcile_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(read_history(spark, data_dir))
 
 
+def measure_route_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each stored per-key table trails the shared one: the wait for a consistent read."""
+    return route_lag(read_history(spark, data_dir))
+
+
 def find_replayed_flushes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flushes that a restart probably wrote a second time."""
     return replayed_flushes(read_history(spark, data_dir))

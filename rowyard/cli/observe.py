@@ -110,6 +110,7 @@ REPORTS = {
         keyed.sample_rows_per_destination,
         stored.read_complete_flushes,
         stored.reconcile_routes,
+        stored.measure_route_lag,
         stored.find_replayed_flushes,
         stored.profile_destination_columns,
         attempts.audit_retry_outcomes,

@@ -19,8 +19,8 @@ from rowyard.streaming.flushes import FLUSH_INTERVAL, start_merging
 from rowyard.streaming.redeliveries import with_arrival
 
 _SCHEMA = "element_id bigint, wide_row_id bigint, narrow_row_id bigint, same_key boolean"
-# Wide enough that only one narrow row in six lies near an edge and is kept in two slots.
-_SLOT_WIDTH_IN_REACHES = 12
+# Narrower slots keep more rows in two of them; wider ones compare more rows that do not match.
+_SLOT_WIDTH_IN_REACHES = 4
 
 
 def _drop_paired_singles(matches: DataFrame) -> DataFrame:
