@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowyard.functions.keys import KEYS
-from rowyard.operators.skew import store
+from rowyard.operators.intermediate import store
 from rowyard.sources.tables import read_table
 
 # Every publisher outside the largest 1,000 has less than a thousandth of all messages.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowyard.functions.error_text import error_shape, words
-from rowyard.operators.skew import store
+from rowyard.operators.intermediate import store
 from rowyard.sources.tables import read_table
 
 TRAIN_BEFORE = datetime(2025, 3, 8, tzinfo=timezone.utc)

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowyard.operators.skew import Stored, lookup_join, store
+from rowyard.operators.intermediate import Stored, store
+from rowyard.operators.skew import lookup_join
 from rowyard.operators.unions import union_by_name
 from rowyard.sources.tables import read_table
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowyard.functions.clock import micros_between, utc_day
 from rowyard.functions.keys import key_or_invalid
-from rowyard.operators.skew import store
+from rowyard.operators.intermediate import store
 from rowyard.sources.messages import attribute
 from rowyard.sources.tables import read_table
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowyard.functions.error_text import WILDCARD, error_shape, words
-from rowyard.operators.skew import lookup_join, store
+from rowyard.operators.intermediate import store
+from rowyard.operators.skew import lookup_join
 from rowyard.sources.tables import read_table
 
 # So many different words in the same place of otherwise equal errors are taken for a value.

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from rowyard.functions.clock import floor_div, micros, micros_between, slot_number
 from rowyard.functions.text import matches
+from rowyard.operators.intermediate import store
 from rowyard.operators.ordered import GroupOrder, as_of_join
-from rowyard.operators.skew import lookup_join, store
+from rowyard.operators.skew import lookup_join
 from rowyard.sinks.retry import RetryPolicy
 from rowyard.sources.tables import read_table
 from rowyard.streaming.flushes import FLUSH_INTERVAL

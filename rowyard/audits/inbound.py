@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from rowyard.functions import strict_json
 from rowyard.functions.clock import floor_div, micros, micros_between
+from rowyard.operators.intermediate import Stored, store
 from rowyard.operators.ordered import GroupOrder
 from rowyard.operators.payloads import with_members
-from rowyard.operators.skew import Stored, lookup_join, store
+from rowyard.operators.skew import lookup_join
 from rowyard.sources.messages import attribute
 from rowyard.sources.tables import read_table
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rowyard.functions.clock import floor_div, micros, micros_between
 from rowyard.functions.fingerprints import multiset_fingerprint
-from rowyard.operators.skew import lookup_join, store
+from rowyard.operators.intermediate import store
+from rowyard.operators.skew import lookup_join
 from rowyard.routes import NARROW, WIDE, Route
 from rowyard.sources.history import read_history
 from rowyard.streaming.flushes import FLUSH_INTERVAL

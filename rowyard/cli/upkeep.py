@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -28,7 +29,8 @@ def _with_all_routes(spark: SparkSession, options: Namespace) -> Warehouse:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    folders = compaction.compact(_with_all_routes(spark, options), options.max_rows_per_file)
+    warehouse = _with_all_routes(spark, options)
+    folders = compaction.compact(warehouse, options.max_rows_per_file, options.day)
     print(f"Merged {folders} folders.")
 
 
@@ -76,6 +78,7 @@ def register(jobs: shared.Jobs) -> None:
 
     job = for_any_routes("compact", _compact, "merge small files")
     job.add_argument("--max-rows-per-file", type=shared.positive_integer, default=MAX_ROWS_PER_FILE)
+    job.add_argument("--day", type=date.fromisoformat, help="only this UTC day (default: all)")
     job = for_any_routes("expire", _expire, "remove old flushes")
     shared.add_duration(job, "--retention", retention.RETENTION, "how far back to keep rows")
     for_any_routes("list-unused", _list_unused, "list the folders that can be reclaimed")

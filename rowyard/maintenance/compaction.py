@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,34 +16,39 @@ from rowyard.maintenance.rewriting import (
     with_first_position,
     with_position,
 )
-from rowyard.operators.skew import store
+from rowyard.operators.intermediate import store
+from rowyard.operators.unions import union_by_name
 from rowyard.routes import WIDE
 from rowyard.session import run_concurrently, task_count
 from rowyard.sinks.table import MAX_ROWS_PER_FILE, Table
 from rowyard.sinks.warehouse import Warehouse
-from rowyard.operators.unions import union_by_name
 from rowyard.sources.history import read_history
 
 _UNIT = ["_dataset", "_day"]
 
 
-def compact(warehouse: Warehouse, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> int:
+def compact(
+    warehouse: Warehouse, max_rows_per_file: int = MAX_ROWS_PER_FILE, day: date | None = None
+) -> int:
     """Give each day of each destination as few files as the bound allows.
 
-    Days that are like that already are not touched. The new files take the place of the old ones
-    in one step, after a check that they hold the same rows. Returns how many folders were merged.
+    Days that are like that already are not touched. Naming a ``day``, usually the one that has
+    just ended, saves even counting the others. The new files take the place of the old ones in
+    one step, after a check that they hold the same rows. Returns how many folders were merged.
     """
     tables = map(warehouse.storage, warehouse.routes)
-    jobs = [partial(_compact_table, table, max_rows_per_file) for table in tables]
+    jobs = [partial(_compact_table, table, max_rows_per_file, day) for table in tables]
     return sum(run_concurrently(warehouse.spark, jobs))
 
 
-def _compact_table(table: Table, max_rows: int) -> int:
+def _compact_table(table: Table, max_rows: int, day: date | None) -> int:
     snapshot = table.snapshot()
     unit = Window.partitionBy(*_UNIT)
     too_many = F.count("*").over(unit) > F.ceil(F.sum("row_count").over(unit) / max_rows)
     too_large = F.max("row_count").over(unit) > max_rows
     all_files = with_first_position(table.data_files(snapshot.folders), _UNIT)
+    if day:
+        all_files = all_files.where(F.col("_day") == day)
     files = store(all_files.withColumn("untidy", too_many | too_large).where("untidy"))
     folders = folders_of(files.rows)
     if not folders:

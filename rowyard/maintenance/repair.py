@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rowyard.functions.clock import utc_day
 from rowyard.functions.keys import stable_key
 from rowyard.maintenance.migrate import restore_warehouse
-from rowyard.operators.skew import count_up, store
+from rowyard.operators.intermediate import store
+from rowyard.operators.skew import count_up
 from rowyard.operators.unions import union_by_name
 from rowyard.routes import NARROW, STANDARD_ROUTES, WIDE
 from rowyard.sinks.warehouse import Warehouse, rebalanced

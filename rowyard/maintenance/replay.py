@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowyard.operators.skew import store
+from rowyard.operators.intermediate import store
 from rowyard.operators.unions import union_by_name
 from rowyard.routes import WIDE
 from rowyard.sinks.router import FlushWriter

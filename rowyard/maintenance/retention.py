@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rowyard.functions.clock import micros
 from rowyard.maintenance.migrate import export_history, restore_warehouse
-from rowyard.operators.skew import Stored, lookup_join, store
+from rowyard.operators.intermediate import Stored, store
+from rowyard.operators.skew import lookup_join
 from rowyard.operators.unions import union_by_name
 from rowyard.routes import STANDARD_ROUTES
 from rowyard.session import run_concurrently

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowyard.operators.fanout import fan_out, message_fields, rows_for
-from rowyard.operators.skew import store
+from rowyard.operators.intermediate import store
 from rowyard.routes import NARROW, WIDE
 from rowyard.session import cached, run_concurrently
 from rowyard.sinks.router import Flush, FlushWriter, write_flush

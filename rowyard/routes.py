@@ -77,6 +77,12 @@ class Route:
             return dataset.startswith(self.dataset) and _legal(dataset.removeprefix(self.dataset))
         return dataset in self.known_datasets() and _legal(dataset)
 
+    def leads_to(self, dataset: Column, table_name: Column) -> Column:
+        """``can_reach`` for addresses that are columns."""
+        key = F.substr(dataset, F.lit(len(self.dataset) + 1))
+        fits_key = self.accepts_key(key) if self.per_key else key == ""
+        return (table_name == self.table_name) & dataset.startswith(self.dataset) & fits_key
+
     def _has_illegal_name(self, key: Column) -> Column:
         if not _legal(self.table_name):
             return F.lit(True)

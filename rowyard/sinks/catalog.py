@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
 from rowyard.functions.text import lower_ascii
 
@@ -38,3 +38,10 @@ def can_hold(table_fields: Column, schema: StructType) -> Column:
         return F.transform(fields, lambda f: _field(lower_ascii(f["field_name"]), f["field_type"]))
 
     return F.size(F.array_except(folded(field_list(schema)), folded(table_fields))) == 0
+
+
+def with_field(table_fields: Column, column: StructField) -> Column:
+    """A table's fields with one more at the end, unless it has a field of that name."""
+    taken = F.exists(table_fields, lambda f: lower_ascii(f["field_name"]) == column.name.lower())
+    longer = F.concat(table_fields, field_list(StructType([column])))
+    return F.when(taken, table_fields).otherwise(longer)

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowyard.functions.clock import utc_day
+from rowyard.operators.intermediate import store
 from rowyard.operators.routing import Routing
-from rowyard.operators.skew import lookup_join, store
+from rowyard.operators.skew import lookup_join
 from rowyard.routes import Route
 from rowyard.session import run_concurrently, task_count, temporary_settings
 from rowyard.sinks.table import Table

@@ -19,6 +19,7 @@ import time
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ class Table:
             raise ValueError(f"{commit!r} cannot name a commit.")
 
         def attempt() -> bool:
-            if self.has_commit(commit):
+            if self._markers(commit):
                 return False
             return self._publish(self._stage(rows, commit, max_rows_per_file))
 
@@ -115,29 +116,12 @@ class Table:
         write = self._retry.run(lambda: self._stage(rows, commit, max_rows_per_file))
         if verify:
             verify(self.read([f"{WRITE}={write}"]))
-        gone = snapshot.replaced.union(folders)
-        emptied = {top for top in _tops(folders) if gone.issuperset(self._innermost(top))}
-        replaced = emptied.union(folder for folder in gone if _top(folder) not in emptied)
-        self.files.write_text(f"_replaced/{write}", json.dumps(sorted(replaced)))
-        if not self._publish(write):
+        self._retry.run(lambda: self._note_replaced(write, snapshot.replaced.union(folders)))
+        if not self._retry.run(lambda: self._publish(write)):
             raise ConcurrentRewriteError(self.files.location)
 
-    def has_commit(self, commit: str) -> bool:
-        return bool(self.files.find(f"_commits/{commit}~*"))
-
     def snapshot(self) -> Snapshot:
-        writes: dict[str, str] = {}
-        for marker in self.files.find("_commits/*"):
-            write = marker.removeprefix("_commits/")
-            writes.setdefault(_commit_of(write), write)
-        rewrites = [write for write in writes.values() if write.startswith(f"{_REWRITE}-")]
-        replaced = frozenset(
-            json.loads(self.files.read_text(f"_replaced/{rewrites[-1]}")) if rewrites else ()
-        )
-        tops = {f"{WRITE}={write}" for write in writes.values()} - replaced
-        partly_replaced = tops & _tops(replaced)
-        remains = {folder for top in partly_replaced for folder in self._innermost(top)} - replaced
-        return Snapshot(tuple(sorted(tops - partly_replaced | remains)), replaced, len(rewrites))
+        return self._retry.run(self._take_snapshot)
 
     def partition_folders(self, **values: object) -> list[str]:
         """The current folders with these partition values, which must need no escaping."""
@@ -148,10 +132,11 @@ class Table:
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The rows of some folders, or of the whole table as it is now."""
         folders = self.snapshot().folders if folders is None else folders
-        reader = self.spark.read.schema(self.schema().add(WRITE, StringType()))
+        reader = self.spark.read.schema(self._retry.run(self.schema).add(WRITE, StringType()))
         if folders:
             reader = reader.option("basePath", self.files.location)
-        rows = reader.parquet(*(f"{self.files.location}/{folder}" for folder in folders))
+        paths = [f"{self.files.location}/{folder}" for folder in folders]
+        rows = self._retry.run(lambda: reader.parquet(*paths))
         # Spark reads an empty partition value back as null.
         return rows.fillna("", self._partition_by) if self._partition_by else rows
 
@@ -174,6 +159,28 @@ class Table:
         failed = {top for top in present if top not in published and _commit_of(top) in settled}
         return [f"{self.files.location}/{folder}" for folder in sorted(failed | snapshot.replaced)]
 
+    def _markers(self, commit: str = "*") -> list[str]:
+        """The published writes of a commit. Should two have raced, only the first counts."""
+        return [path.removeprefix("_commits/") for path in self.files.find(f"_commits/{commit}~*")]
+
+    def _take_snapshot(self) -> Snapshot:
+        writes = [next(rivals) for _, rivals in groupby(self._markers(), _commit_of)]
+        rewrites = [write for write in writes if write.startswith(f"{_REWRITE}-")]
+        replaced = frozenset(
+            json.loads(self.files.read_text(f"_replaced/{rewrites[-1]}")) if rewrites else ()
+        )
+        tops = {f"{WRITE}={write}" for write in writes} - replaced
+        partly_replaced = tops & _tops(replaced)
+        remains = {folder for top in partly_replaced for folder in self._innermost(top)} - replaced
+        return Snapshot(tuple(sorted(tops - partly_replaced | remains)), replaced, len(rewrites))
+
+    def _note_replaced(self, write: str, gone: frozenset[str]) -> None:
+        """List a write with no folder left as a whole, so that it need not be looked into again."""
+        if not self.files.find(f"_replaced/{write}"):
+            emptied = {top for top in _tops(gone) - gone if gone.issuperset(self._innermost(top))}
+            replaced = emptied.union(folder for folder in gone if _top(folder) not in emptied)
+            self.files.write_text(f"_replaced/{write}", json.dumps(sorted(replaced)))
+
     def _recorded_columns(self) -> list[StructField]:
         columns: dict[str, StructField] = {}
         for path in self.files.find("_columns/*"):
@@ -200,10 +207,9 @@ class Table:
         return write
 
     def _publish(self, write: str) -> bool:
-        if self.has_commit(_commit_of(write)):
-            return False
-        self.files.touch(f"_commits/{write}")
-        return True
+        if not self._markers(_commit_of(write)):
+            self.files.touch(f"_commits/{write}")
+        return self._markers(_commit_of(write))[0] == write
 
 
 def file_path() -> Column:

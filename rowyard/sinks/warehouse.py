@@ -24,7 +24,7 @@ from rowyard.operators.routing import REJECT_SCHEMA
 from rowyard.operators.unions import union_by_name
 from rowyard.routes import STANDARD_ROUTES, Route, find_clashes
 from rowyard.session import scratch_folder
-from rowyard.sinks.catalog import CATALOG_SCHEMA, can_hold, column_type, field_list
+from rowyard.sinks.catalog import CATALOG_SCHEMA, can_hold, column_type, field_list, with_field
 from rowyard.sinks.retry import RetryPolicy
 from rowyard.sinks.table import WRITE, SchemaMismatchError, Table
 
@@ -188,9 +188,7 @@ class Warehouse:
         if not folders:
             return []
         unfit = self._catalog.read(folders).where(
-            (F.col("table_name") == route.table_name)
-            & F.col("dataset").startswith(route.dataset)
-            & ~can_hold(F.col("table_fields"), route.schema)
+            route.leads_to(*map(F.col, _ADDRESS)) & ~can_hold(F.col("table_fields"), route.schema)
         )
         found = unfit.select("dataset").take(MAX_UNFIT_TABLES + 1)
         if len(found) > MAX_UNFIT_TABLES:
@@ -200,6 +198,12 @@ class Warehouse:
     def add_column(self, route: Route, column: StructField) -> Route:
         """Widen a route and its tables, without touching stored rows. Returns the wider route."""
         self.storage(route).add_columns([column])
+        snapshot = self._catalog.snapshot()
+        if snapshot.folders:
+            fields, is_own = F.col("table_fields"), route.leads_to(*map(F.col, _ADDRESS))
+            widened = F.when(is_own, with_field(fields, column)).otherwise(fields)
+            definitions = self._catalog.read(snapshot.folders).withColumn("table_fields", widened)
+            self._catalog.rewrite(snapshot, snapshot.folders, definitions)
         wider = replace(route, schema=StructType([*route.schema, column]))
         self.routes = tuple(wider if each.name == route.name else each for each in self.routes)
         return wider

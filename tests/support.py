@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowyard.functions.keys import KEYS
+from rowyard.operators.intermediate import MAX_BROADCAST_BYTES
 from rowyard.operators.ordered import MIN_BLOCK_ROWS
-from rowyard.operators.skew import MAX_BROADCAST_BYTES
 from rowyard.sources.tables import SCHEMAS
 
 MONDAY = datetime(2025, 3, 3, tzinfo=timezone.utc)

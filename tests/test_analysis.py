@@ -12,7 +12,7 @@ from rowyard.analysis import balancing, causes, sketches, templates, volume
 from rowyard.analysis.chains import trace_chains
 from rowyard.audits.keyed import sample_destinations, sample_rows_per_destination
 from rowyard.functions.keys import KEYS
-from rowyard.operators.skew import MAX_BROADCAST_BYTES
+from rowyard.operators.intermediate import MAX_BROADCAST_BYTES
 from rowyard.plans.keyed_rows import write_with_rejects
 from rowyard.session import temporary_settings
 from rowyard.sources.tables import read_table

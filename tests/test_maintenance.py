@@ -60,6 +60,15 @@ def test_compaction_makes_exactly_as_many_files_as_needed_and_only_once(spark, w
     assert parquet_files(warehouse.location) == files
 
 
+def test_compacting_one_day_opens_no_file_of_another(spark, warehouse):
+    for days in (0, 0, 1, 1):
+        write_flush(warehouse, identical_rows(spark, 5, _day=at(days=days).date()))
+    for path in parquet_files(warehouse.location):
+        if f"_day={at(days=1).date()}" in str(path):
+            path.write_text("deliberately corrupted for the test")
+    assert compact(warehouse, day=at().date()) == 4
+
+
 def test_a_compaction_that_stops_before_it_publishes_changes_no_row(
     spark, warehouse, awkward_dir, monkeypatch
 ):

@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from rowyard.operators.intermediate import MAX_BROADCAST_BYTES, store
 from rowyard.operators.ordered import MIN_BLOCK_ROWS, GroupOrder, as_of_join
-from rowyard.operators.skew import MAX_BROADCAST_BYTES, count_up, lookup_join, store
+from rowyard.operators.skew import count_up, lookup_join
 from rowyard.operators.spans import join_spans
 from rowyard.session import temporary_settings
 from tests.support import AS_ON_LARGE_DATA, at, bag, frame, physical_plan

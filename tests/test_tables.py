@@ -78,6 +78,22 @@ def test_a_write_that_is_retried_lands_once(table):
     assert contents(table) == {(1, "a"): 1}
 
 
+@pytest.mark.parametrize("step", ["find", "write_text", "touch"])
+def test_a_rewrite_survives_a_step_that_worked_but_timed_out(table, step):
+    table.append(rows_of(table, (1, "a")), "x")
+    replaced, action, failures = folders(table, "a"), getattr(table.files, step), [TimeoutError()]
+
+    def act_and_time_out(*arguments):
+        result = action(*arguments)
+        if failures:
+            raise failures.pop()
+        return result
+
+    setattr(table.files, step, act_and_time_out)
+    table.rewrite(table.snapshot(), replaced, rows_of(table, (2, "a")))
+    assert contents(table) == {(2, "a"): 1}
+
+
 def test_a_rewrite_swaps_some_folders_while_old_readers_and_new_appends_go_on(table, tmp_path):
     odd = "a b+c/%20"
     table.append(rows_of(table, (1, odd), (2, "b")), "x")

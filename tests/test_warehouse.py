@@ -7,9 +7,10 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 from rowyard.plans.keyed_rows import with_row_lineage, write_rebalanced, write_routed
-from rowyard.routes import WIDE
+from rowyard.routes import NARROW, WIDE
 from rowyard.sinks.router import Flush, FlushWriter, write_flush
 from rowyard.sinks.warehouse import Warehouse
 from tests.awkward_tables import CATALOG_TABLES
@@ -72,6 +73,17 @@ def test_existing_tables_keep_their_own_definition(spark, warehouse):
     assert records(warehouse.table("INDIVIDUAL_TEST_9", TABLE)) == [{"id": 5, "name": "n"}]
 
 
+def test_widening_a_route_also_widens_its_tables_that_were_created_ahead(spark, warehouse):
+    warehouse.create_tables(frame(spark, "catalog_tables", CATALOG_TABLES))
+    for _ in range(2):
+        warehouse.add_column(NARROW, StructField("speed", LongType()))
+    write_flush(warehouse, keyed(spark, keyed_row(1, "narrow", "1", speed="12")))
+    assert records(warehouse.table("INDIVIDUAL_TEST_1", TABLE)) == [
+        {"NAME": None, "more": None, "Id": None, "speed": 12}
+    ]
+    assert warehouse.table("ALL_TEST", TABLE).columns == ["id", "name"]
+
+
 def test_repeating_a_flush_completes_it_and_a_new_one_appends(spark, warehouse):
     rows = keyed(spark, keyed_row(1, "wide"), keyed_row(2, "narrow"), keyed_row(3, "other"))
     flush = Flush()
