@@ -30,23 +30,25 @@ _UNIT = ["_dataset", "_day"]
 def compact(
     warehouse: Warehouse, max_rows_per_file: int = MAX_ROWS_PER_FILE, day: date | None = None
 ) -> int:
-    """Give each day of each destination as few files as the bound allows.
+    """Give each day of each destination, and of the rejects, as few files as the bound allows.
 
     Days that are like that already are not touched. Naming a ``day``, usually the one that has
     just ended, saves even counting the others. The new files take the place of the old ones in
     one step, after a check that they hold the same rows. Returns how many folders were merged.
     """
-    tables = map(warehouse.storage, warehouse.routes)
+    tables = [*map(warehouse.storage, warehouse.routes), warehouse.rejects]
     jobs = [partial(_compact_table, table, max_rows_per_file, day) for table in tables]
     return sum(run_concurrently(warehouse.spark, jobs))
 
 
 def _compact_table(table: Table, max_rows: int, day: date | None) -> int:
     snapshot = table.snapshot()
-    unit = Window.partitionBy(*_UNIT)
+    if not snapshot.folders:
+        return 0
+    unit = Window.partitionBy(*table.partition_by)
     too_many = F.count("*").over(unit) > F.ceil(F.sum("row_count").over(unit) / max_rows)
     too_large = F.max("row_count").over(unit) > max_rows
-    all_files = with_first_position(table.data_files(snapshot.folders), _UNIT)
+    all_files = with_first_position(table.data_files(snapshot.folders), table.partition_by)
     if day:
         all_files = all_files.where(F.col("_day") == day)
     files = store(all_files.withColumn("untidy", too_many | too_large).where("untidy"))
@@ -56,8 +58,9 @@ def _compact_table(table: Table, max_rows: int, day: date | None) -> int:
 
     rows = table.read(folders)
     full_files = files.rows.agg(F.sum("row_count")).first()[0] // max_rows
+    file_number = floor_div(F.col("_position"), max_rows)
     one_task_per_file = with_position(rows, files).repartition(
-        max(full_files, task_count(table.spark)), *_UNIT, floor_div(F.col("_position"), max_rows)
+        max(full_files, task_count(table.spark)), *table.partition_by, file_number
     )
     verify = partial(require_same_rows, rows)
     table.rewrite(snapshot, folders, one_task_per_file.drop("_position"), max_rows, verify)

@@ -71,7 +71,7 @@ class Table:
         # Where a stream that fills this table alone saves how far it has read.
         self.progress = f"{self.files.location}/_progress"
         self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition_by = list(partition_by)
+        self.partition_by = list(partition_by)
         self._retry = retry
 
     def schema(self) -> StructType:
@@ -138,11 +138,11 @@ class Table:
         paths = [f"{self.files.location}/{folder}" for folder in folders]
         rows = self._retry.run(lambda: reader.parquet(*paths))
         # Spark reads an empty partition value back as null.
-        return rows.fillna("", self._partition_by) if self._partition_by else rows
+        return rows.fillna("", self.partition_by) if self.partition_by else rows
 
     def data_files(self, folders: Collection[str] | None = None) -> DataFrame:
         """Each file that has rows: its partition, ``_file``, ``folder`` and ``row_count``."""
-        counts = self.read(folders).groupBy(*self._partition_by, file_path()).count()
+        counts = self.read(folders).groupBy(*self.partition_by, file_path()).count()
         folder = folder_of(F.col("_file"))
         return counts.withColumnRenamed("count", "row_count").withColumn("folder", folder)
 
@@ -189,7 +189,7 @@ class Table:
         return list(columns.values())
 
     def _innermost(self, top: str, **values: object) -> list[str]:
-        levels = (f"{name}={values.get(name) or '*'}" for name in self._partition_by)
+        levels = (f"{name}={values.get(name) or '*'}" for name in self.partition_by)
         return self.files.find("/".join([top, *levels]))
 
     def _stage(self, rows: DataFrame, commit: str, max_rows_per_file: int | None) -> str:
@@ -200,7 +200,7 @@ class Table:
         self.add_columns(missing)
 
         write = f"{commit}~{_new_attempt()}"
-        writer = rows.write.partitionBy(self._partition_by)
+        writer = rows.write.partitionBy(self.partition_by)
         if max_rows_per_file:
             writer = writer.option("maxRecordsPerFile", max_rows_per_file)
         writer.parquet(f"{self.files.location}/{WRITE}={write}")

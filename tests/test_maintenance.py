@@ -60,6 +60,15 @@ def test_compaction_makes_exactly_as_many_files_as_needed_and_only_once(spark, w
     assert parquet_files(warehouse.location) == files
 
 
+def test_rejects_are_compacted_too(spark, warehouse):
+    for _ in range(3):
+        write_flush(warehouse, identical_rows(spark, 5, "illegal", _day=at().date()))
+    before = bag(warehouse.rejects.read().drop("_write"))
+    compact(warehouse)
+    assert bag(warehouse.rejects.read().drop("_write")) == before
+    assert bag(warehouse.rejects.data_files().select("row_count")) == {(15,): 1}
+
+
 def test_compacting_one_day_opens_no_file_of_another(spark, warehouse):
     for days in (0, 0, 1, 1):
         write_flush(warehouse, identical_rows(spark, 5, _day=at(days=days).date()))
