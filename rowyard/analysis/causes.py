@@ -23,6 +23,8 @@ MAX_CAUSES = 256
 
 @dataclass(frozen=True)
 class CauseModel:
+    """A classifier, and the cause that each of its classes stands for."""
+
     causes: list[str]
     classifier: NaiveBayesModel
 

@@ -17,6 +17,7 @@ DEFAULT_JOB = "probe"
 
 
 def parse_arguments(arguments: Sequence[str]) -> Namespace:
+    """The options of the named job, or of the default job if the arguments name none."""
     parser = ArgumentParser(prog="rowyard", description="Route rows to many tables.")
     jobs = Jobs(parser, f"jobs (default: {DEFAULT_JOB})")
     for group in (ingest, upkeep, observe):

@@ -28,6 +28,8 @@ from rowyard.streaming import (
 
 @dataclass(frozen=True)
 class Monitor:
+    """A streaming job that keeps a table of summaries, and how its findings are read."""
+
     purpose: str
     open_table: Callable[[SparkSession, str], MergedTable]
     start: Callable[..., StreamingQuery]

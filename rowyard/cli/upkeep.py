@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from rowyard.cli import options as shared
+from rowyard.cli.observe import MONITORS
 from rowyard.maintenance import compaction, migrate, repair, replay, resharding, retention
 from rowyard.plans.configured import load_routes
 from rowyard.plans.tenants import TENANT_ROUTE
@@ -39,8 +40,12 @@ def _expire(spark: SparkSession, options: Namespace) -> None:
 
 
 def _list_unused(spark: SparkSession, options: Namespace) -> None:
-    warehouse = _with_all_routes(spark, options)
-    for table in (*map(warehouse.storage, warehouse.routes), warehouse.rejects):
+    if options.monitor:
+        tables = [MONITORS[options.monitor].open_table(spark, options.output).parts]
+    else:
+        warehouse = _with_all_routes(spark, options)
+        tables = [*map(warehouse.storage, warehouse.routes), warehouse.rejects]
+    for table in tables:
         for folder in table.unused_folders():
             print(folder)
 
@@ -81,7 +86,8 @@ def register(jobs: shared.Jobs) -> None:
     job.add_argument("--day", type=date.fromisoformat, help="only this UTC day (default: all)")
     job = for_any_routes("expire", _expire, "remove old flushes")
     shared.add_duration(job, "--retention", retention.RETENTION, "how far back to keep rows")
-    for_any_routes("list-unused", _list_unused, "list the folders that can be reclaimed")
+    job = for_any_routes("list-unused", _list_unused, "list the folders that can be reclaimed")
+    job.add_argument("--monitor", choices=MONITORS, help="the location is this monitor's table")
     jobs.add("create-tables", _create_tables, "create tables ahead", source="their definitions")
     jobs.add("repair", _repair, "restore lost narrow rows from the shared table")
     jobs.add("reshard", _reshard, "even out the per-key tables")

@@ -50,6 +50,7 @@ def is_array(value: Column) -> Column:
 
 
 def type_name(value: Column) -> Column:
+    """One of "null", "string", "object", "array", "boolean" and "number"."""
     return (
         F.when(value.isNull(), "null")
         .when(is_string(value), "string")

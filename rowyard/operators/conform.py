@@ -74,6 +74,7 @@ def declared_fields() -> Column:
 
 
 def entry_count(fields: Column) -> Column:
+    """The entries of a map, null values included. A null map has none."""
     return F.when(fields.isNotNull(), F.size(fields)).otherwise(0)
 
 

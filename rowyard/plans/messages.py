@@ -61,6 +61,7 @@ def _note_key(keyed: DataFrame) -> DataFrame:
 
 
 def delivery_log(spark: SparkSession, location: str) -> Table:
+    """The table that ``start_delivery_log`` fills."""
     return Table(spark, location, _DELIVERY_SCHEMA)
 
 

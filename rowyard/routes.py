@@ -54,9 +54,11 @@ class Route:
         return F.when(self.accepts_key(key), F.concat(F.lit(self.id_prefix), key))
 
     def key_of(self, destination_id: Column) -> Column:
+        """The key in a destination id, without the prefix."""
         return F.substr(destination_id, F.lit(len(self.id_prefix) + 1))
 
     def dataset_of(self, destination_id: Column) -> Column:
+        """Many ids to one dataset, or with ``per_key`` a dataset for each."""
         if not self.per_key:
             return F.lit(self.dataset)
         return F.concat(F.lit(self.dataset), self.key_of(destination_id))
@@ -71,6 +73,7 @@ class Route:
         return [self.dataset + key for key in self.keys or ()] if self.per_key else [self.dataset]
 
     def can_reach(self, dataset: str, table_name: str) -> bool:
+        """Whether some legal key leads to this table."""
         if table_name != self.table_name:
             return False
         if self.per_key and self.keys is None:

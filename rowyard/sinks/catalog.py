@@ -28,6 +28,7 @@ def _field(name: Column, type_name: Column) -> Column:
 
 
 def field_list(schema: StructType) -> Column:
+    """A schema as it is written down."""
     return F.array(*(_field(F.lit(f.name), F.lit(type_name_of(f.dataType))) for f in schema))
 
 

@@ -44,6 +44,7 @@ class MergedTable:
         return True
 
     def read(self) -> DataFrame:
+        """The merged summaries of all flushes so far."""
         folders = self.parts.snapshot().folders
         summaries = self.parts.read(folders).drop(WRITE)
         return self._merge(summaries) if len(folders) > 1 else summaries

@@ -50,6 +50,7 @@ class Flush:
 
 
 def flush_number(flush_id: Column) -> Column:
+    """Which of its writer's flushes a stored ``_flush_id`` stands for, from 0."""
     return flush_id % (1 << _FLUSH_NUMBER_BITS)
 
 
@@ -94,6 +95,7 @@ class FlushWriter:
             run_concurrently(spark, writes)
 
     def write_route(self, route: Route) -> None:
+        """Commit the rows that one route accepts, to all of its destinations at once."""
         table = self._warehouse.storage(route)
         rows = self._with_day(self._new_to(table, self._routing.accepted(route)))
         if self._max_rows_per_file:
@@ -105,6 +107,7 @@ class FlushWriter:
         table.append(self._stamp(rows), self._flush.commit, self._max_rows_per_file)
 
     def write_rejects(self) -> None:
+        """Commit the refused rows with their reasons, if there are any."""
         rejected = self._routing.rejected()
         if not rejected.isEmpty():
             table = self._warehouse.rejects

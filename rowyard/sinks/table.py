@@ -121,6 +121,7 @@ class Table:
             raise ConcurrentRewriteError(self.files.location)
 
     def snapshot(self) -> Snapshot:
+        """The table as it is now, to read or rewrite without seeing later commits."""
         return self._retry.run(self._take_snapshot)
 
     def partition_folders(self, **values: object) -> list[str]:

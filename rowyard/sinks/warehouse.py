@@ -103,6 +103,7 @@ class Warehouse:
 
     @cached_property
     def rejects(self) -> Table:
+        """The rows that a route refused or that no route took, as they came and with the reason."""
         schema = StructType([*StructType.fromDDL(REJECT_SCHEMA), *self._lineage])
         return self.side_table("rejects", schema, ["_day"])
 

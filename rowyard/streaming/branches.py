@@ -37,6 +37,7 @@ def _drop_paired_singles(matches: DataFrame) -> DataFrame:
 
 
 def match_table(spark: SparkSession, location: str) -> MergedTable:
+    """The pairs found so far, and the rows that are still alone."""
     return MergedTable(spark, location, _SCHEMA, _drop_paired_singles)
 
 

@@ -29,6 +29,7 @@ def _newest(versions: DataFrame) -> DataFrame:
 
 
 def current_rows_table(spark: SparkSession, location: str) -> MergedTable:
+    """The newest version of each id, with what ranks it against later arrivals."""
     return MergedTable(spark, location, _SCHEMA, _newest)
 
 
@@ -57,6 +58,7 @@ def start_current_rows(
 
 
 def current_rows(table: MergedTable) -> DataFrame:
+    """Each id's row, when it was made, and whether it came from the seed or the stream."""
     origin = F.when(F.col("streamed"), "stream").otherwise("stored")
     return table.read().select(*WIDE.schema.names, "updated_ts", origin.alias("origin"))
 

@@ -38,12 +38,14 @@ def _notable_senders(deliveries: DataFrame) -> DataFrame:
 
 
 def sender_table(spark: SparkSession, location: str) -> MergedTable:
+    """Lower bounds on the deliveries of the senders that stood out in some flush."""
     return MergedTable(spark, location, _SCHEMA, _add_up)
 
 
 def start_sender_counts(
     messages: DataFrame, table: MergedTable, flush_interval: timedelta | None = FLUSH_INTERVAL
 ) -> StreamingQuery:
+    """Count deliveries by publisher and by tenant, redeliveries included."""
     deliveries = messages.select(
         F.col("publisher_id").cast("string").alias("publisher"),
         attribute("tenant").alias("tenant"),

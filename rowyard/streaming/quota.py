@@ -25,14 +25,15 @@ OVERFLOW = replace(WIDE, name="overflow", tag="overflow", dataset="OVERFLOW")
 QUOTA_ROUTES = (WIDE, OVERFLOW)
 QUOTA_LINEAGE = "_publisher_id bigint, _window_start timestamp"
 
+# A quota is kept for each account: one publisher in one window.
 _ACCOUNT = ["_publisher_id", "_window_start"]
 
 
 def _admit(messages: DataFrame, usage: DataFrame, quota: int) -> DataFrame:
     """Tag the lowest ids that still fit into their account as wide, and the rest as overflow.
 
-    Spark applies a limit on a rank before the shuffle too, so of a flood only ``quota`` rows per
-    task travel to the account's task.
+    Spark applies a limit on a rank (up to 1,000 by default) before the shuffle too, so of a flood
+    only ``quota`` rows per task travel to the account's task.
     """
     rank = F.row_number().over(Window.partitionBy(*_ACCOUNT).orderBy("id"))
     candidates = (

@@ -37,6 +37,7 @@ def _merge_records(sends: DataFrame) -> DataFrame:
 
 
 def sent_records_table(spark: SparkSession, location: str) -> MergedTable:
+    """One row per record: its earliest message, and its numbers of sends and deliveries."""
     return MergedTable(spark, location, _SCHEMA, _merge_records)
 
 

@@ -35,12 +35,14 @@ def _runs_of_flush(numbers: DataFrame) -> DataFrame:
 
 
 def sequence_table(spark: SparkSession, location: str) -> MergedTable:
+    """The runs of consecutive numbers seen on each connection."""
     return MergedTable(spark, location, _SCHEMA, _join_runs)
 
 
 def start_sequences(
     messages: DataFrame, table: MergedTable, flush_interval: timedelta | None = FLUSH_INTERVAL
 ) -> StreamingQuery:
+    """Note the number of every message that has a connection and a number."""
     numbers = messages.select("connection_id", "seq_no").dropna()
     return start_merging(numbers, table, flush_interval, _runs_of_flush)
 

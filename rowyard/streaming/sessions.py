@@ -43,12 +43,14 @@ def _sessions_of_flush(deliveries: DataFrame) -> DataFrame:
 
 
 def session_table(spark: SparkSession, location: str) -> MergedTable:
+    """The sessions so far, from ``low`` to ``high`` in microseconds since the epoch."""
     return MergedTable(spark, location, _SCHEMA, _join_sessions)
 
 
 def start_sessions(
     messages: DataFrame, table: MergedTable, flush_interval: timedelta | None = FLUSH_INTERVAL
 ) -> StreamingQuery:
+    """Add every delivery that names its publisher to a session."""
     deliveries = messages.where(F.col("publisher_id").isNotNull()).select(
         "publisher_id", "publish_ts", byte_count(F.col("payload")).alias("payload_bytes")
     )

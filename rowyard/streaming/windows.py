@@ -51,6 +51,7 @@ def _counter_table(
 
 
 def throughput_table(spark: SparkSession, location: str) -> MergedTable:
+    """The totals of each window and key."""
     return _counter_table(spark, location, ["route_key"], _THROUGHPUT_COUNTERS)
 
 
@@ -78,15 +79,18 @@ def start_throughput(
 
 
 def throughput(table: MergedTable) -> DataFrame:
+    """The totals so far, with the rate of distinct messages."""
     per_second = F.col("messages") / THROUGHPUT_WINDOW.total_seconds()
     return table.read().withColumn("per_second", per_second)
 
 
 def fault_table(spark: SparkSession, location: str) -> MergedTable:
+    """The rows and the faults of each window."""
     return _counter_table(spark, location, [], ["row_count", *_FAULTS])
 
 
 def log_alerts(raised: DataFrame) -> None:
+    """Sum up a flush's alerts in one warning."""
     count, worst = raised.agg(F.count("*"), F.max("reject_rate")).first()
     if count:
         _LOG.warning("Too many faulty rows in %d windows, at worst %.0f%%.", count, 100 * worst)
@@ -129,6 +133,7 @@ def alerts(
 
 
 def standing_alerts(table: MergedTable) -> DataFrame:
+    """The alerts that hold with all rows so far counted."""
     return alerts(table.read())
 
 

@@ -12,7 +12,7 @@ from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.history import read_history
 from rowyard.sources.tables import read_table
 from tests.awkward_tables import CATALOG_TABLES
-from tests.support import MONDAY, bag, frame, message, parquet_files
+from tests.support import MONDAY, Inbox, bag, frame, message, parquet_files
 
 
 def stored_rows(spark, output):
@@ -93,6 +93,15 @@ def test_monitors_have_findings(spark, tmp_path, awkward_dir, name):
     assert not spark.read.parquet(findings).isEmpty()
 
 
+def test_the_parts_that_a_monitor_has_merged_are_listed_as_unused(spark, tmp_path, capsys):
+    inbox = Inbox(spark, tmp_path, "inbound_messages")
+    for number in range(2):
+        inbox.deliver([message(number, publisher_id=1)])
+        main(f"watch-sessions --drain --source {inbox.folder} --output {tmp_path}/table".split())
+    main(f"list-unused --monitor sessions --output {tmp_path}/table".split())
+    assert capsys.readouterr().out.count("/_write=flush-") == 2
+
+
 def test_history_survives_an_import_compaction_housekeeping_and_an_export(
     spark, tmp_path, awkward_dir, capsys
 ):

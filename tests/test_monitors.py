@@ -85,10 +85,13 @@ def test_a_row_waits_for_its_partner_as_long_as_it_is_remembered(spark, tmp_path
     table = branches.match_table(spark, str(tmp_path / "table"))
     strangers = [keyed_row(2, "wide"), keyed_row(3, "narrow")]
     partner = {**keyed_row(4, "narrow"), "element_id": 1}
+    remember_for, forgotten = timedelta(seconds=seconds), 0
     for portion in ([keyed_row(1, "wide")], strangers, [partner]):
         inbox.deliver(portion)
-        remember_for = timedelta(seconds=seconds)
-        branches.start_matching_outputs(inbox.stream, table, None, remember_for).awaitTermination()
+        query = branches.start_matching_outputs(inbox.stream, table, None, remember_for)
+        query.awaitTermination()
+        forgotten += sum(flush.stateOperators[0].numRowsRemoved for flush in query.recentProgress)
+    assert bool(forgotten) == (not pairs)
     assert table.read().where("same_key").count() == pairs
     assert table.read().count() == 4 - pairs
 
