@@ -18,7 +18,7 @@ _RUN_OF_VALUES = r"[\s*]{2,}+|\A\s|\s\z"
 def error_shape(text: Column) -> Column:
     """The text in lower case, with a wildcard for each value and without its trace or labels."""
     shape = F.lower(F.coalesce(text, F.lit("")))
-    shape = F.regexp_replace(shape, f"{_STACK_FRAME}|{_LEADING_LABELS}", "")
+    shape = F.regexp_replace(F.regexp_replace(shape, _STACK_FRAME, ""), _LEADING_LABELS, "")
     shape = F.regexp_replace(shape, f"{_QUOTED}|{_NUMBER_OR_IDENTIFIER}", WILDCARD)
     return F.trim(F.regexp_replace(shape, _RUN_OF_VALUES, f" {WILDCARD} "))
 

@@ -9,6 +9,9 @@ refuses repeated names. So the text is prepared in two ways before ``from_json``
   the second element only if the text was exactly one value.
 
 A *value* below is a member or element in that marked form. JSON null is SQL null.
+
+To protect itself, the parser also refuses nesting over 1,000 deep, names over 50,000 characters
+and numbers over 100,000 digits.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rowyard.functions.text import parse_integer
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "100000"}
 _MARK = "'"
 _REST_OF_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+")'
@@ -79,9 +82,9 @@ def as_integer(value: Column, *, allow_quoted: bool) -> Column:
 
 def as_object(value: Column) -> Column:
     """A nested object's members as a map of values; null for every other type."""
-    return F.when(is_object(value), F.from_json(value, "map<string,string>"))
+    return F.when(is_object(value), F.from_json(value, "map<string,string>", _STRICT))
 
 
 def as_array(value: Column) -> Column:
     """A nested array's elements as values; null for every other type."""
-    return F.when(is_array(value), F.from_json(value, "array<string>"))
+    return F.when(is_array(value), F.from_json(value, "array<string>", _STRICT))

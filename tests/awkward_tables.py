@@ -34,6 +34,7 @@ PAYLOADS = [
     *(b'{"id":true}', b'{"id":[7]}', b'{"id":""}', b'{"id":" 7"}', b'{"ID":"x"}', b'{"id":"\'7"}'),
     b'{"id":9223372036854775807,"name":7,"extra_field":false}',
     b'{"id":9223372036854775808}',
+    b'{"id":%s,"records":[{"id":%s}]}' % (b"9" * 3_000, b"9" * 3_000),
     b'{"\\u0069d":5,"name":"\\u00e9\\"\\\\","extra_field":"a\\":"}',
     b'{"id":1,"id":1,"deep":{"x":1,"x":2},"":null,"a.b":1.5}',
     b'{"name":{"a":["b",1,{"c":"\'d"}]},"extra_field":["",null]}',
