@@ -33,11 +33,14 @@ class Folder:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file that no reader can see half written."""
         draft = self._path(f"_draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         target = self._path(path)

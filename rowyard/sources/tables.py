@@ -67,18 +67,20 @@ def read_at(spark: SparkSession, location: str, name: str) -> DataFrame:
 def read_table(
     spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None
 ) -> DataFrame:
-    """Read a table of a data folder.
-
-    Before costly work on each row, name a column to ``spread_by``: a table that is too small to
-    give every core a task is then shuffled by it. A larger or a tiny one is left as it is.
-    """
+    """Read a table of a data folder. Before costly work on each row, name a column to spread by."""
     table = read_at(spark, f"{data_dir}/{name}.parquet", name)
+    return spread_if_small(table, data_dir, name, spread_by) if spread_by else table
+
+
+def spread_if_small(table: DataFrame, data_dir: str, name: str, column: str) -> DataFrame:
+    """Shuffle a table that is too small to give every core a task. A tiny one is left as it is."""
+    spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if not spread_by or len(table.inputFiles()) >= cores:
+    if len(table.inputFiles()) >= cores:
         return table
     size = Folder(spark, data_dir).size_bytes(f"{name}.parquet")
     gains = _WORTH_SPREADING_BYTES < size < cores * _ROW_GROUP_BYTES
-    return table.repartition(cores, spread_by) if gains else table
+    return table.repartition(cores, column) if gains else table
 
 
 def stream_at(
