@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
+# The file inside a claimed folder that holds the winner's text.
+CLAIM_FILE = "claim.json"
+
 
 class Folder:
     """A folder, which need not exist yet. All paths given and returned are relative to it."""
@@ -15,6 +19,7 @@ class Folder:
         root = self._path_class(location)
         self._file_system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location = self._file_system.makeQualified(root).toString()
+        self._own: set[str] = set()
 
     def find(self, pattern: str) -> list[str]:
         """The files and folders that match a glob pattern, sorted."""
@@ -22,6 +27,9 @@ class Folder:
         paths = (match.getPath().toString() for match in matches)
         return sorted(path.removeprefix(f"{self.location}/") for path in paths)
 
+    def exists(self, path: str) -> bool:
+        return self._file_system.exists(self._path(path))
+
     def size_bytes(self, path: str) -> int:
         return self._file_system.getContentSummary(self._path(path)).getLength()
 
@@ -37,20 +45,49 @@ class Folder:
 
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file that no reader can see half written."""
-        draft = self._path(f"_draft-{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self._create(draft, content)
+        if not self._rename(draft, path):
+            raise OSError(f"Could not create {self.location}/{path}.")
+
+    def claim(self, path: str, text: str) -> None:
+        """Put a text under a name unless one is there. ``read_claim`` tells who came first.
+
+        It moves a folder into place, because a local disk lets one file replace another.
+        """
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self._create(f"{draft}/{CLAIM_FILE}", text.encode())
+        if not self._rename(draft, path) and not self.is_claimed(path):
+            raise OSError(f"Could not create {self.location}/{path}.")
+
+    def is_claimed(self, path: str) -> bool:
+        return self.exists(f"{path}/{CLAIM_FILE}")
+
+    def read_claim(self, path: str) -> str:
+        return self.read_text(f"{path}/{CLAIM_FILE}")
+
+    def new_folder(self, prefix: str) -> str:
+        """Make up the name of a folder that cannot exist yet, and note it as this object's own."""
+        name = f"{prefix}{uuid.uuid4().hex[:16]}"
+        self._own.add(name)
+        return name
+
+    def remove_own(self, unwanted: Collection[str]) -> None:
+        """Delete the unwanted ones of the folders from ``new_folder``, and never anything else."""
+        for name in [name for name in tuple(self._own) if name in unwanted]:
+            self._file_system.delete(self._path(name), True)
+
+    def _create(self, path: str, content: bytes) -> None:
+        stream = self._file_system.create(self._path(path), False)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        target = self._path(path)
-        self._file_system.mkdirs(target.getParent())
-        if not self._file_system.rename(draft, target):
-            raise OSError(f"Could not create {self.location}/{path}.")
 
-    def touch(self, path: str) -> None:
-        """Create an empty file, which is a single step on object stores too."""
-        self._file_system.create(self._path(path), False).close()
+    def _rename(self, path: str, new_path: str) -> bool:
+        target = self._path(new_path)
+        self._file_system.mkdirs(target.getParent())
+        return self._file_system.rename(self._path(path), target)
 
     def _path(self, path: str):
         return self._path_class(f"{self.location}/{path}")

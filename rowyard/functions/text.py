@@ -46,3 +46,13 @@ def byte_count(value: Column) -> Column:
 def lower_ascii(text: Column) -> Column:
     """Fold A to Z only, so that look-alikes such as the Kelvin sign stay different."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def sql_name(name: str) -> str:
+    """A name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """A text quoted for Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -34,7 +34,8 @@ def compact(
 
     Days that are like that already are not touched. Naming a ``day``, usually the one that has
     just ended, saves even counting the others. The new files take the place of the old ones in
-    one step, after a check that they hold the same rows. Returns how many folders were merged.
+    one step, after a check that they hold the same rows. Whole days are replaced, so the list of
+    folders does not grow with the destinations. Returns how many, one per write and day, it had.
     """
     tables = [*map(warehouse.storage, warehouse.routes), warehouse.rejects]
     jobs = [partial(_compact_table, table, max_rows_per_file, day) for table in tables]
@@ -51,7 +52,9 @@ def _compact_table(table: Table, max_rows: int, day: date | None) -> int:
     all_files = with_first_position(table.data_files(snapshot.folders), table.partition_by)
     if day:
         all_files = all_files.where(F.col("_day") == day)
-    files = store(all_files.withColumn("untidy", too_many | too_large).where("untidy"))
+    judged = all_files.withColumn("untidy", too_many | too_large)
+    in_untidy_day = F.bool_or("untidy").over(Window.partitionBy("_day"))
+    files = store(judged.withColumn("untidy", in_untidy_day).where("untidy"))
     folders = folders_of(files.rows)
     if not folders:
         return 0

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowyard.operators.intermediate import store
+from rowyard.operators.routing import SCHEMA_MISMATCH
 from rowyard.operators.unions import union_by_name
 from rowyard.routes import WIDE
 from rowyard.sinks.router import FlushWriter
@@ -40,6 +41,35 @@ def replay(letters: DataFrame, warehouse: Warehouse) -> None:
     FlushWriter(warehouse, store(mended).rows, skip_known=[DEAD_LETTER]).write()
 
 
+def rejects_as_letters(warehouse: Warehouse) -> DataFrame:
+    """A warehouse's rejects with the columns of dead letters too, for the tools that take those."""
+    is_second_failure = F.col("_origin") == DEAD_LETTER
+    return warehouse.rejects.read().withColumns(
+        {
+            "letter_id": F.col("_reject_id"),
+            "parent_id": F.when(is_second_failure, F.col("_source_id")),
+            "failed_ts": F.col("_committed_ts"),
+            "error_text": F.col("reason"),
+            "cause": F.lit(None).cast("string"),
+        }
+    )
+
+
+def replay_rejects(warehouse: Warehouse) -> None:
+    """Offer each reject, mended, once more to the route that refused it, and only once ever.
+
+    Messages whose payload could not be read have no row to mend, so they stay where they are.
+    """
+    first_failures = rejects_as_letters(warehouse).where(F.isnull("parent_id"))
+    reason = F.col("reason")
+    for route in warehouse.routes:
+        has_raw_value = (reason == route.invalid_value_reason) & F.isnull("payload")
+        mendable = reason.isin("bad_key", SCHEMA_MISMATCH) | has_raw_value
+        alone = Warehouse(warehouse.spark, warehouse.location, [route], retry=warehouse.retry)
+        alone.storage(route).listeners += warehouse.storage(route).listeners
+        replay(first_failures.where((F.col("route") == route.name) & mendable), alone)
+
+
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each open letter's row as it is stored after a replay, or why it failed again."""
     warehouse = Warehouse.scratch(spark)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rowyard.functions.clock import micros
 from rowyard.maintenance.migrate import export_history, restore_warehouse
+from rowyard.maintenance.rewriting import DAY_DEPTH
 from rowyard.operators.intermediate import Stored, store
 from rowyard.operators.skew import lookup_join
 from rowyard.operators.unions import union_by_name
@@ -21,8 +22,12 @@ from rowyard.sinks.warehouse import Warehouse, rebalanced
 RETENTION = timedelta(hours=72)
 
 
-def expire(warehouse: Warehouse, retention: timedelta = RETENTION) -> int:
-    """Remove each flush whose rows were all committed over ``retention`` before the newest row.
+def expire(
+    warehouse: Warehouse, retention: timedelta = RETENTION, before: datetime | None = None
+) -> int:
+    """Remove each flush whose rows were all committed ``before`` an instant.
+
+    By default that instant lies ``retention`` before the newest row.
 
     Only two columns are read to decide. A folder with nothing but expired rows is dropped as it
     is, and only one with rows of both kinds is rewritten. Returns how many rows were removed.
@@ -41,7 +46,8 @@ def expire(warehouse: Warehouse, retention: timedelta = RETENTION) -> int:
     if newest is None:
         return 0
     flushes = shares.groupBy("_flush_id").agg(F.max("last_commit").alias("last_commit"))
-    old = flushes.where(F.col("last_commit") < newest - micros(retention))
+    limit = F.unix_micros(F.lit(before)) if before else newest - micros(retention)
+    old = flushes.where(F.col("last_commit") < limit)
     expired = store(old.select("_flush_id", F.lit(True).alias("expired")))
     removals = [
         partial(_remove, table, snapshot, shares.where(F.col("table") == number), expired)
@@ -60,7 +66,7 @@ def _flushes_by_file(table: Table, snapshot: Snapshot) -> DataFrame:
 def _remove(table: Table, snapshot: Snapshot, shares: DataFrame, expired: Stored) -> int:
     affected = (
         lookup_join(shares, expired, "_flush_id", "left")
-        .groupBy(folder_of(F.col("_file")).alias("folder"))
+        .groupBy(folder_of(F.col("_file"), DAY_DEPTH).alias("folder"))
         .agg(
             F.sum(F.when(F.col("expired"), F.col("rows"))).alias("expired_rows"),
             F.sum("rows").alias("rows"),

@@ -44,9 +44,9 @@ class Stored:
         return self.rows.agg(F.sum(size)).first()[0] or 0
 
 
-def store(rows: DataFrame) -> Stored:
-    """Compute rows once and cut their lineage."""
+def store(rows: DataFrame, *partition_by: str) -> Stored:
+    """Compute rows once and cut their lineage. Each partition can then be read on its own."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stored")
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return Stored(spark.read.schema(rows.schema).parquet(folder))

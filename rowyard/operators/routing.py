@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,19 +39,20 @@ class Routing:
 
     Each route judges a row on its own, and gives the first reason that applies: the one in the
     row's optional ``reason`` column, set by an earlier step; a fault of its address; a value of
-    the wrong type; a destination that is ``unfit``, given as dataset names by route name.
+    the wrong type; a destination that is ``unfit``, given as a condition by route name.
     """
 
     def __init__(
         self,
         keyed: DataFrame,
         routes: Sequence[Route] = STANDARD_ROUTES,
-        unfit: Mapping[str, Collection[str]] | None = None,
+        unfit: Mapping[str, Column] | None = None,
     ) -> None:
         self._keyed = keyed
         self._routes = routes
         self._verdicts = {
-            route.name: self._judge(route, (unfit or {}).get(route.name, ())) for route in routes
+            route.name: self._judge(route, (unfit or {}).get(route.name, F.lit(False)))
+            for route in routes
         }
 
     def reason(self) -> Column:
@@ -63,12 +64,18 @@ class Routing:
         """The dataset that a row is addressed to by the first route that takes its tag."""
         return by_route(self._routes, lambda route: self._verdicts[route.name].dataset)
 
-    def accepted(self, route: Route) -> DataFrame:
-        """The rows that a route stores: its declared columns, their lineage and ``_dataset``."""
+    def accepted(self, route: Route, with_raw: bool = False) -> DataFrame:
+        """The rows that a route stores: its declared columns, their lineage and ``_dataset``.
+
+        ``with_raw`` adds the struct ``_raw`` of each row's tag, key and fields as they came.
+        """
         verdict = self._verdicts[route.name]
-        return self._keyed.where((F.col("tag") == route.tag) & verdict.reason.isNull()).select(
-            *verdict.columns, *lineage_columns(self._keyed), verdict.dataset.alias("_dataset")
-        )
+        columns = [*verdict.columns, *lineage_columns(self._keyed)]
+        if with_raw:
+            fields = self._raw_fields().alias("row_fields")
+            columns.append(F.struct("tag", "route_key", fields).alias("_raw"))
+        taken = self._keyed.where((F.col("tag") == route.tag) & verdict.reason.isNull())
+        return taken.select(*columns, verdict.dataset.alias("_dataset"))
 
     def rejected(self) -> DataFrame:
         """One row per refusal, in ``REJECT_SCHEMA`` and with lineage, found in a single pass."""
@@ -88,7 +95,7 @@ class Routing:
             *lineage_columns(self._keyed),
         ).where(F.col("reason").isNotNull())
 
-    def _judge(self, route: Route, unfit: Collection[str]) -> _Verdict:
+    def _judge(self, route: Route, unfit: Column) -> _Verdict:
         key = F.col("route_key")
         dataset = route.dataset_of(route.destination_id(key))
         row = conform(self._keyed, row_column(self._keyed, route.tag), route.schema)
@@ -96,7 +103,7 @@ class Routing:
             self._optional("reason", "string"),
             route.address_fault(key),
             F.when(row.invalid, route.invalid_value_reason),
-            F.when(dataset.isin(list(unfit)), SCHEMA_MISMATCH),
+            F.when(unfit, SCHEMA_MISMATCH),
         )
         return _Verdict(dataset, row.columns, reason)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowyard.operators.conform import SOURCE_FIELD
+from rowyard.operators.intermediate import store
 from rowyard.operators.unions import union_by_name
 from rowyard.plans.keyed_rows import with_row_lineage
 from rowyard.routes import Route
@@ -48,9 +49,14 @@ def _schema(declared_fields: Sequence[Row | None]) -> StructType:
 
 
 def write_configured(keyed: DataFrame, warehouse: Warehouse) -> None:
-    """Offer each row to every route that takes its tag. Outputs without a route are left out."""
-    subscribed = keyed.where(F.col("tag").isin([route.tag for route in warehouse.routes]))
-    write_flush(warehouse, with_row_lineage(subscribed))
+    """Offer each row to every route that takes its tag. Outputs without a route are left out.
+
+    The input is scanned once and divided by tag, so each route reads only its own slice.
+    """
+    tags = F.lit(sorted({route.tag for route in warehouse.routes})).cast("array<string>")
+    numbered = with_row_lineage(keyed).withColumn("slice", F.array_position(tags, F.col("tag")))
+    slices = store(numbered.where("slice > 0").drop("tag"), "slice").rows
+    write_flush(warehouse, slices.withColumn("tag", F.get(tags, F.col("slice").cast("int") - 1)))
 
 
 def route_by_config(spark: SparkSession, data_dir: str) -> DataFrame:

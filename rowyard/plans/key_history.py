@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowyard.operators.fanout import fan_out, rows_for
+from rowyard.operators.intermediate import store
 from rowyard.operators.ordered import as_of_join
 from rowyard.routes import NARROW
 from rowyard.session import cached
@@ -38,11 +39,14 @@ def start_key_history_job(
 ) -> StreamingQuery:
     """Append each message once to the table of its publisher's key, or to the rejects.
 
-    The assignments are read again for every flush, so new ones take effect without a restart.
+    The assignments are scanned once per flush, so new ones take effect without a restart. Only
+    those of the flush's publishers go any further.
     """
 
     def write(rows: DataFrame, flush: Flush) -> None:
-        assigned = with_assignment(rows, read_assignments()).selectExpr(
+        publishers = rows.select("publisher_id").distinct()
+        relevant = store(read_assignments().join(publishers, "publisher_id", "left_semi")).rows
+        assigned = with_assignment(rows, relevant).selectExpr(
             "message_id AS id", "kind AS name", "route_key", "assignment_id AS _assignment_id"
         )
         with cached(assigned):

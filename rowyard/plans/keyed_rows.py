@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowyard.maintenance.migrate import restore_warehouse
-from rowyard.operators.routing import SCHEMA_MISMATCH, Routing
+from rowyard.operators.routing import SCHEMA_MISMATCH
 from rowyard.operators.unions import union_by_name
 from rowyard.routes import STANDARD_ROUTES, TABLE_NAME, WIDE
 from rowyard.sinks.router import FlushWriter, write_flush
@@ -119,17 +119,19 @@ def write_create_if_needed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_rebalanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of each destination after a skewed load with a bound on the rows per file."""
-    keyed = _keyed_rows(spark, data_dir)
-    accepted = keyed.where(Routing(keyed).reason().isNull()).count()
-    target_rows = min(math.ceil(accepted / MIN_FILES_PER_LOAD), MAX_ROWS_PER_FILE)
+
+    def target_rows(accepted: int) -> int:
+        return min(math.ceil(accepted / MIN_FILES_PER_LOAD), MAX_ROWS_PER_FILE)
+
     warehouse = Warehouse.scratch(spark)
-    FlushWriter(warehouse, keyed, max_rows_per_file=target_rows).write()
+    writer = FlushWriter(warehouse, _keyed_rows(spark, data_dir), max_rows_per_file=target_rows)
+    writer.write()
     return (
         warehouse.data_files()
         .groupBy(F.expr(_DATASET))
         .agg(
             F.sum("row_count").alias("row_count"),
-            F.lit(target_rows).cast("bigint").alias("target_rows"),
+            F.lit(writer.max_rows_per_file).cast("bigint").alias("target_rows"),
             F.count("*").alias("file_count"),
             F.max("row_count").alias("largest_file_rows"),
         )

@@ -13,6 +13,7 @@ from rowyard.functions.keys import stable_key
 from rowyard.functions.text import utf8_text
 from rowyard.operators.conform import entry_count
 from rowyard.operators.fanout import fan_out, fan_out_independently, message_fields, rows_for
+from rowyard.routes import STANDARD_ROUTES
 from rowyard.session import scratch_folder
 from rowyard.sinks.router import Flush
 from rowyard.sinks.table import WRITE, Table
@@ -38,7 +39,8 @@ def start_shared_key_job(
     def keyed(elements: DataFrame) -> DataFrame:
         return _note_key(fan_out(elements, rows_for(), stable_key("id")))
 
-    return start_routing(messages.select(message_fields()), warehouse, job, flush_interval, keyed)
+    needed = messages.select(message_fields())
+    return start_routing(needed, warehouse, job, flush_interval, keyed, STANDARD_ROUTES)
 
 
 def start_independent_keys_job(
@@ -52,7 +54,32 @@ def start_independent_keys_job(
     def keyed(elements: DataFrame) -> DataFrame:
         return _note_key(fan_out_independently(elements, rows_for(), "id"))
 
-    return start_routing(messages.select(message_fields()), warehouse, job, flush_interval, keyed)
+    needed = messages.select(message_fields())
+    return start_routing(needed, warehouse, job, flush_interval, keyed, STANDARD_ROUTES)
+
+
+def keyed_by_attribute(messages: DataFrame) -> DataFrame:
+    """Each message's wide and narrow row, under the key that its sender chose."""
+    return _fan_out_by_key(_with_key_attribute(messages))
+
+
+def start_attribute_key_job(
+    messages: DataFrame,
+    warehouse: Warehouse,
+    job: str = "attribute-key",
+    flush_interval: timedelta | None = FLUSH_INTERVAL,
+) -> StreamingQuery:
+    """Append each message to the shared table and to the table of its key attribute."""
+    needed = _with_key_attribute(messages)
+    return start_routing(needed, warehouse, job, flush_interval, _fan_out_by_key)
+
+
+def _with_key_attribute(messages: DataFrame) -> DataFrame:
+    return messages.select(*message_fields(), attribute("route_key").alias("route_key"))
+
+
+def _fan_out_by_key(elements: DataFrame) -> DataFrame:
+    return fan_out(elements, rows_for(), F.col("route_key"))
 
 
 def _note_key(keyed: DataFrame) -> DataFrame:

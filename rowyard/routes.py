@@ -80,6 +80,10 @@ class Route:
             return dataset.startswith(self.dataset) and _legal(dataset.removeprefix(self.dataset))
         return dataset in self.known_datasets() and _legal(dataset)
 
+    def has_stem_of(self, dataset: str, table_name: str) -> bool:
+        """Whether this table is named like the route's own, for any key at all."""
+        return self.per_key and table_name == self.table_name and dataset.startswith(self.dataset)
+
     def leads_to(self, dataset: Column, table_name: Column) -> Column:
         """``can_reach`` for addresses that are columns."""
         key = F.substr(dataset, F.lit(len(self.dataset) + 1))

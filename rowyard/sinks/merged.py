@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowyard.sinks.table import WRITE, Table
 
-MAX_PARTS = 64
+PARTS_PER_MERGE = 8
+
+
+def parts_to_merge(sizes: Mapping[str, int]) -> list[str]:
+    """The most of the smallest parts that are worth merging. Additions wait until they are many."""
+    ascending = sorted(sizes, key=sizes.get)
+    for count in range(len(sizes), 1, -1):
+        *smaller, largest = (sizes[part] for part in ascending[:count])
+        if 2 * sum(smaller) >= largest and (count == len(sizes) or count >= PARTS_PER_MERGE):
+            return ascending[:count]
+    return []
 
 
 class MergedTable:
     """Keeps a merged base and the summaries added since, and merges the two when read.
 
-    Rewriting the base in every flush would cost as much as the table is large. It is rewritten
-    only once the additions are half its size or very many, so that a flush on average costs about
-    as much as the flush is large, and a row can be any amount late.
+    Rewriting the base in every flush would cost as much as the table is large. Instead, a part is
+    merged with all smaller ones only once those add up to half its size. A summary is thus
+    rewritten a logarithmic number of times, the parts stay few, and a row can be any amount late.
 
     ``merge`` combines summaries. Its result must not depend on their order or grouping.
     """
@@ -37,10 +47,9 @@ class MergedTable:
         if not self.parts.append(summaries, commit):
             return False
         snapshot = self.parts.snapshot()
-        *additions, base = sorted(map(self.parts.files.size_bytes, snapshot.folders))
-        if 2 * sum(additions) >= base or len(snapshot.folders) > MAX_PARTS:
-            merged = self._merge(self.parts.read(snapshot.folders).drop(WRITE))
-            self.parts.rewrite(snapshot, snapshot.folders, merged)
+        sizes = {folder: self.parts.files.size_bytes(folder) for folder in snapshot.folders}
+        if due := parts_to_merge(sizes):
+            self.parts.rewrite(snapshot, due, self._merge(self.parts.read(due).drop(WRITE)))
         return True
 
     def read(self) -> DataFrame:

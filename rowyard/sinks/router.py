@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowyard.functions.clock import utc_day
-from rowyard.operators.intermediate import store
+from rowyard.operators.intermediate import Stored, store
 from rowyard.operators.routing import Routing
 from rowyard.operators.skew import lookup_join
 from rowyard.routes import Route
@@ -64,6 +64,9 @@ class FlushWriter:
     Args:
         max_rows_per_file: A strict bound on files, kept with at most twice as many files as it
             takes. It costs a pass to count the rows. Without it Spark sizes the files by bytes.
+            A function is given the number of rows that all routes accept, and returns the bound.
+        all_valid: Promises that every row has a route, a legal key and values of the right types,
+            as in the jobs that draw keys for typed rows. This saves the search for rejects.
         skip_known: Origins that share the rows' kind of ``_source_id``. Each table is then given
             only the source elements that it does not yet hold from those origins.
     """
@@ -74,17 +77,24 @@ class FlushWriter:
         keyed: DataFrame,
         flush: Flush | None = None,
         *,
-        max_rows_per_file: int | None = None,
+        max_rows_per_file: int | Callable[[int], int] | None = None,
+        all_valid: bool = False,
         skip_known: Collection[str] = (),
     ) -> None:
-        unfit = {route.name: warehouse.unfit_datasets(route) for route in warehouse.routes}
+        marked, unfit = mark_unfit(keyed, warehouse)
         self._warehouse = warehouse
         self._keyed = keyed
-        self._routing = Routing(keyed, warehouse.routes, unfit)
+        self._routing = Routing(marked, warehouse.routes, unfit)
+        self._can_reject = bool(unfit) or not all_valid
         self._flush = flush or Flush()
         self._now = F.lit(datetime.now(timezone.utc))
-        self._max_rows_per_file = max_rows_per_file
         self._skip_known = list(skip_known)
+        counted = warehouse.routes if max_rows_per_file else ()
+        sizes = run_concurrently(warehouse.spark, [partial(self._measure, one) for one in counted])
+        self._sizes = {route.name: size for route, size in zip(counted, sizes)}
+        if callable(max_rows_per_file):
+            max_rows_per_file = max_rows_per_file(sum(rows for _, rows in self._sizes.values()))
+        self.max_rows_per_file = max_rows_per_file
 
     def write(self) -> None:
         """Write all routes and the rejects side by side. Each is committed on its own."""
@@ -96,23 +106,31 @@ class FlushWriter:
 
     def write_route(self, route: Route) -> None:
         """Commit the rows that one route accepts, to all of its destinations at once."""
-        table = self._warehouse.storage(route)
-        rows = self._with_day(self._new_to(table, self._routing.accepted(route)))
-        if self._max_rows_per_file:
-            rows = _one_task_per_file(rows, self._max_rows_per_file)
+        table, rows = self._warehouse.storage(route), self._rows_of(route)
+        if self.max_rows_per_file:
+            rows = _one_task_per_file(rows, *self._sizes[route.name], self.max_rows_per_file)
         elif self._has_many_folders(route):
             rows = rebalanced(rows)
         elif self._would_make_small_files(route):
             rows = rebalanced(rows, _LANES)
-        table.append(self._stamp(rows), self._flush.commit, self._max_rows_per_file)
+        table.append(self._stamp(rows), self._flush.commit, self.max_rows_per_file)
 
     def write_rejects(self) -> None:
         """Commit the refused rows with their reasons, if there are any."""
-        rejected = self._routing.rejected()
-        if not rejected.isEmpty():
-            table = self._warehouse.rejects
+        if self._can_reject and not (rejected := self._routing.rejected()).isEmpty():
+            table, commit = self._warehouse.rejects, self._flush.commit
             rows = rebalanced(self._with_day(self._new_to(table, rejected)), _LANES)
-            table.append(self._stamp(rows), self._flush.commit)
+            reject_id = F.xxhash64(F.lit(commit), F.monotonically_increasing_id())
+            table.append(self._stamp(rows).withColumn("_reject_id", reject_id), commit)
+
+    def _rows_of(self, route: Route) -> DataFrame:
+        table = self._warehouse.storage(route)
+        return self._with_day(self._new_to(table, self._routing.accepted(route)))
+
+    def _measure(self, route: Route) -> tuple[Stored, int]:
+        """How many rows a route has for each folder, and in all."""
+        sizes = store(self._rows_of(route).groupBy(_folder()).agg(F.count("*").alias("_rows")))
+        return sizes, sizes.rows.agg(F.sum("_rows")).first()[0] or 0
 
     def _has_many_folders(self, route: Route) -> bool:
         """Whether it is up to the data how many datasets or days the route writes to."""
@@ -135,8 +153,20 @@ class FlushWriter:
         return _with_defaults(rows, _day=utc_day(self._now))
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
-        flush_id = F.lit(self._flush.flush_id).cast("bigint")
-        return _with_defaults(rows, _flush_id=flush_id, _committed_ts=self._now)
+        return _with_defaults(rows, _flush_id=F.lit(self._flush.flush_id).cast("bigint"))
+
+
+def mark_unfit(keyed: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, dict[str, Column]]:
+    """Join rows to the tables that cannot hold them, with the condition for that by route name."""
+    conditions = {}
+    for number, route in enumerate(warehouse.routes):
+        if datasets := warehouse.unfit_datasets(route):
+            name, mark = f"unfit dataset {number}", f"unfit {number}"
+            dataset = route.dataset_of(route.destination_id(F.col("route_key")))
+            marks = datasets.narrowed(f"dataset AS `{name}`", f"true AS `{mark}`")
+            keyed = lookup_join(keyed.withColumn(name, dataset), marks, name, "left")
+            conditions[route.name] = F.col(mark)
+    return keyed, conditions
 
 
 def _with_defaults(rows: DataFrame, **defaults: Column) -> DataFrame:
@@ -144,20 +174,24 @@ def _with_defaults(rows: DataFrame, **defaults: Column) -> DataFrame:
     return rows.withColumns({name: defaults[name] for name in defaults if name not in present})
 
 
-def _one_task_per_file(rows: DataFrame, max_rows_per_file: int) -> DataFrame:
+def _folder() -> Column:
+    return F.concat_ws("/", "_day", "_dataset").alias("_folder")
+
+
+def _one_task_per_file(rows: DataFrame, sizes: Stored, total: int, max_rows: int) -> DataFrame:
     """Deal each folder's rows into as many shards as it needs files.
 
     The shards are only about even. The writer cuts one that is too large in two, which at the
     very worst doubles the number of files.
     """
-    rows = rows.withColumn("_folder", F.concat_ws("/", "_day", "_dataset"))
-    files = F.ceil(F.count("*") / max_rows_per_file).alias("_files")
-    needs = store(rows.groupBy("_folder").agg(files))
-    all_files = needs.rows.agg(F.sum("_files")).first()[0] or 1
-    # The partition id spreads identical rows, and is the same when a lost task runs again.
-    shard = F.spark_partition_id() % F.col("_files")
-    sharded = lookup_join(rows, needs, "_folder").withColumn("_shard", shard)
-    return sharded.repartition(all_files, "_folder", "_shard").drop("_folder", "_files", "_shard")
+    # A row's position spreads identical rows, and is the same when a lost scan runs again.
+    has_source = "_source_id" in rows.columns
+    position = F.coalesce(*["_source_id"] * has_source, F.monotonically_increasing_id())
+    drawn = rows.select("*", _folder(), F.xxhash64(position).alias("_draw"))
+    shard = F.pmod("_draw", F.ceil(F.col("_rows") / max_rows))
+    tasks = max(total // max_rows, task_count(rows.sparkSession))
+    sharded = lookup_join(drawn, sizes, "_folder").repartition(tasks, "_folder", shard)
+    return sharded.drop("_folder", "_draw", "_rows")
 
 
 def write_flush(warehouse: Warehouse, keyed: DataFrame, flush: Flush | None = None) -> None:

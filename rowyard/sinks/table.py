@@ -1,14 +1,15 @@
 """Partitioned Parquet in which a write counts entirely or not at all, and only once.
 
-Each write goes to a new folder, and an empty marker file then publishes it::
+Each write goes to a new folder, and an entry in the table's log then publishes it::
 
     _write=<commit>~<attempt>/<partition>=<value>/part-*.parquet
-    _commits/<commit>~<attempt>
-    _replaced/<commit>~<attempt>      the folders replaced by a rewrite and those before it
-    _columns/<attempt>                the columns that the table was given at that time
+    _log/<number>         the published writes, in order
+    _claims/<commit>      the one attempt that may be published under a commit name
+    _columns/<attempt>    the columns that the table was given at that time
 
-Readers see published folders only. Nothing is overwritten or deleted, so a failed or repeated
-write cannot harm stored rows and a running query keeps the files that it started with.
+Readers see published folders only. Nothing is overwritten, so a failed or repeated write cannot
+harm stored rows and a running query keeps the files that it started with. An append lists nothing,
+and a reader goes back only to the last rewrite, so neither gets slower as the table ages.
 """
 
 from __future__ import annotations
@@ -17,19 +18,21 @@ import json
 import re
 import time
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rowyard.files import Folder
+from rowyard.sinks.log import Entry, Log
 from rowyard.sinks.retry import RetryPolicy
 
 MAX_ROWS_PER_FILE = 1_000_000
 WRITE = "_write"
+COMMITTED_TS = "_committed_ts"
 
 _REWRITE = "rewrite"
 
@@ -44,18 +47,22 @@ class ConcurrentRewriteError(Exception):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The folders that make up a table at one moment, and those that rewrites have replaced."""
+    """A table after ``position`` entries of its log: its folders, and when each was published."""
 
-    folders: tuple[str, ...]
-    replaced: frozenset[str]
-    rewrites: int
+    published: Mapping[str, int]
+    position: int
+
+    @property
+    def folders(self) -> tuple[str, ...]:
+        return tuple(sorted(self.published))
 
 
 class Table:
     """A table at a location. It is created from ``schema`` by the first write that finds none.
 
     Columns whose names start with an underscore are lineage. A write may bring new ones along,
-    but any other column has to be added on purpose.
+    but any other column has to be added on purpose. Rows that are written without a declared
+    ``_committed_ts`` are read with the time at which they were published.
     """
 
     def __init__(
@@ -65,14 +72,21 @@ class Table:
         schema: StructType | str,
         partition_by: Sequence[str] = (),
         retry: RetryPolicy = RetryPolicy(),
+        file_format: str = "parquet",
     ) -> None:
         self.spark = spark
         self.files = Folder(spark, location)
+        if retry.run(lambda: self.files.exists("_commits")):
+            raise ValueError(f"{location} was written by version 0.1. Export it with that version.")
         # Where a stream that fills this table alone saves how far it has read.
         self.progress = f"{self.files.location}/_progress"
         self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        # Called whenever this object may have published something.
+        self.listeners: list[Callable[[], object]] = []
         self._retry = retry
+        self._format = file_format
+        self._log = Log(self.files)
 
     def schema(self) -> StructType:
         """The columns of the existing table, or the declared ones while there is none."""
@@ -89,15 +103,34 @@ class Table:
 
     def append(self, rows: DataFrame, commit: str, max_rows_per_file: int | None = None) -> bool:
         """Add rows under a commit name. Does nothing, and says so, if that name is taken."""
+        return self._retry.run(lambda: self.append_once(rows, commit, max_rows_per_file))
+
+    def append_once(
+        self, rows: DataFrame, commit: str, max_rows_per_file: int | None = None
+    ) -> bool:
+        """A single attempt at ``append``, for callers that do their own retrying."""
         if not re.fullmatch(f"(?!{_REWRITE}-)[A-Za-z0-9_-]+", commit):
             raise ValueError(f"{commit!r} cannot name a commit.")
-
-        def attempt() -> bool:
-            if self._markers(commit):
-                return False
-            return self._publish(self._stage(rows, commit, max_rows_per_file))
-
-        return self._retry.run(attempt)
+        claim, write = f"_claims/{commit}", None
+        if not self.files.is_claimed(claim):
+            write = self._stage(rows, commit, max_rows_per_file)
+            self.files.claim(claim, json.dumps([write, len(self._log)]))
+        # Whoever holds the claim may have stopped before publishing, so anyone completes that.
+        winner, since = json.loads(self.files.read_claim(claim))
+        self._log.add(Entry(winner), since, conflicts=lambda _: False)
+        self._notify()
+        return winner == write
+
+    def has_commit(self, commit: str) -> bool:
+        """Whether rows were ever published under a commit name."""
+        if not self.files.is_claimed(f"_claims/{commit}"):
+            return False
+        winner, since = json.loads(self.files.read_claim(f"_claims/{commit}"))
+        return any(entry.write == winner for entry in self.entries(since))
+
+    def entries(self, since: int = 0) -> Iterator[Entry]:
+        """The published writes in order, from a position of the log on."""
+        return map(self._log.__getitem__, range(since, len(self._log)))
 
     def rewrite(
         self,
@@ -107,39 +140,59 @@ class Table:
         max_rows_per_file: int | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Put rows in the place of some innermost folders of a snapshot, in a single step.
+        """Put rows in the place of some folders of a snapshot, of any depth, in a single step.
 
         ``verify`` is given the written rows before anyone can see them, and may raise. Appends
         can go on meanwhile, but another rewrite since the snapshot makes this one fail.
         """
-        commit = f"{_REWRITE}-{snapshot.rewrites + 1:08d}"
+        commit = f"{_REWRITE}-{snapshot.position:010d}"
         write = self._retry.run(lambda: self._stage(rows, commit, max_rows_per_file))
         if verify:
-            verify(self.read([f"{WRITE}={write}"]))
-        self._retry.run(lambda: self._note_replaced(write, snapshot.replaced.union(folders)))
-        if not self._retry.run(lambda: self._publish(write)):
+            verify(self.read([write]))
+        current = self._retry.run(lambda: self._after_rewrite(snapshot, set(folders), write))
+        entry = Entry(write, basis=snapshot.position, folders=current, replaced=sorted(folders))
+
+        def publish() -> bool:
+            return self._log.add(entry, snapshot.position, lambda other: other.is_rewrite)
+
+        if not self._retry.run(publish):
             raise ConcurrentRewriteError(self.files.location)
+        self._retry.run(self._notify)
 
     def snapshot(self) -> Snapshot:
         """The table as it is now, to read or rewrite without seeing later commits."""
         return self._retry.run(self._take_snapshot)
 
-    def partition_folders(self, **values: object) -> list[str]:
-        """The current folders with these partition values, which must need no escaping."""
-        current = set(self.snapshot().folders)
-        found = self._innermost(f"{WRITE}=*", **values)
-        return [folder for folder in found if folder in current or _top(folder) in current]
-
-    def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The rows of some folders, or of the whole table as it is now."""
-        folders = self.snapshot().folders if folders is None else folders
-        reader = self.spark.read.schema(self._retry.run(self.schema).add(WRITE, StringType()))
+    def partition_folders(self, within: Iterable[str] | None = None, **values: object) -> list[str]:
+        """The current innermost folders with these partition values, which must need no escaping."""
+        wanted = [f"{name}={values.get(name) or '*'}" for name in self.partition_by]
+        found = []
+        for folder in self.snapshot().folders if within is None else within:
+            levels = folder.split("/")[1:]
+            if all(want == level or want.endswith("=*") for want, level in zip(wanted, levels)):
+                deeper = wanted[len(levels) :]
+                found += self.files.find("/".join([folder, *deeper])) if deeper else [folder]
+        return found
+
+    def read(
+        self, folders: Collection[str] | None = None, published: Mapping[str, int] | None = None
+    ) -> DataFrame:
+        """The rows of some folders, or of the whole table as it is now.
+
+        Give the ``published`` times of folders that may have been replaced since.
+        """
+        schema = self._retry.run(self.schema).add(WRITE, StringType())
+        if published is None and (folders is None or COMMITTED_TS in schema.names):
+            published = self.snapshot().published
+        folders = sorted(published) if folders is None else folders
+        reader = self.spark.read.format(self._format).schema(schema)
         if folders:
             reader = reader.option("basePath", self.files.location)
         paths = [f"{self.files.location}/{folder}" for folder in folders]
-        rows = self._retry.run(lambda: reader.parquet(*paths))
+        rows = self._retry.run(lambda: reader.load(paths)) if paths else reader.parquet()
         # Spark reads an empty partition value back as null.
-        return rows.fillna("", self.partition_by) if self.partition_by else rows
+        rows = rows.fillna("", self.partition_by) if self.partition_by else rows
+        return _with_commit_times(rows, published) if COMMITTED_TS in schema.names else rows
 
     def data_files(self, folders: Collection[str] | None = None) -> DataFrame:
         """Each file that has rows: its partition, ``_file``, ``folder`` and ``row_count``."""
@@ -150,37 +203,54 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders that readers no longer open, for storage housekeeping to reclaim.
 
-        These are replaced folders, and failed attempts at commits that later succeeded. A write
-        that may still be running is never listed.
+        These are replaced folders, and attempts that can no longer be published. A write that may
+        still succeed is never listed.
         """
-        snapshot = self.snapshot()
-        published = _tops(snapshot.folders) | _tops(snapshot.replaced)
-        settled = {_commit_of(top) for top in published}
-        present = self.files.find(f"{WRITE}=*")
-        failed = {top for top in present if top not in published and _commit_of(top) in settled}
-        return [f"{self.files.location}/{folder}" for folder in sorted(failed | snapshot.replaced)]
-
-    def _markers(self, commit: str = "*") -> list[str]:
-        """The published writes of a commit. Should two have raced, only the first counts."""
-        return [path.removeprefix("_commits/") for path in self.files.find(f"_commits/{commit}~*")]
+        return [f"{self.files.location}/{folder}" for folder in self._unused()]
+
+    def remove_own_unused_folders(self) -> None:
+        """Delete the unused folders that this very object wrote. Running queries may miss them."""
+        self.files.remove_own(set(self._unused()))
+
+    def _unused(self) -> list[str]:
+        present, snapshot = set(self.files.find(f"{WRITE}=*")), self.snapshot()
+        entries = [self._log[number] for number in range(snapshot.position)]
+        settled = {_commit_of(entry.write) for entry in entries}
+        last = max((number for number, each in enumerate(entries) if each.is_rewrite), default=-1)
+        settled.update(f"{WRITE}={_REWRITE}-{basis:010d}" for basis in range(last + 1))
+        in_use = set(map(write_of, snapshot.folders))
+        whole = {write for write in present - in_use if _commit_of(write) in settled}
+        parts = {part for entry in entries for part in entry.replaced if write_of(part) in in_use}
+        return sorted(whole.union(filter(self.files.exists, parts)))
+
+    def _notify(self) -> None:
+        for listener in self.listeners:
+            listener()
 
     def _take_snapshot(self) -> Snapshot:
-        writes = [next(rivals) for _, rivals in groupby(self._markers(), _commit_of)]
-        rewrites = [write for write in writes if write.startswith(f"{_REWRITE}-")]
-        replaced = frozenset(
-            json.loads(self.files.read_text(f"_replaced/{rewrites[-1]}")) if rewrites else ()
-        )
-        tops = {f"{WRITE}={write}" for write in writes} - replaced
-        partly_replaced = tops & _tops(replaced)
-        remains = {folder for top in partly_replaced for folder in self._innermost(top)} - replaced
-        return Snapshot(tuple(sorted(tops - partly_replaced | remains)), replaced, len(rewrites))
-
-    def _note_replaced(self, write: str, gone: frozenset[str]) -> None:
-        """List a write with no folder left as a whole, so that it need not be looked into again."""
-        if not self.files.find(f"_replaced/{write}"):
-            emptied = {top for top in _tops(gone) - gone if gone.issuperset(self._innermost(top))}
-            replaced = emptied.union(folder for folder in gone if _top(folder) not in emptied)
-            self.files.write_text(f"_replaced/{write}", json.dumps(sorted(replaced)))
+        position = number = len(self._log)
+        published, basis = {}, 0
+        while number > basis:
+            number -= 1
+            entry = self._log[number]
+            published.update(entry.folders if entry.is_rewrite else {entry.write: entry.at})
+            basis = entry.basis if entry.is_rewrite else basis
+        return Snapshot(published, position)
+
+    def _after_rewrite(self, snapshot: Snapshot, gone: set[str], write: str) -> dict[str, int]:
+        """The folders that stay and the new ones, which are named by their first partition."""
+        opened = {above for folder in gone for above in _path_to(folder)[:-1]}
+
+        def remains(folder: str) -> list[str]:
+            if not gone.isdisjoint(_path_to(folder)):
+                return []
+            if folder not in opened:
+                return [folder]
+            return [part for inner in self.files.find(f"{folder}/*=*") for part in remains(inner)]
+
+        new = self.files.find(f"{write}/*=*") if self.partition_by else [write]
+        kept = {part: at for folder, at in snapshot.published.items() for part in remains(folder)}
+        return kept | dict.fromkeys(new, time.time_ns() // 1000)
 
     def _recorded_columns(self) -> list[StructField]:
         columns: dict[str, StructField] = {}
@@ -200,17 +270,23 @@ class Table:
             raise SchemaMismatchError(f"{self.files.location} has no column {undeclared[0]}.")
         self.add_columns(missing)
 
-        write = f"{commit}~{_new_attempt()}"
-        writer = rows.write.partitionBy(self.partition_by)
+        write = self.files.new_folder(f"{WRITE}={commit}~")
+        writer = rows.write.format(self._format).partitionBy(self.partition_by)
         if max_rows_per_file:
             writer = writer.option("maxRecordsPerFile", max_rows_per_file)
-        writer.parquet(f"{self.files.location}/{WRITE}={write}")
+        writer.save(f"{self.files.location}/{write}")
         return write
 
-    def _publish(self, write: str) -> bool:
-        if not self._markers(_commit_of(write)):
-            self.files.touch(f"_commits/{write}")
-        return self._markers(_commit_of(write))[0] == write
+
+def _with_commit_times(rows: DataFrame, published: Mapping[str, int]) -> DataFrame:
+    """The lookup has a row per write. As it is grouped, Spark drops the join where it is unused."""
+    listed = json.dumps({write_of(folder).partition("=")[2]: at for folder, at in published.items()})
+    pairs = rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.from_json(F.lit(listed), "map<string,bigint>")).alias("_logged", "_at")
+    )
+    times = pairs.groupBy("_logged").agg(F.expr("timestamp_micros(max(_at)) AS _at"))
+    joined = rows.join(F.broadcast(times), F.expr(f"{WRITE} = _logged"), "left")
+    return joined.withColumn(COMMITTED_TS, F.coalesce(COMMITTED_TS, "_at")).drop("_logged", "_at")
 
 
 def file_path() -> Column:
@@ -218,9 +294,13 @@ def file_path() -> Column:
     return F.col("_metadata.file_path").alias("_file")
 
 
-def folder_of(file: Column) -> Column:
-    """The folder of a ``file_path``, named as ``Table.read`` and ``Table.rewrite`` take it."""
-    encoded = F.regexp_extract(file, f"^.*/({WRITE}=.*)/", 1)
+def folder_of(file: Column, depth: int | None = None) -> Column:
+    """The folder of a ``file_path``, named as ``Table.read`` and ``Table.rewrite`` take it.
+
+    It is the innermost one, or lies ``depth`` partitions below that of the write.
+    """
+    levels = "*" if depth is None else f"{{{depth}}}"
+    encoded = F.regexp_extract(file, f"^.*/({WRITE}=[^/]*(?:/[^/]*){levels})/", 1)
     # A plus sign in a path stands for itself, and not for a space as it does in a form.
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
@@ -234,13 +314,14 @@ def _commit_of(write: str) -> str:
     return write.rpartition("~")[0]
 
 
-def _top(folder: str) -> str:
+def write_of(folder: str) -> str:
     """The folder of the write that this folder is, or is part of."""
     return folder.partition("/")[0]
 
 
-def _tops(folders: Iterable[str]) -> set[str]:
-    return set(map(_top, folders))
+def _path_to(folder: str) -> list[str]:
+    """Each folder from that of the write down to this one."""
+    return list(accumulate(folder.split("/"), lambda above, name: f"{above}/{name}"))
 
 
 def _missing_columns(

@@ -16,10 +16,12 @@ from datetime import date
 from functools import cached_property
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from rowyard.functions.text import sql_name
+from rowyard.operators.intermediate import Stored
 from rowyard.operators.routing import REJECT_SCHEMA
 from rowyard.operators.unions import union_by_name
 from rowyard.routes import STANDARD_ROUTES, Route, find_clashes
@@ -31,7 +33,6 @@ from rowyard.sinks.table import WRITE, SchemaMismatchError, Table
 _LOG = logging.getLogger(__name__)
 
 REJECTS_DATASET = "REJECTS"
-MAX_UNFIT_TABLES = 10_000
 
 # A write to many small folders takes time by the folder, so its tasks may be small in bytes.
 MANY_FOLDER_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
@@ -75,7 +76,8 @@ class Warehouse:
         self.location = location.rstrip("/")
         self.routes = tuple(routes)
         self._lineage = StructType.fromDDL(", ".join(filter(None, [LINEAGE_SCHEMA, lineage])))
-        self._retry = retry
+        self.retry = retry
+        self._tables: dict[str, Table] = {}
         for address, names in find_clashes(routes).items():
             _LOG.warning("The routes %s all lead to %s.", ", ".join(names), ".".join(address))
 
@@ -99,13 +101,16 @@ class Warehouse:
         self, name: str, schema: StructType | str, partition_by: Sequence[str] = ()
     ) -> Table:
         """A table that a job keeps beside the destinations."""
-        return Table(self.spark, f"{self.location}/{name}", schema, partition_by, self._retry)
+        if name not in self._tables:
+            table = Table(self.spark, f"{self.location}/{name}", schema, partition_by, self.retry)
+            self._tables.setdefault(name, table)
+        return self._tables[name]
 
     @cached_property
     def rejects(self) -> Table:
         """The rows that a route refused or that no route took, as they came and with the reason."""
         schema = StructType([*StructType.fromDDL(REJECT_SCHEMA), *self._lineage])
-        return self.side_table("rejects", schema, ["_day"])
+        return self.side_table("rejects", schema.add("_reject_id", "long"), ["_day"])
 
     @cached_property
     def _catalog(self) -> Table:
@@ -118,24 +123,42 @@ class Warehouse:
 
     def table(self, dataset: str, table_name: str, day: date | None = None) -> DataFrame:
         """One destination, or one day of it, with its own columns. No other file is opened."""
+        address = (F.col("dataset") == dataset) & (F.col("table_name") == table_name)
+        definition = self.definitions().where(address).first()
+        parts = []
+        for route, columns in self.sources_of(dataset, table_name, definition):
+            storage = self.storage(route)
+            rows = storage.read(storage.partition_folders(_dataset=dataset, _day=day))
+            parts.append(rows.selectExpr(*columns))
+        return union_by_name(parts)
+
+    def sources_of(
+        self, dataset: str, table_name: str, definition: Row | None
+    ) -> list[tuple[Route, list[str]]]:
+        """The routes that hold a destination's rows, each with the SQL of the columns to show.
+
+        A table that was defined ahead may lie beyond the legal keys. Routes that share any other
+        table must agree on its columns.
+        """
         routes = [route for route in self.routes if route.can_reach(dataset, table_name)]
-        if len(routes) != 1:
-            raise LookupError(f"{len(routes)} routes lead to {dataset}.{table_name}.")
-        storage = self.storage(routes[0])
-        rows = storage.read(storage.partition_folders(_dataset=dataset, _day=day))
-        visible = {name.lower(): rows[name] for name in self.columns(routes[0]).names}
-        defined = self._catalog.read().where(
-            (F.col("dataset") == dataset) & (F.col("table_name") == table_name)
-        )
-        definition = defined.first()
-        if definition is None:
-            return rows.select(*visible.values())
-        return rows.select(
-            *(
-                visible.get(name.lower(), F.lit(None)).try_cast(column_type(type_name)).alias(name)
-                for name, type_name in definition["table_fields"]
-            )
-        )
+        if definition and not routes:
+            routes = [route for route in self.routes if route.has_stem_of(dataset, table_name)]
+        if not routes:
+            raise LookupError(f"No route leads to {dataset}.{table_name}.")
+        schemas = [self.columns(route) for route in routes]
+        if not definition and len({schema.simpleString() for schema in schemas}) > 1:
+            raise SchemaMismatchError(f"The routes to {dataset}.{table_name} differ in columns.")
+        return [(route, _shown(schema, definition)) for route, schema in zip(routes, schemas)]
+
+    def definitions(self) -> DataFrame:
+        """The destinations that were created ahead of their rows, in ``CATALOG_SCHEMA``."""
+        return self._catalog.read().drop(WRITE)
+
+    def shared_tables(self) -> DataFrame:
+        """The destinations that several routes lead to: dataset, table_name and routes."""
+        rows = [(*address, names) for address, names in find_clashes(self.routes).items()]
+        schema = "dataset string, table_name string, routes array<string>"
+        return self.spark.createDataFrame(rows, schema)
 
     def read(self, *routes: Route) -> DataFrame:
         """The rows of some or all routes with their lineage, ``_route`` and ``_table_name``."""
@@ -165,7 +188,7 @@ class Warehouse:
 
     def tables(self) -> DataFrame:
         """The definition of every destination that exists, in ``CATALOG_SCHEMA``."""
-        defined = self._catalog.read().drop(WRITE)
+        defined = self.definitions()
         filled = [
             self.read(route)
             .selectExpr("_dataset AS dataset", "_table_name AS table_name")
@@ -181,20 +204,19 @@ class Warehouse:
     def create_tables(self, definitions: DataFrame) -> None:
         """Create empty tables from rows of ``CATALOG_SCHEMA``. Existing ones are left alone."""
         wanted = definitions.select(*_ADDRESS, "table_fields").dropDuplicates(_ADDRESS)
-        self._catalog.append(wanted.join(self.tables(), _ADDRESS, "left_anti"), uuid.uuid4().hex)
+        missing = wanted.join(self.tables(), _ADDRESS, "left_anti")
+        if not missing.isEmpty():
+            self._catalog.append(missing, uuid.uuid4().hex)
 
-    def unfit_datasets(self, route: Route) -> list[str]:
-        """The datasets whose table was defined in a way that cannot hold the route's rows."""
+    def unfit_datasets(self, route: Route) -> Stored | None:
+        """The datasets, if any, whose table was defined so that it cannot hold the route's rows."""
         folders = self._catalog.snapshot().folders
         if not folders:
-            return []
+            return None
         unfit = self._catalog.read(folders).where(
             route.leads_to(*map(F.col, _ADDRESS)) & ~can_hold(F.col("table_fields"), route.schema)
         )
-        found = unfit.select("dataset").take(MAX_UNFIT_TABLES + 1)
-        if len(found) > MAX_UNFIT_TABLES:
-            raise SchemaMismatchError(f"The route {route.name} misfits too many tables to be run.")
-        return [row["dataset"] for row in found]
+        return None if unfit.isEmpty() else Stored(unfit.select("dataset").distinct())
 
     def add_column(self, route: Route, column: StructField) -> Route:
         """Widen a route and its tables, without touching stored rows. Returns the wider route."""
@@ -208,3 +230,15 @@ class Warehouse:
         wider = replace(route, schema=StructType([*route.schema, column]))
         self.routes = tuple(wider if each.name == route.name else each for each in self.routes)
         return wider
+
+
+def _shown(stored: StructType, definition: Row | None) -> list[str]:
+    """A route's stored columns, arranged as a table's own definition has them."""
+    names = {name.lower(): sql_name(name) for name in stored.names}
+    if definition is None:
+        return list(names.values())
+    return [
+        f"try_cast({names.get(name.lower(), 'NULL')} AS {column_type(kind).simpleString()}) "
+        f"AS {sql_name(name)}"
+        for name, kind in definition["table_fields"]
+    ]

@@ -11,7 +11,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from rowyard.files import Folder
-from rowyard.session import scratch_folder
+from rowyard.session import scratch_folder, task_count
+
+# The session setting for how much input a flush takes at most, and its default for each task.
+MAX_FLUSH_BYTES = "spark.rowyard.maxFlushBytes"
+_DEFAULT_FLUSH_BYTES_PER_TASK = 64 << 20
 
 _WORTH_SPREADING_BYTES = 1 << 20
 _ROW_GROUP_BYTES = 128 << 20
@@ -92,10 +96,15 @@ def stream_at(
 ) -> DataFrame:
     """Stream what arrives at a location, with the declared schema of the named table.
 
-    ``options`` go to Spark's reader; ``maxBytesPerTrigger``, for one, bounds a flush.
+    ``options`` go to Spark's reader. Unless they bound a flush, ``MAX_FLUSH_BYTES`` does, so that
+    a backlog is worked off over several flushes. A flush always takes at least one file.
     """
+    options = dict(options or {})
+    if not options.keys() & {"maxBytesPerTrigger", "maxFilesPerTrigger"}:
+        default = _DEFAULT_FLUSH_BYTES_PER_TASK * task_count(spark)
+        options["maxBytesPerTrigger"] = spark.conf.get(MAX_FLUSH_BYTES, None) or default
     reader = spark.readStream.format(source_format).schema(SCHEMAS[name])
-    return reader.options(**(options or {})).load(location)
+    return reader.options(**options).load(location)
 
 
 def stream_location(data_dir: str, name: str) -> str:

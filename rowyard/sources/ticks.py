@@ -23,15 +23,18 @@ def _ticks_within(length: Column, interval: Column | int) -> Column:
     return floor_div(length - 1, interval) + 1
 
 
-def expand_schedules(schedules: DataFrame) -> DataFrame:
-    """All ticks of all schedules at once, from a batch or a stream of schedules.
-
-    A schedule without a start, a positive interval and a positive duration has no ticks.
-    """
+def tick_count() -> Column:
+    """A schedule's ticks. Without a start, a positive interval and duration it has none."""
     interval, duration = F.col("interval_ms"), F.col("duration_ms")
     runnable = F.col("start_ts").isNotNull() & (interval > 0) & (duration > 0)
-    ticks = count_up(schedules, F.when(runnable, _ticks_within(duration, interval)), "seq")
-    tick_ts = F.timestamp_micros(F.unix_micros("start_ts") + F.col("seq") * interval * 1000)
+    return F.when(runnable, _ticks_within(duration, interval)).otherwise(0)
+
+
+def expand_schedules(schedules: DataFrame) -> DataFrame:
+    """All ticks of all schedules at once, from a batch or a stream of schedules."""
+    ticks = count_up(schedules, tick_count(), "seq")
+    elapsed = F.col("seq") * F.col("interval_ms") * 1000
+    tick_ts = F.timestamp_micros(F.unix_micros("start_ts") + elapsed)
     return ticks.select("schedule_id", "seq", tick_ts.alias("tick_ts"))
 
 

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowyard.functions.clock import floor_div, micros
 from rowyard.operators.fanout import take_output
+from rowyard.operators.unions import union_by_name
 from rowyard.routes import STANDARD_TAGS
 from rowyard.session import scratch_folder
 from rowyard.sinks.merged import MergedTable
-from rowyard.sinks.warehouse import union_by_name
 from rowyard.sources.tables import stream_table
 from rowyard.streaming.flushes import FLUSH_INTERVAL, start_merging
 from rowyard.streaming.redeliveries import with_arrival
@@ -21,6 +21,10 @@ from rowyard.streaming.redeliveries import with_arrival
 _SCHEMA = "element_id bigint, wide_row_id bigint, narrow_row_id bigint, same_key boolean"
 # Narrower slots keep more rows in two of them; wider ones compare more rows that do not match.
 _SLOT_WIDTH_IN_REACHES = 4
+# The session setting for how many ways each side of an element is split, and its default. Each row
+# is kept that many times, and it must stay the same for as long as a stream's progress is kept.
+MATCH_SPLITS = "spark.rowyard.matchSplits"
+_DEFAULT_MATCH_SPLITS = 2
 
 
 def _drop_paired_singles(matches: DataFrame) -> DataFrame:
@@ -50,6 +54,13 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
     )
 
 
+def _on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
+    """Give a row one line of a grid, so that it meets any row of the other side in one cell."""
+    splits = int(rows.sparkSession.conf.get(MATCH_SPLITS, str(_DEFAULT_MATCH_SPLITS)))
+    in_line = rows.withColumn(f"{own}_line", F.pmod(F.xxhash64(f"{own}_row_id"), splits))
+    return in_line.withColumn(f"{other}_line", F.explode(F.lit(list(range(splits)))))
+
+
 def _pairs(
     wide: DataFrame, narrow: DataFrame, reach: int, remember_for: timedelta | None
 ) -> DataFrame:
@@ -63,10 +74,11 @@ def _pairs(
     width = _SLOT_WIDTH_IN_REACHES * reach
     first_slot, last_slot = (floor_div(F.col("narrow_time") + by, width) for by in (-reach, reach))
     in_near_slots = narrow.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
+    cell = ["element_id", "slot", "wide_line", "narrow_line"]
     same_key = F.equal_null("wide_key", "narrow_key")
     return (
-        wide.withColumn("slot", floor_div(F.col("wide_time"), width))
-        .join(in_near_slots, ["element_id", "slot"])
+        _on_grid(wide.withColumn("slot", floor_div(F.col("wide_time"), width)), "wide", "narrow")
+        .join(_on_grid(in_near_slots, "narrow", "wide"), cell)
         .where(close)
         .select("element_id", "wide_row_id", "narrow_row_id", same_key.alias("same_key"))
     )

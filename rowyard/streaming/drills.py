@@ -35,13 +35,17 @@ def _run_to_end(keyed: DataFrame, warehouse: Warehouse, job: str) -> None:
 
 
 def stop_between_routes(keyed: DataFrame, warehouse: Warehouse, job: str) -> None:
-    """Run a routing job that fails in its second flush, with only its first route written."""
+    """Run a routing job that fails in its second flush, with only its first route written.
+
+    Only a stream that is too short for a second flush may end in any other way.
+    """
+    numbers = []
 
     def write(rows: DataFrame, flush: Flush) -> None:
+        numbers.append(flush.number)
         writer = FlushWriter(warehouse, with_row_lineage(rows), flush)
         if flush.number > 0:
-            writer.write_route(warehouse.routes[0])
-            raise StoppedOnPurpose
+            _stop_after_first_route(writer, warehouse)
         writer.write()
 
     try:
@@ -49,6 +53,14 @@ def stop_between_routes(keyed: DataFrame, warehouse: Warehouse, job: str) -> Non
     except StreamingQueryException as failure:
         if StoppedOnPurpose.__name__ not in str(failure):
             raise
+    else:
+        if any(numbers):
+            raise RuntimeError("The drill had a second flush and did not stop in it.")
+
+
+def _stop_after_first_route(writer: FlushWriter, warehouse: Warehouse) -> None:
+    writer.write_route(warehouse.routes[0])
+    raise StoppedOnPurpose
 
 
 def stream_triggered_flush(spark: SparkSession, data_dir: str) -> DataFrame:

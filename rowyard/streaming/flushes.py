@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from rowyard.files import Folder
 from rowyard.functions.clock import interval_text
 from rowyard.session import cached, is_local, temporary_settings
 from rowyard.sinks.merged import MergedTable
-from rowyard.sinks.router import Flush, write_flush
+from rowyard.sinks.router import Flush, FlushWriter
 from rowyard.sinks.warehouse import Warehouse
 
 _LOG = logging.getLogger(__name__)
@@ -102,15 +102,18 @@ def start_routing(
     job: str,
     flush_interval: timedelta | None = FLUSH_INTERVAL,
     make_keyed: Callable[[DataFrame], DataFrame] = _as_they_are,
+    valid_for: Collection[Route] = (),
 ) -> StreamingQuery:
     """Land each row of a stream exactly once. Jobs with different names append side by side.
 
     The stream has keyed rows, or elements that ``make_keyed`` fans out. The latter is cheaper,
-    because a flush then caches each element once and not each of its copies.
+    because a flush then caches each element once and not each of its copies. If the rows are made
+    to fit certain routes, name those in ``valid_for``, and no flush to them looks for rejects.
     """
+    all_valid = bool(valid_for) and tuple(valid_for) == warehouse.routes
 
     def write(rows: DataFrame, flush: Flush) -> None:
-        write_flush(warehouse, make_keyed(rows), flush)
+        FlushWriter(warehouse, make_keyed(rows), flush, all_valid=all_valid).write()
 
     return start_flushes(stream, write, warehouse.progress(job), flush_interval)
 

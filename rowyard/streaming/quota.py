@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from rowyard.operators.fanout import message_fields, rows_for
 from rowyard.routes import WIDE
 from rowyard.session import cached
 from rowyard.sinks.router import Flush, write_flush
+from rowyard.sinks.table import Snapshot, Table
 from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.tables import stream_table
 from rowyard.streaming.flushes import FLUSH_INTERVAL, start_flushes
@@ -24,6 +26,7 @@ QUOTA_WINDOW = timedelta(minutes=5)
 OVERFLOW = replace(WIDE, name="overflow", tag="overflow", dataset="OVERFLOW")
 QUOTA_ROUTES = (WIDE, OVERFLOW)
 QUOTA_LINEAGE = "_publisher_id bigint, _window_start timestamp"
+MAX_USAGE_WRITES = 24
 
 # A quota is kept for each account: one publisher in one window.
 _ACCOUNT = ["_publisher_id", "_window_start"]
@@ -57,6 +60,24 @@ def _admit(messages: DataFrame, usage: DataFrame, quota: int) -> DataFrame:
     )
 
 
+def _folders_for(snapshot: Snapshot, days: Collection[date]) -> list[str]:
+    """The writes that are not compacted yet, and the compacted folders of some days."""
+    wanted = {"", *(f"_day={day}" for day in days)}
+    return [folder for folder in snapshot.folders if folder.partition("/")[2] in wanted]
+
+
+def _compact(usage: Table) -> None:
+    """Once there are many recent writes, add them up into one folder for each of their days."""
+    snapshot = usage.snapshot()
+    recent = _folders_for(snapshot, ())
+    if len(recent) >= MAX_USAGE_WRITES:
+        days = [row["_day"] for row in usage.read(recent).select("_day").distinct().collect()]
+        folders = _folders_for(snapshot, days)
+        accounts = usage.read(folders).groupBy(*_ACCOUNT, "_day")
+        totals = accounts.agg(F.sum("admitted").alias("admitted"))
+        usage.rewrite(snapshot, folders, totals.hint("rebalance", "_day"))
+
+
 def start_quota_job(
     messages: DataFrame,
     warehouse: Warehouse,
@@ -76,7 +97,8 @@ def start_quota_job(
 
     def write(rows: DataFrame, flush: Flush) -> None:
         days = [row["_day"] for row in rows.select(day).distinct().collect()]
-        tagged = _admit(rows, usage.read().where(F.col("_day").isin(days)), quota)
+        _compact(usage)
+        tagged = _admit(rows, usage.read(_folders_for(usage.snapshot(), days)), quota)
         with cached(tagged):
             no_key = F.lit(None).cast("string")
             keyed = tagged.withColumns({"route_key": no_key, **rows_for(QUOTA_ROUTES)})

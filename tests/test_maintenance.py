@@ -87,7 +87,7 @@ def test_a_compaction_that_stops_before_it_publishes_changes_no_row(
     history = read_history(spark, awkward_dir)
     import_history(history, warehouse, parts_per_day=4)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(Folder, "touch", stop)
+        patch.setattr(Folder, "claim", stop)
         compact(warehouse)
     assert bag(export_history(warehouse).select(history.columns)) == bag(history)
     assert compact(warehouse) > 0

@@ -1,12 +1,15 @@
 """Commits, rewrites, retries and merged tables."""
 
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from rowyard.sinks.merged import MergedTable
+from rowyard.sinks.merged import MergedTable, parts_to_merge
 from rowyard.sinks.retry import RetryPolicy, is_transient
 from rowyard.sinks.table import ConcurrentRewriteError, SchemaMismatchError, Table
 from tests.support import bag, frame, parquet_files
@@ -62,7 +65,7 @@ def test_a_commit_name_that_could_be_mistaken_for_another_is_refused(table, name
 
 
 def test_files_of_an_unpublished_write_stay_hidden_and_are_listed_once_it_is_redone(table):
-    table.files.touch = failing(table.files.touch, [RuntimeError("stopped")])
+    table.files.claim = failing(table.files.claim, [RuntimeError("stopped")])
     with pytest.raises(RuntimeError):
         table.append(rows_of(table, (1, "a")), "x")
     assert not contents(table)
@@ -73,12 +76,12 @@ def test_files_of_an_unpublished_write_stay_hidden_and_are_listed_once_it_is_red
 
 
 def test_a_write_that_is_retried_lands_once(table):
-    table.files.touch = failing(table.files.touch, [TimeoutError(), ConnectionError()])
+    table.files.claim = failing(table.files.claim, [TimeoutError(), ConnectionError()])
     table.append(rows_of(table, (1, "a")), "x")
     assert contents(table) == {(1, "a"): 1}
 
 
-@pytest.mark.parametrize("step", ["find", "write_text", "touch"])
+@pytest.mark.parametrize("step", ["find", "is_claimed", "claim", "read_claim"])
 def test_a_rewrite_survives_a_step_that_worked_but_timed_out(table, step):
     table.append(rows_of(table, (1, "a")), "x")
     replaced, action, failures = folders(table, "a"), getattr(table.files, step), [TimeoutError()]
@@ -188,3 +191,82 @@ def test_a_merged_table_rewrites_its_base_only_when_the_additions_have_grown(spa
     assert len(table.parts.snapshot().folders) == 1
     table.add(ones(2), "small")
     assert bag(table.read().select("total")) == {(3,): 2, (2,): 9_998}
+
+
+def test_many_small_flushes_leave_the_files_of_a_large_base_alone(spark, tmp_path):
+    def ones(count):
+        return spark.range(count, numPartitions=1).selectExpr("xxhash64(id) AS key")
+
+    table = MergedTable(spark, str(tmp_path), "key bigint", lambda rows: rows.distinct())
+    table.add(ones(10_000), "base")
+    (base,) = table.parts.snapshot().folders
+    for number in range(20):
+        table.add(ones(2), f"small-{number}")
+    assert base in table.parts.snapshot().folders
+    assert len(table.parts.snapshot().folders) <= 8
+    assert table.read().count() == 10_000
+
+
+def test_merging_in_tiers_costs_little_more_than_what_arrives():
+    sizes, rewritten = {"base": 1_000_000}, 0
+    for number in range(10_000):
+        sizes[f"flush {number}"] = 1
+        if due := parts_to_merge(sizes):
+            sizes[f"merge {number}"] = sum(map(sizes.pop, due))
+            rewritten += sizes[f"merge {number}"]
+        assert "base" in sizes and len(sizes) <= 16
+    assert rewritten <= 20 * 10_000
+
+
+def test_of_two_interleaved_rewrites_the_one_that_publishes_last_fails(table):
+    table.append(rows_of(table, (1, "a")), "x")
+    snapshot = table.snapshot()
+
+    def overtake(_):
+        table.rewrite(snapshot, snapshot.folders, rows_of(table, (2, "a")))
+
+    with pytest.raises(ConcurrentRewriteError):
+        table.rewrite(snapshot, snapshot.folders, rows_of(table, (3, "a")), verify=overtake)
+    assert contents(table) == {(2, "a"): 1}
+    assert len(table.unused_folders()) == 2
+
+
+def test_of_many_claims_at_once_exactly_one_wins(table):
+    def wins(attempt):
+        name, text = f"name {attempt // 8}", str(attempt)
+        table.files.claim(name, text)
+        return table.files.read_claim(name) == text
+
+    with ThreadPoolExecutor(8) as pool:
+        assert sum(pool.map(wins, range(80))) == 10
+
+
+def test_a_commit_that_stopped_between_claim_and_log_is_completed_by_the_next_try(table):
+    claim = table.files.claim
+    table.files.claim = lambda path, text: claim(path, text) if "_claims" in path else 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        table.append(rows_of(table, (1, "a")), "x")
+    table.files.claim = claim
+    assert not contents(table) and not table.has_commit("x")
+    table.append(rows_of(table, (1, "a")), "x")
+    assert contents(table) == {(1, "a"): 1} and table.has_commit("x")
+
+
+def test_an_old_table_takes_no_more_listing_and_reading_than_a_young_one(spark, tmp_path):
+    def work_after(commits):
+        for number in range(commits):
+            entry = tmp_path / str(commits) / "_log" / f"{number:010d}" / "claim.json"
+            entry.parent.mkdir(parents=True)
+            entry.write_text(f'{{"write": "_write=rewrite-{number}~0", "basis": {number}}}')
+        table, calls = Table(spark, str(tmp_path / str(commits)), SCHEMA, ["part"]), Counter()
+
+        def counted(name, action):
+            return lambda path: calls.update([name]) or action(path)
+
+        for name in ("find", "read_text"):
+            setattr(table.files, name, counted(name, getattr(table.files, name)))
+        table.append(rows_of(table, (1, "a")), "x")
+        assert contents(table) == {(1, "a"): 1}
+        return calls
+
+    assert work_after(100) == work_after(10_000)

@@ -1,6 +1,7 @@
 """Writing keyed rows to destinations and reading those one by one."""
 
 import math
+import time
 from dataclasses import replace
 from datetime import date
 
@@ -9,12 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
+from rowyard.audits.stored import route_lag
+from rowyard.maintenance.compaction import compact
+from rowyard.maintenance.migrate import export_history
+from rowyard.plans.configured import write_configured
 from rowyard.plans.keyed_rows import with_row_lineage, write_rebalanced, write_routed
 from rowyard.routes import NARROW, WIDE
 from rowyard.sinks.router import Flush, FlushWriter, write_flush
 from rowyard.sinks.warehouse import Warehouse
 from tests.awkward_tables import CATALOG_TABLES
-from tests.support import bag, frame, keyed_row, parquet_files, records
+from tests.support import bag, counting_reads, frame, keyed_row, parquet_files, records
 
 TABLE = "gps_test"
 
@@ -125,3 +130,52 @@ def test_the_file_bounds_hold_however_identical_rows_are_split(spark, warehouse,
         assert sum(sizes) == total
         assert 0 < min(sizes) and max(sizes) <= 100
         assert len(sizes) <= 2 * math.ceil(total / 100)
+
+
+def test_the_rows_of_one_input_partition_are_written_by_several_tasks(spark, warehouse):
+    rows = keyed(spark, *map(keyed_row, range(1_000))).coalesce(1)
+    FlushWriter(warehouse, rows, max_rows_per_file=100).write()
+    assert len({path.name.split("-")[1] for path in parquet_files(warehouse.location)}) >= 4
+
+
+def test_a_table_that_two_routes_share_shows_the_rows_of_both(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), [WIDE, replace(WIDE, name="twin", tag="other")])
+    write_flush(warehouse, keyed(spark, keyed_row(1, id="1"), keyed_row(2, "other", id="2")))
+    assert bag(warehouse.table("ALL_TEST", TABLE).select("id")) == bag([(1,), (2,)])
+    assert bag(warehouse.shared_tables()) == {("ALL_TEST", TABLE, ("twin", "wide")): 1}
+
+
+def test_rows_land_however_many_other_tables_do_not_fit(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), [replace(NARROW, dataset="T_", keys=None)])
+    misfit = "array(struct('id' AS field_name, 'STRING' AS field_type)) AS table_fields"
+    names = spark.range(10_001).selectExpr("'T_' || id AS dataset", f"'{TABLE}' AS table_name")
+    warehouse.create_tables(names.selectExpr("*", misfit))
+    rows = [keyed_row(n, "narrow", key) for n, key in enumerate(["0", "10000", "new", "a/b"])]
+    write_flush(warehouse, keyed(spark, *rows))
+    assert bag(warehouse.read().select("_dataset")) == {("T_new",): 1}
+    reasons = bag(warehouse.rejects.read().select("reason"))
+    assert reasons == {("schema_mismatch",): 2, ("bad_key",): 1}
+
+
+def test_a_delayed_route_shows_its_lag_also_after_compaction(spark, warehouse):
+    rows = keyed(spark, keyed_row(1, "wide"), keyed_row(2, "narrow"))
+    for _ in range(2):
+        writer = FlushWriter(warehouse, rows)
+        writer.write_route(WIDE)
+        time.sleep(1)
+        writer.write_route(NARROW)
+    before = bag(export_history(warehouse))
+    assert compact(warehouse) == 4
+    assert bag(export_history(warehouse)) == before
+    (lag,) = records(route_lag(export_history(warehouse)))
+    assert min(value for name, value in lag.items() if "lag" in name) >= 1
+
+
+def test_fifty_routes_scan_their_source_once(spark, tmp_path):
+    routes = [replace(WIDE, name=f"r{n}", tag=f"t{n % 25}", dataset=f"D{n}") for n in range(50)]
+    warehouse = Warehouse(spark, str(tmp_path), routes)
+    source = frame(spark, "keyed_rows", [keyed_row(n, f"t{n}") for n in range(25)])
+    rows, reads = counting_reads(source)
+    write_configured(rows, warehouse)
+    assert reads.value == 25
+    assert len(parquet_files(tmp_path)) == 50
