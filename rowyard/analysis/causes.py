@@ -5,61 +5,76 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowyard.functions.error_text import error_shape, words
-from rowyard.operators.intermediate import store
+from rowyard.operators.intermediate import Stored, store
+from rowyard.operators.skew import lookup_join
 from rowyard.sources.tables import read_table
 
 TRAIN_BEFORE = datetime(2025, 3, 8, tzinfo=timezone.utc)
-SMOOTHING = 0.01
-# The model has a weight for each feature and cause, so these two bound its size at 32 MB.
-FEATURE_COUNT = 1 << 14
-MAX_CAUSES = 256
+# How much of a term's likelihood under a cause is taken from its rate among all letters.
+SMOOTHING = 0.1
 
 
 @dataclass(frozen=True)
 class CauseModel:
-    """A classifier, and the cause that each of its classes stands for."""
+    """Naive Bayes as a table, with a row for each term and cause that occurred together.
 
-    causes: list[str]
-    classifier: NaiveBayesModel
-
-    def predict(self, letters: DataFrame) -> DataFrame:
-        """Add ``predicted_cause``, going by ``error_text`` alone."""
-        features = _with_features(letters.withColumn("shape", error_shape(F.col("error_text"))))
-        cause = F.get(F.lit(self.causes), F.col("prediction").cast("int"))
-        predicted = self.classifier.transform(features)
-        return predicted.select(*letters.columns, cause.alias("predicted_cause"))
+    A weight is the log of how much likelier a term is than under a cause that never had it. So all
+    other pairs weigh nothing, and there can be any number of terms and causes.
+    """
 
+    weights: Stored
+    commonest_cause: str
 
-def _with_features(shapes: DataFrame) -> DataFrame:
-    """Hash the words of each ``shape`` and its pairs of neighbouring words."""
+    def predict(self, letters: DataFrame) -> DataFrame:
+        """Add ``predicted_cause``, going by ``error_text`` alone. Each shape is scored once."""
+        shaped = letters.withColumn("shape", error_shape(F.col("error_text")))
+        terms = _with_terms(shaped.select("shape").distinct())
+        score = (F.sum("weight") + F.max("log_prior")).alias("score")
+        scores = lookup_join(terms, self.weights, "term").groupBy("shape_id", "cause").agg(score)
+        best = F.max_by("cause", F.struct("score", "cause")).alias("predicted_cause")
+        verdicts = store(scores.groupBy("shape_id").agg(best))
+        keyed = shaped.withColumn("shape_id", F.xxhash64("shape"))
+        cause = F.coalesce("predicted_cause", F.lit(self.commonest_cause)).alias("predicted_cause")
+        return lookup_join(keyed, verdicts, "shape_id", "left").select(*letters.columns, cause)
+
+
+def _with_terms(shapes: DataFrame) -> DataFrame:
+    """A row for each distinct word of a ``shape``, and for each pair of neighbouring words."""
     single = words("shape")
     pairs = F.zip_with(F.array_prepend(single, ""), single, lambda a, b: F.concat_ws(" ", a, b))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT)
-    return hashing.setBinary(True).transform(shapes.withColumn("terms", F.concat(single, pairs)))
+    term = F.explode(F.array_distinct(F.concat(single, pairs))).alias("term")
+    return shapes.withColumn("shape_id", F.xxhash64("shape")).select("*", term).drop("shape")
 
 
 def train(labelled: DataFrame) -> CauseModel | None:
-    """Fit naive Bayes to ``error_text`` and ``cause``; None if there is nothing to learn from.
+    """Count the terms of ``error_text`` by ``cause``; None if there is nothing to learn from.
 
-    Letters that differ only in their values become one weighted example. Should operators have
-    used more than ``MAX_CAUSES`` labels, the model names the most common ones only.
+    Letters that differ only in their values become one weighted example.
     """
     shape = error_shape(F.col("error_text")).alias("shape")
     examples = store(labelled.groupBy(shape, "cause").count()).rows
-    by_use = examples.groupBy("cause").agg(F.sum("count").alias("letters"))
-    causes = [row["cause"] for row in by_use.orderBy(F.desc("letters"), "cause").take(MAX_CAUSES)]
-    if not causes:
+    causes = store(examples.groupBy("cause").agg(F.sum("count").alias("of_cause")))
+    commonest = F.max_by("cause", F.struct("of_cause", "cause"))
+    total, commonest_cause = causes.rows.agg(F.sum("of_cause"), commonest).first()
+    if total is None:
         return None
-    label = F.array_position(F.lit(causes), F.col("cause")) - 1
-    numbered = examples.withColumn("label", label).where("label >= 0")
-    bayes = NaiveBayes(weightCol="count", smoothing=SMOOTHING, probabilityCol="")
-    return CauseModel(causes, bayes.fit(_with_features(numbered)))
+
+    together = _with_terms(examples).groupBy("term", "cause").agg(F.sum("count").alias("of_both"))
+    together = store(together).rows
+    terms = store(together.groupBy("term").agg(F.sum("of_both").alias("of_term")))
+    lift = F.col("of_both") / F.col("of_cause") * total / F.col("of_term")
+    # Decimals add up to the same score in any order.
+    weights = lookup_join(lookup_join(together, causes, "cause"), terms, "term").select(
+        "term",
+        "cause",
+        F.log1p(lift * (1 - SMOOTHING) / SMOOTHING).cast("decimal(8,5)").alias("weight"),
+        F.log("of_cause").cast("decimal(8,5)").alias("log_prior"),
+    )
+    return CauseModel(store(weights), commonest_cause)
 
 
 def classify(letters: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataFrame:

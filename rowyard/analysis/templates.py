@@ -65,8 +65,8 @@ def error_templates(letters: DataFrame, min_variants: int = MIN_VARIANTS) -> Dat
     """Each template with its number of letters, when it was first and last seen, and an example.
 
     What looks like a value is masked first. A plain word is then taken for a value where other
-    errors have a wildcard in its place, or many different words. Letters without a text have the
-    empty template.
+    errors have a wildcard in its place, or many different words. That is repeated, a word per
+    template at a time, until nothing changes. Letters without a text have the empty template.
     """
     singles = letters.select(
         error_shape(F.col("error_text")).alias("shape"),
@@ -75,12 +75,18 @@ def error_templates(letters: DataFrame, min_variants: int = MIN_VARIANTS) -> Dat
         F.col("failed_ts").alias("last_seen"),
         F.col("letter_id").alias("example_letter_id"),
     )
-    shapes = store(_with_signature(_add_up(singles, "shape"))).rows
     masked = F.transform(
         words("shape"), lambda word, at: F.when(at == F.col("position"), WILDCARD).otherwise(word)
     )
-    placed = shapes.join(_value_positions(shapes, min_variants), "signature", "left")
-    templates = _add_up(placed.withColumn("template", F.concat_ws(" ", masked)), "template")
+    shapes = singles
+    while True:
+        shapes = store(_with_signature(_add_up(shapes, "shape"))).rows
+        positions = store(_value_positions(shapes, min_variants)).rows
+        if positions.isEmpty():
+            break
+        placed = shapes.join(positions, "signature", "left")
+        shapes = placed.withColumn("shape", F.concat_ws(" ", masked))
+    templates = shapes.drop("hashes", "signature").withColumnRenamed("shape", "template")
     return templates.select(F.xxhash64("template").alias("template_id"), "*")
 
 

@@ -84,9 +84,8 @@ def forecast_volume(
 ) -> DataFrame:
     """Each key's expected messages in each hour of a UTC day, beside those that came.
 
-    A key's own mean for an hour of the days before is unbiased but noisy. It is pulled towards
-    the daily pattern of all keys together, scaled to the key's share, by as much as noise explains
-    the distance between the two (James-Stein shrinkage). A key with a pattern of its own keeps it.
+    The forecast is the key's own mean for that hour on the days before. It borrows nothing from
+    other keys or hours, so a burst in one place cannot distort the pattern anywhere else.
     """
     target = (day - date(1970, 1, 1)).days
     first = target - training_days
@@ -99,28 +98,16 @@ def forecast_volume(
     counts = _hourly_counts(recent).unionByName(every_day, allowMissingColumns=True)
 
     past = F.when(F.col("day") < target, F.col("messages"))
-    own, pooled = F.col("own"), F.col("pooled")
-
-    def ratio_within_key(part: Column, whole: Column) -> Column:
-        key = Window.partitionBy("route_key")
-        return F.zeroifnull(F.try_divide(F.sum(part).over(key), F.sum(whole).over(key)))
-
-    cells = (
+    return (
         _with_silent_hours(counts)
         .groupBy("route_key", "hour")
         .agg(
             F.max("day").alias("day"),
             F.max_by("messages", "day").alias("actual"),
-            F.avg(past).alias("own"),
-            (F.variance(past) / training_days).alias("noise"),
+            F.avg(past).alias("forecast"),
         )
-        .withColumn("all_keys", F.sum(own).over(Window.partitionBy("hour")))
-        .withColumn("pooled", F.col("all_keys") * ratio_within_key(own, F.col("all_keys")))
+        .select("route_key", _hour_start(), "actual", "forecast")
     )
-    pull = F.least(F.lit(1.0), ratio_within_key(F.col("noise"), (own - pooled) ** 2))
-    # Six decimals, because the last digits depend on the order in which Spark adds.
-    forecast = (own + pull * (pooled - own)).cast("decimal(38,6)").cast("double")
-    return cells.select("route_key", _hour_start(), "actual", forecast.alias("forecast"))
 
 
 def detect_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Strict JSON objects whose members are not known beforehand.
 
 ``from_json`` into a map of strings is close to what is needed, but it ignores text after the
-object and cannot tell ``"7"`` from ``7``. The variant type also ignores trailing text, and
-refuses repeated names. So the text is prepared in two ways before ``from_json`` reads it:
+object, cannot tell ``"7"`` from ``7``, and rewrites numbers. The variant type also ignores
+trailing text, and refuses repeated names. So the text is prepared before ``from_json`` reads it:
 
 * Each string value gets a mark as its first character, which no other value can start with.
+* Each number but the plain short integers becomes a string with another mark, and so stays as it
+  was written.
 * The text is put in an array, followed by a seal that no sender can guess. The seal is read as
   the second element only if the text was exactly one value.
 
 A *value* below is a member or element in that marked form. JSON null is SQL null.
 
-To protect itself, the parser also refuses nesting over 1,000 deep, names over 50,000 characters
-and numbers over 100,000 digits.
+``from_json`` also gives up on very deep nesting and very long names. A long text that it refuses
+therefore gets a second reading, which has no such limits.
 """
 
 from __future__ import annotations
@@ -21,23 +23,96 @@ import secrets
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowyard.functions.binding import bind
 from rowyard.functions.text import parse_integer
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "100000"}
-_MARK = "'"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNestingDepth", "maxStringLen"), str(2**31 - 1)),
+}
+# No shorter text can reach a limit of the parser.
+_SECOND_READING_BYTES = 1_900
+
+_MARK, _NUMBER_MARK = "'", "#"
 _REST_OF_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+")'
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+)'
+_SHORT_INTEGER = r"(?:0|-?+[1-9][0-9]{0,17}+)(?![0-9.eE])"
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|"{_REST_OF_STRING}|{_SHORT_INTEGER})*+)'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+(?!\s*+:)"
+_TOKEN = rf'"{_REST_OF_STRING}|[a-z0-9-]++|\S'
 
 
 def with_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add a map of the text's top-level members, null unless it is one strict JSON object."""
-    marked = F.regexp_replace(text, f"{_UP_TO_STRING_VALUE}({_REST_OF_STRING})", f"$1{_MARK}$2")
-    seal = secrets.token_hex(8)
-    sealed = F.concat(F.lit("["), marked, F.lit(f',{{"seal":"{seal}"}}]'))
-    parsed = rows.withColumn(name, F.from_json(sealed, "array<map<string,string>>", _STRICT))
-    members = F.when(F.get(name, 1)["seal"] == seal, F.get(name, 0))
+    marked = F.regexp_replace(text, f'{_UP_TO_STRING_VALUE}"({_REST_OF_STRING})', f'$1"{_MARK}$2')
+    marked = F.regexp_replace(marked, f"{_UP_TO_NUMBER}({_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
     # Filters do not pass a generator. Without it, each would get its own copy of the parse.
-    return parsed.withColumn(name, F.explode(F.array(members)))
+    return rows.withColumn(name, F.explode(F.array(_members(marked))))
+
+
+def _parse_sealed(text: Column, value_type: str, seal_place: str | int) -> Column:
+    """The text as a value of a type, or null unless the parser read exactly that to its end."""
+    seal = secrets.token_hex(8)
+    sealing = f',["{seal}"]]' if seal_place == 0 else f',{{"{seal_place}":"{seal}"}}]'
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(sealing)), f"array<{value_type}>", _STRICT)
+    return bind(both, lambda read: F.when(F.get(read, 1)[seal_place] == seal, F.get(read, 0)))
+
+
+def _members(marked: Column) -> Column:
+    def second_reading(text: Column) -> Column:
+        # The parser skips over a value of any depth, and so still judges the grammar.
+        outline = F.regexp_replace(text, rf'\G([^"]*+){_VALID_STRING}', '$1""')
+        is_valid = _parse_sealed(outline, "struct<seal string>", "seal").isNotNull()
+        is_long = F.octet_length(text) > _SECOND_READING_BYTES
+        return F.when(is_long & is_valid, bind(F.transform(_parts(text), _member), _as_map))
+
+    return F.coalesce(
+        _parse_sealed(marked, "map<string,string>", "seal"), bind(marked, second_reading)
+    )
+
+
+def _parts(container: Column) -> Column:
+    """The tokens of each member or element of a valid object or array."""
+
+    def step(state: Column, token: Column) -> Column:
+        depth = state.depth + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        is_cut = (depth == 0) | ((depth == 1) & (token == ","))
+        cuts = F.when(is_cut, F.array_append(state.cuts, state.place)).otherwise(state.cuts)
+        return F.struct(depth.alias("depth"), (state.place + 1).alias("place"), cuts.alias("cuts"))
+
+    def split(tokens: Column) -> Column:
+        def between(cuts: Column) -> Column:
+            def part(cut: Column, number: Column) -> Column:
+                return F.slice(tokens, cut + 1, F.get(cuts, number + 1) - cut - 1)
+
+            return F.filter(F.transform(cuts, part), lambda some: F.array_size(some) > 0)
+
+        start = F.expr("struct(0 AS depth, 1 AS place, array(1) AS cuts)")
+        return F.aggregate(tokens, start, step, lambda state: between(state.cuts))
+
+    return bind(F.regexp_extract_all(container, F.lit(_TOKEN), 0), split)
+
+
+def _value(tokens: Column) -> Column:
+    text = F.array_join(tokens, "")
+    content = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    return F.when(text.startswith('"'), F.get(content, 0)).when(text != "null", text)
+
+
+def _member(tokens: Column) -> Column:
+    name, value = F.slice(tokens, 1, 1), F.slice(tokens, 3, F.size(tokens))
+    return F.struct(_value(name).alias("name"), _value(value).alias("value"))
+
+
+def _as_map(members: Column) -> Column:
+    """Of members with the same name, one stays."""
+
+    def distinct(ordered: Column) -> Column:
+        return F.filter(ordered, lambda it, at: ~it["name"].eqNullSafe(F.get(ordered, at - 1)["name"]))
+
+    return F.map_from_entries(bind(F.sort_array(members), distinct))
 
 
 def is_string(value: Column) -> Column:
@@ -70,21 +145,29 @@ def as_string(value: Column) -> Column:
 
 
 def as_text(value: Column) -> Column:
-    """A string's content, or the compact JSON text of any other value."""
-    unmarked = F.regexp_replace(value, f"{_UP_TO_STRING_VALUE}{_MARK}({_REST_OF_STRING})", "$1$2")
-    return F.coalesce(as_string(value), unmarked)
+    """A string's content, or the compact JSON text of any other value, with numbers as written."""
+    marked = f'(?:("){_MARK}({_REST_OF_STRING})|"{_NUMBER_MARK}([^"]*+)")'
+    unmarked = F.regexp_replace(value, _UP_TO_STRING_VALUE + marked, "$1$2$3$4")
+    return F.coalesce(as_string(value), _marked_number(value), unmarked)
+
+
+def _marked_number(value: Column) -> Column:
+    return F.when(value.startswith(_NUMBER_MARK), F.substr(value, F.lit(len(_NUMBER_MARK) + 1)))
 
 
 def as_integer(value: Column, *, allow_quoted: bool) -> Column:
     """A 64-bit integer written without fraction or exponent; null for anything else."""
-    return parse_integer(F.coalesce(as_string(value), value) if allow_quoted else value)
+    quoted = [as_string(value)] if allow_quoted else []
+    return parse_integer(F.coalesce(*quoted, _marked_number(value), value))
 
 
 def as_object(value: Column) -> Column:
     """A nested object's members as a map of values; null for every other type."""
-    return F.when(is_object(value), F.from_json(value, "map<string,string>", _STRICT))
+    return F.when(is_object(value), _members(value))
 
 
 def as_array(value: Column) -> Column:
     """A nested array's elements as values; null for every other type."""
-    return F.when(is_array(value), F.from_json(value, "array<string>", _STRICT))
+    second_reading = F.transform(_parts(value), _value)
+    elements = F.coalesce(_parse_sealed(value, "array<string>", 0), second_reading)
+    return F.when(is_array(value), elements)

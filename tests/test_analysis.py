@@ -4,6 +4,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from rowyard.operators.intermediate import MAX_BROADCAST_BYTES
 from rowyard.plans.keyed_rows import write_with_rejects
 from rowyard.session import temporary_settings
 from rowyard.sources.tables import read_table
-from tests.support import at, bag, frame, records
+from tests.support import at, bag, frame, message, records
 
 KEY_OR_INVALID = """
     if(regexp_full_match(attributes['route_key'], '[1-9]|10'), attributes['route_key'], 'invalid')
@@ -222,3 +223,49 @@ def test_templates_are_recovered_from_the_errors_that_they_made(spark):
     assert bag(found.select("template", "letters", "first_seen")) == bag(
         (template, made.count(template), at(minutes=made.index(template))) for template in values
     )
+
+
+def test_errors_with_two_variable_words_give_one_template(spark):
+    names = ["".join(letters) for letters in product("bcdfg", "aeio")]
+    texts = (f"user {user} may not write to table {table}s" for user, table in product(names, names))
+    letters = [
+        {"letter_id": number, "failed_ts": at(), "error_text": text}
+        for number, text in enumerate(texts)
+    ]
+    found = templates.error_templates(frame(spark, "dead_letters", letters))
+    assert bag(found.select("template", "letters")) == {("user * may not write to table *", 400): 1}
+
+
+def test_hundreds_of_causes_can_all_be_told_apart(spark):
+    words = ["".join(letters) for letters in product("bcdfg", "aeio", "klmnp", "aeio")]
+    letters = [
+        {
+            "letter_id": number,
+            "failed_ts": at(days=days),
+            "error_text": f"the write failed with {word}",
+            "cause": word,
+        }
+        for number, (word, days) in enumerate(product(words, (0, 1, 2, 6)))
+    ]
+    tested = causes.classify(frame(spark, "dead_letters", letters)).where("subset = 'test'")
+    expected = [(letter["letter_id"], letter["cause"]) for letter in letters[3::4]]
+    assert bag(tested.select("letter_id", "predicted_cause")) == bag(expected)
+
+
+@pytest.mark.parametrize("seed", [None, 1, 2])
+def test_bursts_and_erratic_keys_do_not_spoil_the_forecast(spark, seed):
+    rng, counts = random.Random(seed), {}
+    for key, day, hour in product(range(1, 11), range(7), range(24)):
+        regular = (6 if (hour < 12) == key % 2 else 2) + 60 * ((day, hour) == (2, 5))
+        counts[key, day, hour] = rng.choice([0, 0, 0, 1, 2, 15]) if seed else regular
+    slots = (slot for slot, count in counts.items() for _ in range(count))
+    rows = [
+        message(number, publish_ts=at(days=day, hours=hour), attributes={"route_key": str(key)})
+        for number, (key, day, hour) in enumerate(slots)
+    ]
+    found = volume.forecast_volume(frame(spark, "inbound_messages", rows), at(days=6).date())
+    error_of_mean = sum(
+        abs(counts[key, 6, hour] - sum(counts[key, day, hour] for day in range(6)) / 6)
+        for key, hour in product(range(1, 11), range(24))
+    )
+    assert sum(abs(row["actual"] - row["forecast"]) for row in records(found)) <= 1.1 * error_of_mean

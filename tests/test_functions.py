@@ -15,7 +15,8 @@ from rowyard.functions.fingerprints import multiset_fingerprint
 from rowyard.functions.keys import stable_key
 from rowyard.functions.text import is_base64, parse_integer
 from tests.awkward_tables import LONG_MAX, LONG_MIN, ODD_IDS
-from tests.support import assert_fair, bag, frame, physical_plan, records
+from rowyard.operators.payloads import decode_payloads, unpack_records
+from tests.support import assert_fair, bag, frame, message, physical_plan, records
 
 
 def evaluate(spark, function, values, value_type="string"):
@@ -116,7 +117,52 @@ def test_json_is_parsed_once_however_many_filters_look_at_it(spark):
     texts = spark.range(3).select(F.col("id").cast("string").alias("text"))
     parsed = strict_json.with_object(texts, "members", F.col("text"))
     used = parsed.where("members['a'] = 'x' OR members['b'] = 'y'").selectExpr("members['c']")
-    assert physical_plan(used).count("from_json") == 1
+    assert physical_plan(used).count("from_json(ArrayType(MapType") == 1
+
+
+def _decoded(spark, *payloads):
+    """The id, name and reason that each payload gives as a message, and as one of its records."""
+    texts = [*payloads, *(f'{{"records": [ {text} , {{}}]}}' for text in payloads)]
+    rows = [
+        message(number, payload=text.encode(), attributes={"route_key": "1"})
+        for number, text in enumerate(texts)
+    ]
+    messages = frame(spark, "inbound_messages", rows)
+    whole = decode_payloads(messages).where(F.col("message_id") < len(payloads))
+    nested = unpack_records(messages).where("record_no = 0")
+    return [
+        [(row.id, row.name, row.reason) for row in sorted(found.collect())]
+        for found in (whole, nested)
+    ]
+
+
+def test_json_numbers_stay_as_they_were_written(spark):
+    numbers = ["1.10", "12345678.9", "1e400", "-1E-400", "12345678901234567890.1234567890", "-0"]
+    names = [*numbers, "7" * 30, *(f'{{"a":[{number},"{number}",3]}}' for number in numbers)]
+    expected = [(-(2**63), name, None) for name in names]
+    payloads = (f'{{"id": -9223372036854775808, "name": {name}}}' for name in names)
+    assert _decoded(spark, *payloads) == [expected, expected]
+
+
+def test_json_has_no_limit_on_depth_names_or_numbers(spark):
+    deep, long_name, long_number = "[" * 5_000 + "1.50" + "]" * 5_000, "n" * 60_000, "9" * 200_000
+    cases = {
+        f'{{"more": {deep}, "id": 1, "name": "a\\n,]\\u00e9"}}': (1, "a\n,]é", None),
+        f'{{"id": "2", "name": {deep}, "id": "2"}}': (2, deep, None),
+        f'{{"{long_name}": true, "id": 3, "name": null}}': (3, None, None),
+        f'{{"id": 4, "name": {{"{long_name}": "x"}}}}': (4, f'{{"{long_name}":"x"}}', None),
+        f'{{"id": 5, "name": {long_number}}}': (5, long_number, None),
+        f'{{"id": {long_number}}}': (None, None, "bad_id"),
+    }
+    assert _decoded(spark, *cases) == [list(cases.values())] * 2
+
+
+def test_the_second_reading_of_json_is_as_strict_as_the_first(spark):
+    # Made-up payloads, deliberately damaged after a member that is too deep for the first reading.
+    start = '{"more": ' + "[" * 2_000 + "]" * 2_000
+    endings = ["", "} x", "},{}", ',}', ',"a":01}', ',"a":1.}', ',"a":"\t"}', ',"a":"\\x"}', ",1.5:2}"]
+    payloads = [*(start + ending for ending in endings), start[:-1] + "}}", f"[{start}}}]"]
+    assert _decoded(spark, *payloads)[0] == [(None, None, "malformed")] * len(payloads)
 
 
 def test_fingerprints_tell_repeats_and_nulls_apart_but_not_order(spark):
