@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowyard.cli import options as shared
 from rowyard.plans import (
+    archiving,
     backfill,
     configured,
     decoded,
@@ -19,19 +21,20 @@ from rowyard.plans import (
     key_history,
     keyed_rows,
     messages,
+    outage,
     probe,
     tenants,
 )
-from rowyard.routes import NARROW, STANDARD_ROUTES, Route
+from rowyard.routes import NARROW, PREFIXED_ROUTES, STANDARD_ROUTES, Route
 from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.tables import read_at
 from rowyard.sources.ticks import TICK_DURATION, TICK_INTERVAL
-from rowyard.streaming import quota
+from rowyard.streaming import following, quota
 
 
 def _probe(spark: SparkSession, options: Namespace) -> None:
     timing = options.tick_interval, options.duration, options.flush_interval
-    probe.run_probe(spark, options.output, *timing, job=options.name)
+    probe.run_probe(shared.open_warehouse(spark, options, PREFIXED_ROUTES), *timing, options.name)
 
 
 def _streaming(
@@ -42,7 +45,7 @@ def _streaming(
     def run(spark: SparkSession, options: Namespace) -> None:
         start(
             shared.open_stream(spark, options, table),
-            warehouse=Warehouse(spark, options.output, routes),
+            warehouse=shared.open_warehouse(spark, options, routes),
             job=options.name,
             **shared.stream_arguments(options),
         ).awaitTermination()
@@ -62,7 +65,7 @@ def _quota(spark: SparkSession, options: Namespace) -> None:
 
 
 def _events(spark: SparkSession, options: Namespace) -> None:
-    warehouse = Warehouse(spark, options.output)
+    warehouse = shared.open_warehouse(spark, options)
     event_log.route_events(read_at(spark, options.source, "events"), warehouse)
     event_log.describe_destinations(warehouse).orderBy("dataset").show(truncate=False)
 
@@ -70,12 +73,31 @@ def _events(spark: SparkSession, options: Namespace) -> None:
 def _configured(spark: SparkSession, options: Namespace) -> None:
     routes = configured.load_routes(read_at(spark, options.routes, "route_defs"))
     keyed = read_at(spark, options.source, "keyed_rows")
-    configured.write_configured(keyed, Warehouse(spark, options.output, routes))
+    configured.write_configured(keyed, shared.open_warehouse(spark, options, routes))
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     lines = read_at(spark, options.source, "archive_lines")
-    backfill.load_archive(lines, Warehouse(spark, options.output))
+    backfill.load_archive(lines, shared.open_warehouse(spark, options))
+
+
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    stream = shared.open_stream(spark, options, "inbound_messages")
+    archive = archiving.message_archive(spark, options.output)
+    archiving.start_archiving(stream, archive, **shared.stream_arguments(options)).awaitTermination()
+
+
+def _rebuild(spark: SparkSession, options: Namespace) -> None:
+    lines = archiving.read_archive(archiving.message_archive(spark, options.source), options.day)
+    backfill.load_archive(lines, shared.open_warehouse(spark, options))
+
+
+def _follow(spark: SparkSession, options: Namespace) -> None:
+    following.start_copying(
+        Warehouse(spark, options.source),
+        following.received_table(spark, options.output),
+        **shared.stream_arguments(options),
+    ).awaitTermination()
 
 
 def _add_name(job: ArgumentParser, default: str) -> None:
@@ -84,12 +106,12 @@ def _add_name(job: ArgumentParser, default: str) -> None:
 
 def register(jobs: shared.Jobs) -> None:
     def stream(name: str, run: shared.Run, purpose: str, remembers: bool = False) -> ArgumentParser:
-        job = jobs.add(name, run, purpose, source="the arriving files")
+        job = jobs.add_writer(name, run, purpose, source="the arriving files")
         _add_name(job, name)
         shared.add_stream_options(job, remembers)
         return job
 
-    job = jobs.add("probe", _probe, "write a constant row to both routes on every tick")
+    job = jobs.add_writer("probe", _probe, "write a constant row to both routes on every tick")
     _add_name(job, "probe")
     shared.add_flush_interval(job)
     shared.add_duration(job, "--tick-interval", TICK_INTERVAL, "time between ticks")
@@ -105,6 +127,11 @@ def register(jobs: shared.Jobs) -> None:
         _streaming(messages.start_independent_keys_job),
         "copy each message to both routes, drawing a key for each",
     )
+    stream(
+        "attribute-key",
+        _streaming(messages.start_attribute_key_job),
+        "copy each message to both routes under the key that it names",
+    )
     stream(
         "decode",
         _streaming(decoded.start_decoding_job),
@@ -132,6 +159,11 @@ def register(jobs: shared.Jobs) -> None:
         _streaming(keyed_rows.start_keyed_rows_job, table="keyed_rows"),
         "store the keyed rows of another job's fan-out",
     )
+    stream(
+        "guarded",
+        _streaming(outage.start_guarded_job, table="keyed_rows"),
+        "store keyed rows table by table, logging attempts and keeping dead letters",
+    )
     job = stream("key-history", _key_history, "route by each publisher's key", remembers=True)
     job.add_argument("--assignments", required=True, help="location of the key assignments")
     job = stream("quota", _quota, "divert a flooding publisher's messages", remembers=True)
@@ -139,7 +171,15 @@ def register(jobs: shared.Jobs) -> None:
         "--quota", type=shared.positive_integer, default=quota.QUOTA, help="per five minutes"
     )
 
-    jobs.add("events", _events, "route a table of events", source="the events")
-    jobs.add("backfill", _backfill, "load archived messages", source="the archive lines")
-    job = jobs.add("configured", _configured, "route by a table of routes", source="the keyed rows")
+    jobs.add_writer("events", _events, "route a table of events", source="the events")
+    jobs.add_writer("backfill", _backfill, "load archived messages", source="the archive lines")
+    job = jobs.add_writer("configured", _configured, "route by a table of routes", "the keyed rows")
     job.add_argument("--routes", required=True, help="location of the route definitions")
+    job = jobs.add_writer("rebuild", _rebuild, "load what the archive job kept", "the archive")
+    job.add_argument("--day", type=date.fromisoformat, help="only this UTC day (default: all)")
+
+    job = jobs.add("archive", _archive, "keep raw messages", "the arriving files", "the archive")
+    shared.add_stream_options(job, remembers=False)
+    job = jobs.add("follow", _follow, "copy each appended row once", "the warehouse", "the copy")
+    shared.add_flush_interval(job)
+    job.add_argument("--drain", action="store_true", help="stop after what is there now")

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowyard.routes import STANDARD_ROUTES, Route
+from rowyard.sinks.retry import RetryPolicy
+from rowyard.sinks.sql_names import SqlNames
+from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.tables import stream_at
 from rowyard.streaming.flushes import FLUSH_INTERVAL
 
@@ -26,6 +30,12 @@ def positive_integer(text: str) -> int:
     return int(text)
 
 
+def whole_number(text: str) -> int:
+    if int(text) < 0:
+        raise ValueError(text)
+    return int(text)
+
+
 def instant(text: str) -> datetime:
     """An ISO date or time, in UTC unless it names an offset."""
     parsed = datetime.fromisoformat(text)
@@ -48,6 +58,10 @@ class Jobs:
         job.add_argument("--output", required=True, help=f"location of {output}")
         return job
 
+    def add_writer(self, name: str, run: Run, purpose: str, source: str = "") -> ArgumentParser:
+        """A job that changes a warehouse, which it gets from ``open_warehouse``."""
+        return _add_warehouse_options(self.add(name, run, purpose, source))
+
 
 def add_duration(job: ArgumentParser, flag: str, default: timedelta | None, meaning: str) -> None:
     shown = f"{default.total_seconds():g}" if default else "forever"
@@ -68,6 +82,29 @@ def add_stream_options(job: ArgumentParser, remembers: bool) -> None:
         add_duration(job, "--remember-for", None, "how long to keep a row's id after it arrived")
 
 
+def _add_warehouse_options(job: ArgumentParser) -> ArgumentParser:
+    job.add_argument(
+        "--retry-limit",
+        type=whole_number,
+        default=RetryPolicy.max_retries,
+        help="how often to repeat a write after transient failures (default: %(default)s)",
+    )
+    job.add_argument(
+        "--serve", action="store_true", help="keep the tables' names in Spark's catalog current"
+    )
+    return job
+
+
+def open_warehouse(
+    spark: SparkSession, options: Namespace, routes: Sequence[Route] = STANDARD_ROUTES
+) -> Warehouse:
+    """The warehouse at ``--output``, with the job's retry limit."""
+    warehouse = Warehouse(spark, options.output, routes, retry=RetryPolicy(options.retry_limit))
+    if options.serve:
+        SqlNames.serve(warehouse)
+    return warehouse
+
+
 def open_stream(spark: SparkSession, options: Namespace, table: str) -> DataFrame:
     bound = {"maxBytesPerTrigger": options.max_flush_bytes} if options.max_flush_bytes else {}
     return stream_at(spark, options.source, table, options.format, bound)

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from rowyard.cli import options as shared
 from rowyard.cli.observe import MONITORS
-from rowyard.maintenance import compaction, migrate, repair, replay, resharding, retention
+from rowyard.maintenance import compaction, erasure, migrate, repair, replay, resharding, retention
 from rowyard.plans.configured import load_routes
+from rowyard.plans.serving import set_up_standard_tables
 from rowyard.plans.tenants import TENANT_ROUTE
-from rowyard.routes import STANDARD_ROUTES
+from rowyard.routes import STANDARD_ROUTES, Route
+from rowyard.sinks.guarded import GuardedSink
+from rowyard.sinks.sql_names import SqlNames
 from rowyard.sinks.table import MAX_ROWS_PER_FILE
 from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.history import read_history, write_history
@@ -22,11 +26,14 @@ from rowyard.streaming.quota import OVERFLOW
 BUILT_IN_ROUTES = (*STANDARD_ROUTES, TENANT_ROUTE, OVERFLOW)
 
 
-def _with_all_routes(spark: SparkSession, options: Namespace) -> Warehouse:
-    routes = BUILT_IN_ROUTES
+def _all_routes(spark: SparkSession, options: Namespace) -> Sequence[Route]:
     if options.routes:
-        routes = load_routes(read_at(spark, options.routes, "route_defs"))
-    return Warehouse(spark, options.output, routes)
+        return load_routes(read_at(spark, options.routes, "route_defs"))
+    return BUILT_IN_ROUTES
+
+
+def _with_all_routes(spark: SparkSession, options: Namespace) -> Warehouse:
+    return shared.open_warehouse(spark, options, _all_routes(spark, options))
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -43,7 +50,7 @@ def _list_unused(spark: SparkSession, options: Namespace) -> None:
     if options.monitor:
         tables = [MONITORS[options.monitor].open_table(spark, options.output).parts]
     else:
-        warehouse = _with_all_routes(spark, options)
+        warehouse = Warehouse(spark, options.output, _all_routes(spark, options))
         tables = [*map(warehouse.storage, warehouse.routes), warehouse.rejects]
     for table in tables:
         for folder in table.unused_folders():
@@ -51,15 +58,47 @@ def _list_unused(spark: SparkSession, options: Namespace) -> None:
 
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
-    print(f"Restored {repair.repair(Warehouse(spark, options.output))} rows.")
+    print(f"Restored {repair.repair(shared.open_warehouse(spark, options))} rows.")
 
 
 def _reshard(spark: SparkSession, options: Namespace) -> None:
-    print(f"Moved {resharding.reshard(Warehouse(spark, options.output))} rows.")
+    print(f"Moved {resharding.reshard(shared.open_warehouse(spark, options))} rows.")
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    messages = read_at(spark, options.source, "inbound_messages")
+    assignments = read_at(spark, options.assignments, "key_assignments")
+    doomed = erasure.messages_of_departed(messages, assignments)
+    outcome = erasure.erase(_with_all_routes(spark, options), doomed)
+    print(f"Erased {outcome.rows} rows.")
+    if outcome.left_to_reclaim:
+        print("Copies may remain until these are deleted:", *outcome.left_to_reclaim, sep="\n")
 
 
 def _replay(spark: SparkSession, options: Namespace) -> None:
-    replay.replay(read_at(spark, options.source, "dead_letters"), Warehouse(spark, options.output))
+    letters = read_at(spark, options.source, "dead_letters")
+    replay.replay(letters, shared.open_warehouse(spark, options))
+
+
+def _replay_rejects(spark: SparkSession, options: Namespace) -> None:
+    replay.replay_rejects(_with_all_routes(spark, options))
+
+
+def _redeliver(spark: SparkSession, options: Namespace) -> None:
+    sink = GuardedSink(_with_all_routes(spark, options))
+    sink.replay()
+    print(f"{sink.undelivered().count()} rows are still undelivered.")
+
+
+def _set_up(spark: SparkSession, options: Namespace) -> None:
+    warehouse = Warehouse(spark, options.output)
+    set_up_standard_tables(warehouse)
+    SqlNames.serve(warehouse)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    SqlNames.serve(Warehouse(spark, options.source, _all_routes(spark, options)))
+    spark.sql(options.statement).write.parquet(options.output)
 
 
 def _create_tables(spark: SparkSession, options: Namespace) -> None:
@@ -72,26 +111,37 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     history = read_history(spark, options.source)
-    migrate.import_history(history, Warehouse(spark, options.output), options.name)
+    migrate.import_history(history, shared.open_warehouse(spark, options), options.name)
 
 
-def register(jobs: shared.Jobs) -> None:
-    def for_any_routes(name: str, run: shared.Run, purpose: str) -> ArgumentParser:
-        job = jobs.add(name, run, purpose)
-        job.add_argument("--routes", help="location of route definitions (default: built-in ones)")
-        return job
+def _for_any_routes(job: ArgumentParser) -> ArgumentParser:
+    job.add_argument("--routes", help="location of route definitions (default: built-in ones)")
+    return job
 
-    job = for_any_routes("compact", _compact, "merge small files")
+
+def register(jobs: shared.Jobs) -> None:
+    job = _for_any_routes(jobs.add_writer("compact", _compact, "merge small files"))
     job.add_argument("--max-rows-per-file", type=shared.positive_integer, default=MAX_ROWS_PER_FILE)
     job.add_argument("--day", type=date.fromisoformat, help="only this UTC day (default: all)")
-    job = for_any_routes("expire", _expire, "remove old flushes")
+    job = _for_any_routes(jobs.add_writer("expire", _expire, "remove old flushes"))
     shared.add_duration(job, "--retention", retention.RETENTION, "how far back to keep rows")
-    job = for_any_routes("list-unused", _list_unused, "list the folders that can be reclaimed")
+    job = jobs.add_writer("erase", _erase, "erase the publishers that have left", "their messages")
+    job.add_argument("--assignments", required=True, help="location of the key assignments")
+    _for_any_routes(job)
+    job = _for_any_routes(jobs.add("list-unused", _list_unused, "list the folders to reclaim"))
     job.add_argument("--monitor", choices=MONITORS, help="the location is this monitor's table")
+
+    jobs.add("set-up", _set_up, "create the standard tables and name them for SQL")
     jobs.add("create-tables", _create_tables, "create tables ahead", source="their definitions")
-    jobs.add("repair", _repair, "restore lost narrow rows from the shared table")
-    jobs.add("reshard", _reshard, "even out the per-key tables")
-    jobs.add("replay", _replay, "mend dead letters and route them again", source="the dead letters")
+    job = jobs.add("sql", _sql, "query the tables by name", "the warehouse", "the result")
+    _for_any_routes(job).add_argument("statement", help="a query of Spark SQL")
+
+    jobs.add_writer("repair", _repair, "restore lost narrow rows from the shared table")
+    jobs.add_writer("reshard", _reshard, "even out the per-key tables")
+    jobs.add_writer("replay", _replay, "mend dead letters and route them again", "the dead letters")
+    _for_any_routes(jobs.add_writer("replay-rejects", _replay_rejects, "mend and retry rejects"))
+    _for_any_routes(jobs.add_writer("redeliver", _redeliver, "retry what a guarded job gave up"))
+
     jobs.add("export", _export, "export the standard tables", "the warehouse", "a data folder")
-    job = jobs.add("import", _import, "take over exported tables", source="a data folder")
+    job = jobs.add_writer("import", _import, "take over exported tables", source="a data folder")
     job.add_argument("--name", required=True, help="an import of this name is done only once")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowyard.operators.fanout import fan_out_independently, rows_for
 from rowyard.plans.event_log import count_destinations
 from rowyard.routes import PREFIXED_ROUTES, WIDE
+from rowyard.sinks.router import Flush, FlushWriter
 from rowyard.sinks.warehouse import Warehouse
 from rowyard.sources.tables import stream_table
 from rowyard.sources.ticks import (
@@ -19,12 +21,20 @@ from rowyard.sources.ticks import (
     expand_schedules,
     live_ticks,
     stop_after_last_tick,
+    tick_count,
 )
-from rowyard.streaming.flushes import FLUSH_INTERVAL, start_routing
+from rowyard.streaming.flushes import FLUSH_INTERVAL, start_flushes, start_routing
 
 # The values that every tick writes.
 PROBE_ROW = {"id": 1, "name": "probe", "extra_field": "test"}
 
+_TICK = ["schedule_id", "seq"]
+
+
+def _keyed(ticks: DataFrame) -> DataFrame:
+    fields = {f.name: F.lit(PROBE_ROW[f.name]).cast(f.dataType) for f in WIDE.schema}
+    return fan_out_independently(ticks.withColumns(fields), rows_for(), *_TICK)
+
 
 def start_probe_job(
     ticks: DataFrame,
@@ -33,33 +43,46 @@ def start_probe_job(
     flush_interval: timedelta | None = FLUSH_INTERVAL,
 ) -> StreamingQuery:
     """Append the probe row to the shared table and to one per-key table for every tick."""
-    tick = ["schedule_id", "seq"]
-    fields = {f.name: F.lit(PROBE_ROW[f.name]).cast(f.dataType) for f in WIDE.schema}
+    return start_routing(
+        ticks.select(_TICK), warehouse, job, flush_interval, _keyed, PREFIXED_ROUTES
+    )
+
 
-    def keyed(elements: DataFrame) -> DataFrame:
-        return fan_out_independently(elements.withColumns(fields), rows_for(), *tick)
+def start_scheduled_probe_job(
+    schedules: DataFrame,
+    warehouse: Warehouse,
+    job: str = "scheduled-probe",
+    flush_interval: timedelta | None = FLUSH_INTERVAL,
+) -> StreamingQuery:
+    """Probe for all ticks of each schedule that arrives.
 
-    return start_routing(ticks.select(tick), warehouse, job, flush_interval, keyed)
+    One schedule may stand for any number of ticks. So a flush keeps only the schedules, and each
+    route makes the same ticks and keys from them for itself.
+    """
+    all_valid = warehouse.routes == PREFIXED_ROUTES
+
+    def write(rows: DataFrame, flush: Flush) -> None:
+        sized = replace(flush, input_rows=rows.agg(F.sum(tick_count())).first()[0])
+        FlushWriter(warehouse, _keyed(expand_schedules(rows)), sized, all_valid=all_valid).write()
+
+    return start_flushes(schedules, write, warehouse.progress(job), flush_interval)
 
 
 def run_probe(
-    spark: SparkSession,
-    output: str,
+    warehouse: Warehouse,
     tick_interval: timedelta = TICK_INTERVAL,
     duration: timedelta = TICK_DURATION,
     flush_interval: timedelta = FLUSH_INTERVAL,
     job: str = "probe",
-) -> Warehouse:
+) -> None:
     """Probe by the clock until the duration is over. A new run needs a new ``job`` name."""
-    warehouse = Warehouse(spark, output, PREFIXED_ROUTES)
-    ticks = live_ticks(spark, tick_interval, duration)
+    ticks = live_ticks(warehouse.spark, tick_interval, duration)
     stop_after_last_tick(start_probe_job(ticks, warehouse, job, flush_interval), duration)
-    return warehouse
 
 
 def ingest_ticks_prefixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the destinations hold once the probe job has run through every stored schedule."""
     warehouse = Warehouse.scratch(spark, PREFIXED_ROUTES)
-    ticks = expand_schedules(stream_table(spark, data_dir, "tick_schedules"))
-    start_probe_job(ticks, warehouse, flush_interval=None).awaitTermination()
+    schedules = stream_table(spark, data_dir, "tick_schedules")
+    start_scheduled_probe_job(schedules, warehouse, flush_interval=None).awaitTermination()
     return count_destinations(warehouse, *WIDE.schema.names).drop("route")

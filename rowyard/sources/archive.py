@@ -25,7 +25,8 @@ def _base64(value: Column) -> Column:
     return F.unbase64(F.when(is_base64(text), text))
 
 
-def _string_map(value: Column) -> Column:
+def string_map(value: Column) -> Column:
+    """An object's members as text, with null for those that are no strings."""
     members = strict_json.as_object(value)
     return F.transform_values(members, lambda _, member: strict_json.as_string(member))
 
@@ -36,10 +37,22 @@ ENVELOPE = {
     "publish_ts": ("publish_ms", _epoch_milliseconds),
     "publisher_id": ("publisher_id", _identifier),
     "payload": ("data", _base64),
-    "attributes": ("attributes", _string_map),
+    "attributes": ("attributes", string_map),
 }
 
 
+def archive_line() -> Column:
+    """A message as one line. A null column leaves its member out."""
+    envelope = F.struct(
+        "message_id",
+        F.unix_millis("publish_ts").alias("publish_ms"),
+        "publisher_id",
+        F.replace(F.base64("payload"), F.lit("\r\n"), F.lit("")).alias("data"),
+        "attributes",
+    )
+    return F.to_json(envelope, {"ignoreNullFields": "true"})
+
+
 def parse_archive(lines: DataFrame) -> DataFrame:
     """Add the envelope's columns to each line, and ``sound``: whether it can be loaded.
 

@@ -97,11 +97,9 @@ def test_live_ticks_keep_pace_resume_after_a_stop_and_end(spark, tmp_path):
     assert found == [(seq, found[0][1] + seq * interval) for seq in range(5)]
 
 
-def test_a_finished_probe_run_adds_nothing_when_it_is_started_again(spark, tmp_path):
+def test_a_finished_probe_run_adds_nothing_when_it_is_started_again(warehouse):
     for _ in range(2):
-        warehouse = probe.run_probe(
-            spark, str(tmp_path), duration=timedelta(seconds=2), flush_interval=OFTEN
-        )
+        probe.run_probe(warehouse, duration=timedelta(seconds=2), flush_interval=OFTEN)
         assert bag(warehouse.table("ALL_TEST", TABLE)) == {(1, "probe", "test"): 4}
         assert warehouse.read(NARROW).count() == 4
 
