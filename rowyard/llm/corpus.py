@@ -47,11 +47,6 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once per row, however often ``body`` and the lambdas in it refer to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def row_key() -> list[Column]:
     """doc_id and text_key, which tell rows apart even where an id is missing or used twice."""
     return [

@@ -58,7 +58,9 @@ class DecisionList:
     def first_match(self, values: Values) -> Column:
         """A CASE expression for the text of the first rule that covers a row, or null."""
         case = F.when(F.lit(False), F.lit(None).cast("string"))
-        return reduce(lambda case, rule: case.when(rule.covers(values), str(rule)), self.rules, case)
+        for rule in self.rules:
+            case = case.when(rule.covers(values), str(rule))
+        return case
 
 
 def learn_decision_list(
@@ -141,20 +143,18 @@ def _prune(rows: DataFrame, grown: Rule, min_precision: float, min_support: int)
         return None
     target, prunes = F.col("_target"), F.col("_prunes")
     shares = {"hits": target, "size": F.lit(True), "new_hits": target & prunes, "new_size": prunes}
-    counts = rows.agg(
-        *(
-            F.struct(*(F.count_if(rule.covers(rows) & of).alias(name) for name, of in shares.items()))
-            for rule in prefixes
-        )
-    ).first()
-
-    def worth(candidate: tuple[Rule, Row]) -> float:
+
+    def tally(rule: Rule) -> Column:
+        covered = rule.covers(rows)
+        return F.struct(*(F.count_if(covered & of).alias(name) for name, of in shares.items()))
+
+    def worth(candidate: tuple[Rule, Row]) -> int:
         _, covered = candidate
-        return (covered.new_hits + 1) / (covered.new_size + 2)
+        return covered.new_hits - (covered.new_size - covered.new_hits)
 
     acceptable = [
         (rule, covered)
-        for rule, covered in zip(prefixes, counts)
+        for rule, covered in zip(prefixes, rows.agg(*map(tally, prefixes)).first())
         if covered.hits >= max(min_support, min_precision * covered.size)
         and covered.new_hits >= min_precision * covered.new_size
     ]

@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowyard.llm.corpus import bind
+from rowyard.functions.binding import bind
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
 PATTERNS = {
@@ -36,11 +36,12 @@ def locate(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     A match ends where the lengths of all gaps and matches up to it add up to.
     """
 
+    def match(value: Column, gap: Column) -> Column:
+        return F.struct(value.alias("value"), F.length(gap).alias("gap"))
+
     def matches(pattern: str) -> Column:
         values, gaps = F.regexp_extract_all("text", F.lit(pattern), 0), F.split("text", pattern)
-        return F.zip_with(
-            values, gaps, lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap"))
-        )
+        return F.zip_with(values, gaps, match)
 
     kinds = (F.struct(F.lit(kind), matches(pattern)) for kind, pattern in patterns.items())
     by_kind = texts.select("row_no", F.inline(F.array(*kinds)).alias("kind", "matches"))
@@ -69,7 +70,8 @@ def find_identifiers(texts: DataFrame) -> DataFrame:
         .otherwise(True)
     )
     plain = F.when(kind.isin("card", "phone"), digits).otherwise(F.lower(value))
-    return locate(texts, PATTERNS).where(is_valid).withColumn("entity", F.concat_ws(":", kind, plain))
+    valid = locate(texts, PATTERNS).where(is_valid)
+    return valid.withColumn("entity", F.concat_ws(":", kind, plain))
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -89,7 +91,8 @@ def replace_spans(text: Column, spans: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             cut = wide.substr((4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
             # A decoder would swallow a byte order mark at the very start.
-            return F.substr(F.decode(F.concat(F.encode(F.lit(" "), "utf-32"), cut), "utf-32"), F.lit(2))
+            guarded = F.concat(F.encode(F.lit(" "), "utf-32"), cut)
+            return F.substr(F.decode(guarded, "utf-32"), F.lit(2))
 
         starts = F.array_prepend(spans["end"], 0)
         gaps = F.zip_with(starts, F.array_append(spans["start"], F.length(text)), between)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowyard.functions.binding import bind
+from rowyard.functions.text import lower_ascii
 from rowyard.llm import corpus
 from rowyard.llm.execution import materialise
 from rowyard.llm.groups import with_group_values
@@ -16,15 +18,13 @@ from rowyard.llm.line_index import LineIndex
 from rowyard.operators.unions import union_by_name
 from rowyard.session import scratch_folder
 
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 
 def hash_lines(documents: DataFrame, min_chars: int) -> DataFrame:
     """doc_id, text_key, line_no and the 128-bit line_hash of each line whose key is long enough."""
     numbered = F.posexplode(F.split(corpus.whole_text(), "\n")).alias("line_no", "line")
     lines = documents.select(*corpus.row_key(), numbered).where(F.col("doc_id").isNotNull())
     stripped = F.btrim("line", F.lit(corpus.BLANKS))
-    key = F.translate(stripped, _UPPER_CASE, _UPPER_CASE.lower())
+    key = lower_ascii(stripped)
     line_hash = F.unhex(F.substring(F.sha2(key, 256), 1, 32)).alias("line_hash")
     long_enough = lines.where(F.length(stripped) >= min_chars)
     return long_enough.select("doc_id", "text_key", "line_no", line_hash)
@@ -83,7 +83,7 @@ def _without_dropped_lines(found: Column) -> dict[str, Column]:
     return {
         "n_lines": F.size(lines).cast("bigint"),
         "n_dropped": F.coalesce(F.array_size(found["dropped"]), F.lit(0)).cast("bigint"),
-        "kept_text": F.when(found.isNull(), text).otherwise(corpus.bind(lines, kept)),
+        "kept_text": F.when(found.isNull(), text).otherwise(bind(lines, kept)),
     }
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowyard.files import Folder
+from rowyard.functions.text import sql_string
 from rowyard.session import task_count
 
 _RUN = "line_hash binary, keeper bigint"
@@ -68,10 +69,10 @@ class LineIndex:
         with ExitStack() as tables:
             for run in (run for level in self.levels for run in level):
                 name = tables.enter_context(self._table_name())
-                location = f"{self._folder.location}/{run}".replace("'", r"\'")
+                location = sql_string(f"{self._folder.location}/{run}")
                 self._spark.sql(
                     f"CREATE TABLE {name} ({_RUN}) USING parquet CLUSTERED BY (line_hash) "
-                    f"SORTED BY (line_hash) INTO {self._buckets} BUCKETS LOCATION '{location}'"
+                    f"SORTED BY (line_hash) INTO {self._buckets} BUCKETS LOCATION {location}"
                 )
                 seen = self._spark.table(name).hint("merge")
                 remaining = remaining.join(seen, "line_hash", "anti")

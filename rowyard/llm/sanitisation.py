@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowyard.functions.binding import bind
 from rowyard.llm import corpus, identifiers
 from rowyard.llm.execution import materialise
 from rowyard.llm.groups import spread_join, with_group_values
@@ -90,7 +91,7 @@ def _forms(disclosure: Disclosure) -> Column:
         stems = F.transform(distinct, lambda term: _stem(term, disclosure))
         return F.concat(distinct, F.array_distinct(stems))
 
-    return F.explode(corpus.bind(F.array_distinct(terms), with_stems)).alias("form")
+    return F.explode(bind(F.array_distinct(terms), with_stems)).alias("form")
 
 
 def _unsafe_forms(
@@ -165,7 +166,7 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        described = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        described = F.transform(spans, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
         return F.array_join(described, ",")
 
     base = list(identifiers.PATTERNS)

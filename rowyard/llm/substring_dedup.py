@@ -18,6 +18,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowyard.functions.binding import bind
 from rowyard.llm import corpus
 from rowyard.llm.execution import map_texts, materialise
 from rowyard.llm.groups import spread_join, with_group_values
@@ -104,7 +105,7 @@ def _fetch_excerpts(runs: DataFrame, texts: DataFrame) -> DataFrame:
         )
         return F.struct(run["doc_id"].alias("doc_id"), excerpt.alias("excerpt"))
 
-    served = corpus.bind(
+    served = bind(
         corpus.words_of(F.col("text")),
         lambda words: F.transform("wanted", lambda run: serve(words, run)),
     )
@@ -151,7 +152,7 @@ def _without_repeats(found: Column) -> dict[str, Column]:
         return F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(each, a + 1, b - a)))
 
     n_removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span.end - span.start)
-    kept = F.when(found.isNull(), words).otherwise(corpus.bind(words, between_spans))
+    kept = F.when(found.isNull(), words).otherwise(bind(words, between_spans))
     return {
         "n_words": F.size(words).cast("bigint"),
         "n_removed": n_removed.cast("bigint"),
