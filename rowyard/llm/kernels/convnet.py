@@ -14,8 +14,12 @@ from rowyard.llm.kernels.words import hash_words
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 4
 DIMENSIONS = 4
-# A word is the sum of three rows, so a word that shares one with another is still told apart.
-ROWS_PER_WORD = 3
+# Each filter keeps its few strongest responses, since one alone may be chance.
+POOLED = 3
+# A word is the sum of two rows of its own, so that one collision cannot confuse it with another,
+# and of two for its stem, so that its rarer forms are known too.
+ROWS_PER_WORD = 4
+STEM_BYTES = 6
 TABLE_BITS = 20
 
 _SPAN = max(WIDTHS)
@@ -28,9 +32,10 @@ _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
 def embedding_rows(texts: pa.Array) -> list[np.ndarray]:
     """For each text, the table rows of its lower-cased words, followed by padding."""
-    words = hash_words([text.translate(_TO_SPACES) for text in as_bytes(pc.utf8_lower(texts))])
-    shifts = np.arange(ROWS_PER_WORD, dtype=np.uint64)[:, None] * TABLE_BITS
-    rows = (words.values >> shifts & _PADDING_ROW - 1).astype(np.int32)
+    plain = [text.translate(_TO_SPACES) for text in as_bytes(pc.utf8_lower(texts))]
+    words, stems = hash_words(plain), ~hash_words(plain, STEM_BYTES).values
+    hashes = [each >> shift for each in (words.values, stems) for shift in (0, TABLE_BITS)]
+    rows = np.stack(hashes).astype(np.int32) & _PADDING_ROW - 1
     padding = np.full((ROWS_PER_WORD, _SPAN), _PADDING_ROW, np.int32)
     bounds = zip(words.offsets, words.offsets[1:])
     return [np.concatenate([rows[:, start:end], padding], axis=1) for start, end in bounds]
@@ -39,8 +44,8 @@ def embedding_rows(texts: pa.Array) -> list[np.ndarray]:
 class ConvNet:
     """The weights, which start out as a model that knows nothing but the share of label 1."""
 
-    def __init__(self, prior: float, seed: int = 0) -> None:
-        random = np.random.default_rng(seed)
+    def __init__(self, prior: float) -> None:
+        random = np.random.default_rng(0)
         widths = np.repeat(WIDTHS, FILTERS_PER_WIDTH)
         # All filters span the widest window. The taps beyond a filter's own width stay zero.
         self._taps = (np.arange(_SPAN) < widths[:, None])[:, :, None]
@@ -49,16 +54,16 @@ class ConvNet:
         self.filters = (random.normal(0, 0.2, shape) * self._taps).astype(np.float32)
         self.filters[:, :, 0] = self._taps[:, :, 0] / np.sqrt(widths)[:, None]
         self.biases = -np.tile(np.linspace(0, 1.5, FILTERS_PER_WIDTH), len(WIDTHS))
-        self.outputs = np.full(len(widths), 0.1)
+        self.outputs = np.full((len(widths), POOLED), 0.1)
         self.intercept = np.array([np.log(prior / (1 - prior))])
 
     def score(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of label 1 for each text's ``embedding_rows``."""
         return self._forward(texts)[0]
 
-    def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int = 0) -> None:
+    def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray, steps: int) -> None:
         """Minimise the log loss, by Adam for the filters and plain descent for the embeddings."""
-        random = np.random.default_rng(seed)
+        random = np.random.default_rng(0)
         self.table[:-1, 0] = _evidence(texts, labels) / ROWS_PER_WORD
         optimiser = _Adam([self.filters, self.biases, self.outputs, self.intercept])
         for step in range(steps):
@@ -73,30 +78,36 @@ class ConvNet:
         """Those of the mean log loss: of the dense weights, then table rows and theirs."""
         scores, pooled, rows = self._forward(texts)
         of_logits = (scores - labels) / len(labels)
-        of_pooled = of_logits[:, None] * self.outputs * (pooled > 0)
-        of_filters = np.einsum("tf,tfsd->fsd", of_pooled, self.table[rows].sum(0)) * self._taps
-        dense = [of_filters, of_pooled.sum(0), of_logits @ pooled, of_logits.sum(keepdims=True)]
-        return dense, rows, of_pooled[:, :, None, None] * self.filters
+        of_pooled = of_logits[:, None, None] * self.outputs * (pooled > 0)
+        dense = [
+            np.einsum("tfp,tfpsd->fsd", of_pooled, self.table[rows].sum(0)) * self._taps,
+            of_pooled.sum((0, 2)),
+            np.einsum("t,tfp->fp", of_logits, pooled),
+            of_logits.sum(keepdims=True),
+        ]
+        return dense, rows, of_pooled[..., None, None] * self.filters[:, None]
 
     def _forward(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
-        """The scores, each filter's strongest response, and the rows of the window that gave it."""
+        """The scores, each filter's strongest responses, and the rows of their windows."""
         rows = np.concatenate(texts, axis=1)
         bounds = offsets_of([text.shape[1] for text in texts])
-        strongest = np.full((len(texts), len(self.filters)), -np.inf)
+        strongest = np.full((len(texts), *self.outputs.shape), -np.inf)
         places = np.zeros(strongest.shape, np.int64)
-        each_filter = np.arange(len(self.filters))
+        each = np.arange(len(self.filters))[:, None]
         for first, responses in self._convolve(rows):
             end = first + responses.shape[1]
-            for text in range(np.searchsorted(bounds, first, "right") - 1, bounds.searchsorted(end)):
+            for text in range(bounds.searchsorted(first, "right") - 1, bounds.searchsorted(end)):
                 low, high = max(bounds[text], first), min(bounds[text + 1] - _SPAN + 1, end)
                 if low < high:
-                    best = responses[:, low - first : high - first].argmax(axis=1) + low
-                    values = responses[each_filter, best - first]
-                    places[text] = np.where(values > strongest[text], best, places[text])
-                    np.maximum(strongest[text], values, out=strongest[text])
-        pooled = np.maximum(strongest + self.biases, 0)
-        scores = 0.5 + 0.5 * np.tanh((pooled @ self.outputs + self.intercept) / 2)
-        return scores, pooled, rows[:, places[:, :, None] + np.arange(_SPAN)]
+                    values, at = _take_largest(responses[:, low - first : high - first])
+                    values = np.concatenate([strongest[text], values], axis=1)
+                    at = np.concatenate([places[text], at + low], axis=1)
+                    best = np.argsort(-values, kind="stable")[:, :POOLED]
+                    strongest[text], places[text] = values[each, best], at[each, best]
+        pooled = np.maximum(strongest + self.biases[:, None], 0)
+        logits = (pooled * self.outputs).sum((1, 2)) + self.intercept
+        windows = rows[:, places[..., None] + np.arange(_SPAN)]
+        return 0.5 + 0.5 * np.tanh(logits / 2), pooled, windows
 
     def _convolve(self, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Every filter's response to every window, in stretches of bounded size."""
@@ -108,6 +119,16 @@ class ConvNet:
             yield first, self.filters.reshape(len(self.filters), -1) @ windows
 
 
+def _take_largest(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Take the ``POOLED`` largest values out of each row, and give them with their places."""
+    rows = np.arange(len(responses))
+    values, places = np.empty((POOLED, len(rows))), np.empty((POOLED, len(rows)), np.int64)
+    for rank in range(POOLED):
+        places[rank] = best = responses.argmax(axis=1)
+        values[rank], responses[rows, best] = responses[rows, best], -np.inf
+    return values.T, places.T
+
+
 def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """How surely each row speaks for label 1: a log ratio of text counts, less its uncertainty.
 
@@ -132,7 +153,8 @@ class _Adam:
     def step(self, gradients: list[np.ndarray], rate: float) -> None:
         self._steps += 1
         rate *= np.sqrt(1 - 0.999**self._steps) / (1 - 0.9**self._steps)
-        for weight, mean, square, slope in zip(self._weights, self._means, self._squares, gradients):
+        state = zip(self._weights, self._means, self._squares)
+        for (weight, mean, square), slope in zip(state, gradients):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             weight -= rate * mean / (np.sqrt(square) + 1e-6)

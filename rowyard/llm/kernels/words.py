@@ -39,16 +39,24 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def hash_words(texts: Sequence[bytes]) -> Hashes:
-    """Hash the runs of bytes between ASCII white space.
-
-    A word of up to 16 bytes is read as its first and last eight, so only longer ones cost a call.
-    """
+def find_words(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts joined, the start and end of each word in that, and each text's first word."""
     joined = b" ".join(texts) + b" " * 8
     data = np.frombuffer(joined, np.uint8)
     blank = (data == 32) | (data - np.uint8(9) < 5)
     edges = np.flatnonzero(np.diff(blank, prepend=True))
     starts, ends = edges[::2].copy(), edges[1::2]
+    text_starts = offsets_of([len(text) + 1 for text in texts])
+    return joined, starts, ends, np.searchsorted(starts, text_starts)
+
+
+def hash_words(texts: Sequence[bytes], max_bytes: int | None = None) -> Hashes:
+    """Hash the runs of bytes between ASCII white space, or their stems of ``max_bytes``.
+
+    A word of up to 16 bytes is read as its first and last eight, so only longer ones cost a call.
+    """
+    joined, starts, ends, offsets = find_words(texts)
+    ends = np.minimum(ends, starts + max_bytes) if max_bytes else ends
     lengths = ends - starts
 
     eight_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
@@ -59,9 +67,7 @@ def hash_words(texts: Sequence[bytes]) -> Hashes:
     long = medium[lengths[medium] > 16]
     bounds = zip(starts[long].tolist(), ends[long].tolist())
     hashes[long] = np.array([xxh3_64_intdigest(joined[a:b]) for a, b in bounds], np.uint64)
-
-    text_starts = offsets_of([len(text) + 1 for text in texts])
-    return Hashes(mix(hashes), np.searchsorted(starts, text_starts))
+    return Hashes(mix(hashes), offsets)
 
 
 def hash_windows(words: Hashes, width: int) -> Hashes:
@@ -73,3 +79,15 @@ def hash_windows(words: Hashes, width: int) -> Hashes:
         rolled += words.values[step : step + total]
     counts = np.maximum(words.counts - width + 1, 0)
     return Hashes(mix(rolled[ranges(words.offsets[:-1], counts)]), offsets_of(counts))
+
+
+def fingerprint_windows(words: Hashes, starts: np.ndarray, width: int) -> list[np.ndarray]:
+    """Two independent 64-bit hashes of the windows that start at some of the words."""
+    halves = [np.zeros(len(starts), np.uint64) for _ in _MIXERS]
+    for step in range(width):
+        word = words.values[starts + step]
+        for half, multiplier in zip(halves, _MIXERS):
+            half += word
+            half *= multiplier
+            half ^= half >> 32
+    return [half.view(np.int64) for half in halves]

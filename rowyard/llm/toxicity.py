@@ -67,7 +67,8 @@ def _sample(documents: DataFrame, labels: DataFrame, rows_each: int, bytes_each:
     text = F.make_valid_utf8(corpus.whole_text()).alias("text")
     drawn = documents.select("doc_id", text).join(F.broadcast(clean.union(toxic)), "doc_id")
     size = F.octet_length("text")
-    distinct = drawn.where(size <= bytes_each).groupBy("label", "text").agg(F.min("draw").alias("draw"))
+    by_text = drawn.where(size <= bytes_each).groupBy("label", "text")
+    distinct = by_text.agg(F.min("draw").alias("draw"))
     so_far = F.sum(size).over(Window.partitionBy("label").orderBy("draw", "text"))
     fitting = distinct.withColumn("so_far", so_far).where(F.col("so_far") <= bytes_each)
     return fitting.toArrow().sort_by([("draw", "ascending"), ("so_far", "ascending")])

@@ -73,8 +73,8 @@ def test_gradients_equal_finite_differences_and_stretches_change_nothing(monkeyp
     dense, rows, of_rows = network.gradients(texts, labels)
     assert dense[0][-1, 2, 1] == slope(network.filters, (-1, 2, 1))
     for weights, found in zip((network.biases, network.outputs, network.intercept), dense[1:]):
-        assert found[0] == slope(weights, 0)
-    row = rows[0, 1, 0, 0]
+        assert found.flat[0] == slope(weights.reshape(-1), 0)
+    row = rows[0, 1, 0, 0, 0]
     assert of_rows[rows[0] == row][:, 1].sum() == slope(network.table, (row, 1))
 
     whole = network.score(texts)
