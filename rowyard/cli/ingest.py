@@ -84,7 +84,8 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 def _archive(spark: SparkSession, options: Namespace) -> None:
     stream = shared.open_stream(spark, options, "inbound_messages")
     archive = archiving.message_archive(spark, options.output)
-    archiving.start_archiving(stream, archive, **shared.stream_arguments(options)).awaitTermination()
+    query = archiving.start_archiving(stream, archive, **shared.stream_arguments(options))
+    query.awaitTermination()
 
 
 def _rebuild(spark: SparkSession, options: Namespace) -> None:

@@ -110,7 +110,10 @@ def _as_map(members: Column) -> Column:
     """Of members with the same name, one stays."""
 
     def distinct(ordered: Column) -> Column:
-        return F.filter(ordered, lambda it, at: ~it["name"].eqNullSafe(F.get(ordered, at - 1)["name"]))
+        def is_first(member: Column, place: Column) -> Column:
+            return ~member["name"].eqNullSafe(F.get(ordered, place - 1)["name"])
+
+        return F.filter(ordered, is_first)
 
     return F.map_from_entries(bind(F.sort_array(members), distinct))
 

@@ -50,7 +50,8 @@ def erase(warehouse: Warehouse, ids: DataFrame) -> Erasure:
     places = [(warehouse.storage(route), F.col("id")) for route in with_id]
     places.append((warehouse.rejects, parse_integer(F.col("row_fields")["id"])))
     erased = run_concurrently(warehouse.spark, [partial(_erase, *one, doomed) for one in places])
-    return Erasure(sum(erased), [folder for table, _ in places for folder in table.unused_folders()])
+    left = [folder for table, _ in places for folder in table.unused_folders()]
+    return Erasure(sum(erased), left)
 
 
 def _erase(table: Table, row_id: Column, doomed: Stored) -> int:

@@ -103,7 +103,8 @@ class SqlNames:
             self._sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(partition, folders))}")
 
     def _definitions(self) -> dict[tuple[str, str], Row]:
-        return {(row.dataset, row.table_name): row for row in self._warehouse.definitions().collect()}
+        defined = self._warehouse.definitions().collect()
+        return {(row.dataset, row.table_name): row for row in defined}
 
     def _name(self, addresses: Collection[tuple[str, str]]) -> None:
         definitions = self._definitions() if addresses else {}

@@ -164,7 +164,7 @@ class Table:
         return self._retry.run(self._take_snapshot)
 
     def partition_folders(self, within: Iterable[str] | None = None, **values: object) -> list[str]:
-        """The current innermost folders with these partition values, which must need no escaping."""
+        """The innermost folders with these partition values, which must need no escaping."""
         wanted = [f"{name}={values.get(name) or '*'}" for name in self.partition_by]
         found = []
         for folder in self.snapshot().folders if within is None else within:
@@ -280,7 +280,8 @@ class Table:
 
 def _with_commit_times(rows: DataFrame, published: Mapping[str, int]) -> DataFrame:
     """The lookup has a row per write. As it is grouped, Spark drops the join where it is unused."""
-    listed = json.dumps({write_of(folder).partition("=")[2]: at for folder, at in published.items()})
+    by_write = {write_of(folder).partition("=")[2]: at for folder, at in published.items()}
+    listed = json.dumps(by_write)
     pairs = rows.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.from_json(F.lit(listed), "map<string,bigint>")).alias("_logged", "_at")
     )

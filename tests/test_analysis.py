@@ -227,7 +227,7 @@ def test_templates_are_recovered_from_the_errors_that_they_made(spark):
 
 def test_errors_with_two_variable_words_give_one_template(spark):
     names = ["".join(letters) for letters in product("bcdfg", "aeio")]
-    texts = (f"user {user} may not write to table {table}s" for user, table in product(names, names))
+    texts = (f"user {one} may not write to table {other}s" for one, other in product(names, names))
     letters = [
         {"letter_id": number, "failed_ts": at(), "error_text": text}
         for number, text in enumerate(texts)
@@ -268,4 +268,5 @@ def test_bursts_and_erratic_keys_do_not_spoil_the_forecast(spark, seed):
         abs(counts[key, 6, hour] - sum(counts[key, day, hour] for day in range(6)) / 6)
         for key, hour in product(range(1, 11), range(24))
     )
-    assert sum(abs(row["actual"] - row["forecast"]) for row in records(found)) <= 1.1 * error_of_mean
+    error = sum(abs(row["actual"] - row["forecast"]) for row in records(found))
+    assert error <= 1.1 * error_of_mean

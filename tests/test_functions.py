@@ -160,7 +160,8 @@ def test_json_has_no_limit_on_depth_names_or_numbers(spark):
 def test_the_second_reading_of_json_is_as_strict_as_the_first(spark):
     # Made-up payloads, deliberately damaged after a member that is too deep for the first reading.
     start = '{"more": ' + "[" * 2_000 + "]" * 2_000
-    endings = ["", "} x", "},{}", ',}', ',"a":01}', ',"a":1.}', ',"a":"\t"}', ',"a":"\\x"}', ",1.5:2}"]
+    endings = ["", "} x", "},{}", ",}", ",1.5:2}"]
+    endings += [f',"a":{value}}}' for value in ("01", "1.", '"\t"', '"\\x"')]
     payloads = [*(start + ending for ending in endings), start[:-1] + "}}", f"[{start}}}]"]
     assert _decoded(spark, *payloads)[0] == [(None, None, "malformed")] * len(payloads)
 

@@ -110,7 +110,8 @@ def test_a_reject_with_a_padded_key_is_replayed_exactly_once(spark, warehouse):
 def test_a_consumer_that_fails_gets_the_same_rows_again_and_sees_new_tables(
     spark, warehouse, tmp_path
 ):
-    received = following.received_table(spark, str(tmp_path / "received"))
+    location = str(tmp_path / "received")
+    received = following.received_table(spark, location)
 
     def fail(rows, flush):
         raise RuntimeError("stopped")
@@ -121,7 +122,7 @@ def test_a_consumer_that_fails_gets_the_same_rows_again_and_sees_new_tables(
     write_flush(warehouse, narrow_rows(spark, "1", 2).union(narrow_rows(spark, "9", 3)))
     compact(warehouse)
     for _ in range(2):
-        main(["follow", "--source", warehouse.location, "--output", f"{tmp_path}/received", "--drain"])
+        main(["follow", "--drain", "--source", warehouse.location, "--output", location])
         assert bag(received.read().select("id")) == {(1,): 2, (2,): 1, (3,): 1}
 
 
@@ -144,7 +145,8 @@ def test_an_archive_resumes_takes_late_rows_and_rebuilds_the_tables(spark, wareh
 
 
 def ids_in_files(location):
-    rows = (row for path in parquet_files(location) for row in pq.ParquetFile(path).read().to_pylist())
+    tables = (pq.ParquetFile(path).read() for path in parquet_files(location))
+    rows = (row for table in tables for row in table.to_pylist())
     return sorted(int(dict(row.get("row_fields", row))["id"]) for row in rows)
 
 
@@ -195,7 +197,7 @@ def test_the_delivery_log_resumes_where_it_stopped(spark, tmp_path):
     assert bag(log.read().select("message_id")) == {(1,): 2, (2,): 1}
 
 
-def test_the_crash_drill_fails_if_its_crash_does_not_happen(spark, warehouse, tmp_path, monkeypatch):
+def test_the_crash_drill_fails_without_its_crash(spark, warehouse, tmp_path, monkeypatch):
     inbox = Inbox(spark, tmp_path, "keyed_rows")
     for number in range(2):
         inbox.deliver([keyed_row(number)])
@@ -207,7 +209,8 @@ def test_the_crash_drill_fails_if_its_crash_does_not_happen(spark, warehouse, tm
 def test_a_flush_reads_the_assignments_once(spark, tmp_path):
     history = frame(spark, "key_assignments", [(n, n, "3", at(days=-1)) for n in range(5)])
     assignments, reads = counting_reads(history)
-    inbox, warehouse = Inbox(spark, tmp_path, "inbound_messages"), Warehouse.scratch(spark, [NARROW])
+    inbox = Inbox(spark, tmp_path, "inbound_messages")
+    warehouse = Warehouse.scratch(spark, [NARROW])
     inbox.deliver([message(1, publisher_id=2)])
     key_history.start_key_history_job(
         inbox.stream, lambda: assignments, warehouse, flush_interval=None
