@@ -28,7 +28,7 @@ def prose(seed: object, words: int) -> str:
 
 def odd_rows(first_id: int = 1_000) -> list[Document]:
     """Null, empty, blank and very long texts; repeated rows; shared, missing and extreme ids."""
-    texts = [None, "", None, " \t\r\n\x0b\x0c", "one", "Ünï 😀  x y\0z", "x" * 100_000]
+    texts = [None, "", None, " \t\r\n\x0b\x0c", "one", "Ünï 😀 \u00a0x\u2028y\0z", "x" * 100_000]
     repeated, shared_id = (first_id - 1, prose("repeated", 60)), first_id - 2
     return [
         *enumerate([*texts, prose("long", 30_000)], first_id),
@@ -53,7 +53,8 @@ def results(marked: DataFrame, *names: str, also_added: Sequence[str] = ()) -> l
     """doc_id, text and some results of each row, once all other columns are seen to be intact."""
     rows = marked.toArrow().to_pylist()
     intact = set(CLASHING_NAMES) - {*names, *also_added}
-    assert sorted(marked.columns) == sorted({"doc_id", "text", "lang", *intact, *names, *also_added})
+    expected = {"doc_id", "text", "lang", *intact, *names, *also_added}
+    assert sorted(marked.columns) == sorted(expected)
     assert all(row[name] == "extra" for row in rows for name in intact)
     return [tuple(row[name] for name in ("doc_id", "text", *names)) for row in rows]
 

@@ -24,5 +24,6 @@ def test_query_equals_its_statement(spark, sample_dir, query):
         connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
         expected = connection.sql(statement).to_arrow_table()
     result = query(spark, sample_dir).toArrow()
-    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
+    assert result.schema.names == expected.schema.names
+    assert result.schema.types == expected.schema.types
     assert bag(result) == bag(expected)

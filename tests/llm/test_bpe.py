@@ -35,7 +35,8 @@ def library(rank_file):
 
 
 def tricky_texts(count):
-    rng, parts = random.Random(0), [*"''' \n\tstmdrevlS1½.é語😀\x1c\x85　́", "  ", "'ll", "the"]
+    rng = random.Random(0)
+    parts = [*"''' \n\tstmdrevlS1½.é語😀\x1c\x85\u3000\u0301", "  ", "'ll", "the"]
     return ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(count)]
 
 
@@ -94,4 +95,5 @@ def test_the_digests_of_the_sample_are_those_of_the_library(spark, sample_dir, l
         return doc_id, len(ids), *(hashlib.sha256(each.encode()).hexdigest() for each in hashed)
 
     texts = read_documents(spark, sample_dir).select("doc_id", "text").collect()
-    assert bag(bpe.encode_and_decode_corpus(spark, sample_dir)) == bag(digests(*row) for row in texts)
+    expected = bag(digests(*row) for row in texts)
+    assert bag(bpe.encode_and_decode_corpus(spark, sample_dir)) == expected

@@ -18,7 +18,8 @@ def fewest_edits(passage, text):
     for row, wanted in enumerate(passage, 1):
         above, costs = costs, [row]
         for column, found in enumerate(text):
-            costs.append(min(above[column] + (wanted != found), above[column + 1] + 1, costs[-1] + 1))
+            with_gap = min(above[column + 1], costs[-1]) + 1
+            costs.append(min(above[column] + (wanted != found), with_gap))
     return min(costs)
 
 

@@ -28,13 +28,13 @@ def brute_force(rows, min_documents):
 
 
 @pytest.mark.parametrize(("batches", "min_documents"), [(1, 2), (5, 3)])
-def test_any_number_of_batches_gives_the_plain_result(spark, as_on_large_data, batches, min_documents):
+def test_any_batching_gives_the_plain_result(spark, as_on_large_data, batches, min_documents):
     rng = random.Random(batches)
     pool = ["", "😀" * 19, "😀" * 20, "É" * 20, "é" * 20, *(prose(n, 5) for n in range(60))]
 
     def line():
         plain = rng.choice(pool)
-        return rng.choice([plain, plain, plain.title(), f" \t{plain}\r\x0b\x0c", f" {plain}"])
+        return rng.choice([plain, plain, plain.title(), f" \t{plain}\r\x0b\x0c", f"\u00a0{plain}"])
 
     rows = [(n, "\n".join(line() for _ in range(rng.randrange(9)))) for n in range(-20, 40)]
     rows += [*odd_rows(), (50, "\n".join([pool[-1]] * 20_000)), *((n, pool[-1]) for n in (51, 52))]

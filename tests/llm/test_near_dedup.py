@@ -22,7 +22,8 @@ RESULTS = ("n_shingles", "component_id", "kept")
 def brute_force(rows, width):
     def shingles(text):
         words = (text or "").encode().lower().split()
-        return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        return {tuple(words[start : start + width]) for start in starts}
 
     sets = [shingles(text) for _, text in rows]
     groups = {i: {i} for i, (doc_id, _) in enumerate(rows) if doc_id is not None}
@@ -117,4 +118,5 @@ def test_a_shuffled_chain_and_a_star_become_two_components(spark):
     chain = random.Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((300, leaf) for leaf in range(100, 301)), (100, 300)]
     found = connected_components(frame(spark, "left bigint, right bigint", links))
-    assert bag(found) == bag([*((n, 0) for n in range(1, 40)), *((n, 100) for n in range(101, 301))])
+    expected = [(node, 0 if node < 100 else 100) for node in (*range(1, 40), *range(101, 301))]
+    assert bag(found) == bag(expected)

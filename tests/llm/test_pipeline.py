@@ -25,7 +25,7 @@ def data_folder(folder, **tables):
 
 
 def whole(rows):
-    return [(doc_id, text, None, text and len(text) or None, "as", "given") for doc_id, text in rows]
+    return [(doc_id, text, None, len(text or "") or None, "as", "given") for doc_id, text in rows]
 
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):

@@ -22,13 +22,15 @@ def brute_force(text):
     lines = [line for line in (text or "").split("\n") if split_words(line)]
     windows = list(zip(words, words[1:], words[2:]))
     uses = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
-    counts = sum(map(len, words)), sum(map((text or "").count, "#*$%&|<>")), len(lines) - len(set(lines))
+    starts = [at for at, window in enumerate(windows) if uses[window] > 1]
+    repeated = {start + step for start in starts for step in range(3)}
+    n_symbols = sum(map((text or "").count, "#*$%&|<>"))
+    counts = sum(map(len, words)), n_symbols, len(lines) - len(set(lines))
     return len(words), *counts, len(repeated), len(words) < 50 or 2 * len(repeated) > len(words)
 
 
 def test_counts_and_fixed_rules_are_exact_on_odd_rows_without_python(spark):
-    rng, parts = random.Random(0), [*"aab#<É😀", *"    \n\n\t\r\x0b "]
+    rng, parts = random.Random(0), [*"aab#<É😀", *"    \n\n\t\r\x0b\u00a0"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(400))) for _ in range(200)]
     texts += ["a a a", "a a a a", "ab c d a bc d", "z " * 30_000, prose(0, 49), prose(0, 50)]
     texts += [f"{prose(1, 15)} {prose(2, middle)} {prose(1, 15)}" for middle in (29, 30)]

@@ -8,6 +8,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
 from rowyard.llm.corpus import read_documents
 from rowyard.llm.sanitisation import Disclosure, find_personal_data, sanitise
@@ -53,14 +54,15 @@ def test_identifiers_are_those_of_the_plain_patterns_on_tricky_and_odd_rows(spar
     texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(900)]
     texts += ["a@b.c_d@e.f", "0001.2.3.00255", "4111111111111111 0", "a@b.cd " * 5_000]
     replaced = {
-        "﻿😀 a@b.cd﻿, 1.2.3.4": "﻿😀 [EMAIL]﻿, [IP]",
+        "\ufeff😀 a@b.cd\ufeff, 1.2.3.4": "\ufeff😀 [EMAIL]\ufeff, [IP]",
         "call +1.22.33.144 now": "call [IP] now",
         "4111-1111-1111-1111": "[CARD]",
         None: "",
     }
     rows = [*enumerate([*texts, *replaced]), *odd_rows(), *[(None, texts[-4]), (3, texts[-3])] * 2]
     found = sanitised(spark, rows, Disclosure(min_documents=10_000))
-    assert {text: spans for text, (spans, _) in found.items()} == {t: identifiers(t) for _, t in rows}
+    for text, (spans, _) in found.items():
+        assert spans == identifiers(text)
     assert {text: found[text][1] for text in replaced} == replaced
     assert set(PLAIN_PATTERNS) == {span[0] for text in texts[:900] for span in found[text][0]}
 
@@ -95,7 +97,7 @@ def test_the_terms_that_go_are_those_that_a_plain_count_finds(spark, as_on_large
 
     contents = [made_up(random.Random(number)) for number in range(400)]
     alone = Counter(each for entities, terms in contents for each in entities | terms)
-    both = Counter((one, term) for entities, terms in contents for one in entities for term in terms)
+    both = Counter(pair for content in contents for pair in product(*content))
 
     def reveals(entity, term):
         information = math.log(len(contents) / alone[entity])

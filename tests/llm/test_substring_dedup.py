@@ -20,7 +20,8 @@ def brute_force(rows, width):
             first[window] = min(doc_id, first.get(window, doc_id))
     for doc_id, text in rows:
         words = split_words(text)
-        starts = [at for at, window in windows(words) if doc_id is not None and first[window] < doc_id]
+        own = windows(words if doc_id is not None else [])
+        starts = [at for at, window in own if first[window] < doc_id]
         removed = {start + step for start in starts for step in range(width)}
         kept = (word for at, word in enumerate(words) if at not in removed)
         yield doc_id, text, len(words), len(removed), " ".join(kept)
@@ -34,7 +35,7 @@ def test_texts_whose_blocks_recur_in_every_context_lose_exactly_their_repeats(
     rng, passage = random.Random(width), prose("passage", 60)
     texts = [rng.choice(" \n").join(rng.choices(alphabet, k=rng.randrange(40))) for _ in range(200)]
     texts += [f"{prose(shift, shift)} {passage}" for shift in range(9)]
-    texts += ["z " * 300, "z " * width, "z " * (width - 1), prose("twice", 20) + " " + prose("twice", 20)]
+    texts += ["z " * 300, "z " * width, "z " * (width - 1), (prose("twice", 20) + " ") * 2]
     rows = [*enumerate(texts), *((7, text) for text in texts[100:103]), *odd_rows()]
     marked = drop_repeated_passages(documents(spark, rows), width, passes)
     found = results(marked, "n_words", "n_removed", "kept_text", also_added=["removed"])

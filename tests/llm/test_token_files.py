@@ -63,9 +63,10 @@ def test_a_damaged_or_unfinished_file_is_noticed():
 
 @pytest.mark.parametrize(("name", "by_word"), [(WORD_TOKENIZER, True), (BYTE_TOKENIZER, False)])
 def test_odd_rows_are_all_stored_in_order(spark, as_on_large_data, tmp_path, name, by_word):
-    rows = [*odd_rows(), (1, " It's é ́ ΟΔΟΣ.'s a!?b,<|endoftext|>x. 12.5\x85　end ")]
+    rows = [*odd_rows(), (1, " It's e\u0301 \u0301 ΟΔΟΣ.'s a!?b,<|endoftext|>x. 12.5\x85\u3000end ")]
     location, layout = str(tmp_path / "a b%20"), Layout(1_000, 1 if by_word else 8)
-    write_token_files(documents(spark, rows), location, installed_vocabulary(name), 2, by_word, layout)
+    tokenizer_file = installed_vocabulary(name)
+    write_token_files(documents(spark, rows), location, tokenizer_file, 2, by_word, layout)
     # What an attempt on a lost executor might have left behind.
     (tmp_path / "a b%20" / "tokens" / "00000000-lost.tok").write_bytes(b"unfinished")
 
@@ -83,7 +84,8 @@ def test_no_documents_give_an_empty_store(spark, tmp_path):
 
 
 def test_the_checksums_of_the_sample_are_those_of_the_library(spark, sample_dir):
-    doc_ids, texts = zip(*sorted(read_documents(spark, sample_dir).select("doc_id", "text").collect()))
+    rows = read_documents(spark, sample_dir).select("doc_id", "text").collect()
+    doc_ids, texts = zip(*sorted(rows))
     expected, start = [], 0
     for doc_id, ids in zip(doc_ids, encode(WORD_TOKENIZER, texts)):
         expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))

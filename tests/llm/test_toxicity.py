@@ -31,8 +31,10 @@ def test_toxic_texts_go_and_clean_and_odd_ones_stay(spark):
     examples = list(labelled_texts(600))
     buried = f"{prose('long', 80_000)} grubwit, snarlock"
     clean = [*(row[:2] for row in examples if not row[2]), *odd_rows()]
-    rows = [*clean, *(row[:2] for row in examples if row[2]), (700, buried), (None, "Dröng mudwump")]
-    labels = [*(row[::2] for row in examples[:400]), (0, 0), (1, None), (None, 1), (2, 7), (9_999, 1)]
+    toxic = [*(row[:2] for row in examples if row[2]), (700, buried), (None, "Dröng mudwump")]
+    rows = clean + toxic
+    labels = [row[::2] for row in examples[:400]]
+    labels += [(0, 0), (1, None), (None, 1), (2, 7), (9_999, 1)]
     kept = toxicity.drop_toxic(documents(spark, rows), frame(spark, LABELS, labels))
     assert bag(results(kept)) == bag(clean)
 
