@@ -24,7 +24,8 @@ from rowyard.llm.vocabularies import broadcast_vocabulary, installed_vocabulary
 
 # The scan is fastest on what fits into a processor's cache, the piece cache on much more.
 _SCAN_BYTES = 1 << 17
-_ENCODE_BYTES = 6 << 20
+_ENCODE_BYTES = 2 << 20
+_CACHE_BYTES = 8 << 20
 
 
 class _Codec:
@@ -32,7 +33,7 @@ class _Codec:
         vocabulary = Vocabulary(rank_file.encode())
         self._tokens = vocabulary.tokens
         self._token_bytes = pc.binary_length(vocabulary.tokens).fill_null(0).to_numpy()
-        self._cache = PieceCache(vocabulary.encode)
+        self._cache = PieceCache(vocabulary.encode, _CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         pieces = [split_pieces(texts[rows]) for rows in bounded_slices(texts, _SCAN_BYTES)]
