@@ -11,6 +11,7 @@ from rowyard.llm.kernels.words import Hashes, hash_windows, hash_words, mix
 
 BATCH_HASHES = 60
 HASH_BITS = 8
+_PARITY_BITS_PER_SHINGLE = 8
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Hashes:
@@ -52,6 +53,17 @@ def signatures(sets: Hashes, batches: int) -> pa.ListArray:
     return lists_of(sliced.ravel().view(np.int64), np.arange(len(filled) + 1) * batches * HASH_BITS)
 
 
+def parities(sets: Hashes) -> pa.ListArray:
+    """For each set a bitmap, a power of two long, in which every shingle flips one bit."""
+
+    def of_one(shingles: np.ndarray) -> np.ndarray:
+        bits = max(64, 1 << (_PARITY_BITS_PER_SHINGLE * len(shingles)).bit_length())
+        flips = np.bincount(shingles.view(np.int64) & bits - 1, minlength=bits)
+        return np.packbits(flips & 1).view(np.int64)
+
+    return pa.array([of_one(shingles) for shingles in sets.split()], pa.list_(pa.int64()))
+
+
 def reaches_similarity(one: bytes, other: bytes, width: int, percent: int) -> bool:
     """Compare the shingles themselves, not their hashes."""
     first, second = _shingles(one, width), _shingles(other, width)

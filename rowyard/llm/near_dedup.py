@@ -7,6 +7,7 @@ of copies from costing its square, buckets are settled in two passes:
 1. Each member is tried against its bucket's most central one. That joins most families.
 2. Only buckets that still hold several components are opened again. Members that provably have
    too little in common with other components leave, and the rest meet in tiles of bounded size.
+   A pair leaves its tile only if it passes the Bayesian test and an exact bound on its difference.
 """
 
 from __future__ import annotations
@@ -129,7 +130,10 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members, centres aside, of buckets where they are not all in one component."""
+    """The members, centres aside, of buckets where they are not all in one component.
+
+    Buckets with the same centre become one, or a family would be compared once for every band.
+    """
     is_centre, component = F.col("node") == F.col("centre"), F.col("component")
     described = with_group_values(
         members,
@@ -140,7 +144,8 @@ def _unsettled(members: DataFrame) -> DataFrame:
         highest=(F.max, F.when(~is_centre, component)),
     )
     mixed = described.where(~is_centre & (F.col("lowest") < F.col("highest")))
-    return mixed.select("bucket", "node", component, (component != F.col("main")).alias("outsider"))
+    outsider = (component != F.col("main")).alias("outsider")
+    return mixed.select(F.col("centre").alias("bucket"), "node", component, outsider).distinct()
 
 
 def _contenders(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -167,7 +172,34 @@ def _contenders(members: DataFrame, candidates: DataFrame, similarity: Similarit
     bounded = materialise(members.join(bounds, "node"))
     sized = with_group_values(bounded, "bucket", "node", smallest=(F.min, "n_shingles"))
     sizes = F.col("n_shingles") + F.col("smallest")
-    return materialise(sized.where(_is_enough(F.col("shared"), sizes, similarity)).drop("smallest"))
+    remaining = sized.where(_is_enough(F.col("shared"), sizes, similarity)).drop("smallest")
+    return materialise(remaining.join(_parities(bounded, candidates, similarity), "node"))
+
+
+def _parities(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    def flip_bits(batch: pa.RecordBatch) -> list:
+        sets = minhash.shingle_sets(batch["text"], similarity.shingle_words)
+        return [batch["node"], minhash.parities(sets)]
+
+    texts = candidates.join(members, "node", "semi").select("node", "text")
+    return map_texts(texts, flip_bits, "node bigint, parity array<bigint>")
+
+
+def _least_difference(one: Column, other: Column) -> Column:
+    """How many shingles at least are in only one of two sets, going by their parity bitmaps.
+
+    Shingles in both cancel out. A bitmap that is twice as long as the other is folded first.
+    """
+    size = F.least(F.size(one), F.size(other))
+
+    def folded(bitmap: Column, place: Column) -> Column:
+        return bitmap[place].bitwiseXOR(F.coalesce(F.get(bitmap, place + size), F.lit(0)))
+
+    def add(total: Column, place: Column) -> Column:
+        return total + F.bit_count(folded(one, place).bitwiseXOR(folded(other, place)))
+
+    differing = F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), add)
+    return F.when(F.size(one) + F.size(other) <= 3 * size, differing).otherwise(0)
 
 
 def _is_enough(overlap: Column, sum_of_sizes: Column, similarity: Similarity) -> Column:
@@ -179,7 +211,7 @@ def _tile_pairs(contenders: DataFrame, similarity: Similarity, side: int) -> Dat
     counts = {"outsiders": (F.sum, F.col("outsider").cast("int")), "members": (F.sum, F.lit(1))}
     counted = with_group_values(contenders, "bucket", "node", **counts).where("outsiders > 0")
     rows, columns = F.ceil(F.col("outsiders") / side), F.ceil(F.col("members") / side)
-    member = F.struct("node", "component", "outsider", "n_shingles", "shared", "signature")
+    member = F.struct(*contenders.drop("bucket").columns)
 
     def own(count: Column) -> Column:
         return F.pmod(F.xxhash64("node", "bucket"), count)
@@ -191,11 +223,13 @@ def _tile_pairs(contenders: DataFrame, similarity: Similarity, side: int) -> Dat
     outsiders = counted.where("outsider").select("bucket", own(rows), every(columns), member)
     members = counted.select("bucket", every(rows), own(columns), member)
     a, b = F.col("a"), F.col("b")
+    sizes = a.n_shingles + b.n_shingles
     promising = (
         (a.component != b.component)
         & (~b.outsider | (a.node < b.node))
-        & _is_enough(F.least(a.shared, b.shared), a.n_shingles + b.n_shingles, similarity)
+        & _is_enough(F.least(a.shared, b.shared), sizes, similarity)
         & similarity.survives(a.signature, b.signature)
+        & _is_enough((sizes - _least_difference(a.parity, b.parity)) / 2, sizes, similarity)
     )
     pairs = outsiders.toDF(*tile, "a").join(members.toDF(*tile, "b"), tile).where(promising)
     ends = F.least(a.node, b.node).alias("left"), F.greatest(a.node, b.node).alias("right")
