@@ -192,14 +192,14 @@ def _least_difference(one: Column, other: Column) -> Column:
     """
     size = F.least(F.size(one), F.size(other))
 
-    def folded(bitmap: Column, place: Column) -> Column:
-        return bitmap[place].bitwiseXOR(F.coalesce(F.get(bitmap, place + size), F.lit(0)))
+    def folded(bitmap: Column) -> Column:
+        halves = F.slice(bitmap, 1, size), F.slice(bitmap, size + 1, size)
+        overlaid = F.zip_with(*halves, lambda a, b: a.bitwiseXOR(b))
+        return F.when(F.size(bitmap) > size, overlaid).otherwise(bitmap)
 
-    def add(total: Column, place: Column) -> Column:
-        return total + F.bit_count(folded(one, place).bitwiseXOR(folded(other, place)))
-
-    differing = F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), add)
-    return F.when(F.size(one) + F.size(other) <= 3 * size, differing).otherwise(0)
+    counts = F.zip_with(folded(one), folded(other), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differing = F.aggregate(counts, F.lit(0), lambda a, b: a + b)
+    return F.when(F.size(one) + F.size(other) <= 3 * size, differing).otherwise(0).cast("bigint")
 
 
 def _is_enough(overlap: Column, sum_of_sizes: Column, similarity: Similarity) -> Column:
@@ -223,13 +223,14 @@ def _tile_pairs(contenders: DataFrame, similarity: Similarity, side: int) -> Dat
     outsiders = counted.where("outsider").select("bucket", own(rows), every(columns), member)
     members = counted.select("bucket", every(rows), own(columns), member)
     a, b = F.col("a"), F.col("b")
-    sizes = a.n_shingles + b.n_shingles
+    sizes, percent = a.n_shingles + b.n_shingles, similarity.percent
     promising = (
         (a.component != b.component)
         & (~b.outsider | (a.node < b.node))
         & _is_enough(F.least(a.shared, b.shared), sizes, similarity)
         & similarity.survives(a.signature, b.signature)
-        & _is_enough((sizes - _least_difference(a.parity, b.parity)) / 2, sizes, similarity)
+        # Named only once, or Spark would compute it ahead for every pair as a common expression.
+        & (_least_difference(a.parity, b.parity) * (100 + percent) <= sizes * (100 - percent))
     )
     pairs = outsiders.toDF(*tile, "a").join(members.toDF(*tile, "b"), tile).where(promising)
     ends = F.least(a.node, b.node).alias("left"), F.greatest(a.node, b.node).alias("right")

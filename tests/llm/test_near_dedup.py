@@ -87,6 +87,21 @@ def test_a_large_family_costs_few_comparisons_of_texts(spark, monkeypatch):
     assert sum(compared) < 10 * len(rows)
 
 
+def test_parity_bitmaps_of_any_lengths_never_overstate_a_difference(spark):
+    def words(first, end):
+        return " ".join(map(str, range(first, end)))
+
+    def bitmaps(texts):
+        return minhash.parities(minhash.shingle_sets(pa.array(texts), 1))
+
+    sizes = [(100, 100), (120, 140), (140, 120), (20, 200)]
+    one, other = [words(0, a) for a, _ in sizes], [words(5, b + 5) for _, b in sizes]
+    table = spark.createDataFrame(pa.table({"one": bitmaps(one), "other": bitmaps(other)}))
+    found = table.select(near_dedup._least_difference(table.one, table.other)).collect()
+    for (bound,), least, exact in zip(found, (8, 24, 16, 0), (10, 30, 20, 190)):
+        assert least <= bound <= exact
+
+
 def test_no_documents_give_no_rows(spark):
     assert mark_near_duplicates(documents(spark, [])).collect() == []
 
