@@ -18,6 +18,7 @@ therefore gets a second reading, which has no such limits.
 
 from __future__ import annotations
 
+import json
 import secrets
 
 from pyspark.sql import Column, DataFrame
@@ -52,25 +53,27 @@ def with_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(_members(marked))))
 
 
-def _parse_sealed(text: Column, value_type: str, seal_place: str | int) -> Column:
+def _parse_sealed(text: Column, value_type: str) -> Column:
     """The text as a value of a type, or null unless the parser read exactly that to its end."""
     seal = secrets.token_hex(8)
-    sealing = f',["{seal}"]]' if seal_place == 0 else f',{{"{seal_place}":"{seal}"}}]'
-    both = F.from_json(F.concat(F.lit("["), text, F.lit(sealing)), f"array<{value_type}>", _STRICT)
-    return bind(both, lambda read: F.when(F.get(read, 1)[seal_place] == seal, F.get(read, 0)))
+    holder, place = ([seal], 0) if value_type.startswith("array") else ({"seal": seal}, "seal")
+    sealed = F.concat(F.lit("["), text, F.lit(f",{json.dumps(holder)}]"))
+    both = F.from_json(sealed, f"array<{value_type}>", _STRICT)
+    return bind(both, lambda read: F.when(F.get(read, 1)[place] == seal, F.get(read, 0)))
 
 
 def _members(marked: Column) -> Column:
     def second_reading(text: Column) -> Column:
         # The parser skips over a value of any depth, and so still judges the grammar.
         outline = F.regexp_replace(text, rf'\G([^"]*+){_VALID_STRING}', '$1""')
-        is_valid = _parse_sealed(outline, "struct<seal string>", "seal").isNotNull()
+        is_valid = _parse_sealed(outline, "struct<seal string>").isNotNull()
         is_long = F.octet_length(text) > _SECOND_READING_BYTES
         return F.when(is_long & is_valid, bind(F.transform(_parts(text), _member), _as_map))
 
-    return F.coalesce(
-        _parse_sealed(marked, "map<string,string>", "seal"), bind(marked, second_reading)
-    )
+    def either_reading(text: Column) -> Column:
+        return F.coalesce(_parse_sealed(text, "map<string,string>"), second_reading(text))
+
+    return bind(marked, either_reading)
 
 
 def _parts(container: Column) -> Column:
@@ -172,5 +175,5 @@ def as_object(value: Column) -> Column:
 def as_array(value: Column) -> Column:
     """A nested array's elements as values; null for every other type."""
     second_reading = F.transform(_parts(value), _value)
-    elements = F.coalesce(_parse_sealed(value, "array<string>", 0), second_reading)
+    elements = F.coalesce(_parse_sealed(value, "array<string>"), second_reading)
     return F.when(is_array(value), elements)
