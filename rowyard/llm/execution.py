@@ -76,13 +76,17 @@ def apply_to_text(
 def map_texts(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Sequence], schema: str
 ) -> DataFrame:
-    """Any number of rows per text, from a kernel that turns a slice of rows into columns."""
+    """Any number of rows per text, from a kernel that turns a slice of rows into columns.
+
+    An optional column ``extra_bytes`` tells how much memory a row needs beyond its text.
+    """
     ship_library(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_slices(batch["text"], SLICE_BYTES):
+            extra = batch["extra_bytes"].to_numpy() if "extra_bytes" in batch.schema.names else 0
+            for part in bounded_slices(batch["text"], SLICE_BYTES, extra):
                 yield pa.record_batch(list(kernel(batch[part])), schema=arrow_schema)
 
     return rows.mapInArrow(apply, schema)

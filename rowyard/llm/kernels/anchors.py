@@ -2,28 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_128_digest
-
-from rowyard.llm.kernels.arrays import as_bytes, ranges
-from rowyard.llm.kernels.words import hash_windows, hash_words
-
-
-class Excerpt(NamedTuple):
-    """The stretch around a run of hits, and the source's words in it.
-
-    The stretch may reach beyond either end of either text.
-    """
 
-    start: int
-    length: int
-    source_id: int
-    source_start: int
-    words: bytes
+from rowyard.llm.kernels.arrays import as_bytes, lists_of, offsets_of, ranges
+from rowyard.llm.kernels.words import (
+    Hashes,
+    find_words,
+    fingerprint_windows,
+    hash_windows,
+    hash_words,
+)
 
 
 def list_blocks(batch: pa.RecordBatch, block_words: int) -> list[np.ndarray]:
@@ -46,51 +35,91 @@ def _windows(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
     return windows.values.view(np.int64), doc_ids, ranges(0, windows.counts).astype(np.int32)
 
 
+def cut_excerpts(batch: pa.RecordBatch) -> list:
+    """doc_id, start, length, source_id, source_start and words for each stretch that is wanted.
+
+    A stretch surrounds a run of hits, so it may reach beyond either end of either text.
+    """
+    joined, starts, ends, offsets = find_words(as_bytes(batch["text"]))
+    doc_ids, shifts, firsts, lengths = map(np.asarray, batch["wanted"].flatten().flatten())
+    rows = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths())
+    low = offsets[rows] + np.maximum(firsts, 0)
+    high = np.minimum(offsets[rows] + firsts + lengths, offsets[rows + 1])
+    found = low < high
+    bounds = zip(starts[low[found]].tolist(), ends[high[found] - 1].tolist())
+    numbers = doc_ids, firsts + shifts, lengths, batch["source_id"].to_numpy()[rows], firsts
+    return [*(column[found] for column in numbers), [joined[start:end] for start, end in bounds]]
+
+
 def extend_hits(batch: pa.RecordBatch, min_words: int) -> list:
-    """doc_id, text_key, repeats and open windows of texts that come with their excerpts."""
-    *numbers, words = batch["excerpts"].flatten().flatten()
-    excerpts = map(Excerpt, *(column.to_numpy().tolist() for column in numbers), as_bytes(words))
-    counts = batch["excerpts"].value_lengths().to_pylist()
-    outcomes = [
-        _extend(doc_id, text.split(), [next(excerpts) for _ in range(count)], min_words)
-        for doc_id, text, count in zip(batch["doc_id"].to_pylist(), as_bytes(batch["text"]), counts)
-    ]
-    return [batch["doc_id"], batch["text_key"], *map(list, zip(*outcomes))]
-
-
-def _extend(
-    doc_id: int, words: list[bytes], excerpts: Iterable[Excerpt], min_words: int
-) -> tuple[list[tuple], list[tuple]]:
-    """Compare a text with its excerpts, word by word.
-
-    Gives the repeats of earlier documents as (start, end, source_id, source_start). A window that
-    holds a hit but differs from its excerpt may still occur in a later source. Unless a repeat
-    covers it, it stays open, and is given as (position, fingerprint).
+    """Compare texts word by word with their excerpts: doc_id, text_key, repeats, open windows.
+
+    A window that holds a hit but differs from its excerpt may still occur in a later source.
+    Unless it lies in a repeat of an earlier document, it stays open.
     """
-    repeats = []
-    covered, differing = np.zeros((2, max(len(words) - min_words + 1, 0)), bool)
-    for excerpt in excerpts:
-        words_from = excerpt.start + max(-excerpt.source_start, 0)
-        start, theirs = max(words_from, 0), excerpt.words.split()[max(-words_from, 0) :]
-        ours = words[start : start + len(theirs)]
-        unmatched_from = max(excerpt.start, 0)
-        for first, end in _equal_stretches(ours, theirs, start, min_words):
-            differing[unmatched_from:first] = True
-            unmatched_from = end - min_words + 1
-            if excerpt.source_id < doc_id and not covered[first:unmatched_from].all():
-                covered[first:unmatched_from] = True
-                source_start = excerpt.source_start + first - excerpt.start
-                repeats.append((first, end, excerpt.source_id, source_start))
-        differing[unmatched_from : excerpt.start + excerpt.length - min_words + 1] = True
-    return repeats, [
-        (position, xxh3_128_digest(b" ".join(words[position : position + min_words])))
-        for position in np.flatnonzero(differing & ~covered).tolist()
-    ]
-
-
-def _equal_stretches(
-    ours: list[bytes], theirs: list[bytes], start: int, min_words: int
-) -> Iterator[tuple[int, int]]:
-    pairs = () if ours == theirs else enumerate(zip(ours, theirs), start)
-    breaks = [start - 1, *(at for at, (one, other) in pairs if one != other), start + len(ours)]
-    return ((a + 1, b) for a, b in zip(breaks, breaks[1:]) if b - a > min_words)
+    *numbers, excerpts = batch["excerpts"].flatten().flatten()
+    starts, lengths, source_ids, source_starts = map(np.asarray, numbers)
+    ours, theirs = hash_words(as_bytes(batch["text"])), hash_words(as_bytes(excerpts))
+    rows = np.repeat(np.arange(len(batch)), batch["excerpts"].value_lengths())
+    text_starts, text_ends = ours.offsets[rows], ours.offsets[rows + 1]
+
+    # Places count through all words of the batch. Each word of an excerpt lies opposite one.
+    owners = np.repeat(np.arange(len(rows)), theirs.counts)
+    places = ranges(text_starts + starts + np.maximum(-source_starts, 0), theirs.counts)
+    equal = np.append(ours.values, np.uint64(0)).take(places, mode="clip") == theirs.values
+    equal_before = offsets_of(equal)
+    matches = np.flatnonzero(equal_before[min_words:] - equal_before[:-min_words] == min_words)
+    owners, places = owners[matches], places[matches]
+    fits = (places >= text_starts[owners]) & (places + min_words <= text_ends[owners])
+    fits &= matches + min_words <= theirs.offsets[owners + 1]
+    owners, places = owners[fits], places[fits]
+
+    low = np.minimum(text_starts + np.maximum(starts, 0), text_ends)
+    high = np.maximum(np.minimum(text_starts + starts + lengths, text_ends) - min_words + 1, low)
+    size = len(ours.values) + 1
+    asked = np.cumsum(np.bincount(low, minlength=size) - np.bincount(high, minlength=size))
+    is_open = asked > np.bincount(places, minlength=size)
+    earlier = (source_ids < batch["doc_id"].to_numpy()[rows])[owners]
+    is_open[places[earlier]] = False
+
+    owners, firsts, lasts = _stretches(owners[earlier], places[earlier])
+    first, end = firsts - text_starts[owners], lasts + min_words - text_starts[owners]
+    source = source_ids[owners], source_starts[owners] + first - starts[owners]
+    repeats = dict(zip(("start", "end", "source_id", "source_start"), (first, end, *source)))
+    open_windows = _describe_windows(ours, np.flatnonzero(is_open), min_words)
+    return [batch["doc_id"], batch["text_key"], _by_text(ours, firsts, repeats), open_windows]
+
+
+def _stretches(owners: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The excerpt, first and last place of each run of matches that no other run contains."""
+    apart = np.ones(len(places) + 1, bool)
+    apart[1:-1] = (np.diff(places) != 1) | (np.diff(owners) != 0)
+    owners, firsts, lasts = owners[apart[:-1]], places[apart[:-1]], places[apart[1:]]
+    order = np.lexsort((-lasts, firsts))
+    order = order[np.diff(np.maximum.accumulate(lasts[order]), prepend=-1) > 0]
+    return owners[order], firsts[order], lasts[order]
+
+
+def _describe_windows(words: Hashes, places: np.ndarray, width: int) -> pa.ListArray:
+    text_starts = words.offsets[np.searchsorted(words.offsets, places, "right") - 1]
+    fingerprint = pa.StructArray.from_arrays(fingerprint_windows(words, places, width), ["a", "b"])
+    return _by_text(words, places, {"position": places - text_starts, "fingerprint": fingerprint})
+
+
+def _by_text(words: Hashes, places: np.ndarray, columns: dict) -> pa.ListArray:
+    """Turn rows at ascending places into one list of structs per text."""
+    structs = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    return lists_of(structs, np.searchsorted(places, words.offsets))
+
+
+def remove_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """n_words and kept_text of texts without some spans of words, which must be in order."""
+    counts, kept = [], []
+    for text, removed in zip(as_bytes(texts), spans.to_pylist()):
+        words = text.split()
+        counts.append(len(words))
+        for span in reversed(removed):
+            del words[span["start"] : span["end"]]
+        kept.append(b" ".join(words))
+    columns = pa.array(counts, pa.int64()), pa.array(kept, pa.binary())
+    return pa.StructArray.from_arrays(columns, ["n_words", "kept_text"])

@@ -11,9 +11,12 @@ import pyarrow.compute as pc
 _CODE_POINTS = 0x110000
 
 
-def bounded_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut rows into runs of at most ``max_bytes``. A longer text is a run of its own."""
-    bounds = offsets_of(pc.binary_length(texts).to_numpy())
+def bounded_slices(texts: pa.Array, max_bytes: int, extra: np.ndarray | int = 0) -> Iterator[slice]:
+    """Cut rows into runs of at most ``max_bytes``, counting ``extra`` bytes for each row.
+
+    A larger row is a run of its own.
+    """
+    bounds = offsets_of(pc.binary_length(texts).to_numpy() + extra)
     first = 0
     while first < len(texts):
         end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + max_bytes, "right")) - 1)

@@ -18,21 +18,22 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowyard.functions.binding import bind
 from rowyard.llm import corpus
 from rowyard.llm.execution import map_texts, materialise
 from rowyard.llm.groups import spread_join, with_group_values
-from rowyard.llm.kernels.anchors import extend_hits, list_blocks, list_probes
+from rowyard.llm.kernels import anchors as kernels
 from rowyard.operators.spans import join_spans
 from rowyard.operators.unions import union_by_name
 
 _WINDOWS = "hash bigint, doc_id bigint, position int"
 _EXTENDED = (
     "doc_id bigint, text_key bigint, "
-    "repeats array<struct<start int, end int, source_id bigint, source_start int>>, "
-    "open_windows array<struct<position int, fingerprint binary>>"
+    "repeats array<struct<start bigint, end bigint, source_id bigint, source_start bigint>>, "
+    "open_windows array<struct<position bigint, fingerprint struct<a bigint, b bigint>>>"
 )
+_EXCERPTS = "doc_id bigint, start int, length int, source_id bigint, source_start int, words binary"
 _WORDS_PER_REQUEST = 1 << 17
+_BYTES_PER_WORD = 8
 
 
 def find_repeats(documents: DataFrame, min_words: int = 13, passes: int = 3) -> DataFrame:
@@ -48,7 +49,7 @@ def find_repeats(documents: DataFrame, min_words: int = 13, passes: int = 3) ->
     texts = corpus.keyed_texts(documents).where(F.col("doc_id").isNotNull())
     hits = _probe(texts.drop("text_key"), block_words, passes)
     excerpts = _fetch_excerpts(_runs(hits, block_words, min_words), texts)
-    extend = partial(extend_hits, min_words=min_words)
+    extend = partial(kernels.extend_hits, min_words=min_words)
     extended = materialise(map_texts(texts.join(excerpts, "doc_id"), extend, _EXTENDED))
     repeats = extended.select("doc_id", "text_key", F.inline("repeats"))
     return repeats.unionByName(_match_open_windows(extended, min_words))
@@ -56,7 +57,7 @@ def find_repeats(documents: DataFrame, min_words: int = 13, passes: int = 3) ->
 
 def _probe(texts: DataFrame, block_words: int, passes: int) -> DataFrame:
     """doc_id, position, source_id and source_start of each window that follows its anchor."""
-    blocks = map_texts(texts, partial(list_blocks, block_words=block_words), _WINDOWS)
+    blocks = map_texts(texts, partial(kernels.list_blocks, block_words=block_words), _WINDOWS)
     place = F.struct("doc_id", "position")
     firsts = blocks.groupBy("hash").agg(F.min(place).alias("first")).select("hash", "first.*")
     anchors = materialise(firsts.toDF("hash", "source_id", "source_start"))
@@ -65,7 +66,7 @@ def _probe(texts: DataFrame, block_words: int, passes: int) -> DataFrame:
     )
 
     def hits_within(low: int, high: int) -> DataFrame:
-        probe = partial(list_probes, block_words=block_words, low=low, high=high)
+        probe = partial(kernels.list_probes, block_words=block_words, low=low, high=high)
         index = anchors.where(F.col("hash").between(low, high))
         hits = map_texts(texts, probe, _WINDOWS).join(index, "hash").where(is_later)
         return materialise(hits.drop("hash"))
@@ -91,26 +92,13 @@ def _fetch_excerpts(runs: DataFrame, texts: DataFrame) -> DataFrame:
     weighed = with_group_values(runs, "source_id", "doc_id", demand=(F.sum, "length"))
     piece = F.pmod(F.xxhash64("doc_id", "shift"), F.ceil(F.col("demand") / _WORDS_PER_REQUEST))
     wanted = F.collect_list(F.struct("doc_id", "shift", "first", "length")).alias("wanted")
-    requests = materialise(weighed.groupBy("source_id", piece.alias("piece")).agg(wanted))
+    size = (F.sum("length") * _BYTES_PER_WORD).alias("extra_bytes")
+    requests = materialise(weighed.groupBy("source_id", piece.alias("piece")).agg(wanted, size))
     sources = texts.select(F.col("doc_id").alias("source_id"), "text")
-
-    def serve(words: Column, run: Column) -> Column:
-        start, end = F.greatest(run["first"], F.lit(0)), run["first"] + run["length"]
-        excerpt = F.struct(
-            (run["first"] + run["shift"]).alias("start"),
-            run["length"].alias("length"),
-            "source_id",
-            run["first"].alias("source_start"),
-            F.array_join(F.slice(words, start + 1, end - start), " ").alias("words"),
-        )
-        return F.struct(run["doc_id"].alias("doc_id"), excerpt.alias("excerpt"))
-
-    served = bind(
-        corpus.words_of(F.col("text")),
-        lambda words: F.transform("wanted", lambda run: serve(words, run)),
-    )
-    excerpts = spread_join(requests, sources, "source_id", "piece").select(F.inline(served))
-    return materialise(excerpts).groupBy("doc_id").agg(F.collect_list("excerpt").alias("excerpts"))
+    served = spread_join(requests, sources, "source_id", "piece")
+    excerpts = materialise(map_texts(served, kernels.cut_excerpts, _EXCERPTS))
+    excerpt = F.struct(*excerpts.drop("doc_id").columns)
+    return excerpts.groupBy("doc_id").agg(F.collect_list(excerpt).alias("excerpts"))
 
 
 def _match_open_windows(extended: DataFrame, min_words: int) -> DataFrame:
@@ -144,20 +132,15 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 13, passes: in
 
 
 def _without_repeats(found: Column) -> dict[str, Column]:
-    words, spans = corpus.words_of(corpus.whole_text()), F.coalesce(found["spans"], F.array())
-
-    def between_spans(each: Column) -> Column:
-        starts = F.array_prepend(spans["end"], 0)
-        ends = F.array_append(spans["start"], F.size(each))
-        return F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(each, a + 1, b - a)))
-
-    n_removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span.end - span.start)
-    kept = F.when(found.isNull(), words).otherwise(bind(words, between_spans))
+    spans = F.coalesce(found["spans"], F.array())
+    remove = F.arrow_udf(kernels.remove_spans, "n_words bigint, kept_text binary")
+    rest = remove(corpus.whole_text().cast("binary"), spans)
+    lengths = F.transform(spans, lambda span: span.end - span.start)
     return {
-        "n_words": F.size(words).cast("bigint"),
-        "n_removed": n_removed.cast("bigint"),
+        "n_words": rest["n_words"],
+        "n_removed": F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, b: a + b),
         "removed": spans,
-        "kept_text": F.array_join(kept, " "),
+        "kept_text": rest["kept_text"].cast("string"),
     }
 
 
