@@ -185,6 +185,9 @@ class Table:
         if published is None and (folders is None or COMMITTED_TS in schema.names):
             published = self.snapshot().published
         folders = sorted(published) if folders is None else folders
+        if self._format == "text" and not any(self.partition_folders([one]) for one in folders):
+            # With only empty writes, Spark would look for the partition columns in the lines.
+            folders = ()
         reader = self.spark.read.format(self._format).schema(schema)
         if folders:
             reader = reader.option("basePath", self.files.location)
