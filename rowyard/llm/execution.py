@@ -55,6 +55,11 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def release_memory() -> None:
+    """End a task by handing freed buffers back, since its worker may idle beside busy ones."""
+    pa.default_memory_pool().release_unused()
+
+
 def apply_to_text(
     spark: SparkSession,
     kernel: Callable[[pa.Array], pa.Array],
@@ -69,6 +74,7 @@ def apply_to_text(
         for texts in batches:
             for rows in bounded_slices(texts, slice_bytes):
                 yield kernel(texts[rows])
+        release_memory()
 
     return F.arrow_udf(apply, result_type)(F.make_valid_utf8(text))
 
@@ -88,5 +94,6 @@ def map_texts(
             extra = batch["extra_bytes"].to_numpy() if "extra_bytes" in batch.schema.names else 0
             for part in bounded_slices(batch["text"], SLICE_BYTES, extra):
                 yield pa.record_batch(list(kernel(batch[part])), schema=arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(apply, schema)

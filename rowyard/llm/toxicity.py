@@ -8,15 +8,25 @@ labelled documents.
 from __future__ import annotations
 
 import math
+import pickle
+import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from rowyard.llm import corpus
-from rowyard.llm.execution import SLICE_BYTES, apply_to_text, materialise
-from rowyard.llm.kernels.arrays import bounded_slices
+from rowyard.llm.execution import (
+    SLICE_BYTES,
+    apply_to_text,
+    materialise,
+    release_memory,
+    ship_library,
+)
+from rowyard.llm.kernels.arrays import as_bytes, bounded_slices
 from rowyard.llm.kernels.convnet import ConvNet, embedding_rows
 from rowyard.operators.intermediate import store
 from rowyard.operators.skew import lookup_join
@@ -27,6 +37,8 @@ _THRESHOLD_STEPS = 100
 # A threshold leaves the default only if it saves this many errors per unit of distance.
 _ERRORS_PER_DISTANCE = 4
 
+Example = tuple[np.ndarray, int]
+
 
 def train_classifier(
     documents: DataFrame,
@@ -35,7 +47,7 @@ def train_classifier(
     max_bytes: int = 32 << 20,
     steps: int = 600,
 ) -> ConvNet:
-    """Fit on whole texts with a label of 0 or 1, drawn by a hash of their doc_id.
+    """Fit, in one task, on whole texts with a label of 0 or 1, drawn by a hash of their doc_id.
 
     Each label gets half of ``max_examples`` and of ``max_bytes``, and the network is corrected for
     the true share of each afterwards. Equal texts count once. Unless both labels occur, every text
@@ -43,15 +55,44 @@ def train_classifier(
     """
     labels = corpus.one_label_each(labels).join(documents.select("doc_id"), "doc_id", "semi")
     labels = materialise(labels.withColumn("draw", F.xxhash64("doc_id")))
-    sample = _sample(documents, labels, max_examples // 2, max_bytes // 2)
-    texts, truth = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    if len(set(truth)) < 2:
-        return ConvNet(prior=0.01)
+    clean, toxic = (
+        labels.where(F.col("label") == label).orderBy("draw").limit(max_examples // 2)
+        for label in (0, 1)
+    )
+    text = F.make_valid_utf8(corpus.whole_text()).alias("text")
+    sample = documents.select("doc_id", text).join(F.broadcast(clean.union(toxic)), "doc_id")
+    true_share = labels.agg(F.avg("label")).first()[0]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if network := _fit(list(_examples(batches, max_bytes // 2)), true_share, steps):
+            yield pa.record_batch([[zlib.compress(pickle.dumps(network), 1)]], ["network"])
+        release_memory()
+
+    ship_library(documents.sparkSession)
+    in_order = sample.repartition(1).sortWithinPartitions("draw", "text")
+    fitted = in_order.mapInArrow(fit, "network binary").collect()
+    return pickle.loads(zlib.decompress(fitted[0].network)) if fitted else ConvNet(prior=0.01)
+
 
+def _examples(batches: Iterator[pa.RecordBatch], bytes_each: int) -> Iterator[Example]:
+    """The distinct texts, in order, for which their label still has room."""
+    room, seen = [bytes_each, bytes_each], set()
+    for batch in batches:
+        for part in bounded_slices(batch["text"], SLICE_BYTES):
+            texts, labels = batch["text"][part], batch["label"][part].to_pylist()
+            for text, rows, label in zip(as_bytes(texts), embedding_rows(texts), labels):
+                if len(text) <= room[label] and (key := (label, xxh3_128_digest(text))) not in seen:
+                    seen.add(key)
+                    room[label] -= len(text)
+                    yield rows, label
+
+
+def _fit(examples: list[Example], true_share: float | None, steps: int) -> ConvNet | None:
+    truth = np.array([label for _, label in examples])
+    if len(set(truth)) < 2:
+        return None
     network = ConvNet(prior=truth.mean())
-    slices = bounded_slices(texts, SLICE_BYTES)
-    network.fit([rows for part in slices for rows in embedding_rows(texts[part])], truth, steps)
-    true_share = labels.agg(F.avg("label")).first()[0]
+    network.fit([rows for rows, _ in examples], truth, steps)
     network.intercept += _logit(true_share) - _logit(truth.mean())
     return network
 
@@ -60,20 +101,6 @@ def _logit(share: float) -> float:
     return math.log(share / (1 - share))
 
 
-def _sample(documents: DataFrame, labels: DataFrame, rows_each: int, bytes_each: int) -> pa.Table:
-    clean, toxic = (
-        labels.where(F.col("label") == label).orderBy("draw").limit(rows_each) for label in (0, 1)
-    )
-    text = F.make_valid_utf8(corpus.whole_text()).alias("text")
-    drawn = documents.select("doc_id", text).join(F.broadcast(clean.union(toxic)), "doc_id")
-    size = F.octet_length("text")
-    by_text = drawn.where(size <= bytes_each).groupBy("label", "text")
-    distinct = by_text.agg(F.min("draw").alias("draw"))
-    so_far = F.sum(size).over(Window.partitionBy("label").orderBy("draw", "text"))
-    fitting = distinct.withColumn("so_far", so_far).where(F.col("so_far") <= bytes_each)
-    return fitting.toArrow().sort_by([("draw", "ascending"), ("so_far", "ascending")])
-
-
 def score_toxicity(documents: DataFrame, network: ConvNet) -> DataFrame:
     """Add ``score``, from 0 to 1. Each row is scored by its whole text, and a null one as empty."""
     spark = documents.sparkSession
