@@ -1,16 +1,14 @@
 """Finding documents that quote evaluation items, even with other case, punctuation or typos.
 
-Items are folded and cut into overlapping passages. The passages go to the executors in blocks of
-bounded size, and each block is searched for in one scan of the corpus (see ``kernels.qgrams``).
-Only the matches are shuffled.
+Items are folded and go to the executors whole, in blocks of bounded size. Each block is searched
+for in one scan of the corpus (see ``kernels.qgrams``). Only the matches are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,47 +26,50 @@ _MATCHES = "doc_id bigint, text_key bigint, item_id bigint, start int, end int,
 class Quotation:
     """What counts as quoting an item, in characters of the folded texts.
 
-    A passage of m characters must occur with at most ``min(m * error_rate, m // q - 2)`` edits.
-    Passages overlap by half, so any excerpt of one and a half passages holds one. A shorter item
-    is one passage. One below ``min_item_chars`` would occur by chance, so it is not searched for.
+    A passage or an excerpt of m characters, from any offset of the item, must occur with at most
+    ``min(m * error_rate, m // q - 2)`` edits. An excerpt is about 13 words long; the longer passage
+    also bears edits that crowd together. A shorter item is taken whole. Any ``exact_words`` words
+    in a row count if they occur verbatim, however short they are. An item below ``min_item_chars``
+    would occur by chance, so it is not searched for.
     """
 
     passage_chars: int = 100
     min_item_chars: int = 32
     error_rate: float = 0.1
     q: int = 8
+    excerpt_chars: int = 75
+    exact_words: int = 13
 
     def __post_init__(self) -> None:
         if not 4 <= 2 * self.q <= self.min_item_chars <= self.passage_chars:
             raise ValueError("Need 4 <= 2 * q <= min_item_chars <= passage_chars.")
+        if self.excerpt_chars < 2 * self.q or 2 * self.exact_words <= self.q:
+            raise ValueError("Need 2 * q <= excerpt_chars and q < 2 * exact_words.")
         if self.error_rate < 0:
             raise ValueError("The error rate cannot be negative.")
 
-    def passages(self, item: str) -> list[str]:
-        folded, size = fold(item), self.passage_chars
-        if len(folded) < self.min_item_chars:
-            return []
-        last = max(len(folded) - size, 0)
-        starts = [*range(0, last, size // 2), last]
-        return list(dict.fromkeys(folded[start : start + size] for start in starts))
+    def index(self, items: Sequence[str]) -> PassageIndex:
+        """What finds the quotes of folded items."""
+        window_chars = self.passage_chars, self.excerpt_chars
+        return PassageIndex(items, self.q, self.error_rate, window_chars, self.exact_words)
 
 
 @dataclass(frozen=True)
 class _Block:
-    """Some passages with their items. Each worker builds the index when it first needs it."""
+    """Some folded items with their ids. Each worker builds the index when it first needs it."""
 
     item_ids: tuple[int | None, ...]
-    passages: tuple[str, ...]
+    items: tuple[str, ...]
     quotation: Quotation
 
     @cached_property
     def _index(self) -> PassageIndex:
-        return PassageIndex(self.passages, self.quotation.q, self.quotation.error_rate)
+        return self.quotation.index(self.items)
 
     def search(self, batch: pa.RecordBatch) -> list:
         found = {}
-        for row, passage, start, end, edits in self._index.search(batch["text"].to_pylist()):
-            key = row, self.item_ids[passage]
+        for row, item, start, end, edits in self._index.search(batch["text"].to_pylist()):
+            key = row, self.item_ids[item]
             first, last, fewest = found.get(key, (start, end, edits))
             found[key] = min(first, start), max(last, end), min(fewest, edits)
         matches = [(*key, *extent) for key, extent in found.items()]
@@ -88,13 +89,17 @@ def mark_contaminated(
     ``quotes`` has an entry for each quoted item: item_id, the start and end (in code points) of
     the stretch that holds its matches, and the edits of the closest one. Each row is judged on its
     own, whatever its id and however often it occurs. Null and empty texts quote nothing and are
-    never quoted. Items that share an id, or have none, count as one.
+    never quoted. Items that share an id, or have none, count as one. One scan of the corpus
+    searches for items of about ``block_passages`` passages in length.
     """
     spark = documents.sparkSession
     texts = corpus.keyed_texts(documents).withColumn("text", F.make_valid_utf8("text"))
     scans = (_search(texts, block) for block in _blocks(benchmark, quotation, block_passages))
     matches = union_by_name([spark.createDataFrame([], _MATCHES).limit(0), *scans])
-    quotes = F.sort_array(F.collect_set(F.struct("item_id", "start", "end", "edits")))
+    matches = matches.groupBy("doc_id", "text_key", "item_id").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
+    )
+    quotes = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "edits")))
     findings = matches.groupBy("doc_id", "text_key").agg(quotes.alias("quotes"))
 
     def results(found: Column) -> dict[str, Column]:
@@ -104,12 +109,20 @@ def mark_contaminated(
 
 
 def _blocks(benchmark: DataFrame, quotation: Quotation, size: int) -> Iterator[_Block]:
-    def cut(items: pa.Array) -> pa.Array:
-        return pa.array(map(quotation.passages, items.to_pylist()), pa.list_(pa.string()))
-
-    passages = apply_to_text(benchmark.sparkSession, cut, corpus.whole_text(), "array<string>")
-    rows = benchmark.select(F.col("item_id").cast("bigint"), F.explode(passages)).toLocalIterator()
-    while block := list(islice(rows, size)):
+    def fold_all(items: pa.Array) -> pa.Array:
+        return pa.array(map(fold, items.to_pylist()), pa.string())
+
+    folded = apply_to_text(benchmark.sparkSession, fold_all, corpus.whole_text(), "string")
+    rows = benchmark.select(F.col("item_id").cast("bigint"), folded).toLocalIterator()
+    block, chars = [], 0
+    for item_id, item in rows:
+        if len(item) >= quotation.min_item_chars:
+            block.append((item_id, item))
+            chars += max(len(item), quotation.passage_chars)
+        if chars >= size * quotation.passage_chars:
+            yield _Block(*zip(*block), quotation)
+            block, chars = [], 0
+    if block:
         yield _Block(*zip(*block), quotation)
 
 

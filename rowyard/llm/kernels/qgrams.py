@@ -1,15 +1,16 @@
-"""Finding passages in texts within an edit budget, by the q-gram lemma.
+"""Finding any window of an item in texts within an edit budget, by the q-gram lemma.
 
-A passage of m characters that occurs with at most k edits shares at least m + 1 - q(k + 1) of its
+A window of m characters that occurs with at most k edits shares at least m + 1 - q(k + 1) of its
 q-grams with the text, and its alignment stays on k + 1 neighbouring diagonals. Diagonals are
 grouped into strips of that many, so each alignment lies within a band of two neighbouring strips.
-Only bands with enough shared q-grams are aligned, which loses no occurrence.
+In bands that share enough q-grams with an item, each window is held to the same bound for grams of
+half the length. Only those that meet it are aligned, which loses no occurrence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,16 @@ import pyarrow.compute as pc
 
 from rowyard.llm.kernels import arrays
 
-# A noncharacter, which parts the texts and pads the passages.
+# A noncharacter, which parts the texts and pads the pieces of items.
 _GAP = "\uffff"
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _MAX_TABLE_BITS = 24
 _HITS_AT_ONCE = 1 << 19
 _ALIGNMENTS_AT_ONCE = 1 << 11
+# A long item is kept as overlapping pieces, each of which holds all windows of so many offsets.
+_OFFSETS_PER_PIECE = 1 << 8
+
+Match = tuple[int, int, int, int, int]
 
 
 @cache
@@ -48,21 +53,78 @@ def fold(text: str) -> str:
     return _fold(text.replace(_GAP, " "))[0].tobytes().decode("utf-32-le").strip()
 
 
-class PassageIndex:
-    """The q-grams of folded passages, in a hash table whose collisions only add candidates."""
+class FoldedTexts:
+    """Texts as one array of folded code points, with a gap before and after each."""
 
-    def __init__(self, passages: Sequence[str], q: int, error_rate: float) -> None:
-        self._q = q
-        self._lengths = np.array([len(passage) for passage in passages])
-        self._width = int(self._lengths.max())
+    def __init__(self, texts: Sequence[str], gap_chars: int) -> None:
+        gap = _GAP * gap_chars
+        self.points, kept = _fold(gap + gap.join(texts) + gap)
+        self._lengths = np.array([len(text) for text in texts], np.int64)
+        self._bounds = arrays.offsets_of(self._lengths + gap_chars) + gap_chars
+        self._origins = np.flatnonzero(kept)
+
+    def unfold(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The text that each stretch of points lies in, and its start and end there."""
+        rows = np.searchsorted(self._bounds, self._origins[(starts + ends) // 2], "right") - 1
+        first = np.maximum(self._origins[starts] - self._bounds[rows], 0)
+        end = np.minimum(self._origins[ends - 1] + 1 - self._bounds[rows], self._lengths[rows])
+        return rows, first, end
+
+
+def _windows(
+    item: str, q: int, error_rate: float, window_chars: Sequence[int], exact_words: int
+) -> np.ndarray:
+    """The start, length and edit budget of each window of an item, by start."""
+    sizes = {min(size, len(item)) for size in window_chars} or {len(item)}
+    windows = []
+    for size in sizes:
         # With more edits than this, the lemma would ask for too few q-grams to rule out anything.
-        self._budgets = np.minimum((self._lengths * error_rate).astype(int), self._lengths // q - 2)
-        self._min_shared = self._lengths + 1 - q * (self._budgets + 1)
-        self._strip = int(self._budgets.max()) + 1
+        budget = min(int(size * error_rate), size // q - 2)
+        windows += [(start, size, budget) for start in range(len(item) - size + 1)]
+    if exact_words:
+        starts = arrays.offsets_of([len(word) + 1 for word in item.split(" ")]).tolist()
+        runs = ((start, after - 1 - start) for start, after in zip(starts, starts[exact_words:]))
+        # A longer run of words holds one of the other windows.
+        windows += [(start, size, 0) for start, size in runs if size < min(sizes)]
+    return np.array(sorted(windows), np.int32)
+
 
-        padded = arrays.code_points("".join(text.ljust(self._width, _GAP) for text in passages))
-        self._passages = padded.reshape(-1, self._width)
-        places = arrays.ranges(np.arange(len(passages)) * self._width, self._lengths - q + 1)
+class PassageIndex:
+    """The q-grams of folded items, in a hash table whose collisions only add candidates.
+
+    A window of each length in ``window_chars`` slides over every offset of an item; without any,
+    the item must occur as a whole. Each run of ``exact_words`` words is a window without edits.
+    """
+
+    def __init__(
+        self,
+        items: Sequence[str],
+        q: int,
+        error_rate: float,
+        window_chars: Sequence[int] = (),
+        exact_words: int = 0,
+    ) -> None:
+        numbers, pieces, windows = [], [], []
+        for number, item in enumerate(items):
+            own = _windows(item, q, error_rate, window_chars, exact_words)
+            for part in np.split(own, np.flatnonzero(np.diff(own[:, 0] // _OFFSETS_PER_PIECE)) + 1):
+                numbers.append(number)
+                pieces.append(item[part[0, 0] : (part[:, 0] + part[:, 1]).max()])
+                windows.append(part - np.array([part[0, 0], 0, 0], np.int32))
+        self._q = q
+        self._items = np.array(numbers)
+        self._lengths = np.array([len(piece) for piece in pieces])
+        self._width = int(self._lengths.max())
+        self._windows = np.concatenate(windows)
+        self._window_counts = np.array([len(part) for part in windows])
+        self._first_windows = arrays.offsets_of(self._window_counts)[:-1]
+        _, sizes, budgets = self._windows.T
+        self._min_shared = np.minimum.reduceat(sizes + 1 - q * (budgets + 1), self._first_windows)
+        self._strip = int(budgets.max()) + 1
+
+        padded = arrays.code_points("".join(text.ljust(self._width, _GAP) for text in pieces))
+        self._pieces = padded.reshape(-1, self._width)
+        places = arrays.ranges(np.arange(len(pieces)) * self._width, self._lengths - q + 1)
         self._table_bits = min(len(places).bit_length() + 4, _MAX_TABLE_BITS)
         slots = self._slots(padded)[places]
         self._owners, self._positions = np.divmod(places[np.argsort(slots)], self._width)
@@ -72,24 +134,18 @@ class PassageIndex:
         self._entry_of = np.zeros(1 << self._table_bits, np.int32)
         self._is_taken[taken], self._entry_of[taken] = True, np.arange(len(taken))
 
-    def search(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int, int, int]]:
-        """Yield (text, passage, start, end, edits), in code points of the unfolded text.
+    def search(self, texts: Sequence[str]) -> Iterator[Match]:
+        """Yield (text, item, start, end, edits), in code points of the unfolded text.
 
-        An occurrence that lies in two bands is yielded twice.
+        Each window is yielded once per band that it occurs in, but a piece that occurs verbatim
+        stands for all its windows.
         """
-        gap = _GAP * 2 * self._strip
-        points, kept = _fold(gap + gap.join(texts) + gap)
-        bounds = arrays.offsets_of([len(text) + len(gap) for text in texts]) + len(gap)
-        origins = np.flatnonzero(kept)
-        for passages, diagonals in self._candidate_bands(points):
-            edits, starts, ends = self._align(points, passages, diagonals)
-            found = edits <= self._budgets[passages]
-            starts, ends = starts[found], ends[found]
-            rows = np.searchsorted(bounds, origins[(starts + ends) // 2], "right") - 1
-            first = np.maximum(origins[starts], bounds[rows]) - bounds[rows]
-            end = np.minimum(origins[ends - 1] + 1, bounds[rows + 1] - len(gap)) - bounds[rows]
-            columns = (rows, passages[found], first, end, edits[found])
-            yield from zip(*(column.tolist() for column in columns))
+        folded = FoldedTexts(texts, 2 * self._strip)
+        for bands in self._candidate_bands(folded.points):
+            for pieces, starts, ends, edits in self._occurrences(folded.points, *bands):
+                rows, first, end = folded.unfold(starts, ends)
+                columns = (rows, self._items[pieces], first, end, edits)
+                yield from zip(*(column.tolist() for column in columns))
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
         total = max(len(points) - self._q + 1, 0)
@@ -100,7 +156,7 @@ class PassageIndex:
         return hashes >> 32 - self._table_bits
 
     def _candidate_bands(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield passages and the lowest diagonals of bands, working through overlapping stretches.
+        """Yield pieces and the lowest diagonals of bands, working through overlapping stretches.
 
         A stretch is sized by its hits, so that repetitive texts need no more memory than others.
         """
@@ -111,10 +167,10 @@ class PassageIndex:
         cuts = np.unique(np.searchsorted(hits_before, range(0, hits_before[-1], _HITS_AT_ONCE)))
         for first, cut in zip(cuts, [*cuts[1:], len(places)]):
             end = np.searchsorted(places, places[cut - 1] + self._width + self._strip)
-            passages, diagonals = self._count_bands(places[first:end], entries[first:end])
-            for at in range(0, len(passages), _ALIGNMENTS_AT_ONCE):
+            pieces, diagonals = self._count_bands(places[first:end], entries[first:end])
+            for at in range(0, len(pieces), _ALIGNMENTS_AT_ONCE):
                 some = slice(at, at + _ALIGNMENTS_AT_ONCE)
-                yield passages[some], diagonals[some]
+                yield pieces[some], diagonals[some]
 
     def _count_bands(self, places: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, ...]:
         counts = self._counts[entries]
@@ -128,22 +184,62 @@ class PassageIndex:
         bands = np.union1d(cells[with_next >= needed], cells[shared >= needed] - 1)
         return bands >> 32, (bands & 0xFFFFFFFF) * self._strip - lift
 
+    def _occurrences(
+        self, points: np.ndarray, pieces: np.ndarray, diagonals: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield the pieces, starts, ends and edits of what occurs within the given bands."""
+        q = self._q // 2
+        lanes, shared_before = self._compare(points, pieces, diagonals, q)
+        whole, others = np.flatnonzero(lanes >= 0), np.flatnonzero(lanes < 0)
+        starts = diagonals[whole] + lanes[whole]
+        yield pieces[whole], starts, starts + self._lengths[pieces[whole]], np.zeros_like(whole)
+
+        counts = self._window_counts[pieces[others]]
+        bands = np.repeat(others, counts)
+        windows = arrays.ranges(self._first_windows[pieces[others]], counts)
+        offsets, sizes, budgets = self._windows[windows].T
+        shared = shared_before[bands, offsets + sizes - q + 1] - shared_before[bands, offsets]
+        likely = np.flatnonzero(shared >= sizes + 1 - q * (budgets + 1))
+        for at in range(0, len(likely), _ALIGNMENTS_AT_ONCE):
+            some = likely[at : at + _ALIGNMENTS_AT_ONCE]
+            owners, lowest = pieces[bands[some]], diagonals[bands[some]] + offsets[some]
+            places = owners * self._width + offsets[some]
+            edits, starts, ends = self._align(points, places, sizes[some], lowest)
+            found = edits <= budgets[some]
+            yield owners[found], starts[found], ends[found], edits[found]
+
+    def _compare(
+        self, points: np.ndarray, pieces: np.ndarray, diagonals: np.ndarray, q: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each band's lane that holds its piece verbatim, or -1, and its shared q-grams so far."""
+        band, total = 2 * self._strip, self._width - q + 1
+        text = points.take(diagonals[:, None] + np.arange(self._width + band), mode="clip")
+        wanted = self._pieces[pieces]
+        is_padding = wanted == ord(_GAP)
+        lanes, shared = np.full(len(pieces), -1), np.zeros((len(pieces), total + 1), bool)
+        for lane in range(band):
+            same = text[:, lane : lane + self._width] == wanted
+            lanes[(same | is_padding).all(axis=1)] = lane
+            shared[:, 1:] |= reduce(np.logical_and, (same[:, at : at + total] for at in range(q)))
+        return lanes, shared.cumsum(axis=1)
+
     def _align(
-        self, points: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+        self, points: np.ndarray, places: np.ndarray, lengths: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, ...]:
-        """The edits, start and end of the best alignment of each whole passage within its band."""
-        band = 2 * self._strip
-        text = points.take(np.arange(self._width + band)[:, None] + diagonals, mode="clip")
-        wanted, lengths = self._passages[passages].T, self._lengths[passages]
-        # A cell holds edits * band + the diagonal on which its path began.
+        """The edits, start and end of the best alignment of each window within its band."""
+        band, longest = 2 * self._strip, int(lengths.max())
+        text = points.take(np.arange(longest + band)[:, None] + diagonals, mode="clip")
+        wanted = self._pieces.take(np.arange(longest)[:, None] + places, mode="clip")
+        # A cell holds edits * band + how far below the top diagonal its path began, so that the
+        # latest start wins a tie and a match takes in little of the text before a quote.
         lanes = np.arange(band, dtype=np.int32)[:, None]
-        costs, edit = np.repeat(lanes, len(passages), axis=1), np.int32(band)
+        costs, edit = np.repeat(lanes[::-1], len(places), axis=1), np.int32(band)
         final = costs.copy()
-        for row in range(self._width):
+        for row in range(longest):
             step = costs + (text[row : row + band] != wanted[row]) * edit
             np.minimum(step[:-1], costs[1:] + edit, out=step[:-1])
             costs = np.minimum.accumulate(step - lanes * edit) + lanes * edit
             ending = np.flatnonzero(lengths == row + 1)
             final[:, ending] = costs[:, ending]
-        edits, first_lane = np.divmod(final.min(axis=0), band)
-        return edits, diagonals + first_lane, diagonals + final.argmin(axis=0) + lengths
+        edits, below_top = np.divmod(final.min(axis=0), band)
+        return edits, diagonals + band - 1 - below_top, diagonals + final.argmin(axis=0) + lengths

@@ -55,6 +55,47 @@ def test_filter_and_bands_lose_and_invent_nothing(monkeypatch, alphabet, hits_at
     }
 
 
+@pytest.mark.parametrize("alphabet", ["ab", "abcdé語"])
+@pytest.mark.parametrize("offsets_per_piece", [7, 256])
+def test_windows_at_every_offset_equal_a_full_alignment(monkeypatch, alphabet, offsets_per_piece):
+    monkeypatch.setattr(qgrams, "_OFFSETS_PER_PIECE", offsets_per_piece)
+    monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", 500)
+    rng = random.Random(offsets_per_piece)
+    # The item and the typos in its excerpts are made up for the test.
+    words = ["".join(rng.choices(alphabet, k=rng.randrange(1, 6))) for _ in range(16)]
+    item = " ".join(words)
+    texts = [
+        qgrams.fold(edited(rng, item[at : at + size], rng.randrange(5), alphabet))
+        for size in (13, 17, 24)
+        for at in range(len(item) - size + 1)
+    ]
+    windows = [(" ".join(words[at : at + 4]), 0) for at in range(len(words) - 3)]
+    for size in (16, 24):
+        windows += [(item[at : at + size], size // 8) for at in range(len(item) - size + 1)]
+    found = [[] for _ in texts]
+    for row, _, _, _, edits in qgrams.PassageIndex([item], 4, 0.125, (16, 24), 4).search(texts):
+        found[row].append(edits)
+    for text, edits in zip(texts, found):
+        fits = [cost for part, budget in windows if (cost := fewest_edits(part, text)) <= budget]
+        assert min(edits, default=None) == min(fits, default=None)
+    assert any(found) and not all(found)
+
+
+def test_excerpts_are_found_wherever_in_the_item_they_start(spark):
+    # The item and the typos in its excerpts are made up for the test.
+    item, rng = prose("item", 130), random.Random(0)
+    words = item.split()
+    excerpts = [" ".join(words[at : at + 13]) for at in range(len(words) - 12)]
+    for size, edits in ((100, 0), (100, 10), (75, 7)):
+        starts = range(len(item) - size + 1)
+        excerpts += [edited(rng, item[at : at + size], edits, "xyz") for at in starts]
+    scraps = [" ".join(words[at : at + 9]) for at in range(len(words) - 8)]
+    rows = [(n, f"{prose(n, 5)} {text} {prose(-n, 5)}") for n, text in enumerate(excerpts + scraps)]
+    marked = mark_contaminated(documents(spark, rows), frame(spark, ITEMS, [(1, item)]))
+    flagged = {row.doc_id for row in marked.where("contaminated").select("doc_id").collect()}
+    assert flagged == set(range(len(excerpts)))
+
+
 @pytest.mark.parametrize("block_passages", [4, 1_000])
 def test_altered_and_partial_quotes_are_found_among_odd_rows(spark, block_passages):
     long, short, nameless = prose("item", 50), prose("short", 9), prose("nameless", 20)
