@@ -19,23 +19,32 @@ from rowyard.functions.binding import bind
 from rowyard.llm import corpus, identifiers
 from rowyard.llm.execution import materialise
 from rowyard.llm.groups import spread_join, with_group_values
+from rowyard.session import task_count, temporary_settings
 
 KINDS = (*identifiers.PATTERNS, "generalised", "removed")
 
 _TERM = r"[\p{L}\p{N}]+"
+_EDGES = ("start", "end")
+# Rows that are dealt out by text can be joined where they are, so terms are never shuffled.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 @dataclass(frozen=True)
 class Disclosure:
     """A term is unsafe if it gives away more than ``max_share`` of an entity's information.
 
-    Whatever occurs just once seems to reveal everything near it, so a term and an entity must
-    share ``min_documents`` to count as linked. A generalised term keeps ``stem_chars`` letters.
+    Whatever occurs just once seems to reveal everything in its text, so a term and an entity must
+    share ``min_documents`` to count as linked. Standing together is stronger evidence: if a term
+    anywhere begins or ends within ``near_chars`` of the entity, each document they share counts
+    ``near_weight`` times. By default one is then enough, so the rarest entity is judged too. A
+    generalised term keeps ``stem_chars`` letters.
     """
 
     max_share: float = 0.9
     min_documents: int = 3
     stem_chars: int = 3
+    near_chars: int = 60
+    near_weight: int = 3
 
 
 def sanitise(documents: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
@@ -50,23 +59,37 @@ def sanitise(documents: DataFrame, disclosure: Disclosure = Disclosure()) -> Dat
     suspects = texts.where(identifiers.may_hold_identifier(F.col("text")))
     suspects = materialise(suspects.withColumn("row_no", F.monotonically_increasing_id()))
     found = materialise(identifiers.find_identifiers(suspects))
-    unsafe = materialise(_unsafe_forms(texts, suspects, _holders(found, disclosure), disclosure))
+    mentions = materialise(_mentions(found))
+    terms = _terms(suspects.join(found, "row_no", "semi"), disclosure)
+    near = _joined_in_place(_near_forms(mentions, terms, disclosure))
+    together = _together(suspects, mentions, near, disclosure)
+    unsafe = materialise(_unsafe_forms(texts, together, near, disclosure))
 
     marker = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
     spans = found.select("row_no", "kind", "start", "end", marker)
-    spans = spans.unionByName(_term_spans(suspects, unsafe, disclosure))
+    spans = spans.unionByName(_joined_in_place(_term_spans(suspects, unsafe, disclosure)))
     findings = _gather(spans).join(suspects.drop("text"), "row_no")
     findings = findings.drop("row_no").dropDuplicates(["doc_id", "text_key"])
     return corpus.with_findings(documents, findings, _sanitised)
 
 
-def _holders(found: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """row_no, entity and entity_documents, for entities in enough documents to be linked to a term.
+def _by_text(rows: DataFrame) -> DataFrame:
+    return rows.repartition(task_count(rows.sparkSession), "row_no")
+
+
+def _joined_in_place(rows: DataFrame) -> DataFrame:
+    with temporary_settings(rows.sparkSession, _JOIN_IN_PLACE):
+        return materialise(rows)
+
+
+def _mentions(found: DataFrame) -> DataFrame:
+    """row_no, entity, entity_documents, start and end of every identifier.
 
     Entities with the very same documents have the same statistics, so they are taken as one. A
     much-copied directory then does not cost its addresses times its terms.
     """
-    held = found.select("row_no", "entity").distinct()
+    places = F.collect_list(F.struct("start", "end")).alias("places")
+    held = found.groupBy("row_no", "entity").agg(places)
     described = with_group_values(
         held,
         "entity",
@@ -74,9 +97,8 @@ def _holders(found: DataFrame, disclosure: Disclosure) -> DataFrame:
         entity_documents=(F.sum, F.lit(1)),
         company=(F.sum, F.xxhash64("row_no").cast("decimal(28, 0)")),
     )
-    frequent = described.where(F.col("entity_documents") >= disclosure.min_documents)
     entity = F.col("company").alias("entity")
-    return materialise(frequent.select("row_no", entity, "entity_documents").distinct())
+    return described.select("row_no", entity, "entity_documents", F.inline("places"))
 
 
 def _stem(term: Column, disclosure: Disclosure) -> Column:
@@ -94,14 +116,58 @@ def _forms(disclosure: Disclosure) -> Column:
     return F.explode(bind(F.array_distinct(terms), with_stems)).alias("form")
 
 
+def _terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """Every term of the texts where it stands, with its form and its stem."""
+    form = F.lower("value")
+    terms = identifiers.locate(_by_text(texts), {"term": _TERM})
+    return terms.withColumns({"form": form, "stem": _stem(form, disclosure)})
+
+
+def _near_forms(mentions: DataFrame, terms: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """entity and form of the terms, and of their stems, that stand near it in some text.
+
+    Texts are cut into cells, so that a term meets only the identifiers around it.
+    """
+    reach = disclosure.near_chars
+
+    def cell(place: str) -> Column:
+        return F.floor(F.col(place) / (2 * reach + 1))
+
+    low, high = F.col("start") - reach, F.col("end") + reach
+    around = mentions.select("row_no", "entity", low.alias("low"), high.alias("high"))
+    around = around.withColumn("cell", F.explode(F.sequence(cell("low"), cell("high"))))
+    placed = terms.withColumn("cell", F.explode(F.array_distinct(F.array(*map(cell, _EDGES)))))
+    begins, ends = (F.col(edge).between(F.col("low"), F.col("high")) for edge in _EDGES)
+    near = placed.join(_by_text(around).hint("merge"), ["row_no", "cell"]).where(begins | ends)
+    return near.select("entity", F.explode(F.array("form", "stem")).alias("form")).distinct()
+
+
+def _together(
+    suspects: DataFrame, mentions: DataFrame, near: DataFrame, disclosure: Disclosure
+) -> DataFrame:
+    """row_no, entity, entity_documents and form of the pairs in each text that could be linked.
+
+    An entity in fewer than ``min_documents`` can be linked only to forms that stand near it.
+    """
+    holders = materialise(mentions.drop(*_EDGES).distinct())
+    is_frequent = F.col("entity_documents") >= disclosure.min_documents
+    frequent = holders.where(is_frequent).join(suspects, "row_no")
+    held = _by_text(suspects).select("row_no", _forms(disclosure))
+    wanted = _by_text(holders.where(~is_frequent).join(near, "entity"))
+    rare = _joined_in_place(held.join(wanted.hint("merge"), ["row_no", "form"]))
+    return frequent.select(*holders.columns, _forms(disclosure)).unionByName(rare)
+
+
 def _unsafe_forms(
-    texts: DataFrame, suspects: DataFrame, holders: DataFrame, disclosure: Disclosure
+    texts: DataFrame, together: DataFrame, near: DataFrame, disclosure: Disclosure
 ) -> DataFrame:
     """row_no and form of the terms and stems that give away too much of an entity in their text."""
-    together = holders.join(suspects, "row_no").select(*holders.columns, _forms(disclosure))
-    together = together.withColumn("link", F.struct("entity", "form"))
+    link = F.struct("entity", "form")
+    together = together.withColumn("link", link)
     links = together.groupBy("link", "entity_documents").agg(F.count("*").alias("both"))
-    links = links.where(F.col("both") >= disclosure.min_documents)
+    weights = near.select(link.alias("link"), F.lit(disclosure.near_weight).alias("weight"))
+    evidence = F.col("both") * F.coalesce("weight", F.lit(1))
+    links = links.join(weights, "link", "left").where(evidence >= disclosure.min_documents)
     links = materialise(links.withColumn("form", F.col("link.form")))
 
     frequencies = texts.select(_forms(disclosure)).groupBy("form").count()
@@ -114,9 +180,8 @@ def _unsafe_forms(
 
 
 def _term_spans(suspects: DataFrame, unsafe: DataFrame, disclosure: Disclosure) -> DataFrame:
-    terms = identifiers.locate(suspects.join(unsafe, "row_no", "semi"), {"term": _TERM})
-    form = F.lower("value")
-    terms = terms.withColumns({"form": form, "stem": _stem(form, disclosure)})
+    terms = _terms(suspects.join(unsafe, "row_no", "semi"), disclosure)
+    unsafe = _by_text(unsafe).hint("merge")
     unsafe_stems = unsafe.toDF("row_no", "stem").withColumn("unsafe_stem", F.lit(True))
     risky = terms.join(unsafe, ["row_no", "form"]).join(unsafe_stems, ["row_no", "stem"], "left")
     can_hide = F.col("unsafe_stem").isNull() & (F.length("value") > disclosure.stem_chars)

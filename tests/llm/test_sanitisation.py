@@ -10,6 +10,8 @@ import re
 from collections import Counter
 from itertools import product
 
+import pytest
+
 from rowyard.llm.corpus import read_documents
 from rowyard.llm.sanitisation import Disclosure, find_personal_data, sanitise
 from tests.llm.support import documents, odd_rows, results
@@ -89,6 +91,53 @@ def test_revealing_terms_are_generalised_or_removed_only_beside_their_entity(spa
     assert all(found[text] == ([], text) for text in (*harmless, elsewhere))
 
 
+@pytest.mark.parametrize("copies, other_holders", [(1, 0), (2, 0), (1, 3), (3, 0)])
+def test_one_document_links_an_entity_to_the_terms_near_it(spark, copies, other_holders):
+    far = " of us" * 12 + " zymurgy"
+    telling = "Write to Quixley of Harbourview, no 0: jq@mail.example" + far
+    harmless = [f"write to us of harvest, no {n % 10}: mail example" for n in range(200)]
+    texts = [*[telling] * copies, *["jq@mail.example"] * other_holders, *harmless]
+    found = sanitised(spark, list(enumerate(texts)))
+    rest = far if copies < 3 else far.replace("zymurgy", "[REMOVED]")
+    assert found[telling][1] == "Write to [REMOVED] of Har*, no 0: [EMAIL]" + rest
+    assert all(found[text] == ([], text) for text in harmless)
+
+
+def test_the_terms_that_go_from_the_sample_are_those_of_a_plain_count(spark, sample_dir):
+    texts = dict(read_documents(spark, sample_dir).select("doc_id", "text").collect())
+    terms, entities, alone, both, near = {}, {}, Counter(), Counter(), set()
+    for doc_id, text in texts.items():
+        terms[doc_id] = [(it[0].lower(), *it.span()) for it in re.finditer(r"[^\W_]+", text)]
+        entities[doc_id] = set()
+        for kind, start, end in identifiers(text):
+            value = text[start:end].lower()
+            entity = kind, re.sub("[^0-9]", "", value) if kind in ("card", "phone") else value
+            entities[doc_id].add(entity)
+            reach = range(start - 60, end + 61)
+            near |= {(entity, term) for term, a, b in terms[doc_id] if a in reach or b in reach}
+        forms = {term for term, _, _ in terms[doc_id]}
+        alone.update(forms | entities[doc_id])
+        both.update(product(entities[doc_id], forms))
+
+    def reveals(entity, term):
+        information = math.log(len(texts) / alone[entity])
+        mutual = information + math.log(both[entity, term] / alone[term])
+        return (both[entity, term] >= 3 or (entity, term) in near) and mutual > 0.9 * information
+
+    gone = {
+        (row["doc_id"], int(start), int(end))
+        for row in records(find_personal_data(spark, sample_dir))
+        for start, end in re.findall(r"(?:generalised|removed):(\d+):(\d+)", row["spans"])
+    }
+    assert gone and gone == {
+        (doc_id, start, end)
+        for doc_id in texts
+        for term, start, end in terms[doc_id]
+        if any(reveals(entity, term) for entity in entities[doc_id])
+        and not any(a <= start and end <= b for _, a, b in identifiers(texts[doc_id]))
+    }
+
+
 def test_the_terms_that_go_are_those_that_a_plain_count_finds(spark, as_on_large_data):
     def made_up(rng):
         people = {int(rng.paretovariate(0.7)) % 40 for _ in range(rng.randrange(3))}
@@ -102,7 +151,8 @@ def test_the_terms_that_go_are_those_that_a_plain_count_finds(spark, as_on_large
     def reveals(entity, term):
         information = math.log(len(contents) / alone[entity])
         mutual = math.log(both[entity, term] * len(contents) / alone[entity] / alone[term])
-        return both[entity, term] >= 3 and mutual > 0.8 * information
+        # These texts are so short that every term stands near every entity.
+        return mutual > 0.8 * information
 
     texts = [" ".join(sorted(entities | terms)) for entities, terms in contents]
     found = sanitised(spark, list(enumerate(texts)), Disclosure(max_share=0.8))
