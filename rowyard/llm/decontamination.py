@@ -1,11 +1,13 @@
 """Finding documents that quote evaluation items, even with other case, punctuation or typos.
 
 Items are folded and go to the executors whole, in blocks of bounded size. Each block is searched
-for in one scan of the corpus (see ``kernels.qgrams``). Only the matches are shuffled.
+for in one scan of the corpus (see ``kernels.qgrams``, and ``kernels.phrases`` for short items).
+Only the matches are shuffled.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 
 from rowyard.llm import corpus
 from rowyard.llm.execution import apply_to_text, map_texts, materialise
+from rowyard.llm.groups import spread_join
+from rowyard.llm.kernels.phrases import PhraseIndex
 from rowyard.llm.kernels.qgrams import PassageIndex, fold
 from rowyard.operators.unions import union_by_name
 
@@ -29,8 +33,11 @@ class Quotation:
     A passage or an excerpt of m characters, from any offset of the item, must occur with at most
     ``min(m * error_rate, m // q - 2)`` edits. An excerpt is about 13 words long; the longer passage
     also bears edits that crowd together. A shorter item is taken whole. Any ``exact_words`` words
-    in a row count if they occur verbatim, however short they are. An item below ``min_item_chars``
-    would occur by chance, so it is not searched for.
+    in a row count if they occur verbatim, however short they are.
+
+    An item below ``min_item_chars`` must occur verbatim, on word boundaries. If it does so in more
+    than ``common_texts`` different texts, and these are more than ``common_share`` of the corpus,
+    it is a stock phrase: its quotes are reported, but are no leaks.
     """
 
     passage_chars: int = 100
@@ -39,6 +46,8 @@ class Quotation:
     q: int = 8
     excerpt_chars: int = 75
     exact_words: int = 13
+    common_texts: int = 10
+    common_share: float = 0.001
 
     def __post_init__(self) -> None:
         if not 4 <= 2 * self.q <= self.min_item_chars <= self.passage_chars:
@@ -48,8 +57,13 @@ class Quotation:
         if self.error_rate < 0:
             raise ValueError("The error rate cannot be negative.")
 
-    def index(self, items: Sequence[str]) -> PassageIndex:
-        """What finds the quotes of folded items."""
+    def is_short(self, item: str) -> bool:
+        return len(item) < self.min_item_chars
+
+    def index(self, items: Sequence[str]) -> PassageIndex | PhraseIndex:
+        """What finds the quotes of folded items, of which all or none are short."""
+        if self.is_short(items[0]):
+            return PhraseIndex(items)
         window_chars = self.passage_chars, self.excerpt_chars
         return PassageIndex(items, self.q, self.error_rate, window_chars, self.exact_words)
 
@@ -63,7 +77,7 @@ class _Block:
     quotation: Quotation
 
     @cached_property
-    def _index(self) -> PassageIndex:
+    def _index(self) -> PassageIndex | PhraseIndex:
         return self.quotation.index(self.items)
 
     def search(self, batch: pa.RecordBatch) -> list:
@@ -87,42 +101,63 @@ def mark_contaminated(
     """Add ``contaminated`` and ``quotes``, given a benchmark of item_id and text.
 
     ``quotes`` has an entry for each quoted item: item_id, the start and end (in code points) of
-    the stretch that holds its matches, and the edits of the closest one. Each row is judged on its
-    own, whatever its id and however often it occurs. Null and empty texts quote nothing and are
-    never quoted. Items that share an id, or have none, count as one. One scan of the corpus
-    searches for items of about ``block_passages`` passages in length.
+    the stretch that holds its matches, and the edits of the closest one. A row is contaminated if
+    it quotes more than stock phrases. Each row is judged on its own, whatever its id and however
+    often it occurs. Texts without a letter or digit quote nothing and are never quoted. Items that
+    share an id, or have none, count as one. One scan of the corpus searches for items of about
+    ``block_passages`` passages in length.
     """
-    spark = documents.sparkSession
     texts = corpus.keyed_texts(documents).withColumn("text", F.make_valid_utf8("text"))
-    scans = (_search(texts, block) for block in _blocks(benchmark, quotation, block_passages))
-    matches = union_by_name([spark.createDataFrame([], _MATCHES).limit(0), *scans])
+    long, short = [documents.sparkSession.createDataFrame([], _MATCHES).limit(0)], []
+    for block in _blocks(benchmark, quotation, block_passages):
+        (short if quotation.is_short(block.items[0]) else long).append(_search(texts, block))
+    matches = union_by_name(long).withColumn("leak", F.lit(True))
+    if short:
+        matches = matches.unionByName(_judge_short(union_by_name(short), texts.count(), quotation))
     matches = matches.groupBy("doc_id", "text_key", "item_id").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
+        *(F.min(name).alias(name) for name in ("start", "edits")),
+        *(F.max(name).alias(name) for name in ("end", "leak")),
     )
     quotes = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "edits")))
-    findings = matches.groupBy("doc_id", "text_key").agg(quotes.alias("quotes"))
+    findings = matches.groupBy("doc_id", "text_key").agg(
+        quotes.alias("quotes"), F.max("leak").alias("leak")
+    )
 
     def results(found: Column) -> dict[str, Column]:
-        return {"contaminated": found.isNotNull(), "quotes": F.coalesce(found["quotes"], F.array())}
+        return {
+            "contaminated": F.coalesce(found["leak"], F.lit(False)),
+            "quotes": F.coalesce(found["quotes"], F.array()),
+        }
 
     return corpus.with_findings(documents, findings, results)
 
 
+def _judge_short(matches: DataFrame, corpus_size: int, quotation: Quotation) -> DataFrame:
+    """Add ``leak`` to the matches of short items. Copies of a text do not make an item common."""
+    copies = matches.withColumns({"item": F.struct("item_id"), "copy": F.xxhash64("doc_id")})
+    holders = copies.groupBy("item").agg(F.count_distinct("text_key").alias("texts"))
+    most = max(quotation.common_texts, quotation.common_share * corpus_size)
+    counted = spread_join(copies, holders, "item", "copy")
+    return counted.select(*matches.columns, (F.col("texts") <= most).alias("leak"))
+
+
 def _blocks(benchmark: DataFrame, quotation: Quotation, size: int) -> Iterator[_Block]:
     def fold_all(items: pa.Array) -> pa.Array:
         return pa.array(map(fold, items.to_pylist()), pa.string())
 
     folded = apply_to_text(benchmark.sparkSession, fold_all, corpus.whole_text(), "string")
     rows = benchmark.select(F.col("item_id").cast("bigint"), folded).toLocalIterator()
-    block, chars = [], 0
+    blocks, chars = defaultdict(list), Counter()
     for item_id, item in rows:
-        if len(item) >= quotation.min_item_chars:
-            block.append((item_id, item))
-            chars += max(len(item), quotation.passage_chars)
-        if chars >= size * quotation.passage_chars:
-            yield _Block(*zip(*block), quotation)
-            block, chars = [], 0
-    if block:
+        if not item:
+            continue
+        is_short = quotation.is_short(item)
+        blocks[is_short].append((item_id, item))
+        chars[is_short] += max(len(item), quotation.passage_chars)
+        if chars[is_short] >= size * quotation.passage_chars:
+            del chars[is_short]
+            yield _Block(*zip(*blocks.pop(is_short)), quotation)
+    for block in blocks.values():
         yield _Block(*zip(*block), quotation)
 
 

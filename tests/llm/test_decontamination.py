@@ -106,6 +106,7 @@ def test_altered_and_partial_quotes_are_found_among_odd_rows(spark, block_passag
         (3, edited(random.Random(0), long, 12, "xyz")): [1],
         (4, prose(4, 30) + long[70:220] + prose(5, 30)): [1],
         (None, f"{nameless}. {short}"): [None, 2],
+        (1_004, "one"): [5],
     }
     rows = [*quoting, *quoting, (4, long[:60]), (6, " ".join(long.split()[::-1])), *odd_rows()]
     benchmark = frame(spark, ITEMS, items)
@@ -118,6 +119,27 @@ def test_altered_and_partial_quotes_are_found_among_odd_rows(spark, block_passag
     assert quote == {"item_id": 1, "start": 3, "end": 3 + len(long), "edits": 0}
 
 
+def test_short_items_count_verbatim_on_word_boundaries_unless_they_are_common(spark):
+    # These questions and texts are made up for the test.
+    items = [(1, "Who built Quixley?"), (None, "谁建了这座桥"), (3, "Thank you"), (4, "?!")]
+    expected = {
+        "😀 WHO built, Quixley": (True, [(1, 2, 20, 0)]),
+        "请问谁建了这座桥呢": (True, [(None, 2, 8, 0)]),
+        "thank you: who built Quixley": (True, [(1, 11, 28, 0), (3, 0, 9, 0)]),
+        "who built Quixleyton": (False, []),
+        "anywho built Quixley": (False, []),
+        "who built Quixlay": (False, []),
+        "?!": (False, []),
+        **{f"Thank you, {prose(n, 5)}": (False, [(3, 0, 9, 0)]) for n in range(10)},
+    }
+    rows = list(enumerate([*expected, *["😀 WHO built, Quixley"] * 20]))
+    marked = mark_contaminated(documents(spark, rows), frame(spark, ITEMS, items))
+    found = results(marked, "contaminated", "quotes")
+    assert bag(row[:2] for row in found) == bag(rows)
+    for _, text, contaminated, quotes in found:
+        assert (contaminated, [tuple(quote.values()) for quote in quotes]) == expected[text]
+
+
 def test_empty_tables_give_no_findings(spark):
     text = prose("item", 50)
     assert mark_contaminated(documents(spark, []), frame(spark, ITEMS, [(1, text)])).collect() == []
